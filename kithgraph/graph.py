@@ -31,6 +31,10 @@ class PropertyGraph:
         """The same vertices joined by other edges."""
         return PropertyGraph(self.vertices, edges)
 
+    def select_edges(self, *attributes: Column | str) -> PropertyGraph:
+        """With only these attributes on the edges."""
+        return self.with_edges(self.edges.select("src", "dst", *attributes))
+
     def ids(self, condition: Column | str) -> DataFrame:
         """The ids of the vertices that meet a condition, for use as sources or targets of a search."""
         return self.vertices.where(condition).select("id")
@@ -68,12 +72,6 @@ class PropertyGraph:
             return self.with_edges(pairs.groupBy(*ordered_pair("src", "dst")).agg(*attributes))
         return self.with_edges(pairs.select(*ordered_pair("src", "dst")).distinct())
 
-    def with_self_loops(self, **attributes: float) -> PropertyGraph:
-        """With an edge from every vertex to itself, along which an iteration can carry the vertex's own state."""
-        constants = [F.lit(value).alias(name) for name, value in attributes.items()]
-        loops = self.vertices.selectExpr("id AS src", "id AS dst").select("*", *constants)
-        return self.with_edges(self.edges.unionByName(loops, allowMissingColumns=True))
-
     def triplets(self) -> DataFrame:
         """One row per edge whose ends are vertices, as the structs ``src``, ``edge`` and ``dst``."""
         return (

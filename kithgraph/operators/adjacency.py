@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kithgraph.scratch import materialize, materialize_counted
 
 EDGES_PER_PARTITION = 500_000
-MIN_SHARD_EDGES = 50_000
 SHARDS_PER_PARTITION = 4
 # Distances to the nearest target are told apart up to here; in a small world nearly everything is this close.
 FAR = 2
@@ -23,57 +22,54 @@ class Adjacency:
     different tasks, and the state rows at that vertex are copied to each shard. There are fewer than
     ``SHARDS_PER_PARTITION`` such vertices per shuffle partition, which bounds the list that is broadcast.
 
-    *Targets.* Given ``targets``, every edge carries ``slack``: how many more hops it takes at least to get from
-    its destination to a target. The last and widest steps of a search then skip the edges that lead nowhere in
-    the hops that are left. Without targets every vertex is one, and ``slack`` is 0.
+    *Targets.* Given ``targets``, every edge is marked with how many more hops it takes at least to get from its
+    destination to a target. The last and widest hops of a search then skip the edges that lead nowhere in time.
+
+    *Small graphs.* Edges that wouldn't fill one partition are left as they are, for Spark to join by their size.
 
     Use it in a ``with`` block, and materialize whatever should outlive the block.
     """
 
     def __init__(self, edges: DataFrame, targets: DataFrame | None = None) -> None:
-        edges, edge_count = materialize_counted(edges)
-        self._partitions = _partition_count(edges.sparkSession, edge_count)
-        shard_edges = max(MIN_SHARD_EDGES, math.ceil(edge_count / (SHARDS_PER_PARTITION * self._partitions)))
-        self._hubs = _find_hubs(edges, shard_edges) if edge_count > shard_edges else None
-        self._near_targets = None if targets is None else _near_targets(edges, targets)
-
-        edges = self.with_slack(edges.withColumnRenamed("dst", "id"))
+        edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
+        self.edges = edges if targets is None else _with_slack(edges, targets)
+        self._has_targets = targets is not None
         self._keys = ["src"]
-        if self._hubs is not None:
-            self._keys.append("shard")
-            edges = self._with_shard(edges, "CAST(pmod(xxhash64(id), shards) AS int)")
-        self.edges = edges.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self._hubs = self._partitions = None
+        if self.edge_count > EDGES_PER_PARTITION:
+            self._partitions = _partition_count(edges.sparkSession, self.edge_count)
+            self._hubs = _find_hubs(edges, math.ceil(self.edge_count / (SHARDS_PER_PARTITION * self._partitions)))
+            if self._hubs is not None:
+                self._keys.append("shard")
+                self.edges = self._with_shard(self.edges, "int(pmod(xxhash64(id), shards))")
+            self.edges = self.edges.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys)
+        elif self._has_targets:
+            self.edges = materialize(self.edges)
 
     def __enter__(self) -> Adjacency:
-        self.edges.persist().write.format("noop").mode("append").save()
+        if self._partitions:
+            # Spark only plans with the partitioning of a cached table once that table is filled.
+            self.edges.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.edges.unpersist()
-
-    def with_slack(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ``slack`` of their vertex ``id``; 0 marks a target."""
-        if self._near_targets is None:
-            return rows.withColumn("slack", F.lit(0))
-        return rows.join(self._near_targets, "id", "left").fillna(FAR, ["slack"])
-
-    def within_reach(self, rows: DataFrame, hops_left: int) -> DataFrame:
-        """The rows whose vertex may be at most ``hops_left`` hops from a target."""
-        if self._near_targets is None or hops_left >= FAR:
-            return rows
-        return rows.where(f"slack <= {hops_left}")
+        if self._partitions:
+            self.edges.unpersist()
 
     def expand(self, state: DataFrame, hops_left: int = FAR) -> DataFrame:
         """Move each state row along every edge that leaves its vertex ``id``.
 
-        In the result ``src`` is where the row came from and ``id`` where it arrived; the edge's attributes and
-        the new vertex's ``slack`` are added. ``hops_left`` is the number of hops allowed after this one.
+        In the result ``src`` is where the row came from and ``id`` where it arrived, and the edge's attributes
+        are added. ``hops_left`` is the number of hops to come; with none, rows arrive at targets only.
         """
-        state = state.drop("slack").withColumnRenamed("id", "src")
+        state, edges = state.withColumnRenamed("id", "src"), self.edges
+        if self._has_targets and hops_left < FAR:
+            edges = edges.where(f"slack <= {hops_left}")
         if self._hubs is not None:
             state = self._with_shard(state, "explode(sequence(0, shards - 1))")
-        edges = self.within_reach(self.edges, hops_left)
-        return state.repartition(self._partitions, *self._keys).join(edges.hint("merge"), self._keys).drop("shard")
+        if self._partitions:
+            state, edges = state.repartition(self._partitions, *self._keys), edges.hint("merge")
+        return state.join(edges, self._keys)
 
     def _with_shard(self, rows: DataFrame, shard_sql: str) -> DataFrame:
         with_counts = rows.join(F.broadcast(self._hubs), "src", "left").fillna(1, ["shards"])
@@ -86,12 +82,12 @@ def _partition_count(spark: SparkSession, edge_count: int) -> int:
 
 
 def _find_hubs(edges: DataFrame, shard_edges: int) -> DataFrame | None:
-    sizes = edges.groupBy("src").agg(F.expr(f"CAST(ceil(count(*) / {shard_edges}) AS int) AS shards"))
+    sizes = edges.groupBy("src").agg(F.expr(f"int(ceil(count(*) / {shard_edges})) AS shards"))
     hubs, hub_count = materialize_counted(sizes.where("shards > 1"))
     return hubs if hub_count else None
 
 
-def _near_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    one_hop_away = edges.join(targets.selectExpr("id AS dst"), "dst", "left_semi").selectExpr("src AS id", "1 AS slack")
-    near = targets.selectExpr("id", "0 AS slack").union(one_hop_away)
-    return materialize(near.groupBy("id").agg(F.expr("min(slack) AS slack")))
+def _with_slack(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    one_hop_away = edges.join(targets, "id", "left_semi").selectExpr("src AS id", "1 AS slack")
+    near = one_hop_away.union(targets.selectExpr("id", "0")).groupBy("id").agg(F.expr("min(slack) AS slack"))
+    return edges.join(materialize(near), "id", "left").fillna(FAR, ["slack"])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kithgraph.functions.draws import weighted_draw
 from kithgraph.graph import PropertyGraph
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.operators.frontier import MAX_HOPS, each_alone, first_arrivals, spread
+from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, searchable
+from kithgraph.operators.tables import stack
 from kithgraph.scratch import ScratchTable, materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -28,23 +29,34 @@ def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, ma
 
     Brandes' method: count the paths outwards, then hand each target's one unit back along them. No path is listed.
     """
-    seeds = each_alone(origins).withColumn("paths", F.lit(1.0))
-    shares = ScratchTable()
-    with Adjacency(graph.edges.select("src", "dst"), targets) as adjacency:
-        layers = spread(adjacency, seeds, ["origin"], first_arrivals(paths="sum(paths)"), max_hops).parts
-        outer, _ = shares.add(layers[-1].withColumn("credit", F.lit(0.0)).where("slack = 0"))
-        for layer in reversed(layers[1:-1]):
-            # Credit is what each single path into a vertex earns from the targets at or behind it.
-            owed = outer.selectExpr("id", "origin", "credit + IF(slack = 0, 1 / paths, 0) AS credit")
-            credited = (
-                adjacency.expand(owed)
-                .unionByName(layer, allowMissingColumns=True)
-                .groupBy("id", "origin", "slack")
-                .agg(F.expr("max(hops) AS hops"), F.expr("max(paths) AS paths"), F.expr("sum(credit) AS credit"))
-                .where("paths IS NOT NULL AND (credit IS NOT NULL OR slack = 0)")
-            )
-            outer, _ = shares.add(credited.fillna(0.0, ["credit"]))
-    return shares.read().where("credit > 0").selectExpr("origin", "id", "paths * credit AS score")
+    outwards = merging(["origin"], **on_first_arrival(paths="sum(paths)"))
+    # Credit is what each single path into a vertex earns from the targets behind it.
+    homewards = merging(
+        ["origin"],
+        **{name: f"min(IF(stay, {name}, NULL))" for name in ("paths", "own", "credit")},
+        turn="min(IF(stay, turn, NULL)) - 1",
+        offered="sum(IF(stay, 0, own + credit))",
+    )
+
+    def hand_back(arrivals: DataFrame) -> DataFrame:
+        credited = homewards(arrivals).withColumn("credit", F.expr("IF(turn = 0, offered, credit)"))
+        return credited.where("turn > 0 OR own + credit > 0").selectExpr("*", "turn = 0 AS fresh")
+
+    seeds = each_alone(origins).selectExpr("*", "1d AS paths", "0 AS hops", "true AS fresh")
+    with searchable(graph.select_edges()) as adjacency:
+        counted = advance(adjacency, seeds, outwards, max_hops)
+        # A layer's turn comes when all layers beyond it have had theirs.
+        waiting = counted.join(targets.selectExpr("id", "true AS is_target"), "id", "left").selectExpr(
+            "id",
+            "origin",
+            "paths",
+            "IF(is_target, 1 / paths, 0) AS own",
+            "0d AS credit",
+            f"{max_hops} - hops AS turn",
+            f"hops = {max_hops} AND is_target IS NOT NULL AS fresh",
+        )
+        credited = advance(adjacency, waiting.where(f"turn < {max_hops}"), hand_back, max(1, max_hops - 1))
+    return credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score")
 
 
 def estimated_brokerage(
@@ -116,7 +128,9 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
     usually meet at a hub rather than listing its neighbours.
     """
     labels, outcomes = ScratchTable(), ScratchTable()
-    advance = first_arrivals(paths="sum(paths)", degree="max(degree)", path="array_append(min_by(path, draw), id)")
+    columns = on_first_arrival(paths="sum(paths)", degree="max(degree)", path="array_append(min_by(path, draw), id)")
+    merge = merging(["sample", "side"], **columns)
+    draw = weighted_draw(F.col("paths"), "sample", "src", "id")
     frontier, _ = labels.add(ends.selectExpr("*", "0 AS hops", "1d AS paths", "array(id) AS path"))
     for hops_left in reversed(range(max_hops + 1)):
         outcome, measured = outcomes.add(_meet(frontier), searching="count(moving_side)")
@@ -127,10 +141,9 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
         known = labels.read().join(turns, "sample")
         newest = known.where("hops = depths[side]")
         arrivals = adjacency.expand(newest.where("side = moving_side").select(frontier.columns).drop("degree"))
-        arrivals = arrivals.withColumns(
-            {"hops": F.expr("hops + 1"), "draw": weighted_draw(F.col("paths"), "sample", "src", "id")}
-        )
-        moved, _ = labels.add(advance(arrivals, known.where("side = moving_side"), ["id", "sample", "side"]))
+        rivals = [arrivals.withColumn("draw", draw), known.where("side = moving_side")]
+        reached = merge(stack(rivals).withColumn("stay", F.isnull("draw")))
+        moved, _ = labels.add(reached.where("fresh").select(frontier.columns))
         frontier = moved.unionByName(newest.where("side <> moving_side").select(moved.columns))
     return outcomes.read().where("inside IS NOT NULL").select("inside")
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ordered_pair
 from kithgraph.graph import PropertyGraph
-from kithgraph.scratch import materialize, materialize_counted
+from kithgraph.operators.adjacency import Adjacency
+from kithgraph.scratch import materialize
 
-MERGE_RADIUS = 2
+MERGE_RADIUS = 4
 
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
@@ -31,13 +31,13 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` of every vertex that an edge joins to another."""
-    edges = materialize(_simple(edges))
     merges: list[DataFrame] = []
-    while True:
-        merges.append(materialize(_leaders(edges, seed=len(merges))))
-        edges, edge_count = materialize_counted(_simple(_renamed(edges, merges[-1])))
-        if not edge_count:
-            break
+    adjacency = _closed_neighbourhoods(edges)
+    while adjacency.edge_count or not merges:
+        with adjacency:
+            merges.append(materialize(_leaders(adjacency, seed=len(merges))))
+            pairs = adjacency.edges.where("src < id").selectExpr("src", "id AS dst")
+            adjacency = _closed_neighbourhoods(_renamed(pairs, merges[-1]))
 
     roots = merges.pop()
     for merge in reversed(merges):
@@ -55,17 +55,18 @@ def merge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
     return _follow(labels, component_labels(_renamed(new_edges, labels)))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("src <> dst").select(*ordered_pair("src", "dst")).distinct()
+def _closed_neighbourhoods(edges: DataFrame) -> Adjacency:
+    """Every pair of neighbours in both directions, and each of them with itself."""
+    arcs = edges.where("src <> dst").selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
+    return Adjacency(arcs.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(adjacency: Adjacency, seed: int) -> DataFrame:
     """For every vertex, as its ``component``, the vertex with the smallest hash within ``MERGE_RADIUS`` edges."""
-    around = edges.selectExpr("explode(array(src, dst)) AS id", "explode(array(src, dst)) AS neighbour")
     lowest = F.expr(f"min_by(component, xxhash64(component, {seed})) AS component")
-    leaders = around.withColumnRenamed("neighbour", "component").groupBy("id").agg(lowest)
+    leaders = adjacency.edges.withColumnRenamed("src", "component").groupBy("id").agg(lowest)
     for _ in range(MERGE_RADIUS - 1):
-        leaders = around.join(leaders.withColumnRenamed("id", "neighbour"), "neighbour").groupBy("id").agg(lowest)
+        leaders = adjacency.expand(leaders).groupBy("id").agg(lowest)
     return leaders
 
 

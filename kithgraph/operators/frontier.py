@@ -1,8 +1,10 @@
-"""The hop-by-hop loop that the path searches share.
+"""The hop-by-hop loop that the searches share.
 
-Any number of searches run together in one table. A *label* is a row that says that a search got to vertex ``id``
-in ``hops`` hops, with whatever else the search keeps track of. Each hop is one Spark job: it moves the newest
-labels (the frontier) along the edges, lets the search decide which arrivals are news, and writes those down.
+Any number of searches run together in one *state* table, with a row for each search and vertex ``id`` that it has
+reached. In a hop, the rows marked ``fresh`` (the frontier) move along the edges, and the search merges what arrives
+at a vertex into that vertex's new row. Every vertex has an extra edge to itself, marked ``stay``, along which its
+old row arrives too. So a hop is one join and one aggregation that read the state once, several hops fit in one
+Spark job, and arrivals at a hub are merged in every task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +14,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.graph import PropertyGraph
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.scratch import ScratchTable
+from kithgraph.scratch import materialize
 
 MAX_HOPS = 6
+HOPS_PER_JOB = 6
 
-Advance = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
-"""From this hop's arrivals, the labels of earlier hops and the columns to group by, to the next frontier."""
+Merge = Callable[[DataFrame], DataFrame]
+"""From the rows that arrived in a hop to the next state."""
 
 
 def search_columns(sources: DataFrame) -> list[str]:
@@ -31,52 +35,41 @@ def search_columns(sources: DataFrame) -> list[str]:
 
 def each_alone(ids: DataFrame, name: str = "origin") -> DataFrame:
     """A source table that starts a search of its own at every id, told apart by the column ``name``."""
-    return ids.select("id", F.col("id").alias(name))
-
-
-def spread(
-    adjacency: Adjacency,
-    seeds: DataFrame,
-    search: Sequence[str],
-    advance: Advance,
-    max_hops: int,
-    stop_at_first_target: bool = False,
-) -> ScratchTable:
-    """All labels that grow from ``seeds`` within ``max_hops``; part ``n`` of the result holds those of hop ``n``."""
-    if max_hops < 0:
-        raise ValueError("max_hops must not be negative")
-    keys = ["id", *search, "slack"]
-    labels = ScratchTable()
-    frontier, found = labels.add(adjacency.with_slack(seeds).withColumn("hops", F.lit(0)), slack="min(slack)")
-    for hops_left in reversed(range(max_hops)):
-        frontier_is_empty = found["slack"] is None
-        if frontier_is_empty or (stop_at_first_target and found["slack"] == 0):
-            break
-        arrivals = adjacency.expand(frontier, hops_left).withColumn("hops", F.expr("hops + 1"))
-        earlier = adjacency.within_reach(labels.read(), hops_left)
-        frontier, found = labels.add(advance(arrivals, earlier, keys).select(frontier.columns), slack="min(slack)")
-    return labels
-
-
-def at_targets(labels: ScratchTable) -> DataFrame:
-    """The labels at the vertices that the search was heading for."""
-    return labels.read().where("slack = 0").drop("slack")
-
-
-def first_arrivals(**carried: str) -> Advance:
-    """Breadth-first search: a vertex gets a label at the first hop that reaches it, and never again.
-
-    ``carried`` gives each further column of a label as a SQL aggregate over the arrivals of that hop.
-    """
+    return ids.selectExpr("id", f"id AS {name}")
+
+
+def searchable(graph: PropertyGraph, targets: DataFrame | None = None) -> Adjacency:
+    """The graph's edges and a ``stay`` edge per vertex, whose other attributes are null, ready for ``advance``."""
+    stays = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS stay")
+    return Adjacency(graph.edges.selectExpr("*", "false AS stay").unionByName(stays, allowMissingColumns=True), targets)
+
+
+def advance(adjacency: Adjacency, state: DataFrame, merge: Merge, hops: int) -> DataFrame:
+    """The state some hops later, materialized. If ``adjacency`` has targets, only their rows are left."""
+    if hops < 1:
+        raise ValueError("a search needs at least one hop")
+    for hops_left in reversed(range(hops)):
+        state = merge(adjacency.expand(state, hops_left).where("stay OR fresh"))
+        if hops_left % HOPS_PER_JOB == 0:
+            state = materialize(state)
+    return state
+
+
+def spread(graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int) -> DataFrame:
+    """The state that grows from ``seeds`` in ``max_hops``, at the targets or, without any, at all vertices."""
+    state = seeds.selectExpr("*", "0 AS hops", "true AS fresh")
+    with searchable(graph, targets) as adjacency:
+        return advance(adjacency, state, merge, max_hops).drop("fresh")
+
+
+def merging(search: Sequence[str], **columns: str) -> Merge:
+    """The merge that gives each column of a state row as a SQL aggregate over the row's arrivals."""
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in columns.items()]
+    return lambda arrivals: arrivals.groupBy("id", *search).agg(*aggregates)
+
 
-    def advance(arrivals: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-        aggregates = {"seen": "max(seen)", "hops": "max(hops)", **carried}
-        return (
-            arrivals.unionByName(earlier.select(*keys, F.lit(True).alias("seen")), allowMissingColumns=True)
-            .groupBy(keys)
-            .agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-            .where("seen IS NULL")
-            .drop("seen")
-        )
-
-    return advance
+def on_first_arrival(**columns: str) -> dict[str, str]:
+    """The aggregates of a breadth-first search: the first hop to reach a vertex sets ``hops`` and ``columns``."""
+    once = {"hops": "min(hops) + 1", **columns}
+    kept = {name: f"coalesce(min(IF(stay, {name}, NULL)), {sql})" for name, sql in once.items()}
+    return {**kept, "fresh": "NOT any(stay)"}

@@ -15,28 +15,51 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import checked_cost
 from kithgraph.graph import PropertyGraph
-from kithgraph.operators.adjacency import Adjacency
-from kithgraph.operators.frontier import MAX_HOPS, at_targets, first_arrivals, search_columns, spread
+from kithgraph.operators.frontier import (
+    MAX_HOPS,
+    advance,
+    merging,
+    on_first_arrival,
+    search_columns,
+    searchable,
+    spread,
+)
 from kithgraph.scratch import materialize
 
+_FIRST_PATH = "array_append(min(path), id)"
+
 
 def shortest_paths(
     graph: PropertyGraph, sources: DataFrame, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """A path with the fewest edges to every target within reach: ``id``, ``hops``, ``path``."""
-    seeds = sources.withColumn("path", F.array("id"))
-    advance = first_arrivals(path="array_append(min(path), id)")
-    with Adjacency(graph.edges.select("src", "dst"), targets) as adjacency:
-        return at_targets(spread(adjacency, seeds, search_columns(sources), advance, max_hops))
+    merge = merging(search_columns(sources), **on_first_arrival(path=_FIRST_PATH))
+    return spread(graph.select_edges(), sources.selectExpr("*", "array(id) AS path"), merge, targets, max_hops)
+
+
+def shortest_paths_and_least_costs(
+    graph: PropertyGraph,
+    sources: DataFrame,
+    cost: Column | str,
+    targets: DataFrame | None = None,
+    max_hops: int = MAX_HOPS,
+) -> DataFrame:
+    """``shortest_paths`` with the least ``total`` cost within the limit, which may be that of a longer path."""
+    total = "min(IF(stay, total, total + cost))"
+    columns = on_first_arrival(path=_FIRST_PATH) | {
+        "total": total,
+        "fresh": f"NOT {total} <=> min(IF(stay, total, NULL))",
+    }
+    seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total")
+    return spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
 
 
 def nearest_sources(
     graph: PropertyGraph, sources: DataFrame, by: str, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """For every target the ``hops`` to the nearest source, and the least value of ``by`` among the nearest ones."""
-    advance = first_arrivals(**{by: f"min({by})"})
-    with Adjacency(graph.edges.select("src", "dst"), targets) as adjacency:
-        return at_targets(spread(adjacency, sources, search_columns(sources.drop(by)), advance, max_hops))
+    merge = merging(search_columns(sources.drop(by)), **on_first_arrival(**{by: f"min({by})"}))
+    return spread(graph.select_edges(), sources, merge, targets, max_hops)
 
 
 def counted_shortest_paths(
@@ -50,60 +73,38 @@ def counted_shortest_paths(
 
     Parallel edges count as different paths.
     """
-    seeds = sources.selectExpr("*", "1L AS path_count", "struct(0d AS total, array(id) AS path) AS best")
-    advance = first_arrivals(
+    columns = on_first_arrival(
         path_count="sum(path_count)",
         best="min(struct(best.total + cost AS total, array_append(best.path, id) AS path))",
     )
-    with Adjacency(graph.edges.select("src", "dst", checked_cost(cost).alias("cost")), targets) as adjacency:
-        labels = at_targets(spread(adjacency, seeds, search_columns(sources), advance, max_hops))
-    return labels.select("*", "best.*").drop("best")
+    seeds = sources.selectExpr("*", "1L AS path_count", "struct(0d AS total, array(id) AS path) AS best")
+    found = spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
+    return found.select("*", "best.*").drop("best")
 
 
-def cost_by_hops(
+def cheapest_paths(
     graph: PropertyGraph,
     sources: DataFrame,
     cost: Column | str,
     targets: DataFrame | None = None,
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
-    """Every path that is cheaper than all shorter ones to the same target: ``id``, ``hops``, ``total``, ``path``.
-
-    A target's row with the fewest hops is its shortest path, and that with the most is its cheapest within the
-    limit. This is Bellman-Ford's method, moving on only from the labels that the hop before improved.
+    """The cheapest path of at most ``max_hops`` edges, then the shortest: ``id``, ``total``, ``hops``, ``path``.
 
-    ``cost`` may use the edge's attributes and the search's columns, so that every search can price the graph in
-    its own way. Where it is null, the search can't take the edge.
+    This is Bellman-Ford's method, moving on only from the rows that the hop before improved. ``cost`` may use the
+    edge's attributes and the search's columns, so that every search can price the graph in its own way. Where it
+    is null, the search can't take the edge.
     """
-    total = (F.col("total") + checked_cost(cost)).alias("total")
+    keys = ["id", *search_columns(sources)]
+    step = F.when(F.col("stay"), 0).otherwise(checked_cost(cost))
+    best = F.expr("min(struct(total + step AS total, hops + int(NOT stay) AS hops, path, NOT stay AS fresh)) AS best")
+    path = "IF(best.fresh, array_append(best.path, id), best.path) AS path"
 
-    def improvements(arrivals: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-        offers = arrivals.select(*keys, total, "hops", "path").where("total IS NOT NULL")
-        # Earlier labels compete without their paths; where one of them wins there is no news.
-        return (
-            offers.unionByName(earlier.drop("path"), allowMissingColumns=True)
-            .groupBy(keys)
-            .agg(F.expr("min(struct(total, hops, path)) AS best"))
-            .where("best.path IS NOT NULL")
-            .select(*keys, "best.total", "best.hops", F.expr("array_append(best.path, id) AS path"))
-        )
+    def merge(arrivals: DataFrame) -> DataFrame:
+        offers = arrivals.withColumn("step", step).where("step IS NOT NULL")
+        return offers.groupBy(keys).agg(best).selectExpr(*keys, "best.total", "best.hops", path, "best.fresh")
 
-    seeds = sources.selectExpr("*", "0d AS total", "array(id) AS path")
-    with Adjacency(graph.edges, targets) as adjacency:
-        return at_targets(spread(adjacency, seeds, search_columns(sources), improvements, max_hops))
-
-
-def cheapest_paths(
-    graph: PropertyGraph,
-    sources: DataFrame,
-    cost: Column | str,
-    targets: DataFrame | None = None,
-    max_hops: int = MAX_HOPS,
-) -> DataFrame:
-    """The cheapest path of at most ``max_hops`` edges, then the shortest: ``id``, ``total``, ``hops``, ``path``."""
-    keys = ["id", *search_columns(sources)]
-    options = cost_by_hops(graph, sources, cost, targets, max_hops)
-    return options.groupBy(keys).agg(F.expr("min(struct(total, hops, path)) AS best")).select(*keys, "best.*")
+    return spread(graph, sources.selectExpr("*", "0d AS total", "array(id) AS path"), merge, targets, max_hops)
 
 
 def all_shortest_paths(
@@ -111,17 +112,27 @@ def all_shortest_paths(
 ) -> DataFrame:
     """Every path of the least length that joins any source to any target: ``hops``, ``path``.
 
-    One breadth-first search finds the length. The paths are then listed backwards from the targets, through the
-    layers of that search, so that every partial path is completed and the work follows the size of the result.
+    One breadth-first search, deepened until it meets a target, finds the length. The paths are then listed
+    backwards through its layers, so every partial path is completed and the work follows the size of the result.
     """
-    with Adjacency(graph.edges.select("src", "dst").distinct(), targets) as adjacency:
-        seeds = sources.select("id").distinct()
-        *inner, last = spread(adjacency, seeds, [], first_arrivals(), max_hops, stop_at_first_target=True).parts
-        paths = last.where("slack = 0").selectExpr("id", "hops", "array(id) AS path")
-        for layer in reversed(inner):
-            steps = adjacency.edges.join(layer.selectExpr("id AS src"), "src", "left_semi")
-            paths = paths.join(steps, "id").selectExpr("src AS id", "hops", "array_prepend(path, src) AS path")
-        return materialize(paths.drop("id"))
+    merge = merging([], **on_first_arrival())
+    depths = sources.selectExpr("id", "0 AS hops", "true AS fresh").distinct()
+    searched = 0
+    with searchable(graph.with_edges(graph.select_edges().edges.distinct())) as adjacency:
+        while True:
+            more = min(max(1, 2 * searched), max_hops - searched)
+            depths, searched = advance(adjacency, depths, merge, more), searched + more
+            reached = depths.join(targets, "id", "left_semi")
+            length = reached.selectExpr("min(hops)").first()[0]
+            if length is not None or searched == max_hops:
+                break
+        outwards = PropertyGraph(depths, adjacency.edges.selectExpr("src", "id AS dst")).triplets()
+        steps = materialize(outwards.where("dst.hops = src.hops + 1").selectExpr("src.id AS before", "dst.id"))
+
+    paths = reached.where(F.col("hops") == length).selectExpr("id", "hops", "array(id) AS path")
+    for _ in range(length or 0):
+        paths = paths.join(steps, "id").selectExpr("before AS id", "hops", "array_prepend(path, before) AS path")
+    return paths.drop("id")
 
 
 def label_paths(rows: DataFrame, vertices: DataFrame, label: Column, into: str) -> DataFrame:
@@ -133,3 +144,7 @@ def label_paths(rows: DataFrame, vertices: DataFrame, label: Column, into: str)
     labelled = stops.join(vertices.select(F.col("id").alias("stop"), label.alias("label")), "stop", "left")
     in_order = F.expr("IF(path IS NULL, NULL, sort_array(collect_list(struct(position, label))).label)")
     return labelled.groupBy(rows.columns).agg(in_order.alias(into))
+
+
+def _priced(graph: PropertyGraph, cost: Column | str) -> PropertyGraph:
+    return graph.select_edges(checked_cost(cost).alias("cost")).filter_edges("cost IS NOT NULL")

@@ -7,12 +7,12 @@ sparse graphs cost no more than one row per pair, and behind a hub one row stand
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
-from kithgraph.operators.adjacency import Adjacency
-from kithgraph.operators.frontier import MAX_HOPS, at_targets, search_columns, spread
+from kithgraph.operators.frontier import MAX_HOPS, merging, search_columns, spread
 
 _LOWEST_BIT = "IF(members = shiftleft(1L, 63), 63, bit_count(~members & (members - 1)))"
 
@@ -27,20 +27,23 @@ def sources_by_distance(
     target has several rows per distance, for disjoint sets of sources; sum or minimise over them.
     """
     groups = search_columns(sources.drop("number"))
+    # ago_n holds the sources that first got to the vertex n hops ago.
+    ages = [f"ago_{age}" for age in range(max_hops + 1)]
     seeds = sources.selectExpr(
-        "id", *groups, "shiftright(bigint(number), 6) AS word", "shiftleft(1L, int(number & 63)) AS members"
-    )
-    with Adjacency(graph.edges.select("src", "dst"), targets) as adjacency:
-        labels = at_targets(spread(adjacency, seeds, [*groups, "word"], _new_members, max_hops))
-    return labels.selectExpr(
-        "id", *groups, "hops", "bit_count(members) AS source_count", f"word * 64 + {_LOWEST_BIT} AS least_number"
+        "id",
+        *groups,
+        "shiftright(bigint(number), 6) AS word",
+        "shiftleft(1L, int(number & 63)) AS ago_0",
+        *(f"0L AS {age}" for age in ages[1:]),
     )
-
-
-def _new_members(arrivals: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+    newcomers = f"bit_or(ago_0) & ~bit_or(IF(stay, {' | '.join(ages)}, 0L))"
+    aged = {older: f"bit_or(IF(stay, {newer}, 0L))" for newer, older in pairwise(ages)}
+    merge = merging([*groups, "word"], ago_0=newcomers, fresh=f"({newcomers}) <> 0", **aged)
     return (
-        arrivals.unionByName(earlier.withColumnRenamed("members", "seen"), allowMissingColumns=True)
-        .groupBy(keys)
-        .agg(F.expr("max(hops) AS hops"), F.expr("bit_or(members) & ~coalesce(bit_or(seen), 0L) AS members"))
+        spread(graph.select_edges(), seeds, merge, targets, max_hops)
+        .selectExpr("id", *groups, "word", f"posexplode(array({', '.join(reversed(ages))})) AS (hops, members)")
         .where("members <> 0")
+        .selectExpr(
+            "id", *groups, "hops", "bit_count(members) AS source_count", f"word * 64 + {_LOWEST_BIT} AS least_number"
+        )
     )

@@ -48,8 +48,8 @@ def indirect_chains(graph: PropertyGraph, max_hops: int = MAX_HOPS) -> DataFrame
 
     "Not in direct contact" is "more than one hop apart", so only pairs that the search finds are ever formed.
     """
-    found = shortest_paths(graph, each_alone(graph.ids(IS_STAFF)), graph.ids(IS_CUSTOMER), max_hops)
-    chains = label_paths(found.where("hops > 1"), graph.vertices, type_and_name(), into="path_nodes")
+    found = shortest_paths(graph, each_alone(graph.ids(IS_STAFF)), max_hops=max_hops)
+    chains = label_paths(_at_customers(found).where("hops > 1"), graph.vertices, type_and_name(), into="path_nodes")
     staff = graph.vertices.where(IS_STAFF).selectExpr("id AS origin", "staff_id", "name AS staff_name", "department")
     customers = graph.vertices.where(IS_CUSTOMER).selectExpr("id", "customer_id", "name AS customer_name", "segment")
     return (
@@ -151,7 +151,7 @@ def nearest_staff_by_department(spark: SparkSession, data_dir: str, max_hops: in
     """For every customer the closest employee of each department: the person to ask for an introduction."""
     graph = read_account_graph(spark, data_dir)
     staff = graph.vertices.where(IS_STAFF).select("id", "department", "staff_id")
-    nearest = nearest_sources(graph, staff, "staff_id", graph.ids(IS_CUSTOMER), max_hops)
+    nearest = _at_customers(nearest_sources(graph, staff, "staff_id", max_hops=max_hops))
     return nearest.select(id_number("id").alias("customer_id"), "department", "hops", "staff_id")
 
 
@@ -203,9 +203,14 @@ def _typed(rows: DataFrame, node_type: str, key: str) -> DataFrame:
     return rows.withColumns({"id": typed_id(F.lit(node_type), F.col(key), ID_PREFIXES), "node_type": F.lit(node_type)})
 
 
+def _at_customers(found: DataFrame) -> DataFrame:
+    """Most vertices are customers, so naming them as a search's targets would cost more than it saves."""
+    return found.where(F.col("id").startswith(ID_PREFIXES["Customer"]))
+
+
 def _staff_by_distance(graph: PropertyGraph, max_hops: int, *groups: str) -> DataFrame:
     staff = graph.vertices.where(IS_STAFF).selectExpr("id", "staff_id AS number", *groups)
-    return sources_by_distance(graph, staff, graph.ids(IS_CUSTOMER), max_hops)
+    return _at_customers(sources_by_distance(graph, staff, max_hops=max_hops))
 
 
 def _listed(paths: DataFrame) -> DataFrame:

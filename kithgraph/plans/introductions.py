@@ -16,7 +16,12 @@ from kithgraph.graph import PropertyGraph
 from kithgraph.operators.alternatives import top_k_first_steps, top_k_paths
 from kithgraph.operators.degrees import neighbour_counts
 from kithgraph.operators.frontier import MAX_HOPS
-from kithgraph.operators.paths import cheapest_paths, cost_by_hops, counted_shortest_paths, label_paths
+from kithgraph.operators.paths import (
+    cheapest_paths,
+    counted_shortest_paths,
+    label_paths,
+    shortest_paths_and_least_costs,
+)
 from kithgraph.operators.tables import grid
 from kithgraph.operators.vectors import cheapest_distances, distances
 from kithgraph.plans.network import (
@@ -43,10 +48,8 @@ PAIR = ["staff_id", "customer_id"]
 def introduction_report(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """For every staff member and key customer, reachable or not, the shortest chain and the warmest total."""
     graph = read_ties(spark, data_dir).undirected()
-    options = cost_by_hops(graph, key_customer_searches(graph), "strength", graph.ids(IS_STAFF), max_hops)
-    found = from_staff(options).groupBy(PAIR).agg(
-        F.min("hops").alias("hops"), F.min_by("path", "hops").alias("path"), F.min("total").alias("total")
-    )
+    searches = key_customer_searches(graph)
+    found = from_staff(shortest_paths_and_least_costs(graph, searches, "strength", graph.ids(IS_STAFF), max_hops))
     return (
         grid(_staff_names(graph), _key_customer_names(graph))
         .join(_with_labels(found, graph), PAIR, "left")

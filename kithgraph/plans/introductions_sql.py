@@ -11,9 +11,10 @@ _BEST_CONNECTED = """source AS (
     SELECT id FROM staff_ids LEFT JOIN arcs ON src = id GROUP BY id ORDER BY count(dst) DESC, id LIMIT 1)"""
 
 INTRODUCTION_REPORT = f"""WITH RECURSIVE {TIES}, {warmest()},
+{warmest(arcs="(SELECT src, dst, 1 AS strength FROM arcs)", name="shortest")},
 chosen AS (
-    SELECT origin, id, min(hops) AS hops, arg_min(path, hops) AS path, min(total) AS total
-    FROM warmest_walks JOIN staff_ids USING (id) GROUP BY ALL),
+    SELECT origin, id, shortest.hops, shortest.path, warmest.total
+    FROM shortest JOIN warmest USING (origin, id) JOIN staff_ids USING (id)),
 {_CHAINS}
 SELECT s.id AS staff_id, s.name AS staff_name, c.id AS customer_id, c.name AS customer_name, hops,
     coalesce(hops || ' hops', 'NO PATH') AS tag, list_reverse(path) AS path, coalesce(chain, '—') AS chain,

@@ -95,15 +95,19 @@ def opt_out_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stored = dict(zip(cleaned, side_by_side(spark, *writes)))
     _check_erased(erased, **stored)
 
-    rows = [interactions.where("edited").selectExpr("'interactions' AS table_name", "true AS edited")]
-    for name, table in stored.items():
-        rows.append(read_table(spark, data_dir, name).selectExpr(f"'{name}' AS table_name", "true AS before"))
-        rows.append(table.selectExpr(f"'{name}' AS table_name", "true AS after"))
-    return stack(rows).groupBy("table_name").agg(
-        F.expr("count(before) AS rows_before"),
-        F.expr("count(before) - count(after) AS rows_deleted"),
-        F.expr("count(edited) AS rows_edited"),
-        F.expr("count(after) AS rows_after"),
+    def counted(name: str, rows: DataFrame, measure: str) -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {measure}")
+
+    counts = [
+        *(counted(name, read_table(spark, data_dir, name), "before") for name in stored),
+        *(counted(name, rows, "after") for name, rows in stored.items()),
+        counted("interactions", interactions.where("edited"), "edited"),
+    ]
+    return stack(counts).groupBy("table_name").agg(
+        F.expr("sum(before) AS rows_before"),
+        F.expr("sum(before) - sum(after) AS rows_deleted"),
+        F.expr("coalesce(sum(edited), 0) AS rows_edited"),
+        F.expr("sum(after) AS rows_after"),
     )
 
 

@@ -42,8 +42,7 @@ def read_csv_tables(
     missing = [path for path in paths.values() if not StoragePath(spark, path).exists()]
     if missing:
         raise FileNotFoundError(f"missing input: {', '.join(missing)}")
-    options = {**CSV_DIALECT, "multiLine": multiline, "mode": "PERMISSIVE", "enforceSchema": False}
-    return {name: spark.read.schema(SCHEMAS[name]).options(**options).csv(path) for name, path in paths.items()}
+    return {name: _read_csv(spark, path, SCHEMAS[name], multiline) for name, path in paths.items()}
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,3 +51,11 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str, files_per_batch: in
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_dir)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
+    # The CSV reader knows one spelling of NaN and of infinity, while a cast knows those of all the usual writers.
+    as_read = schema.replace(" double", " string")
+    options = {**CSV_DIALECT, "multiLine": multiline, "mode": "PERMISSIVE", "enforceSchema": False}
+    typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(","))]
+    return spark.read.schema(as_read).options(**options).csv(path).selectExpr(*typed)

@@ -5,24 +5,36 @@ import os
 import pytest
 
 from kithgraph import build_session
+from kithgraph.operators import adjacency
 from tests.made_up import odd_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+        # Tests are many short jobs, which never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Small graphs take the route of large ones: nothing is broadcast by size, and hubs are split into shards."""
+    monkeypatch.setattr(adjacency, "EDGES_PER_PARTITION", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the given data sets."""

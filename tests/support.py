@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -103,6 +104,18 @@ def assert_matches_sql(table, data_dir, sql):
     assert_same_rows(rows_of(table), expected)
 
 
+def in_background(request, fixture, check):
+    """Start ``check`` with the parameters of every selected test that uses ``fixture``; yield a way to await one.
+
+    On tables this small a query mostly waits for its jobs to be planned, so several at once finish much sooner.
+    """
+    cases = [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: running[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
