@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ordered_pair
+from kithgraph.joins import hot_key_join
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class PropertyGraph:
     def undirected(self) -> PropertyGraph:
         """With every edge in both directions, in one pass and without a shuffle. Repeats are kept."""
         attributes = [name for name in self.edges.columns if name not in ("src", "dst")]
-        both_ways = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+        both_ways = F.expr("stack(2, src, dst, dst, src) AS (src, dst)")
         return self.with_edges(self.edges.select(both_ways, *attributes))
 
     def simple(self, *attributes: Column) -> PropertyGraph:
@@ -74,12 +75,10 @@ class PropertyGraph:
 
     def triplets(self) -> DataFrame:
         """One row per edge whose ends are vertices, as the structs ``src``, ``edge`` and ``dst``."""
-        return (
-            self.edges.selectExpr("src AS src_id", "dst AS dst_id", "struct(*) AS edge")
-            .join(self.vertices.selectExpr("id AS src_id", "struct(*) AS src"), "src_id")
-            .join(self.vertices.selectExpr("id AS dst_id", "struct(*) AS dst"), "dst_id")
-            .select("src", "edge", "dst")
-        )
+        rows = self.edges.selectExpr("src AS src_id", "dst AS dst_id", "struct(*) AS edge")
+        for end in ("src", "dst"):
+            rows = hot_key_join(rows, self.vertices.selectExpr("id", f"struct(*) AS {end}"), {f"{end}_id": "id"})
+        return rows.selectExpr("src", "edge", "dst")
 
     def counts(self) -> DataFrame:
         """One row with ``vertex_count`` and ``edge_count``."""
@@ -87,5 +86,4 @@ class PropertyGraph:
         return elements.selectExpr("count_if(is_vertex) AS vertex_count", "count_if(NOT is_vertex) AS edge_count")
 
     def _match_ends(self, ids: DataFrame, how: str) -> DataFrame:
-        matched = self.edges.join(ids.selectExpr("id AS src"), "src", how).join(ids.selectExpr("id AS dst"), "dst", how)
-        return matched.select(self.edges.columns)
+        return hot_key_join(hot_key_join(self.edges, ids, {"src": "id"}, how), ids, {"dst": "id"}, how)

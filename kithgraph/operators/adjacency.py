@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.scratch import materialize, materialize_counted
+from kithgraph.joins import hot_key_join
+from kithgraph.scratch import materialize_counted
 
 EDGES_PER_PARTITION = 500_000
 SHARDS_PER_PARTITION = 4
-# Distances to the nearest target are told apart up to here; in a small world nearly everything is this close.
-FAR = 2
+# Only this many last hops are narrowed down; in a small world nearly everything is that close to a target.
+NARROWED_HOPS = 2
 
 
 class Adjacency:
@@ -22,8 +23,7 @@ class Adjacency:
     different tasks, and the state rows at that vertex are copied to each shard. There are fewer than
     ``SHARDS_PER_PARTITION`` such vertices per shuffle partition, which bounds the list that is broadcast.
 
-    *Targets.* Given ``targets``, every edge is marked with how many more hops it takes at least to get from its
-    destination to a target. The last and widest hops of a search then skip the edges that lead nowhere in time.
+    *Targets.* Given ``targets``, the last and widest hops skip the edges that can't end at a target in time.
 
     *Small graphs.* Edges that wouldn't fill one partition are left as they are, for Spark to join by their size.
 
@@ -31,20 +31,17 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, targets: DataFrame | None = None) -> None:
-        edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
-        self.edges = edges if targets is None else _with_slack(edges, targets)
-        self._has_targets = targets is not None
+        self.edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
+        self._targets = targets
         self._keys = ["src"]
         self._hubs = self._partitions = None
         if self.edge_count > EDGES_PER_PARTITION:
             self._partitions = _partition_count(edges.sparkSession, self.edge_count)
-            self._hubs = _find_hubs(edges, math.ceil(self.edge_count / (SHARDS_PER_PARTITION * self._partitions)))
+            self._hubs = _find_hubs(self.edges, math.ceil(self.edge_count / (SHARDS_PER_PARTITION * self._partitions)))
             if self._hubs is not None:
                 self._keys.append("shard")
                 self.edges = self._with_shard(self.edges, "int(pmod(xxhash64(id), shards))")
             self.edges = self.edges.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys)
-        elif self._has_targets:
-            self.edges = materialize(self.edges)
 
     def __enter__(self) -> Adjacency:
         if self._partitions:
@@ -56,21 +53,25 @@ class Adjacency:
         if self._partitions:
             self.edges.unpersist()
 
-    def expand(self, state: DataFrame, hops_left: int = FAR) -> DataFrame:
+    def expand(self, state: DataFrame, hops_left: int = NARROWED_HOPS) -> DataFrame:
         """Move each state row along every edge that leaves its vertex ``id``.
 
         In the result ``src`` is where the row came from and ``id`` where it arrived, and the edge's attributes
         are added. ``hops_left`` is the number of hops to come; with none, rows arrive at targets only.
         """
-        state, edges = state.withColumnRenamed("id", "src"), self.edges
-        if self._has_targets and hops_left < FAR:
-            edges = edges.where(f"slack <= {hops_left}")
+        state, edges = state.withColumnRenamed("id", "src"), self._useful_edges(hops_left)
         if self._hubs is not None:
             state = self._with_shard(state, "explode(sequence(0, shards - 1))")
         if self._partitions:
             state, edges = state.repartition(self._partitions, *self._keys), edges.hint("merge")
         return state.join(edges, self._keys)
 
+    def _useful_edges(self, hops_left: int) -> DataFrame:
+        if self._targets is None or hops_left >= NARROWED_HOPS:
+            return self.edges
+        goals = self._useful_edges(hops_left - 1).selectExpr("src AS id").distinct() if hops_left else self._targets
+        return hot_key_join(self.edges, goals, "id", "left_semi")
+
     def _with_shard(self, rows: DataFrame, shard_sql: str) -> DataFrame:
         with_counts = rows.join(F.broadcast(self._hubs), "src", "left").fillna(1, ["shards"])
         return with_counts.withColumn("shard", F.expr(shard_sql)).drop("shards")
@@ -85,9 +86,3 @@ def _find_hubs(edges: DataFrame, shard_edges: int) -> DataFrame | None:
     sizes = edges.groupBy("src").agg(F.expr(f"int(ceil(count(*) / {shard_edges})) AS shards"))
     hubs, hub_count = materialize_counted(sizes.where("shards > 1"))
     return hubs if hub_count else None
-
-
-def _with_slack(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    one_hop_away = edges.join(targets, "id", "left_semi").selectExpr("src AS id", "1 AS slack")
-    near = one_hop_away.union(targets.selectExpr("id", "0")).groupBy("id").agg(F.expr("min(slack) AS slack"))
-    return edges.join(materialize(near), "id", "left").fillna(FAR, ["slack"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.draws import weighted_draw
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
 from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, searchable
 from kithgraph.operators.tables import stack
@@ -71,7 +72,7 @@ def estimated_brokerage(
     """
     edges = materialize(graph.edges.select("src", "dst"))
     degrees = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")))
-    with Adjacency(edges.join(degrees.withColumnRenamed("id", "dst"), "dst")) as adjacency:
+    with Adjacency(hot_key_join(edges, degrees, {"dst": "id"})) as adjacency:
         while True:
             ends, drawn, covers_all_pairs = _draw_pairs(sources, targets, min(samples, MAX_SAMPLES))
             insides, lengths = materialize_measured(

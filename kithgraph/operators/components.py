@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
 from kithgraph.scratch import materialize
 
@@ -43,8 +44,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         roots = _follow(merge, roots)
     roots = materialize(roots)
-    smallest = materialize(roots.groupBy("component").agg(F.min("id").alias("smallest")))
-    return roots.join(smallest, "component").selectExpr("id", "smallest AS component")
+    smallest = roots.groupBy("component").agg(F.min("id").alias("smallest"))
+    return hot_key_join(roots, smallest, "component").selectExpr("id", "smallest AS component")
 
 
 def merge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -76,5 +77,5 @@ def _renamed(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
     """``labels`` after each of their components has been merged as ``merges`` says, if it says anything."""
-    merged = labels.join(merges.selectExpr("id AS component", "component AS merged"), "component", "left")
+    merged = hot_key_join(labels, merges.withColumnRenamed("component", "merged"), {"component": "id"}, "left")
     return merged.selectExpr("id", "coalesce(merged, component) AS component")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.functions.weights import hub_toll
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.degrees import neighbour_counts
 from kithgraph.operators.tables import top_per_key
 from kithgraph.scratch import materialize
@@ -25,13 +26,13 @@ def cap_hubs(graph: PropertyGraph, candidates: Column | str, cost: str, max_neig
     Equal costs go to the smaller neighbour id. An edge between two hubs stays if both keep it.
     """
     hubs = find_hubs(graph, candidates, max_neighbours)
-    leaving_hubs = graph.undirected().edges.join(hubs.selectExpr("id AS src"), "src", "left_semi")
-    marked = leaving_hubs.join(hubs.selectExpr("id AS dst", "2 AS hub_ends"), "dst", "left").fillna(1, ["hub_ends"])
+    leaving_hubs = hot_key_join(graph.undirected().edges, hubs, {"src": "id"}, "left_semi")
+    marked = hot_key_join(leaving_hubs, hubs.selectExpr("id", "true AS between_hubs"), {"dst": "id"}, "left")
     kept = (
         top_per_key(marked, ["src"], [cost, "dst"], max_neighbours)
-        .groupBy(*ordered_pair("src", "dst"), cost, "hub_ends")
+        .groupBy(*ordered_pair("src", "dst"), cost, "between_hubs")
         .agg(F.count("*").alias("keepers"))
-        .where("keepers = hub_ends")
+        .where("keepers = IF(between_hubs, 2, 1)")
     )
     away_from_hubs = graph.without(hubs).edges.select("src", "dst", cost, F.lit(False).alias("at_hub"))
     return away_from_hubs.union(kept.select("src", "dst", cost, F.lit(True)))
@@ -40,5 +41,5 @@ def cap_hubs(graph: PropertyGraph, candidates: Column | str, cost: str, max_neig
 def with_hub_tolls(graph: PropertyGraph, candidates: Column | str, max_neighbours: int) -> PropertyGraph:
     """The undirected graph with a ``toll`` on every edge: what entering its destination costs, 0 unless a hub."""
     hubs = find_hubs(graph, candidates, max_neighbours)
-    tolls = hubs.select(F.col("id").alias("dst"), hub_toll(F.col("neighbours"), max_neighbours).alias("toll"))
-    return graph.with_edges(graph.undirected().edges.join(tolls, "dst", "left").fillna(0.0, ["toll"]))
+    tolls = hubs.select("id", hub_toll(F.col("neighbours"), max_neighbours).alias("toll"))
+    return graph.with_edges(hot_key_join(graph.undirected().edges, tolls, {"dst": "id"}, "left").fillna(0.0, ["toll"]))

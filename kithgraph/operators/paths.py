@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import checked_cost
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import (
     MAX_HOPS,
     advance,
@@ -141,7 +142,7 @@ def label_paths(rows: DataFrame, vertices: DataFrame, label: Column, into: str)
     The rows must be distinct. A null path gives null. Labels are joined in; no dictionary of them is built.
     """
     stops = rows.selectExpr("*", "posexplode_outer(path) AS (position, stop)")
-    labelled = stops.join(vertices.select(F.col("id").alias("stop"), label.alias("label")), "stop", "left")
+    labelled = hot_key_join(stops, vertices.select("id", label.alias("label")), {"stop": "id"}, "left")
     in_order = F.expr("IF(path IS NULL, NULL, sort_array(collect_list(struct(position, label))).label)")
     return labelled.groupBy(rows.columns).agg(in_order.alias(into))
 

@@ -10,21 +10,28 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
 from kithgraph.operators.frontier import MAX_HOPS, merging, search_columns, spread
+from kithgraph.scratch import materialize
 
 _LOWEST_BIT = "IF(members = shiftleft(1L, 63), 63, bit_count(~members & (members - 1)))"
 
 
+def numbered(sources: DataFrame, *order: str) -> DataFrame:
+    """``sources`` with a ``number`` that rises in the given order, in long unbroken runs that fill whole words."""
+    return materialize(sources.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
+
+
 def sources_by_distance(
     graph: PropertyGraph, sources: DataFrame, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """The sources whose shortest path to target ``id`` has ``hops`` edges, as a ``source_count`` and their
     ``least_number``.
 
-    ``sources`` has ``id``, a whole ``number`` that is different for each, and any columns to count them by. A
-    target has several rows per distance, for disjoint sets of sources; sum or minimise over them.
+    ``sources`` has ``id``, a ``number`` of its own for each (see ``numbered``), and any columns to count them by.
+    A target has several rows per distance, for disjoint sets of sources; sum or minimise over them.
     """
     groups = search_columns(sources.drop("number"))
     # ago_n holds the sources that first got to the vertex n hops ago.

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.joins import hot_key_join
 from kithgraph.scratch import materialize
 
 
@@ -71,7 +72,7 @@ def totals_before(
         return {"sum": F.coalesce(near + far, near, far), "min": F.least(near, far), "max": F.greatest(near, far)}[how]
 
     asked = questions.select(moment).dropna()
-    relevant = events.join(materialize(asked.select(*keys).distinct()), list(keys), "left_semi")
+    relevant = hot_key_join(events, asked.select(*keys).distinct(), keys, "left_semi")
     moments = materialize(stack([relevant, asked]).groupBy(moment).agg(*aggregates))
     moments = moments.withColumn("hour", F.expr(f"bigint(unix_date(date({time}))) * 24 + hour({time})"))
     within_hour = running(moments, hour, time, "_near")
@@ -79,4 +80,4 @@ def totals_before(
     answers = within_hour.join(earlier_hours, hour).select(
         *moment, *(combined(name, how).alias(name) for name, how in totals.items())
     )
-    return questions.join(materialize(answers), moment, "left")
+    return hot_key_join(questions, answers, moment, "left")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from kithgraph.functions.chains import type_and_name
 from kithgraph.functions.ids import id_number, typed_id
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS, each_alone
 from kithgraph.operators.paths import all_shortest_paths, label_paths, nearest_sources, shortest_paths
-from kithgraph.operators.reach import sources_by_distance
+from kithgraph.operators.reach import numbered, sources_by_distance
 from kithgraph.operators.tables import grid, stack
 from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_table, read_tables
@@ -52,10 +53,8 @@ def indirect_chains(graph: PropertyGraph, max_hops: int = MAX_HOPS) -> DataFrame
     chains = label_paths(_at_customers(found).where("hops > 1"), graph.vertices, type_and_name(), into="path_nodes")
     staff = graph.vertices.where(IS_STAFF).selectExpr("id AS origin", "staff_id", "name AS staff_name", "department")
     customers = graph.vertices.where(IS_CUSTOMER).selectExpr("id", "customer_id", "name AS customer_name", "segment")
-    return (
-        chains.join(staff, "origin")
-        .join(customers, "id")
-        .select("staff_id", "staff_name", "department", "customer_id", "customer_name", "segment", "hops", "path_nodes")
+    return hot_key_join(hot_key_join(chains, staff, "origin"), customers, "id").select(
+        "staff_id", "staff_name", "department", "customer_id", "customer_name", "segment", "hops", "path_nodes"
     )
 
 
@@ -90,7 +89,7 @@ def touchpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(graph.edges.select("src", "dst"))
 
     def next_to(ids: DataFrame) -> DataFrame:
-        return links.join(ids.selectExpr("id AS src"), "src", "left_semi").selectExpr("dst AS id").distinct()
+        return hot_key_join(links, ids, {"src": "id"}, "left_semi").selectExpr("dst AS id").distinct()
 
     customers = graph.vertices.where(IS_CUSTOMER)
     covered = materialize(next_to(graph.ids(IS_STAFF)).join(customers, "id", "left_semi"))
@@ -115,7 +114,8 @@ def indirect_paths(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS)
 
 def hop_histogram(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """How many indirectly connected pairs of a staff member and a customer there are at each distance."""
-    reached = _staff_by_distance(read_account_graph(spark, data_dir), max_hops).where("hops > 1")
+    graph = read_account_graph(spark, data_dir)
+    reached = _staff_by_distance(graph, _numbered_staff(graph), max_hops).where("hops > 1")
     return reached.groupBy("hops").agg(F.sum("source_count").alias("pair_count")).orderBy("hops")
 
 
@@ -137,13 +137,10 @@ def predicate_shortest_paths(
 def farthest_pair_paths(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
     """All shortest paths of the most remote pair that is still within reach; the smallest ids break ties."""
     graph = read_account_graph(spark, data_dir)
-    farthest = materialize(
-        _staff_by_distance(graph, max_hops)
-        .where("hops > 1")
-        .orderBy(F.desc("hops"), "least_number", id_number("id"))
-        .limit(1)
-    )
-    staff_member = farthest.select(typed_id(F.lit("Staff"), F.col("least_number"), ID_PREFIXES).alias("id"))
+    staff = _numbered_staff(graph)
+    indirect = _staff_by_distance(graph, staff, max_hops).where("hops > 1")
+    farthest = materialize(indirect.orderBy(F.desc("hops"), "least_number", id_number("id")).limit(1))
+    staff_member = staff.join(farthest.selectExpr("least_number AS number"), "number", "left_semi")
     return _listed(all_shortest_paths(graph, staff_member, farthest.select("id"), max_hops))
 
 
@@ -163,9 +160,9 @@ def department_segment_reach(spark: SparkSession, data_dir: str, max_hops: int =
         graph.vertices.where(IS_STAFF).groupBy("department").agg(F.count("*").alias("staff")),
         customers.groupBy("segment").agg(F.count("*").alias("customers")),
     )
-    reached = _staff_by_distance(graph, max_hops, "department").join(customers.select("id", "segment"), "id")
+    reached = _staff_by_distance(graph, _numbered_staff(graph, "department"), max_hops)
     return (
-        stack([cells, reached])
+        stack([cells, reached.join(customers.select("id", "segment"), "id")])
         .groupBy("department", "segment")
         .agg(
             F.expr("max(staff * customers) AS pair_count"),
@@ -187,7 +184,7 @@ def referral_reach(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS)
     )
     # Against the referrals' direction, each referrer collects everyone who descends from them.
     graph = PropertyGraph(customers, referrals).closed().reversed()
-    descendants = sources_by_distance(graph, customers.selectExpr("id", "id AS number"), max_hops=max_hops)
+    descendants = sources_by_distance(graph, numbered(customers, "id"), max_hops=max_hops)
     return (
         descendants.where("hops > 0")
         .groupBy(F.col("id").alias("customer_id"))
@@ -208,8 +205,12 @@ def _at_customers(found: DataFrame) -> DataFrame:
     return found.where(F.col("id").startswith(ID_PREFIXES["Customer"]))
 
 
-def _staff_by_distance(graph: PropertyGraph, max_hops: int, *groups: str) -> DataFrame:
-    staff = graph.vertices.where(IS_STAFF).selectExpr("id", "staff_id AS number", *groups)
+def _numbered_staff(graph: PropertyGraph, *groups: str) -> DataFrame:
+    staff = graph.vertices.where(IS_STAFF).select("id", *groups, "staff_id")
+    return numbered(staff, *groups, "staff_id").drop("staff_id")
+
+
+def _staff_by_distance(graph: PropertyGraph, staff: DataFrame, max_hops: int) -> DataFrame:
     return _at_customers(sources_by_distance(graph, staff, max_hops=max_hops))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.chains import chain_text, hop_tag, id_and_name
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.alternatives import top_k_first_steps, top_k_paths
 from kithgraph.operators.degrees import neighbour_counts
 from kithgraph.operators.frontier import MAX_HOPS
@@ -71,9 +72,9 @@ def warm_introductions(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
     """For each staff member the key customers within reach, warmest first, with the chain to go through."""
     graph = read_ties(spark, data_dir).undirected()
     warmest_first = Window.partitionBy("staff_id").orderBy("total", "customer_id")
+    chains = _with_labels(warmest_chains(graph, "strength", max_hops), graph)
     return (
-        _with_labels(warmest_chains(graph, "strength", max_hops), graph)
-        .join(_key_customer_names(graph), "customer_id")
+        hot_key_join(chains, _key_customer_names(graph), "customer_id")
         .join(_staff_names(graph), "staff_id")
         .select(
             "staff_id",
@@ -190,13 +191,13 @@ def mutual_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = graph.with_edges(materialize(graph.edges)).undirected().edges
 
     def ties_of(condition: str, role: str) -> DataFrame:
-        own = edges.join(graph.ids(condition).toDF("src"), "src", "left_semi")
+        own = hot_key_join(edges, graph.ids(condition), {"src": "id"}, "left_semi")
         return own.selectExpr(f"src AS {role}_id", "dst AS via_id", f"strength AS {role}_strength")
 
     of_customers = ties_of(IS_KEY_CUSTOMER, "customer")
     kinds = graph.vertices.selectExpr("id AS via_id", f"{IS_CONTEXT} AS is_context")
     # A shared contact pairs each of its staff with its key customers, who are a short list.
-    shared = ties_of(IS_STAFF, "staff").join(materialize(of_customers.join(kinds, "via_id")), "via_id")
+    shared = hot_key_join(ties_of(IS_STAFF, "staff"), of_customers.join(kinds, "via_id"), "via_id")
     return (
         shared.groupBy(PAIR)
         .agg(

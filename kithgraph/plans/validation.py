@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kithgraph.operators.quality import count_faults, vertex_faults, with_known_ends
 from kithgraph.operators.tables import stack
 from kithgraph.plans.accounts import ID_PREFIXES, account_vertices, typed_edges
-from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_tables
 from kithgraph.sources.schemas import ACCOUNT_TABLES, SOCIAL_TABLES
 
@@ -57,6 +56,6 @@ def _with_copies(rows: DataFrame) -> DataFrame:
 
 def _edge_faults(edges: DataFrame, vertices: DataFrame, conditions: dict[str, str]) -> DataFrame:
     # Repeated vertex ids are one of the faults looked for, and must not multiply the edges.
-    marked = with_known_ends(edges, materialize(vertices.select("id").distinct()))
+    marked = with_known_ends(edges, vertices.select("id").distinct())
     faults = {name: f"IF({condition}, copies, 0)" for name, condition in conditions.items()}
     return count_faults(marked, {**faults, "repeated_row": "copies - 1"})

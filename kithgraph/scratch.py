@@ -8,20 +8,21 @@ A scratch table lives until its ``scratch_scope`` ends, or else until the applic
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.sources.storage import StoragePath
+from kithgraph.sources.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[StoragePath] | None] = ContextVar("written_in_scope", default=None)
+# Without dictionaries a file's size is nearer to its size in memory, which is what Spark decides broadcasts by.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_written_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("written_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,15 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str = "output") -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/kithgraph-{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet, for output that should outlast the application."""
+    return OwnFolder(spark, shared_folder(spark), "kithgraph-output").path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends. Publish results before leaving it."""
-    written: list[StoragePath] = []
+    written: list[OwnFolder] = []
     token = _written_in_scope.set(written)
     try:
         yield
@@ -74,29 +75,28 @@ class ScratchTable:
     """A scratch table that grows part by part and is read in one scan. All parts have the same columns."""
 
     def __init__(self) -> None:
-        self.parts: list[DataFrame] = []
+        self._reader: DataFrameReader | None = None
         self._folders: list[str] = []
 
     def add(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """Write one more part; return it together with the values of the given SQL aggregates over it."""
         spark = rows.sparkSession
-        folder = new_folder(spark, "scratch")
+        folder = OwnFolder(spark, shared_folder(spark), "kithgraph-scratch")
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-        _schedule_removal(StoragePath(spark, folder))
-        self._folders.append(folder)
-        self.parts.append(spark.read.schema(rows.schema).parquet(folder))
-        return self.parts[-1], observation.get if metrics else {}
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+        _schedule_removal(folder)
+        self._folders.append(folder.path)
+        self._reader = spark.read.schema(rows.schema)
+        return self._reader.parquet(folder.path), observation.get if metrics else {}
 
     def read(self) -> DataFrame:
         """All parts written so far."""
-        first = self.parts[0]
-        return first.sparkSession.read.schema(first.schema).parquet(*self._folders)
+        return self._reader.parquet(*self._folders)
 
 
-def _schedule_removal(folder: StoragePath) -> None:
+def _schedule_removal(folder: OwnFolder) -> None:
     scope = _written_in_scope.get()
     if scope is None:
         folder.remove_at_exit()

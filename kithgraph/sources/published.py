@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.sources.storage import StoragePath
+from kithgraph.sources.storage import OwnFolder, StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class PublishedTable:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._own_folders: set[str] = set()
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -110,21 +110,20 @@ class PublishedTable:
 
     def tidy(self) -> None:
         """Remove the superseded folders that this object wrote itself. Those of other runs are never touched."""
-        for folder in self._own_folders - set(self.folders()):
-            StoragePath(self.spark, folder).remove()
-            self._own_folders.remove(folder)
+        for path in self._own_folders.keys() - self.folders():
+            self._own_folders.pop(path).remove()
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[dict[str, Any], int]:
-        part = {"folder": f"data-{uuid.uuid4().hex}"}
+        folder = OwnFolder(self.spark, self.path, "data")
+        self._own_folders[folder.path] = folder
         if partition_by:
             # Gathers small partitions into few files and splits a dominant one over several tasks.
             rows = rows.hint("rebalance", *partition_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(self._folder(part))
-        self._own_folders.add(self._folder(part))
+        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
         count = written.get["rows"]
         log.info("wrote %d rows to %s", count, self.path)
-        return part, count
+        return {"folder": folder.name}, count
 
     def _verify(self, folder: str, columns: list[tuple[str, str]], count: int) -> None:
         if not count:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class StoragePath:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,7 +42,15 @@ class StoragePath:
     def rename_to(self, target: StoragePath) -> None:
         """Give the file a name that must still be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target._path.toString())
+            raise FileExistsError(target.path)
+
+
+class OwnFolder(StoragePath):
+    """A folder inside ``parent`` under a name that nothing else has. Only such folders can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.components import component_sizes, merge_components
 from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_table
@@ -23,7 +24,7 @@ def stream_components(spark: SparkSession, data_dir: str, feed: Feed, out_dir: s
 
     def merge(friendships: DataFrame) -> None:
         labels = materialize(merge_components(table.read(), friendships.selectExpr("src_id AS src", "dst_id AS dst")))
-        sized = labels.join(materialize(component_sizes(labels)), "component")
+        sized = hot_key_join(labels, component_sizes(labels), "component")
         table.tidy()
         table.replace(sized.selectExpr("id", "component", "size AS component_size"))
 
