@@ -40,6 +40,7 @@ from kithgraph.streaming.feeds import Feed
 
 INPUT_VARIABLE = "KITHGRAPH_INPUT_DIR"
 OUTPUT_VARIABLE = "KITHGRAPH_OUTPUT_DIR"
+OPTION_TYPES = {datetime.date: datetime.date.fromisoformat, int: int, float: float}
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
     batch.graph_batch_run,
@@ -165,7 +166,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
     def add_folder(flag: str, variable: str, needed: bool) -> None:
         default = os.environ.get(variable)
-        command.add_argument(flag, default=default, required=needed and not default, help=f"a folder; or set {variable}")
+        command.add_argument(flag, default=default, required=needed and not default, help=f"default: ${variable}")
 
     add_folder("--input", INPUT_VARIABLE, needed="data_dir" in parameters or "csv_dir" in parameters)
     add_folder("--output", OUTPUT_VARIABLE, needed="out_dir" in parameters)
@@ -176,6 +177,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
     for name, parameter in parameters.items():
         if parameter.default is not parameter.empty and name != "out_dir":
-            kind = {datetime.date: datetime.date.fromisoformat, int: int, float: float}.get(type(parameter.default), str)
-            flag = "--" + name.replace("_", "-")
+            flag, kind = "--" + name.replace("_", "-"), OPTION_TYPES.get(type(parameter.default), str)
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")

@@ -11,6 +11,12 @@ from kithgraph.functions.ids import ordered_pair
 from kithgraph.joins import hot_key_join
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge in both directions, in one pass and without a shuffle. Repeats are kept."""
+    attributes = [name for name in edges.columns if name not in ("src", "dst")]
+    return edges.select(F.expr("stack(2, src, dst, dst, src) AS (src, dst)"), *attributes)
+
+
 @dataclass(frozen=True)
 class PropertyGraph:
     """Vertices with a unique ``id``, and directed edges from ``src`` to ``dst``; other columns are attributes.
@@ -61,10 +67,8 @@ class PropertyGraph:
         return self.with_edges(self.edges.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
     def undirected(self) -> PropertyGraph:
-        """With every edge in both directions, in one pass and without a shuffle. Repeats are kept."""
-        attributes = [name for name in self.edges.columns if name not in ("src", "dst")]
-        both_ways = F.expr("stack(2, src, dst, dst, src) AS (src, dst)")
-        return self.with_edges(self.edges.select(both_ways, *attributes))
+        """With every edge in both directions."""
+        return self.with_edges(both_ways(self.edges))
 
     def simple(self, *attributes: Column) -> PropertyGraph:
         """With one edge per pair of neighbours, ``src`` below ``dst``; ``attributes`` aggregate the pair's edges."""

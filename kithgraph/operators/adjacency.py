@@ -69,7 +69,9 @@ class Adjacency:
     def _useful_edges(self, hops_left: int) -> DataFrame:
         if self._targets is None or hops_left >= NARROWED_HOPS:
             return self.edges
-        goals = self._useful_edges(hops_left - 1).selectExpr("src AS id").distinct() if hops_left else self._targets
+        goals = self._targets.select("id")
+        if hops_left:
+            goals = goals.union(self._useful_edges(hops_left - 1).select("src")).distinct()
         return hot_key_join(self.edges, goals, "id", "left_semi")
 
     def _with_shard(self, rows: DataFrame, shard_sql: str) -> DataFrame:

@@ -18,8 +18,8 @@ from kithgraph.scratch import ScratchTable, materialize, materialize_counted, ma
 
 log = logging.getLogger(__name__)
 
-# 2,500 samples put the standard error of any one score below 0.01.
-SAMPLES = 2_500
+# 1,600 samples put the standard error of any one score at 0.0125 or less.
+SAMPLES = 1_600
 MAX_SAMPLES = 1_000_000
 SUM_ERROR = 0.025
 
@@ -30,34 +30,25 @@ def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, ma
 
     Brandes' method: count the paths outwards, then hand each target's one unit back along them. No path is listed.
     """
+    seeds = each_alone(origins).selectExpr("*", "1d AS paths", "0 AS hops", "true AS fresh")
     outwards = merging(["origin"], **on_first_arrival(paths="sum(paths)"))
     # Credit is what each single path into a vertex earns from the targets behind it.
     homewards = merging(
         ["origin"],
-        **{name: f"min(IF(stay, {name}, NULL))" for name in ("paths", "own", "credit")},
-        turn="min(IF(stay, turn, NULL)) - 1",
-        offered="sum(IF(stay, 0, own + credit))",
+        paths="max(IF(stay, paths, NULL))",
+        own="max(IF(stay, own, NULL))",
+        credit="coalesce(max(IF(stay, credit, NULL)), sum(IF(stay, 0, own + credit)))",
+        fresh="any(stay AND credit IS NULL)",
     )
-
-    def hand_back(arrivals: DataFrame) -> DataFrame:
-        credited = homewards(arrivals).withColumn("credit", F.expr("IF(turn = 0, offered, credit)"))
-        return credited.where("turn > 0 OR own + credit > 0").selectExpr("*", "turn = 0 AS fresh")
-
-    seeds = each_alone(origins).selectExpr("*", "1d AS paths", "0 AS hops", "true AS fresh")
     with searchable(graph.select_edges()) as adjacency:
         counted = advance(adjacency, seeds, outwards, max_hops)
-        # A layer's turn comes when all layers beyond it have had theirs.
-        waiting = counted.join(targets.selectExpr("id", "true AS is_target"), "id", "left").selectExpr(
-            "id",
-            "origin",
-            "paths",
-            "IF(is_target, 1 / paths, 0) AS own",
-            "0d AS credit",
-            f"{max_hops} - hops AS turn",
-            f"hops = {max_hops} AND is_target IS NOT NULL AS fresh",
-        )
-        credited = advance(adjacency, waiting.where(f"turn < {max_hops}"), hand_back, max(1, max_hops - 1))
-    return credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score")
+        marked = counted.join(targets.selectExpr("id", "true AS is_target"), "id", "left")
+        waiting = marked.selectExpr("*", "IF(is_target, 1 / paths, 0) AS own", "double(NULL) AS credit", "true AS stay")
+        credited = homewards(waiting.where(f"hops = {max_hops} AND own > 0"))
+        for hops in range(max_hops - 1, 0, -1):
+            arrivals = adjacency.expand(credited).where("stay OR fresh")
+            credited = homewards(stack([arrivals, waiting.where(f"hops = {hops}")])).where("own + credit > 0")
+        return materialize(credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score"))
 
 
 def estimated_brokerage(
@@ -128,7 +119,7 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
     Each sample searches from both ends and always moves the side with fewer edges to follow, so the two sides
     usually meet at a hub rather than listing its neighbours.
     """
-    labels, outcomes = ScratchTable(), ScratchTable()
+    labels, outcomes = ScratchTable(ends.sparkSession), ScratchTable(ends.sparkSession)
     columns = on_first_arrival(paths="sum(paths)", degree="max(degree)", path="array_append(min_by(path, draw), id)")
     merge = merging(["sample", "side"], **columns)
     draw = weighted_draw(F.col("paths"), "sample", "src", "id")
@@ -151,25 +142,18 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
 
 def _meet(frontier: DataFrame) -> DataFrame:
     """Per sample the path on which its two frontiers meet, or else the side to move next, if both are alive."""
-
-    def by_side(aggregate: str, column: str) -> str:
-        return f"array({aggregate}(IF(side = 0, {column}, NULL)), {aggregate}(IF(side = 1, {column}, NULL)))"
-
-    per_vertex = frontier.groupBy("sample", "id").agg(
-        *(F.expr(by_side("max", name)).alias(name) for name in ("path", "paths", "degree", "hops"))
-    )
-    meetings = per_vertex.withColumns(
-        {
-            "draw": weighted_draw(F.expr("paths[0] * paths[1]"), "sample", "id"),
-            "path": F.expr("concat(path[0], slice(reverse(path[1]), 2, size(path[1])))"),
-        }
+    far_side = frontier.where("side = 1").selectExpr("sample", "id", "paths AS far_paths", "reverse(path) AS far_path")
+    meetings = frontier.where("side = 0").join(far_side, ["sample", "id"]).select(
+        "sample",
+        weighted_draw(F.expr("paths * far_paths"), "sample", "id").alias("draw"),
+        F.expr("concat(slice(path, 1, hops), far_path) AS path"),
     )
-    per_sample = meetings.groupBy("sample").agg(
-        F.expr("min_by(path, draw) AS path"),
-        F.expr("int(sum(degree[1]) < sum(degree[0])) AS cheaper_side"),
-        F.expr("array(max(hops[0]), max(hops[1])) AS depths"),
+    met = meetings.groupBy("sample").agg(F.expr("min_by(path, draw) AS path"))
+    sides = frontier.groupBy("sample").agg(
+        F.expr("int(sum(IF(side = 1, degree, NULL)) < sum(IF(side = 0, degree, NULL))) AS cheaper_side"),
+        F.expr("array(max(IF(side = 0, hops, NULL)), max(IF(side = 1, hops, NULL))) AS depths"),
     )
-    return per_sample.selectExpr(
+    return sides.join(met, "sample", "left").selectExpr(
         "sample",
         "depths",
         "slice(path, 2, greatest(size(path) - 2, 0)) AS inside",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.chains import type_and_name
 from kithgraph.functions.ids import id_number, typed_id
-from kithgraph.graph import PropertyGraph
+from kithgraph.graph import PropertyGraph, both_ways
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS, each_alone
 from kithgraph.operators.paths import all_shortest_paths, label_paths, nearest_sources, shortest_paths
@@ -71,9 +71,8 @@ def unify_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections as an undirected edge table over prefixed ids: each distinct edge once in each direction."""
-    tables = read_tables(spark, data_dir, ACCOUNT_TABLES)
-    edges = typed_edges(tables["connections"]).dropna(subset=["src", "dst"]).select("src", "dst", "rel_type", "strength")
-    return PropertyGraph(account_vertices(tables["staff"], tables["customers"]), edges).undirected().edges.distinct()
+    edges = typed_edges(read_table(spark, data_dir, "connections")).dropna(subset=["src", "dst"])
+    return both_ways(edges.select("src", "dst", "rel_type", "strength")).distinct()
 
 
 def connection_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

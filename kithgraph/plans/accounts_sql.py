@@ -12,7 +12,8 @@ WITH typed AS (
         AND src_id IS NOT NULL AND dst_id IS NOT NULL)
 SELECT * FROM typed UNION SELECT dst, src, rel_type, strength FROM typed"""
 
-CONNECTION_TYPE_COUNTS = "SELECT src_type, dst_type, rel_type, count(*) AS connection_count FROM connections GROUP BY ALL"
+CONNECTION_TYPE_COUNTS = """
+SELECT src_type, dst_type, rel_type, count(*) AS connection_count FROM connections GROUP BY ALL"""
 
 
 def _links(condition: str = "true") -> str:

@@ -89,7 +89,8 @@ def stale_strong_ties(
     return (
         ties(people)
         .edges.join(history, ["src", "dst"], "left")
-        .selectExpr("src", "dst", "strength", "date(last_at) AS last_contact", "coalesce(frequency, 0) AS past_contacts")
+        .selectExpr("src", "dst", "strength", "date(last_at) AS last_contact", "frequency AS past_contacts")
+        .fillna(0, ["past_contacts"])
         .where(F.isnull("last_contact") | (F.col("last_contact") < F.add_months(F.lit(as_of), -quiet_months)))
     )
 

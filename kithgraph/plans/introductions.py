@@ -162,8 +162,8 @@ def single_source_warmest_paths(
     The source is by default the best connected member of staff.
     """
     graph, source = _graph_and_source(spark, data_dir, source_id)
-    reached = cheapest_paths(graph, source, "strength", max_hops=max_hops)
-    return graph.vertices.join(reached, "id").selectExpr("id", "name", "type", "total AS total_strength", "hops", "path")
+    reached = cheapest_paths(graph, source, "strength", max_hops=max_hops).join(graph.vertices, "id")
+    return reached.selectExpr("id", "name", "type", "total AS total_strength", "hops", "path")
 
 
 def best_staff_per_customer(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:

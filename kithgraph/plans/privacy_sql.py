@@ -2,7 +2,8 @@
 
 from kithgraph.plans.network_sql import TIES, warmest
 
-_ERASED = "erased AS MATERIALIZED (SELECT DISTINCT vertex_id AS id FROM vertex_events WHERE kind IN ('OPT_OUT', 'LEFT'))"
+_ERASED = """erased AS MATERIALIZED (
+    SELECT DISTINCT vertex_id AS id FROM vertex_events WHERE kind IN ('OPT_OUT', 'LEFT'))"""
 
 CONSENTED_NETWORK = f"""WITH {TIES},
 states AS (

@@ -100,7 +100,9 @@ def approx_staff_reach(spark: SparkSession, data_dir: str, max_hops: int = 4) ->
     return neighbourhood_sizes(graph, max_hops, of=graph.ids(IS_STAFF)).withColumnRenamed("id", "staff_id")
 
 
-def organisation_table(spark: SparkSession, out_dir: str, name: str, buckets: int = ORGANISATION_BUCKETS) -> LookupTable:
+def organisation_table(
+    spark: SparkSession, out_dir: str, name: str, buckets: int = ORGANISATION_BUCKETS
+) -> LookupTable:
     """The stored ``vertices`` or ``internal_ties``; ``lookup(organisation)`` reads one bucket only."""
     return LookupTable(spark, f"{out_dir}/{name}", key="organisation", buckets=buckets)
 

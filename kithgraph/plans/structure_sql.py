@@ -38,7 +38,8 @@ CONNECTING_POINTS = f"""WITH RECURSIVE {TIES},
 walks (origin, id, hops, paths) AS (
     SELECT id, id, 0, 1::DOUBLE FROM (SELECT id FROM key_customers UNION SELECT id FROM staff_ids)
     UNION ALL
-    SELECT origin, dst, hops + 1, sum(paths) FROM walks JOIN arcs ON src = id WHERE hops < 6 GROUP BY origin, dst, hops),
+    SELECT origin, dst, hops + 1, sum(paths)
+    FROM walks JOIN arcs ON src = id WHERE hops < 6 GROUP BY origin, dst, hops),
 shortest AS MATERIALIZED (SELECT * FROM walks QUALIFY hops = min(hops) OVER (PARTITION BY origin, id)),
 through AS MATERIALIZED (
     SELECT near.origin AS customer_id, far.origin AS staff_id, id, near.hops + far.hops AS hops,

@@ -2,7 +2,8 @@
 
 
 def _failing(table: str, check: str, condition: str) -> str:
-    return f"SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS bad_rows FROM {table} WHERE {condition}"
+    names = f"'{table}' AS table_name, '{check}' AS check_name"
+    return f"SELECT {names}, count(*) AS bad_rows FROM {table} WHERE {condition}"
 
 
 def _repeated(table: str, check: str, columns: str) -> str:

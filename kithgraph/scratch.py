@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.sources.storage import OwnFolder
@@ -57,12 +57,12 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
-    return ScratchTable().add(rows)[0]
+    return ScratchTable(rows.sparkSession).add(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the given SQL aggregates in the same pass."""
-    return ScratchTable().add(rows, **metrics)
+    return ScratchTable(rows.sparkSession).add(rows, **metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -74,21 +74,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 class ScratchTable:
     """A scratch table that grows part by part and is read in one scan. All parts have the same columns."""
 
-    def __init__(self) -> None:
-        self._reader: DataFrameReader | None = None
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._reader = spark.read
         self._folders: list[str] = []
 
     def add(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """Write one more part; return it together with the values of the given SQL aggregates over it."""
-        spark = rows.sparkSession
-        folder = OwnFolder(spark, shared_folder(spark), "kithgraph-scratch")
+        folder = OwnFolder(self._spark, shared_folder(self._spark), "kithgraph-scratch")
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
         rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
         _schedule_removal(folder)
         self._folders.append(folder.path)
-        self._reader = spark.read.schema(rows.schema)
+        self._reader = self._reader.schema(rows.schema)
         return self._reader.parquet(folder.path), observation.get if metrics else {}
 
     def read(self) -> DataFrame:

@@ -45,7 +45,7 @@ class PublishedTable:
         self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self._version() > 0
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes don't disturb the returned DataFrame."""
@@ -82,7 +82,7 @@ class PublishedTable:
         self._commit(rows.schema, parts, split_by=column)
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` without touching earlier files and return their number."""
+        """Add ``rows`` in a folder of their own and return their number. ``replace(read())`` merges the folders."""
         part, count = self._write(rows)
         earlier = self._manifest()["parts"]
         if count or not earlier:
@@ -136,21 +136,21 @@ class PublishedTable:
     def _folder(self, part: dict[str, Any]) -> str:
         return f"{self.path}/{part['folder']}"
 
-    def _versions(self) -> list[int]:
-        names = StoragePath(self.spark, f"{self.path}/_manifests").names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _version(self) -> int:
+        newest = StoragePath(self.spark, f"{self.path}/_manifests/*.json").last_match()
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _manifest_file(self, version: int) -> StoragePath:
         return StoragePath(self.spark, f"{self.path}/_manifests/{version:010d}.json")
 
     def _manifest(self) -> dict[str, Any]:
-        versions = self._versions()
-        return json.loads(self._manifest_file(max(versions)).read_text()) if versions else {"parts": []}
+        version = self._version()
+        return json.loads(self._manifest_file(version).read_text()) if version else {"parts": []}
 
     def _commit(self, schema: StructType, parts: list[dict[str, Any]], split_by: str | None = None) -> None:
         draft = StoragePath(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps({"schema": schema.jsonValue(), "parts": parts, "split_by": split_by}))
-        draft.rename_to(self._manifest_file(max(self._versions(), default=0) + 1))
+        draft.rename_to(self._manifest_file(self._version() + 1))
 
 
 class LookupTable:

@@ -24,6 +24,11 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_match(self) -> str | None:
+        """The name that sorts last among those that this path matches as a pattern, if any."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

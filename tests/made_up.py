@@ -6,6 +6,10 @@ import random
 
 NAMES = ["Ada Lind", "Ada Lind", "", "  padded ", 'Bo "B" Vik', "a,b", "two\nlines", "slash \\", "Zoé", "🦊 Fox"]
 CITIES = ["Ash", "Ash", "Ash", "ash", " Ash", "Birk", "Birk", "Céd", "Céd", "Dunn", "", None]
+AGES = [None, -1, 30, 41, 999]
+SEGMENTS = ["Major", "Small", "major", None]
+DURATIONS = [None, -5, 0, 30, 2**31 - 1]
+STEPS_AGREED = [None, -1, 0, 1, 1, 2, 4, 9]
 REGIONS = ["NORTH", "NORTH", "SOUTH", "SOUTH", "EAST"]
 RELS = ["COLLEAGUE", "EX_COLLEAGUE", "ALUMNI", "MET_AT", "BOARD", "FRIEND", "FRIEND", "friend"]
 PURPOSES = ["INTRODUCTION", "INTRODUCTION", "COMPLIANCE"]
@@ -59,7 +63,7 @@ def _social(dice):
     pairs = [(dice.choice(ends), dice.choice([circle[0], *dice.sample(ends, 2)])) for _ in range(160)]
     pairs += [*zip(chain, chain[1:]), (chain[0], 999_998), (ids[-1], ids[-1]), (None, None)]
     return {
-        "users": [(n, dice.choice([*NAMES, None]), dice.choice([None, -1, 30, 41, 999]), dice.choice(CITIES)) for n in ids],
+        "users": [(n, dice.choice([*NAMES, None]), dice.choice(AGES), dice.choice(CITIES)) for n in ids],
         "friendships": _with_repeats(dice, [(*pair, _day(dice), dice.choice(weights)) for pair in pairs]),
     }
 
@@ -75,7 +79,7 @@ def _accounts(dice):
     connections = [(*pair, dice.choice(kinds), dice.choice([0.2, 0.2, 1.0, 40.0, None, math.nan])) for pair in pairs]
     connections += [(n, "Customer", n % 3 + 1, "Customer", "REFERRED", 0.5) for n in (1, 2, 3)]
     customers = [
-        (n, dice.choice([*NAMES, None]), dice.choice(["Major", "Small", "major", None]), dice.choice(["Oil", None]), "Ash")
+        (n, dice.choice([*NAMES, None]), dice.choice(SEGMENTS), dice.choice(["Oil", None]), "Ash")
         for n in customer_ids
     ]
     return {
@@ -96,7 +100,9 @@ def _network(dice):
     pairs = [(dice.choice(core), dice.choice([*core, "ghost"])) for _ in range(70)]
     pairs += [(hub, other) for hub in ids[:2] for other in dice.sample(core, 28)] + [(ids[0], ids[1]), (ids[5], ids[5])]
     pairs += [pair[::-1] for pair in dice.sample(pairs, 25)]
-    edges = [(*pair, dice.choice(RELS), dice.choice(STRENGTHS), _day(dice), dice.choice([*REGIONS, None])) for pair in pairs]
+    edges = [
+        (*pair, dice.choice(RELS), dice.choice(STRENGTHS), _day(dice), dice.choice([*REGIONS, None])) for pair in pairs
+    ]
     edges += [(*pair, "FRIEND", 1, _day(dice), "NORTH") for pair in zip(tail, tail[1:])]
     edges += [(tail[0], tail[4], "BOARD", 5, None, "SOUTH")]
     return {
@@ -128,16 +134,17 @@ def _feeds(dice, net_vertices, net_edges):
         return number, _moment(dice, "2025-01-01", 3), vertex[0], kind, *dice.choice([vertex[1:], changed])
 
     def interaction(number):
-        attendees = dice.choice([None, [], dice.choices(ids, k=27), *(dice.choices(talkers, k=k) for k in (1, 1, 2, 4))])
+        crowd = dice.choices(ids, k=27)
+        attendees = dice.choice([None, [], crowd, *(dice.choices(talkers, k=k) for k in (1, 1, 2, 4))])
         channel = dice.choice(["MEETING", "MEETING", "EMAIL", "meeting", None])
         started = _moment(dice, "2024-01-01", 800)
-        return number, started, channel, dice.choice(talkers), attendees, dice.choice([None, -5, 0, 30, 2**31 - 1]), "Hi"
+        return number, started, channel, dice.choice(talkers), attendees, dice.choice(DURATIONS), "Hi"
 
     def request(number):
         chain = dice.choice([None, [], [ids[2]], *(dice.choices(talkers, k=k) for k in (2, 2, 3, 3, 5))])
         asked = dice.choice([*staff, ids[0], None]), dice.choice([*customers, "ghost", None])
         holder = dice.choice([*staff[:3], None]), dice.choice([*PURPOSES, None])
-        return number, _moment(dice, "2024-01-01", 800), *holder, *asked, chain, dice.choice([None, -1, 0, 1, 1, 2, 4, 9])
+        return number, _moment(dice, "2024-01-01", 800), *holder, *asked, chain, dice.choice(STEPS_AGREED)
 
     def grant():
         holder = dice.choice([*staff[:3], "ghost"]), dice.choice(PURPOSES)

@@ -160,5 +160,6 @@ def test_adhoc_queries_read_the_store_and_nothing_else(spark, tmp_path, out_dir)
     text = "WITH old AS (SELECT * FROM users WHERE age > 1 AND name = '{x}') SELECT id FROM old ORDER BY id DESC;"
     assert rows_of(batch.adhoc_graph_query(spark, data_dir, out_dir, text)) == [(4,), (3,), (2,)]
     assert not spark.catalog.tableExists("users")
+    writing = f"INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv SELECT 1"
     with pytest.raises(ParseException):
-        batch.adhoc_graph_query(spark, data_dir, out_dir, f"INSERT OVERWRITE DIRECTORY '{tmp_path}/x' USING csv SELECT 1")
+        batch.adhoc_graph_query(spark, data_dir, out_dir, writing)

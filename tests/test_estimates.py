@@ -2,7 +2,7 @@
 
 import bisect
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import pytest
 
@@ -64,7 +64,7 @@ def test_distinct_contacts(spark, medium_dir):
 def test_feature_quantiles(spark, medium_dir):
     columns, pairs = run_sql(medium_dir, activity_sql.INTERACTION_FEATURES)
     found = activity.approx_feature_quantiles(spark, medium_dir).collect()
-    assert {(row.feature, row.pct) for row in found} == {(f, pct) for f in activity.FEATURES for pct in (20, 40, 60, 80)}
+    assert {(row.feature, row.pct) for row in found} == set(product(activity.FEATURES, (20, 40, 60, 80)))
     for row in found:
         values = sorted(pair[columns.index(row.feature)] for pair in pairs)
         assert row.pair_count == len(values) and row.cut_point in values

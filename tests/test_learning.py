@@ -74,7 +74,8 @@ def test_prediction_quality_counts_equal_scores_as_half(spark):
 
 
 def test_learned_ties_beat_recorded_strength_on_later_steps(spark, medium_dir, tmp_path):
-    ties = {(row.src, row.dst): row for row in learning.learned_tie_strengths(spark, medium_dir, str(tmp_path)).collect()}
+    scored = learning.learned_tie_strengths(spark, medium_dir, str(tmp_path))
+    ties = {(row.src, row.dst): row for row in scored.collect()}
     later = [
         (ties[min(pair), max(pair)], agreed)
         for at, pair, agreed in answered_steps(medium_dir)

@@ -35,8 +35,8 @@ def test_an_iteration_neither_shuffles_nor_sorts_the_edges_again(spark, as_on_a_
 def test_the_last_hops_skip_edges_that_lead_to_no_target(spark):
     graph = graph_of(spark, [(*arrow, 1) for arrow in ["oa", "ob", "oc", "ba", "cb"]])
     with Adjacency(graph.edges, targets=id_frame(spark, "a")) as adjacency:
-        reached = [sorted(row.id for row in adjacency.expand(id_frame(spark, "o"), left).collect()) for left in range(3)]
-    assert reached == [["a"], ["a", "b"], ["a", "b", "c"]]
+        reached = [adjacency.expand(id_frame(spark, "o"), hops_left).collect() for hops_left in range(3)]
+    assert [sorted(row.id for row in rows) for rows in reached] == [["a"], ["a", "b"], ["a", "b", "c"]]
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
