@@ -113,6 +113,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     privacy.opt_out_erasure,
     privacy.opt_out_path_impact,
     privacy.retention_purge,
+    privacy.permitted_introductions,
     access.requester_visibility,
     access.entitled_request_paths,
     access.request_audit_log,

@@ -90,4 +90,5 @@ class PropertyGraph:
         return elements.selectExpr("count_if(is_vertex) AS vertex_count", "count_if(NOT is_vertex) AS edge_count")
 
     def _match_ends(self, ids: DataFrame, how: str) -> DataFrame:
+        ids = ids.select("id")
         return hot_key_join(hot_key_join(self.edges, ids, {"src": "id"}, how), ids, {"dst": "id"}, how)

@@ -31,7 +31,9 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, targets: DataFrame | None = None) -> None:
-        self.edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
+        edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
+        # Spark would infer this filter for some hops only, and couldn't then share one scan among all of them.
+        self.edges = edges.where("src IS NOT NULL AND id IS NOT NULL")
         self._targets = targets
         self._keys = ["src"]
         self._hubs = self._partitions = None

@@ -12,8 +12,8 @@ from kithgraph.functions.draws import weighted_draw
 from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, searchable
-from kithgraph.operators.tables import stack
+from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, searchable, stayed
+from kithgraph.operators.tables import union_all
 from kithgraph.scratch import ScratchTable, materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -35,9 +35,9 @@ def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, ma
     # Credit is what each single path into a vertex earns from the targets behind it.
     homewards = merging(
         ["origin"],
-        paths="max(IF(stay, paths, NULL))",
-        own="max(IF(stay, own, NULL))",
-        credit="coalesce(max(IF(stay, credit, NULL)), sum(IF(stay, 0, own + credit)))",
+        paths=stayed("paths"),
+        own=stayed("own"),
+        credit=f"coalesce({stayed('credit')}, sum(IF(stay, 0, own + credit)))",
         fresh="any(stay AND credit IS NULL)",
     )
     with searchable(graph.select_edges()) as adjacency:
@@ -47,7 +47,7 @@ def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, ma
         credited = homewards(waiting.where(f"hops = {max_hops} AND own > 0"))
         for hops in range(max_hops - 1, 0, -1):
             arrivals = adjacency.expand(credited).where("stay OR fresh")
-            credited = homewards(stack([arrivals, waiting.where(f"hops = {hops}")])).where("own + credit > 0")
+            credited = homewards(union_all([arrivals, waiting.where(f"hops = {hops}")])).where("own + credit > 0")
         return materialize(credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score"))
 
 
@@ -97,6 +97,7 @@ def _draw_pairs(sources: DataFrame, targets: DataFrame, samples: int) -> tuple[D
 
     def shuffled(ids: DataFrame, side: int) -> tuple[DataFrame, int]:
         order = [F.xxhash64("id", F.lit(side)), "id"]
+        # Only the drawn ids are numbered, and there are at most MAX_SAMPLES of them.
         drawn = ids.select("id").orderBy(order).limit(samples)
         return materialize_counted(
             drawn.withColumn("side", F.lit(side)).withColumn("place", F.row_number().over(Window.orderBy(order)) - 1)
@@ -134,7 +135,7 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
         newest = known.where("hops = depths[side]")
         arrivals = adjacency.expand(newest.where("side = moving_side").select(frontier.columns).drop("degree"))
         rivals = [arrivals.withColumn("draw", draw), known.where("side = moving_side")]
-        reached = merge(stack(rivals).withColumn("stay", F.isnull("draw")))
+        reached = merge(union_all(rivals).withColumn("stay", F.isnull("draw")))
         moved, _ = labels.add(reached.where("fresh").select(frontier.columns))
         frontier = moved.unionByName(newest.where("side <> moving_side").select(moved.columns))
     return outcomes.read().where("inside IS NOT NULL").select("inside")

@@ -58,6 +58,8 @@ def advance(adjacency: Adjacency, state: DataFrame, merge: Merge, hops: int) ->
 def spread(graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int) -> DataFrame:
     """The state that grows from ``seeds`` in ``max_hops``, at the targets or, without any, at all vertices."""
     state = seeds.selectExpr("*", "0 AS hops", "true AS fresh")
+    if clashing := {*state.columns, "stay"}.intersection(graph.edges.columns):
+        raise ValueError(f"the search needs these names for itself; rename them in the edges: {sorted(clashing)}")
     with searchable(graph, targets) as adjacency:
         return advance(adjacency, state, merge, max_hops).drop("fresh")
 
@@ -68,8 +70,19 @@ def merging(search: Sequence[str], **columns: str) -> Merge:
     return lambda arrivals: arrivals.groupBy("id", *search).agg(*aggregates)
 
 
+def stayed(column: str) -> str:
+    """The aggregate that gives a column's value before the hop; null at a vertex that is reached only now."""
+    return f"min(IF(stay, {column}, NULL))"
+
+
+def least_total() -> dict[str, str]:
+    """The aggregates that keep the least ``total`` of the edges' ``cost``; a row is fresh when its total falls."""
+    total = "min(IF(stay, total, total + cost))"
+    return {"total": total, "fresh": f"NOT {total} <=> {stayed('total')}"}
+
+
 def on_first_arrival(**columns: str) -> dict[str, str]:
     """The aggregates of a breadth-first search: the first hop to reach a vertex sets ``hops`` and ``columns``."""
     once = {"hops": "min(hops) + 1", **columns}
-    kept = {name: f"coalesce(min(IF(stay, {name}, NULL)), {sql})" for name, sql in once.items()}
+    kept = {name: f"coalesce({stayed(name)}, {sql})" for name, sql in once.items()}
     return {**kept, "fresh": "NOT any(stay)"}

@@ -1,6 +1,6 @@
 """Shortest and cheapest paths for many sources at once.
 
-``sources`` is a table of vertex ``id`` and any columns that name the search (see ``frontier.search_columns``);
+``sources`` is a table of vertices' ``id`` and any columns that name the search (see ``frontier.search_columns``);
 those columns come back in the result. ``targets`` is a table of ``id``; without it all vertices are reported.
 A ``path`` lists the ids from the source on. Among equally good paths the one that sorts first is chosen, so
 results don't depend on partitioning or on retries.
@@ -18,7 +18,9 @@ from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import (
     MAX_HOPS,
+    Merge,
     advance,
+    least_total,
     merging,
     on_first_arrival,
     search_columns,
@@ -35,7 +37,7 @@ def shortest_paths(
 ) -> DataFrame:
     """A path with the fewest edges to every target within reach: ``id``, ``hops``, ``path``."""
     merge = merging(search_columns(sources), **on_first_arrival(path=_FIRST_PATH))
-    return spread(graph.select_edges(), sources.selectExpr("*", "array(id) AS path"), merge, targets, max_hops)
+    return _spread_paths(graph.select_edges(), sources, merge, targets, max_hops)
 
 
 def shortest_paths_and_least_costs(
@@ -46,13 +48,9 @@ def shortest_paths_and_least_costs(
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """``shortest_paths`` with the least ``total`` cost within the limit, which may be that of a longer path."""
-    total = "min(IF(stay, total, total + cost))"
-    columns = on_first_arrival(path=_FIRST_PATH) | {
-        "total": total,
-        "fresh": f"NOT {total} <=> min(IF(stay, total, NULL))",
-    }
-    seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total")
-    return spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
+    columns = on_first_arrival(path=_FIRST_PATH) | least_total()
+    seeds = sources.selectExpr("*", "0d AS total")
+    return _spread_paths(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
 
 
 def nearest_sources(
@@ -105,7 +103,7 @@ def cheapest_paths(
         offers = arrivals.withColumn("step", step).where("step IS NOT NULL")
         return offers.groupBy(keys).agg(best).selectExpr(*keys, "best.total", "best.hops", path, "best.fresh")
 
-    return spread(graph, sources.selectExpr("*", "0d AS total", "array(id) AS path"), merge, targets, max_hops)
+    return _spread_paths(graph, sources.selectExpr("*", "0d AS total"), merge, targets, max_hops)
 
 
 def all_shortest_paths(
@@ -147,5 +145,16 @@ def label_paths(rows: DataFrame, vertices: DataFrame, label: Column, into: str)
     return labelled.groupBy(rows.columns).agg(in_order.alias(into))
 
 
+def _spread_paths(
+    graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int
+) -> DataFrame:
+    """``spread`` for rows that carry their ``path``. One that turns back on itself can't win, so it isn't shuffled."""
+
+    def merge_loop_free(arrivals: DataFrame) -> DataFrame:
+        return merge(arrivals.where("stay OR NOT array_contains(path, id)"))
+
+    return spread(graph, seeds.selectExpr("*", "array(id) AS path"), merge_loop_free, targets, max_hops)
+
+
 def _priced(graph: PropertyGraph, cost: Column | str) -> PropertyGraph:
     return graph.select_edges(checked_cost(cost).alias("cost")).filter_edges("cost IS NOT NULL")

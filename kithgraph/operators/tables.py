@@ -12,7 +12,7 @@ from kithgraph.joins import hot_key_join
 from kithgraph.scratch import materialize
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
@@ -73,7 +73,7 @@ def totals_before(
 
     asked = questions.select(moment).dropna()
     relevant = hot_key_join(events, asked.select(*keys).distinct(), keys, "left_semi")
-    moments = materialize(stack([relevant, asked]).groupBy(moment).agg(*aggregates))
+    moments = materialize(union_all([relevant, asked]).groupBy(moment).agg(*aggregates))
     moments = moments.withColumn("hour", F.expr(f"bigint(unix_date(date({time}))) * 24 + hour({time})"))
     within_hour = running(moments, hour, time, "_near")
     earlier_hours = running(moments.groupBy(hour).agg(*aggregates), keys, "hour", "_far")

@@ -12,7 +12,7 @@ from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS, each_alone
 from kithgraph.operators.paths import all_shortest_paths, label_paths, nearest_sources, shortest_paths
 from kithgraph.operators.reach import numbered, sources_by_distance
-from kithgraph.operators.tables import grid, stack
+from kithgraph.operators.tables import grid, union_all
 from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_table, read_tables
 from kithgraph.sources.schemas import ACCOUNT_TABLES
@@ -25,7 +25,7 @@ IS_CUSTOMER = "node_type = 'Customer'"
 
 def account_vertices(staff: DataFrame, customers: DataFrame) -> DataFrame:
     """Staff and customers in one table: a prefixed ``id``, ``node_type`` and the columns of both."""
-    return stack([_typed(staff, "Staff", "staff_id"), _typed(customers.distinct(), "Customer", "customer_id")])
+    return union_all([_typed(staff, "Staff", "staff_id"), _typed(customers.distinct(), "Customer", "customer_id")])
 
 
 def typed_edges(connections: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def department_segment_reach(spark: SparkSession, data_dir: str, max_hops: int =
     )
     reached = _staff_by_distance(graph, _numbered_staff(graph, "department"), max_hops)
     return (
-        stack([cells, reached.join(customers.select("id", "segment"), "id")])
+        union_all([cells, reached.join(customers.select("id", "segment"), "id")])
         .groupBy("department", "segment")
         .agg(
             F.expr("max(staff * customers) AS pair_count"),

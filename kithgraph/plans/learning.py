@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.weights import WEAKEST, strength_from_probability
 from kithgraph.operators.frontier import MAX_HOPS
 from kithgraph.operators.logistic import LogisticModel, fit_logistic, prediction_quality
-from kithgraph.operators.tables import stack, totals_before
+from kithgraph.operators.tables import totals_before, union_all
 from kithgraph.plans.activity import contacts
 from kithgraph.plans.network import SNAPSHOT_DATE, read_ties, warmest_chains
 from kithgraph.scratch import materialize, materialize_counted, new_folder
@@ -85,7 +85,7 @@ class Outcomes:
         self.graph = graph.with_edges(tied)
         answers = self._steps.where(~self.is_held_out).dropna(subset=["src", "agreed"])
         answers = answers.selectExpr(*PAIR, "at", "int(agreed) AS agreements", "int(NOT agreed) AS refusals")
-        self._history = stack([in_contact, answers])
+        self._history = union_all([in_contact, answers])
 
     def steps(self) -> DataFrame:
         """Every tried step with its features at the time of its request."""

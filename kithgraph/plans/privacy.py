@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import distinct_ends
 from kithgraph.graph import PropertyGraph
 from kithgraph.operators.frontier import MAX_HOPS
 from kithgraph.operators.quality import with_known_ends
-from kithgraph.operators.tables import first_per_key, stack
+from kithgraph.operators.tables import first_per_key, union_all
 from kithgraph.operators.vectors import distances
 from kithgraph.plans.network import (
     IS_CUSTOMER,
@@ -23,6 +23,7 @@ from kithgraph.plans.network import (
     read_network,
     read_ties,
     ties,
+    warmest_chains,
 )
 from kithgraph.scratch import materialize, new_folder
 from kithgraph.session import side_by_side
@@ -38,6 +39,22 @@ def erased_ids(vertex_events: DataFrame) -> DataFrame:
     return materialize(vertex_events.where(IS_ERASURE_NOTICE).selectExpr("vertex_id AS id").distinct())
 
 
+def consenting(vertices: DataFrame, vertex_events: DataFrame) -> DataFrame:
+    """The vertices whose latest privacy notice is a consent, and those other than staff that have no notice."""
+    notices = vertex_events.where(f"kind = 'CONSENT' OR {IS_ERASURE_NOTICE}")
+    latest = first_per_key(notices, ["vertex_id"], [F.desc("event_time"), F.desc("event_id")])
+    return (
+        vertices.join(latest.selectExpr("vertex_id AS id", "kind AS state"), "id", "left")
+        .where(f"state = 'CONSENT' OR (state IS NULL AND NOT {IS_STAFF})")
+        .drop("state")
+    )
+
+
+def is_retained(as_of: datetime.date, years: int) -> Column:
+    """Whether an edge row was confirmed within the retention period."""
+    return F.col("confirmed_on") >= F.add_months(F.lit(as_of), -12 * years)
+
+
 def erase_from_interactions(interactions: DataFrame, erased: DataFrame) -> DataFrame:
     """The interactions that no erased id organised, with erased ids taken off the attendee lists.
 
@@ -66,13 +83,7 @@ def consented_network(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark)
     network = read_network(spark, data_dir)
-    notices = read_table(spark, data_dir, "vertex_events").where(f"kind = 'CONSENT' OR {IS_ERASURE_NOTICE}")
-    latest = first_per_key(notices, ["vertex_id"], [F.desc("event_time"), F.desc("event_id")])
-    mappable = (
-        network.vertices.join(latest.selectExpr("vertex_id AS id", "kind AS state"), "id", "left")
-        .where(f"state = 'CONSENT' OR (state IS NULL AND NOT {IS_STAFF})")
-        .drop("state")
-    )
+    mappable = consenting(network.vertices, read_table(spark, data_dir, "vertex_events"))
     vertices = publish(mappable, f"{out_dir}/consented_vertices")
     return publish(ties(PropertyGraph(vertices, network.edges)).edges, f"{out_dir}/consented_ties")
 
@@ -103,7 +114,7 @@ def opt_out_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
         *(counted(name, rows, "after") for name, rows in stored.items()),
         counted("interactions", interactions.where("edited"), "edited"),
     ]
-    return stack(counts).groupBy("table_name").agg(
+    return union_all(counts).groupBy("table_name").agg(
         F.expr("sum(before) AS rows_before"),
         F.expr("sum(before) - sum(after) AS rows_deleted"),
         F.expr("coalesce(sum(edited), 0) AS rows_edited"),
@@ -144,10 +155,10 @@ def retention_purge(
     """
     out_dir = out_dir or new_folder(spark)
     network = read_network(spark, data_dir)
-    recent = network.filter_edges(F.col("confirmed_on") >= F.add_months(F.lit(as_of), -12 * years))
+    recent = network.filter_edges(is_retained(as_of, years))
     kept = publish(recent.closed().edges, f"{out_dir}/retained_edges")
     mentions = [network.edges.select(distinct_ends()), kept.select(distinct_ends(), F.lit(True).alias("kept"))]
-    counts = stack(mentions).groupBy("id").agg(
+    counts = union_all(mentions).groupBy("id").agg(
         F.expr("count_if(kept IS NULL) AS rows_before"), F.expr("count(kept) AS rows_kept")
     )
     judged = materialize(
@@ -159,12 +170,27 @@ def retention_purge(
     return judged.where("NOT retained OR rows_kept < rows_before").select("id", "rows_before", "rows_kept", "retained")
 
 
+def permitted_introductions(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime.date = SNAPSHOT_DATE,
+    years: int = RETENTION_YEARS,
+    max_hops: int = MAX_HOPS,
+) -> DataFrame:
+    """The warmest chains that may really be offered: with consent, erasure and retention all applied at once."""
+    network, events = read_network(spark, data_dir), read_table(spark, data_dir, "vertex_events")
+    vertices = consenting(network.vertices, events).join(erased_ids(events), "id", "left_anti")
+    permitted = PropertyGraph(materialize(vertices), network.edges.where(is_retained(as_of, years)))
+    chains = warmest_chains(ties(permitted).undirected(), "strength", max_hops)
+    return chains.selectExpr("staff_id", "customer_id", "total AS total_strength", "hops", "path")
+
+
 def _check_erased(erased: DataFrame, net_vertices: DataFrame, net_edges: DataFrame, interactions: DataFrame) -> None:
     mentions = [
         net_vertices.select("id"),
         net_edges.select(distinct_ends()),
         interactions.selectExpr("explode(array_append(coalesce(attendees, array()), organizer)) AS id"),
     ]
-    left_over = stack(mentions).join(erased, "id", "left_semi").count()
+    left_over = union_all(mentions).join(erased, "id", "left_semi").count()
     if left_over:
         raise ReadBackError(f"erased ids are still named {left_over} times")

@@ -1,18 +1,28 @@
 """The results of the privacy jobs in DuckDB's SQL."""
 
-from kithgraph.plans.network_sql import TIES, warmest
+from kithgraph.plans.network_sql import TIES, both_ways, warmest
 
 _ERASED = """erased AS MATERIALIZED (
     SELECT DISTINCT vertex_id AS id FROM vertex_events WHERE kind IN ('OPT_OUT', 'LEFT'))"""
 
-CONSENTED_NETWORK = f"""WITH {TIES},
-states AS (
+_MAPPABLE = """states AS (
     SELECT vertex_id AS id, arg_max(kind, (event_time, event_id)) AS state FROM vertex_events
     WHERE kind IN ('CONSENT', 'OPT_OUT', 'LEFT') GROUP BY vertex_id),
 mappable AS (
-    SELECT id FROM net_vertices LEFT JOIN states USING (id) WHERE coalesce(state = 'CONSENT', type <> 'STAFF'))
+    SELECT id FROM net_vertices LEFT JOIN states USING (id) WHERE coalesce(state = 'CONSENT', type <> 'STAFF'))"""
+
+CONSENTED_NETWORK = f"""WITH {TIES}, {_MAPPABLE}
 SELECT * FROM ties WHERE src IN (SELECT id FROM mappable) AND dst IN (SELECT id FROM mappable)"""
 
+PERMITTED_INTRODUCTIONS = f"""WITH RECURSIVE {TIES}, {_MAPPABLE}, {_ERASED},
+people AS (SELECT id FROM mappable EXCEPT SELECT id FROM erased),
+permitted AS MATERIALIZED (
+    SELECT * FROM tie_rows
+    WHERE confirmed_on >= DATE '2021-01-01' AND src IN (SELECT id FROM people) AND dst IN (SELECT id FROM people)),
+{warmest(arcs=both_ways("permitted"))}
+SELECT id AS staff_id, origin AS customer_id, total AS total_strength, hops, list_reverse(path) AS path
+FROM warmest JOIN staff_ids USING (id)"""
+
 OPT_OUT_ERASURE = f"""WITH {_ERASED},
 attended AS (SELECT interaction_id, unnest(attendees) AS id FROM interactions),
 fates AS (

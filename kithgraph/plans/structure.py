@@ -13,7 +13,7 @@ from kithgraph.operators.degrees import neighbour_counts
 from kithgraph.operators.frontier import MAX_HOPS, each_alone
 from kithgraph.operators.neighbourhoods import neighbourhood_sizes
 from kithgraph.operators.paths import cheapest_paths
-from kithgraph.operators.tables import stack
+from kithgraph.operators.tables import union_all
 from kithgraph.operators.vectors import distances, distances_by_limit
 from kithgraph.plans.network import IS_CUSTOMER, IS_KEY_CUSTOMER, IS_STAFF, from_staff, read_ties
 from kithgraph.scratch import materialize, new_folder
@@ -68,7 +68,7 @@ def hop_limit_tradeoff(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
     connected = found.where("hop_limit IS NULL").selectExpr("origin", "id", "total AS settled", every_limit)
     compared = connected.join(found, ["origin", "id", "hop_limit"], "left")
     return (
-        stack([compared, customers.selectExpr("id AS origin", every_limit)])
+        union_all([compared, customers.selectExpr("id AS origin", every_limit)])
         .groupBy(F.col("origin").alias("customer_id"), "hop_limit")
         .agg(
             F.expr("count(total) AS staff_reached"),
@@ -129,7 +129,7 @@ def organisation_partitions(
         internal.read().selectExpr("organisation", "true AS is_internal"),
         crossing_ends.groupBy("organisation", "id").agg(F.count("*").alias("crossings")),
     ]
-    return stack(facts).groupBy("organisation").agg(
+    return union_all(facts).groupBy("organisation").agg(
         F.expr("count(is_vertex) AS vertex_count"),
         F.expr("count(is_internal) AS internal_ties"),
         F.expr("coalesce(sum(crossings), 0) AS crossing_ties"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.operators.quality import count_faults, vertex_faults, with_known_ends
-from kithgraph.operators.tables import stack
+from kithgraph.operators.tables import union_all
 from kithgraph.plans.accounts import ID_PREFIXES, account_vertices, typed_edges
 from kithgraph.sources.inputs import read_tables
 from kithgraph.sources.schemas import ACCOUNT_TABLES, SOCIAL_TABLES
@@ -47,7 +47,7 @@ def validation_report(
         "friendships": _edge_faults(friendship_edges, users, FRIENDSHIP_FAULTS),
         "connections": _edge_faults(connection_edges, account_vertices(staff, customers), CONNECTION_FAULTS),
     }
-    return stack(faults.select(F.lit(name).alias("table_name"), "*") for name, faults in reports.items())
+    return union_all(faults.select(F.lit(name).alias("table_name"), "*") for name, faults in reports.items())
 
 
 def _with_copies(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import distinct_ends
 from kithgraph.graph import PropertyGraph
-from kithgraph.operators.tables import stack
+from kithgraph.operators.tables import union_all
 from kithgraph.plans.network import read_network
 from kithgraph.plans.privacy import IS_ERASURE_NOTICE, erased_ids
 from kithgraph.session import side_by_side
@@ -87,7 +87,7 @@ def stream_opt_out_enforcement(spark: SparkSession, data_dir: str, feed: Feed, o
 
 
 def _footprints(network: PropertyGraph) -> DataFrame:
-    mentions = stack([network.vertices.selectExpr("id", "true AS is_vertex"), network.edges.select(distinct_ends())])
-    return mentions.groupBy("id").agg(
+    mentions = [network.vertices.selectExpr("id", "true AS is_vertex"), network.edges.select(distinct_ends())]
+    return union_all(mentions).groupBy("id").agg(
         F.expr("count(is_vertex) > 0 AS was_known"), F.expr("count_if(is_vertex IS NULL) AS edge_rows")
     )

@@ -172,6 +172,11 @@ def test_negative_costs_are_refused(spark):
         paths.cheapest_paths(graph_of(spark, [("a", "b", -1)]), id_frame(spark, ["a"]), "cost", max_hops=1)
 
 
+def test_an_edge_attribute_must_not_be_named_like_the_state(graph, origins):
+    with pytest.raises(ValueError, match="total"):
+        paths.cheapest_paths(graph.select_edges(F.col("cost").alias("total")), origins, "total")
+
+
 def test_fractional_costs_are_refused_where_they_would_be_cut_off(graph, origins):
     with pytest.raises(TypeError, match="whole numbers"):
         vectors.cheapest_distances(graph.select_edges(F.lit(0.5).alias("cost")), origins, "cost")

@@ -6,6 +6,8 @@ import pytest
 
 from kithgraph import PublishedTable
 from kithgraph.plans import access, activity, privacy, structure, upkeep, upkeep_sql
+from kithgraph.plans.network import read_network
+from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import ReadBackError
 from tests.made_up import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
@@ -98,6 +100,22 @@ def test_purging_twice_removes_nothing_more(spark, odd_dir, tmp_path, out_dir, s
     assert privacy.retention_purge(spark, purged).isEmpty()
 
 
+def test_a_requester_sees_the_rows_of_active_grants_only(spark, tmp_path):
+    day, day_before = datetime.date(2025, 1, 2), datetime.date(2025, 1, 1)
+    grants = [
+        ("r", "INTRODUCTION", "NORTH", day, None),
+        ("r", "INTRODUCTION", "NORTH", day_before, day),
+        ("r", "INTRODUCTION", "SOUTH", day_before, day_before),
+        ("r", "COMPLIANCE", "EAST", day, None),
+        ("other", "INTRODUCTION", "WEST", day, None),
+    ]
+    edges = [("a", "b", "BOARD", 1, None, region) for region in ("NORTH", "SOUTH", "EAST", "WEST", None)]
+    data_dir = write_tables(tmp_path, net_edges=edges, entitlements=grants)
+    entitlements = read_table(spark, data_dir, "entitlements")
+    visible = access.visible_to(read_network(spark, data_dir), entitlements, "r", "INTRODUCTION", day)
+    assert rows_of(visible.edges) == edges[:1]
+
+
 def test_the_audit_log_keeps_the_verdict_given_at_the_time(spark, tmp_path, out_dir):
     vertices = [("s", "", "STAFF", None, None), ("c", "", "CUSTOMER", None, None)]
     requests = [(n, datetime.datetime(2025, 1, 1, 23, 59), "s", "COMPLIANCE", "s", "c", None, None) for n in (1, 1, 2)]
