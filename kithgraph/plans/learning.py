@@ -8,6 +8,7 @@ held out, and only measure the model's quality.
 from __future__ import annotations
 
 import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,31 +77,34 @@ class Outcomes:
         self._cutoff = F.lit(cutoff).cast("timestamp_ntz")
         self.is_held_out = F.col("at") >= self._cutoff
         graph = read_ties(spark, data_dir)
-        tied, self._steps, in_contact = side_by_side(
+        tied, self.tried, in_contact = side_by_side(
             spark,
             lambda: materialize(graph.edges),
             lambda: materialize(chain_steps(read_table(spark, data_dir, "intro_requests"))),
             lambda: materialize(_contact_history(read_table(spark, data_dir, "interactions"))),
         )
         self.graph = graph.with_edges(tied)
-        answers = self._steps.where(~self.is_held_out).dropna(subset=["src", "agreed"])
+        answers = self.tried.where(~self.is_held_out).dropna(subset=["src", "agreed"])
         answers = answers.selectExpr(*PAIR, "at", "int(agreed) AS agreements", "int(NOT agreed) AS refusals")
         self._history = union_all([in_contact, answers])
 
+    @cached_property
     def steps(self) -> DataFrame:
         """Every tried step with its features at the time of its request."""
-        known = totals_before(self._steps, self._history, PAIR, "at", HISTORY_TOTALS)
+        known = totals_before(self.tried, self._history, PAIR, "at", HISTORY_TOTALS)
         return materialize(_with_features(known.join(self.graph.edges, PAIR, "left"), STEP_FEATURES))
 
+    @property
     def ties(self) -> DataFrame:
         """Every tie with its features at the cutoff."""
         totals = [F.expr(f"{how}({name}) AS {name}") for name, how in HISTORY_TOTALS.items()]
         known = self._history.where(~self.is_held_out).groupBy(PAIR).agg(*totals)
         return _with_features(self.graph.edges.join(known, PAIR, "left").withColumn("at", self._cutoff), STEP_FEATURES)
 
-    def train(self, steps: DataFrame) -> LogisticModel:
-        """The model of a step being agreed to, fitted to those of ``steps`` that were answered before the cutoff."""
-        return fit_logistic(steps.where(~self.is_held_out).dropna(subset=["agreed"]), list(STEP_FEATURES), "agreed")
+    def train(self) -> LogisticModel:
+        """The model of a step being agreed to, fitted to the steps that were answered before the cutoff."""
+        examples = self.steps.where(~self.is_held_out).dropna(subset=["agreed"])
+        return fit_logistic(examples, list(STEP_FEATURES), "agreed")
 
 
 def score_ties(ties: DataFrame, model: LogisticModel) -> DataFrame:
@@ -138,10 +142,9 @@ def learned_tie_strengths(
     """
     out_dir = out_dir or new_folder(spark)
     outcomes = Outcomes(spark, data_dir, cutoff)
-    steps = outcomes.steps()
-    model = _saved_model(outcomes, steps, out_dir, model_dir)
-    scored = publish(score_ties(outcomes.ties(), model), f"{out_dir}/scored_ties")
-    held_out = steps.where(outcomes.is_held_out).select(*PAIR, "agreed").join(scored, PAIR)
+    model = _saved_model(outcomes, out_dir, model_dir)
+    scored = publish(score_ties(outcomes.ties, model), f"{out_dir}/scored_ties")
+    held_out = outcomes.tried.where(outcomes.is_held_out).select(*PAIR, "agreed").join(scored, PAIR)
     scores = {"model": F.col("p_agree"), "recorded_strength": 1 / F.col("strength")}
     publish(prediction_quality(held_out, scores, "agreed"), f"{out_dir}/quality")
     return scored
@@ -161,8 +164,7 @@ def intro_success_scores(
     """
     out_dir = out_dir or new_folder(spark)
     outcomes = Outcomes(spark, data_dir, cutoff)
-    steps = outcomes.steps()
-    attempts = score_attempts(steps.where(outcomes.is_held_out), _saved_model(outcomes, steps, out_dir, model_dir))
+    attempts = score_attempts(outcomes.steps.where(outcomes.is_held_out), _saved_model(outcomes, out_dir, model_dir))
     scores = {"model": F.col("p_success"), "fewest_hops": 1 / F.col("hops")}
     publish(prediction_quality(attempts, scores, "succeeded"), f"{out_dir}/quality")
     return attempts.drop("succeeded")
@@ -176,7 +178,7 @@ def learned_warmest_paths(
     A chain succeeds if all its steps agree, so the likeliest is the cheapest when a tie costs ``-log(p_agree)``.
     """
     outcomes = Outcomes(spark, data_dir, cutoff=as_of)
-    scored = score_ties(outcomes.ties(), outcomes.train(outcomes.steps()))
+    scored = score_ties(outcomes.ties, outcomes.train())
     graph = outcomes.graph.with_edges(scored.selectExpr(*PAIR, "-log(p_agree) AS doubt")).undirected()
     chains = warmest_chains(graph, "doubt", max_hops)
     return chains.selectExpr("staff_id", "customer_id", "exp(-total) AS p_success", "hops", "path")
@@ -192,10 +194,10 @@ def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in features.items()})
 
 
-def _saved_model(outcomes: Outcomes, steps: DataFrame, out_dir: str, model_dir: str | None) -> LogisticModel:
-    spark = steps.sparkSession
+def _saved_model(outcomes: Outcomes, out_dir: str, model_dir: str | None) -> LogisticModel:
+    spark = outcomes.tried.sparkSession
     if model_dir is not None:
         return LogisticModel.from_table(PublishedTable(spark, f"{model_dir}/step_model").read())
-    model = outcomes.train(steps)
+    model = outcomes.train()
     publish(model.to_table(spark), f"{out_dir}/step_model")
     return model

@@ -1,7 +1,7 @@
 """Intermediate tables, written to the cluster's shared folder.
 
 Iterative operators write their state as Parquet and go on from the files. That cuts the lineage, so a lost
-executor costs one step and not the whole run, and it gives the optimizer true sizes to choose joins by.
+executor costs a few steps and not the whole run, and it gives the optimizer true sizes to choose joins by.
 A scratch table lives until its ``scratch_scope`` ends, or else until the application does.
 """
 
