@@ -49,8 +49,9 @@ def shortest_paths_and_least_costs(
 ) -> DataFrame:
     """``shortest_paths`` with the least ``total`` cost within the limit, which may be that of a longer path."""
     columns = on_first_arrival(path=_FIRST_PATH) | least_total()
-    seeds = sources.selectExpr("*", "0d AS total")
-    return _spread_paths(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
+    # Not _spread_paths: the total's own path may well go on to a vertex that lies on the row's shortest one.
+    seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total")
+    return spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
 
 
 def nearest_sources(

@@ -57,6 +57,12 @@ def test_cheapest_paths_respect_the_hop_limit(graph, origins, targets):
     assert ALL_PATHS["v05", "t7"][0][0] > brute_force.least_totals(ARCS, "v05", 8)["t7"]
 
 
+def test_the_cheapest_way_may_run_backwards_over_the_shortest(spark):
+    graph = graph_of(spark, [("o", "a", 9), *((*pair, 1) for pair in ["ab", "ox", "xy", "yb"])]).undirected()
+    found = paths.shortest_paths_and_least_costs(graph, id_frame(spark, "o"), "cost", id_frame(spark, "ab"), max_hops=4)
+    assert sorted(rows_of(found, "id", "path", "total")) == [("a", ["o", "a"], 4), ("b", ["o", "a", "b"], 3)]
+
+
 def test_a_search_longer_than_one_job(spark, graph):
     found = paths.cheapest_paths(graph, id_frame(spark, ["v05"]), "cost", max_hops=8)
     assert dict(rows_of(found, "id", "total")) == brute_force.least_totals(ARCS, "v05", 8)
