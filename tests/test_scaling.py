@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
 from kithgraph.operators.tables import grid, top_per_key, totals_before
 from kithgraph.plans import activity, social, weighting
@@ -39,6 +40,21 @@ def test_the_last_hops_skip_edges_that_lead_to_no_target(spark):
     assert [sorted(row.id for row in rows) for rows in reached] == [["a"], ["a", "b"], ["a", "b", "c"]]
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations(spark):
+    rows = spark.range(0, 30_000, 1, 6).selectExpr("id", "CASE WHEN id % 10 > 0 THEN 0 WHEN id > 0 THEN id END AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    totals = hot_key_join(rows, sizes, "key").groupBy("key").agg(F.expr("sum(id) / max(size) AS mean"))
+    low_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, low_thresholds):
+        means = dict(totals.collect())
+    assert "skew=true" in plan_of(totals)
+    assert means == {0: 15_000} | {key: key for key in range(10, 30_000, 10)}
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     best = top_per_key(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")], 2)
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan_of(best), re.DOTALL)
