@@ -116,6 +116,14 @@ def in_background(request, fixture, check):
     pool.shutdown(cancel_futures=True)
 
 
+def lose_executor_data(spark):
+    """Drop all cached blocks and shuffle outputs, as the loss of every executor would."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kithgraph.operators import alternatives, paths, vectors
+from kithgraph.operators import alternatives, frontier, paths, vectors
 from kithgraph.operators.brokerage import path_shares
 from kithgraph.operators.frontier import each_alone
 from kithgraph.operators.reach import sources_by_distance
 from tests import brute_force
 from tests.made_up import random_edges
-from tests.support import assert_same_rows, frame, graph_of, id_frame, rows_of
+from tests.support import assert_same_rows, frame, graph_of, id_frame, lose_executor_data, rows_of
 
 TAIL = [(f"t{number}", f"t{number + 1}", 1) for number in range(9)] + [("v05", "t0", 1), ("v01", "t7", 20)]
 EDGES = random_edges(seed=1, vertices=24, pairs=40) + TAIL
@@ -63,8 +63,11 @@ def test_the_cheapest_way_may_run_backwards_over_the_shortest(spark):
     assert sorted(rows_of(found, "id", "path", "total")) == [("a", ["o", "a"], 4), ("b", ["o", "a", "b"], 3)]
 
 
-def test_a_search_longer_than_one_job(spark, graph):
+def test_a_search_of_several_jobs_survives_lost_executors(spark, graph, monkeypatch):
+    materialize = frontier.materialize
+    monkeypatch.setattr(frontier, "materialize", lambda rows: lose_executor_data(spark) or materialize(rows))
     found = paths.cheapest_paths(graph, id_frame(spark, ["v05"]), "cost", max_hops=8)
+    lose_executor_data(spark)
     assert dict(rows_of(found, "id", "total")) == brute_force.least_totals(ARCS, "v05", 8)
 
 
