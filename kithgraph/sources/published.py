@@ -74,7 +74,7 @@ class PublishedTable:
         return count
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
-        """Replace what the table holds for some values of a date or text column, even by nothing; keep the rest."""
+        """Replace what the table holds for some values of a date or integer column, even by nothing; keep the rest."""
         replaced = {str(value) for value in values}
         part, _ = self._write(rows, [column])
         earlier = [{**old, "values": sorted(set(old["values"]) - replaced)} for old in self._manifest()["parts"]]
@@ -100,17 +100,22 @@ class PublishedTable:
         return self.append(rows)
 
     def folders(self) -> list[str]:
-        """The Parquet folders that the table consists of now."""
-        return [self._folder(part) for part in self._manifest()["parts"]]
+        """The Parquet folders that hold exactly the table's rows, for readers without this library."""
+        manifest = self._manifest()
+        column = manifest.get("split_by")
+        if not column:
+            return [self._folder(part) for part in manifest["parts"]]
+        paths = (f"{self._folder(part)}/{column}={value}" for part in manifest["parts"] for value in part["values"])
+        return [path for path in paths if StoragePath(self.spark, path).exists()]
 
     def superseded_folders(self) -> list[str]:
-        """Folders left by earlier or stopped writes, for the storage's retention rules to expire."""
+        """Folders left by earlier or stopped writes, to be expired at a time when no job is writing the table."""
         names = StoragePath(self.spark, self.path).names()
-        return sorted({f"{self.path}/{name}" for name in names if name.startswith("data-")} - set(self.folders()))
+        return sorted({f"{self.path}/{name}" for name in names if name.startswith("data-")} - self._folders_in_use())
 
     def tidy(self) -> None:
         """Remove the superseded folders that this object wrote itself. Those of other runs are never touched."""
-        for path in self._own_folders.keys() - self.folders():
+        for path in self._own_folders.keys() - self._folders_in_use():
             self._own_folders.pop(path).remove()
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[dict[str, Any], int]:
@@ -136,6 +141,9 @@ class PublishedTable:
     def _folder(self, part: dict[str, Any]) -> str:
         return f"{self.path}/{part['folder']}"
 
+    def _folders_in_use(self) -> set[str]:
+        return {self._folder(part) for part in self._manifest()["parts"]}
+
     def _version(self) -> int:
         newest = StoragePath(self.spark, f"{self.path}/_manifests/*.json").last_match()
         return int(newest.removesuffix(".json")) if newest else 0

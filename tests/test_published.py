@@ -71,7 +71,9 @@ def test_replacing_some_partitions(spark, table):
     days = [datetime.date(2026, 1, day) for day in (1, 2, 3)]
     table.replace_partitions(frame(spark, list(zip(days, (1, 2, 3))), "day date, id int"), "day", days)
     table.replace_partitions(frame(spark, [(days[1], 20)], "day date, id int"), "day", days[1:])
+    table.tidy()
     assert sorted(rows_of(table.read())) == [(days[0], 1), (days[1], 20)]
+    assert sorted(row.id for folder in table.folders() for row in spark.read.parquet(folder).collect()) == [1, 20]
 
 
 def test_tidying_removes_only_what_this_writer_wrote(spark, table):
