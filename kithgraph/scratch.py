@@ -42,6 +42,14 @@ def new_folder(spark: SparkSession) -> str:
     return OwnFolder(spark, shared_folder(spark), "kithgraph-output").path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that is removed with the scratch tables, for intermediate files in a layout of their own."""
+    folder = OwnFolder(spark, shared_folder(spark), "kithgraph-scratch")
+    folder.create()
+    _schedule_removal(folder)
+    return folder.path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends. Publish results before leaving it."""

@@ -15,6 +15,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority spelt out."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,10 +41,14 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create the file; it must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -57,6 +65,9 @@ class OwnFolder(StoragePath):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
