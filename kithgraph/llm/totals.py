@@ -1,0 +1,28 @@
+"""Running totals that don't put all rows of a key into one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, stretch: Column, order: Sequence[Column | str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows with the same ``keys``.
+
+    Rows are ordered by ``stretch``, which cuts them into runs short enough for one task, and then by ``order``.
+    Sums run inside each stretch and over the stretches' totals. ``rows`` is read twice; no key may be null.
+    """
+    rows, stretch_keys = rows.withColumn("stretch", stretch), [*keys, "stretch"]
+    totals = rows.groupBy(stretch_keys).agg(F.sum(value).alias("total"))
+    earlier = _sum_before(F.col("total"), Window.partitionBy(*keys).orderBy("stretch"))
+    within = rows.withColumn(name, _sum_before(value, Window.partitionBy(stretch_keys).orderBy(*order)))
+    joined = within.join(totals.select(*stretch_keys, earlier.alias("earlier_stretches")), stretch_keys)
+    return joined.withColumn(name, F.col(name) + F.col("earlier_stretches")).drop("stretch", "earlier_stretches")
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
