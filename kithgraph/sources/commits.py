@@ -1,0 +1,93 @@
+"""Changing a table's folder by renames that can be finished after a stop.
+
+A write is prepared beside the table, under a name that Parquet readers skip::
+
+    _pagerank.work/write-3f9c…/new/       what comes into the table
+    _pagerank.work/write-3f9c…/plan.json  what it replaces; once this exists, the write will take effect
+    _pagerank.work/write-3f9c…/old/       what it has replaced
+
+The folder is removed afterwards if this run made everything in it. Files that an earlier run wrote are never
+deleted by the library. They stay in the folder, which is then listed as superseded.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+from kithgraph.sources.storage import OwnFolder, StoragePath
+
+WHOLE_TABLE = ""
+
+# By their paths inside a table. File names hold the UUID of their write, so no two runs share one.
+_files_of_this_run: set[str] = set()
+
+
+class Draft:
+    """New files for the table at ``table_path``. Write them to ``path`` inside a ``with`` block, then ``commit``."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._table = StoragePath(spark, table_path)
+        self._folder = OwnFolder(spark, _work_folder(table_path), "write")
+        self.path = f"{self._folder.path}/new"
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        replaced = set(self._folder.child("old").file_sizes())
+        if replaced <= _files_of_this_run and not self._folder.child("plan.json").exists():
+            self._folder.remove()
+            _files_of_this_run.difference_update(replaced)
+
+    def commit(self, replaced: Iterable[str]) -> None:
+        """Put the files into the table, in place of the given files or folders inside it or of the ``WHOLE_TABLE``."""
+        _files_of_this_run.update(self._folder.child("new").file_sizes())
+        plan = self._folder.child("plan.draft")
+        plan.write_text(json.dumps([name for name in replaced if self._table.child(name).exists()]))
+        plan.rename_to(self._folder.child("plan.json"))
+        _carry_out(self._folder, self._table)
+
+
+def finish_commits(spark: SparkSession, table_path: str) -> None:
+    """Complete a write that was stopped after its plan was made. Only the table's writer may call this."""
+    for folder in unfinished_commits(spark, table_path):
+        _carry_out(folder, StoragePath(spark, table_path))
+
+
+def unfinished_commits(spark: SparkSession, table_path: str) -> list[StoragePath]:
+    """The folder of the write that is taking effect, if there is one."""
+    plans = StoragePath(spark, _work_folder(table_path)).matches("write-*/plan.json")
+    return [StoragePath(spark, plan.path.removesuffix("/plan.json")) for plan in plans]
+
+
+def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders with replaced files of earlier runs or with unfinished ones. Ask while nothing is being written."""
+    folders = StoragePath(spark, _work_folder(table_path)).matches("write-*")
+    return [folder.path for folder in folders if not folder.child("plan.json").exists()]
+
+
+def _work_folder(table_path: str) -> str:
+    parent, slash, name = table_path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.work"
+
+
+def _carry_out(folder: StoragePath, table: StoragePath) -> None:
+    """Every step is one rename, and is skipped if it has been done."""
+    plan = folder.child("plan.json")
+    for name in json.loads(plan.read_text()):
+        retired = folder.child("old").child(name)
+        if not retired.exists():
+            table.child(name).rename_to(retired)
+    _move_in(folder.child("new"), table)
+    plan.rename_to(folder.child("done.json"))
+
+
+def _move_in(source: StoragePath, target: StoragePath) -> None:
+    if not target.exists():
+        source.rename_to(target)
+        return
+    for name in source.names():
+        _move_in(source.child(name), target.child(name))

@@ -1,39 +1,43 @@
-"""Parquet tables that change all at once or not at all.
+"""Plain Parquet folders that change all at once or not at all.
 
-Spark's ``overwrite`` deletes before it writes, so a job that stops halfway leaves readers with nothing, and a
-table can't be rewritten from itself. Here every write goes to a new folder, and a small manifest, written last,
-names the folders that make up the table::
+Spark's ``overwrite`` deletes before it writes, so a job that stops halfway leaves readers with half a table, and a
+table can't be rewritten from itself. Here the new files are written and checked beside the table, and then renamed
+into it (see ``commits.py``). The table's folder holds the current rows and nothing else, for any Parquet reader.
 
-    pagerank/data-3f9c…/part-00000.parquet
-    pagerank/_manifests/0000000002.json
-
-A table has one writer at a time.
+A table has one writer at a time. A DataFrame that was read before a write must be read again after it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.sources.storage import OwnFolder, StoragePath
+from kithgraph.joins import hot_key_join
+from kithgraph.sources import commits
+from kithgraph.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
+# A folder's files of under this size are merged once there are more than this many.
+SMALL_FILE_BYTES = 16 << 20
+MAX_SMALL_FILES = 64
+_DESCRIPTIONS = "_table-*.json"
+
 
 class ReadBackError(RuntimeError):
     """What was read back is not what was written."""
 
 
 class PublishedTable:
-    """A Parquet table under ``path`` whose readers only ever see complete writes.
+    """The Parquet table at ``path``, with a small file that gives its schema and any ``properties``.
 
     Given a ``schema``, the table reads as empty until it is first written; otherwise reading it then is an error.
     """
@@ -42,153 +46,199 @@ class PublishedTable:
         self.spark = spark
         self.path = path
         self._schema = schema
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._folder = StoragePath(spark, path)
 
     def exists(self) -> bool:
-        return self._version() > 0
+        return self._current() is not None
+
+    def properties(self) -> dict[str, Any]:
+        """What the writer has recorded about the table."""
+        current = self._current()
+        return current[1]["properties"] if current else {}
 
     def read(self) -> DataFrame:
-        """The table as of now. Later writes don't disturb the returned DataFrame."""
-        manifest = self._manifest()
-        if not manifest["parts"]:
-            if self._schema:
-                return self.spark.read.schema(self._schema).parquet()
-            raise FileNotFoundError(f"nothing is published at {self.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.schema(schema)
-        if not manifest["split_by"]:
-            return reader.parquet(*(self._folder(part) for part in manifest["parts"])).select(schema.names)
-        value = F.col(manifest["split_by"]).cast("string")
-        parts = [reader.parquet(self._folder(part)).where(value.isin(part["values"])) for part in manifest["parts"]]
-        return reduce(DataFrame.unionByName, parts).select(schema.names)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), verify: bool = False) -> int:
+        """The table as of now."""
+        current = self._current()
+        if current:
+            schema = StructType.fromJson(current[1]["schema"])
+            return self.spark.read.schema(schema).parquet(current[0]).select(schema.names)
+        if self._schema:
+            return self.spark.read.schema(self._schema).parquet()
+        raise FileNotFoundError(f"nothing is published at {self.path}")
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        verify: bool = False,
+        properties: Mapping[str, Any] | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> int:
         """Make ``rows`` the whole table and return their number.
 
         With ``verify`` the files are read back first, and published only if their schema and count are right.
         """
-        part, count = self._write(rows, partition_by)
-        if verify:
-            self._verify(self._folder(part), rows.drop(*partition_by).dtypes, count)
-        self._commit(rows.schema, [part])
-        return count
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
+        return self._change(rows, [commits.WHOLE_TABLE], partition_by, verify, properties or {}, sort_by)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        column: str,
+        values: Iterable[Any],
+        verify: bool = False,
+        properties: Mapping[str, Any] | None = None,
+    ) -> int:
         """Replace what the table holds for some values of a date or integer column, even by nothing; keep the rest."""
-        replaced = {str(value) for value in values}
-        part, _ = self._write(rows, [column])
-        earlier = [{**old, "values": sorted(set(old["values"]) - replaced)} for old in self._manifest()["parts"]]
-        parts = [old for old in earlier if old["values"]] + [{**part, "values": sorted(replaced)}]
-        self._commit(rows.schema, parts, split_by=column)
-
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` in a folder of their own and return their number. ``replace(read())`` merges the folders."""
-        part, count = self._write(rows)
-        earlier = self._manifest()["parts"]
-        if count or not earlier:
-            self._commit(rows.schema, [*earlier, part])
-        return count
+        return self._change(rows, [f"{column}={value}" for value in values], [column], verify, properties)
+
+    def append(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, Any] | None = None
+    ) -> int:
+        """Add ``rows`` as new files and return their number."""
+        return self._change(rows, [], partition_by, properties=properties)
 
-    def append_new(self, rows: DataFrame, key: str, among: Column | None = None) -> int:
+    def append_new(
+        self, rows: DataFrame, key: str, among: Column | None = None, partition_by: Sequence[str] = ()
+    ) -> int:
         """Add the rows whose ``key`` isn't in the table yet, which makes a redelivery or a rerun harmless.
 
-        ``among`` narrows down the stored rows that could hold the same keys.
+        ``among`` narrows down the stored rows that could hold the same keys, ideally to a few partitions.
         """
-        if self.exists():
+        if self.recover().exists():
             stored = self.read() if among is None else self.read().where(among)
             rows = rows.join(stored, key, "left_anti").select(rows.columns)
-        return self.append(rows)
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold exactly the table's rows, for readers without this library."""
-        manifest = self._manifest()
-        column = manifest.get("split_by")
-        if not column:
-            return [self._folder(part) for part in manifest["parts"]]
-        paths = (f"{self._folder(part)}/{column}={value}" for part in manifest["parts"] for value in part["values"])
-        return [path for path in paths if StoragePath(self.spark, path).exists()]
+        return self.append(rows, partition_by)
+
+    def delete_rows_naming(self, ids: DataFrame, columns: Sequence[str]) -> None:
+        """Delete the rows that hold an ``id`` of ``ids`` in any of ``columns``, rewriting only the files with one."""
+        mentions = self.recover().read().select("_metadata.file_name", F.explode(F.array(*columns)).alias("id"))
+        affected = hot_key_join(mentions, ids, "id", "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in affected.collect()}
+
+        def others(rows: DataFrame) -> DataFrame:
+            for column in columns:
+                rows = hot_key_join(rows, ids, {column: "id"}, "left_anti")
+            return rows
+
+        self._rewrite([file for file in self._data_files() if file.rpartition("/")[2] in names], others)
+
+    def merge_small_files(self, partitions: Iterable[str] = (commits.WHOLE_TABLE,)) -> None:
+        """Keep the files that many small appends leave in the given folders from growing in number without end."""
+        crowded: list[str] = []
+        for partition in partitions:
+            small = [file for file, size in self._data_files(partition).items() if size < SMALL_FILE_BYTES]
+            crowded += small if len(small) > MAX_SMALL_FILES else []
+        self._rewrite(crowded, lambda rows: rows.hint("rebalance"))
+
+    def recover(self) -> PublishedTable:
+        """Finish a write that was stopped while its files were being moved in. Every write begins with this."""
+        commits.finish_commits(self.spark, self.path)
+        return self
 
     def superseded_folders(self) -> list[str]:
-        """Folders left by earlier or stopped writes, to be expired at a time when no job is writing the table."""
-        names = StoragePath(self.spark, self.path).names()
-        return sorted({f"{self.path}/{name}" for name in names if name.startswith("data-")} - self._folders_in_use())
-
-    def tidy(self) -> None:
-        """Remove the superseded folders that this object wrote itself. Those of other runs are never touched."""
-        for path in self._own_folders.keys() - self._folders_in_use():
-            self._own_folders.pop(path).remove()
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[dict[str, Any], int]:
-        folder = OwnFolder(self.spark, self.path, "data")
-        self._own_folders[folder.path] = folder
+        """The folders beside the table with files that earlier runs wrote and it no longer has, for you to delete."""
+        return commits.superseded_folders(self.spark, self.path)
+
+    def _rewrite(self, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        if files:
+            description = self._current()[1]
+            schema = StructType.fromJson(description["schema"])
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{file}" for file in files)).select(schema.names)
+            self._change(change(rows), files, description["partition_by"])
+
+    def _change(
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        partition_by: Sequence[str],
+        verify: bool = False,
+        properties: Mapping[str, Any] | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> int:
+        with commits.Draft(self.spark, self.path) as draft:
+            count = self._write(rows, draft.path, partition_by, sort_by)
+            if verify:
+                self._verify(draft.path, rows.drop(*partition_by).dtypes, count, bool(partition_by))
+            described_in = [file.name for file in self.recover()._folder.matches(_DESCRIPTIONS)]
+            if not described_in and self._folder.names():
+                raise FileExistsError(f"{self.path} holds files, but no table that this library wrote")
+            if properties is not None or not described_in:
+                description = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+                file = StoragePath(self.spark, f"{draft.path}/{_DESCRIPTIONS.replace('*', uuid.uuid4().hex)}")
+                file.write_text(json.dumps(description | {"properties": properties or {}}))
+                self._commit(draft, replaced if commits.WHOLE_TABLE in replaced else replaced + described_in)
+            elif count or replaced:
+                self._commit(draft, replaced)
+        return count
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> int:
         if partition_by:
             # Gathers small partitions into few files and splits a dominant one over several tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
-        count = written.get["rows"]
-        log.info("wrote %d rows to %s", count, self.path)
-        return {"folder": folder.name}, count
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        log.info("wrote %d rows to %s", written.get["rows"], self.path)
+        return written.get["rows"]
 
-    def _verify(self, folder: str, columns: list[tuple[str, str]], count: int) -> None:
-        if not count:
+    def _verify(self, folder: str, columns: list[tuple[str, str]], count: int, is_partitioned: bool) -> None:
+        if is_partitioned and not count:
             return
         files = self.spark.read.option("recursiveFileLookup", True).parquet(folder)
         found = (files.dtypes, files.count())
         if found != (columns, count):
             raise ReadBackError(f"{folder}: wrote {(columns, count)} but read back {found}")
 
-    def _folder(self, part: dict[str, Any]) -> str:
-        return f"{self.path}/{part['folder']}"
-
-    def _folders_in_use(self) -> set[str]:
-        return {self._folder(part) for part in self._manifest()["parts"]}
-
-    def _version(self) -> int:
-        newest = StoragePath(self.spark, f"{self.path}/_manifests/*.json").last_match()
-        return int(newest.removesuffix(".json")) if newest else 0
+    def _commit(self, draft: commits.Draft, replaced: list[str]) -> None:
+        draft.commit(replaced)
 
-    def _manifest_file(self, version: int) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/_manifests/{version:010d}.json")
+    def _data_files(self, partition: str = commits.WHOLE_TABLE) -> dict[str, int]:
+        sizes = self._folder.child(partition).file_sizes()
+        return {posixpath.join(partition, file): size for file, size in sizes.items() if file.endswith(".parquet")}
 
-    def _manifest(self) -> dict[str, Any]:
-        version = self._version()
-        return json.loads(self._manifest_file(version).read_text()) if version else {"parts": []}
-
-    def _commit(self, schema: StructType, parts: list[dict[str, Any]], split_by: str | None = None) -> None:
-        draft = StoragePath(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps({"schema": schema.jsonValue(), "parts": parts, "split_by": split_by}))
-        draft.rename_to(self._manifest_file(self._version() + 1))
+    def _current(self) -> tuple[str, dict[str, Any]] | None:
+        """The table's folder and description. Between the two renames that replace it, they are the draft's."""
+        for file in self._folder.matches(_DESCRIPTIONS):
+            return self.path, json.loads(file.read_text())
+        for commit in commits.unfinished_commits(self.spark, self.path):
+            for file in commit.child("new").matches(_DESCRIPTIONS):
+                return self.path if self._folder.exists() else commit.child("new").path, json.loads(file.read_text())
+        return None
 
 
 class LookupTable:
     """A published table laid out so that the rows of one ``key`` value are read without scanning the others.
 
-    Folders are named by a hash of the key, so any text and null are safe. Without ``buckets`` every value gets
-    a folder of its own; with many values pass a number, and the same one when reading.
+    Folders are named by a hash of the key, so any text and null are safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None) -> None:
-        self._table = PublishedTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        self.table = PublishedTable(spark, path)
         self._key = key
-        self._buckets = buckets
 
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def replace(self, rows: DataFrame) -> int:
-        return self._table.replace(rows.withColumn("bucket", self._bucket(F.col(self._key))), ["bucket"])
+    def replace(self, rows: DataFrame, buckets: int | None = None, **properties: Any) -> int:
+        """Without ``buckets`` every value gets a folder of its own. Otherwise values share that many, in key order."""
+        bucketed = rows.withColumn("bucket", _bucket(F.col(self._key), buckets))
+        properties["buckets"] = buckets
+        return self.table.replace(bucketed, ["bucket"], properties=properties, sort_by=[self._key])
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, **properties: Any) -> None:
+        """Replace the rows of a few key values, given as a table of one column, and rewrite only their buckets."""
+        properties = self.table.properties() | properties
+        keys, bucket = keys.toDF(self._key), _bucket(F.col(self._key), properties["buckets"])
+        touched = [row[0] for row in keys.select(bucket).distinct().collect()]
+        neighbours = hot_key_join(self.table.read().where(F.col("bucket").isin(touched)), keys, self._key, "left_anti")
+        rows = rows.withColumn("bucket", bucket).unionByName(neighbours)
+        self.table.replace_partitions(rows, "bucket", touched, properties=properties)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self.table.read().drop("bucket")
 
     def lookup(self, value: str | None) -> DataFrame:
         """The rows of one key value."""
-        in_bucket = self._table.read().where(F.col("bucket") == self._bucket(F.lit(value).cast("string")))
-        return in_bucket.where(F.col(self._key).eqNullSafe(value)).drop("bucket")
-
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._buckets)) if self._buckets else F.xxhash64(key)
+        bucket = _bucket(F.lit(value).cast("string"), self.table.properties().get("buckets"))
+        return self.table.read().where((F.col("bucket") == bucket) & F.col(self._key).eqNullSafe(value)).drop("bucket")
 
 
 def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
@@ -196,3 +246,7 @@ def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
     table = PublishedTable(rows.sparkSession, path)
     table.replace(rows, verify=verify)
     return table.read()
+
+
+def _bucket(key: Column, buckets: int | None) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)) if buckets else F.xxhash64(key)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import cache
+from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +16,15 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = path.rstrip("/").rpartition("/")[2]
+        self._spark = spark
+        hadoop_path, configuration = _hadoop(spark.sparkContext)
+        self._path = hadoop_path(path)
+        self._files = self._path.getFileSystem(configuration)
+
+    def child(self, name: str) -> StoragePath:
+        """A path inside this folder, or for an empty name the folder itself."""
+        return StoragePath(self._spark, f"{self.path}/{name}" if name else self.path)
 
     def uri(self) -> str:
         """The path with its scheme and authority spelt out."""
@@ -28,15 +39,31 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_match(self) -> str | None:
-        """The name that sorts last among those that this path matches as a pattern, if any."""
-        matches = self._files.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> list[StoragePath]:
+        """The paths inside this folder that match a glob pattern, in order."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(StoragePath(self._spark, f"{literal}/{pattern}")._path) or []
+        depth = pattern.count("/") + 1
+        return [self.child("/".join(entry.getPath().toString().split("/")[-depth:])) for entry in found]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The size of every file at any depth inside this folder, by its relative path."""
+        sizes = {}
+        for entry in self._files.listStatus(self._path) if self.exists() else []:
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                sizes |= {f"{name}/{file}": size for file, size in self.child(name).file_sizes().items()}
+            else:
+                sizes[name] = entry.getLen()
+        return sizes
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(at_most))
         finally:
             stream.close()
 
@@ -53,17 +80,17 @@ class StoragePath:
             stream.close()
 
     def rename_to(self, target: StoragePath) -> None:
-        """Give the file a name that must still be free."""
+        """Give the file or folder a path that must still be free."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.path)
+            raise OSError(f"can't rename {self.path} to {target.path}")
 
 
 class OwnFolder(StoragePath):
     """A folder inside ``parent`` under a name that nothing else has. Only such folders can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
@@ -73,3 +100,9 @@ class OwnFolder(StoragePath):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+@cache
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's ``Path`` class and configuration; looking a class up through the gateway is slow."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

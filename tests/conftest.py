@@ -10,6 +10,12 @@ from tests.made_up import odd_tables
 from tests.support import settings, write_tables
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {
@@ -37,13 +43,13 @@ def as_on_a_cluster(spark, monkeypatch):
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the given data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A data set large enough for sketches and samples to be inexact."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,12 +6,15 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from kithgraph import PropertyGraph
+from kithgraph import PropertyGraph, PublishedTable
+from kithgraph.sources import commits
 from kithgraph.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -53,12 +56,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def write_csv_tables(folder, **tables):
+def write_csv_tables(folder, row_end="\r\n", **tables):
     """Write the given tables as CSV with Python's own writer."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
         with open(f"{folder}/{name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.writer(file, lineterminator="\n")
+            writer = csv.writer(file, lineterminator=row_end)
             writer.writerow(column.split()[0] for column in SCHEMAS[name].split(", "))
             writer.writerows(rows)
     return str(folder)
@@ -80,8 +83,8 @@ def read_rows(data_dir, name):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over an input folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -124,6 +127,31 @@ def lose_executor_data(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+@contextmanager
+def stop_before_commit(*tables):
+    """Expect the block to fail when it is about to commit a table whose path ends in one of these names."""
+    commit = PublishedTable._commit
+
+    def stopping(table, *arguments):
+        if table.path.endswith(tables):
+            raise RuntimeError("stopped by the test")
+        commit(table, *arguments)
+
+    with mock.patch.object(PublishedTable, "_commit", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def as_a_new_run():
+    """Inside this block, everything written so far is the work of an earlier run."""
+    return mock.patch.object(commits, "_files_of_this_run", set())
+
+
+def values_on_disk(folder, pattern="**/*.parquet"):
+    """Every text in the Parquet files under a folder, hidden and superseded ones included."""
+    tables = [pq.ParquetFile(file).read() for file in Path(folder).glob(pattern)]
+    return {value for table in tables for row in table.to_pylist() for value in row.values() if isinstance(value, str)}
+
+
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -4,13 +4,16 @@ import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from kithgraph import PublishedTable, scratch
 from kithgraph.session import side_by_side
+from kithgraph.sources import published
 from kithgraph.sources.published import LookupTable, ReadBackError
-from tests.support import frame, plan_of, rows_of
+from kithgraph.sources.storage import StoragePath
+from tests.support import as_a_new_run, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -22,6 +25,16 @@ def ids_in(rows):
     return sorted(row.id for row in rows.collect())
 
 
+def seen_by_plain_readers(table):
+    by_pyarrow = sorted(pq.read_table(table.path)["id"].to_pylist())
+    assert by_pyarrow == ids_in(table.spark.read.parquet(table.path))
+    return by_pyarrow
+
+
+def files_beside(table):
+    return {file for file in Path(table.path).parent.rglob("*.parquet")}
+
+
 def folder_of(rows):
     return Path(rows.inputFiles()[0].removeprefix("file://")).parent
 
@@ -33,11 +46,11 @@ def test_an_unwritten_table(spark, table):
     assert declared.dtypes == [("id", "bigint")] and declared.isEmpty()
 
 
-def test_a_table_is_rewritten_from_itself_while_it_is_being_read(spark, table):
+def test_a_table_is_rewritten_from_itself_and_leaves_no_copy(spark, table):
     table.replace(spark.range(3))
-    earlier = table.read()
-    assert table.replace(earlier.selectExpr("id + 10 AS id"), verify=True) == 3
-    assert (ids_in(earlier), ids_in(table.read())) == ([0, 1, 2], [10, 11, 12])
+    assert table.replace(table.read().selectExpr("id + 10 AS id"), verify=True) == 3
+    assert ids_in(table.read()) == seen_by_plain_readers(table) == [10, 11, 12]
+    assert {file.parent for file in files_beside(table)} == {Path(table.path)} and not table.superseded_folders()
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -50,8 +63,9 @@ def test_a_failed_write_changes_nothing(spark, table):
 def test_files_that_do_not_read_back_are_not_published(spark, table, monkeypatch):
     write = PublishedTable._write
 
-    def write_too_little(self, rows, partition_by):
-        return write(self, rows.limit(1), partition_by)[0], rows.count()
+    def write_too_little(self, rows, *where):
+        write(self, rows.limit(1), *where)
+        return rows.count()
 
     monkeypatch.setattr(PublishedTable, "_write", write_too_little)
     with pytest.raises(ReadBackError):
@@ -61,36 +75,72 @@ def test_files_that_do_not_read_back_are_not_published(spark, table, monkeypatch
 
 def test_appending_skips_known_keys_and_keeps_earlier_files(spark, table):
     table.append_new(spark.range(3), "id")
-    first = table.folders()
+    first = files_beside(table)
     assert [table.append_new(spark.range(2, 5), "id") for _ in range(2)] == [2, 0]
-    assert ids_in(table.read()) == [0, 1, 2, 3, 4]
-    assert table.folders()[:1] == first and len(table.folders()) == 2
+    assert seen_by_plain_readers(table) == [0, 1, 2, 3, 4] and first < files_beside(table)
+
+
+def test_small_files_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr(published, "MAX_SMALL_FILES", 3)
+    for number in range(5):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.merge_small_files()
+    assert seen_by_plain_readers(table) == [0, 1, 2, 3, 4] and len(files_beside(table)) == 2
+
+
+def test_deleting_rewrites_only_the_files_that_name_an_id(spark, table):
+    table.replace(spark.range(0, 9, 1, 3))
+    before = files_beside(table)
+    table.delete_rows_naming(spark.range(4, 5), ["id"])
+    assert seen_by_plain_readers(table) == [0, 1, 2, 3, 5, 6, 7, 8] and len(before ^ files_beside(table)) == 2
+
+
+@pytest.mark.parametrize("whole", [True, False])
+@pytest.mark.parametrize("renames", range(4))
+def test_a_commit_stopped_between_any_two_renames_is_all_or_nothing(spark, table, monkeypatch, renames, whole):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS part")
+    table.replace(rows, ["part"])
+    rename, allowed = StoragePath.rename_to, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(StoragePath, "rename_to", lambda *paths: (next(allowed), rename(*paths)))
+        changed = rows.selectExpr("id + 10 AS id", "part")
+        table.replace(changed, ["part"]) if whole else table.replace_partitions(changed, "part", [0, 1])
+    # The first rename makes the plan, and the second takes the old table away.
+    old, new = [0, 1, 2, 3], [10, 11, 12, 13]
+    assert not whole or ids_in(table.read()) == (new if renames > 1 else old)
+    assert seen_by_plain_readers(table.recover()) == (new if renames else old)
 
 
 def test_replacing_some_partitions(spark, table):
     days = [datetime.date(2026, 1, day) for day in (1, 2, 3)]
     table.replace_partitions(frame(spark, list(zip(days, (1, 2, 3))), "day date, id int"), "day", days)
     table.replace_partitions(frame(spark, [(days[1], 20)], "day date, id int"), "day", days[1:])
-    table.tidy()
     assert sorted(rows_of(table.read())) == [(days[0], 1), (days[1], 20)]
-    assert sorted(row.id for folder in table.folders() for row in spark.read.parquet(folder).collect()) == [1, 20]
+    assert seen_by_plain_readers(table) == [1, 20]
 
 
-def test_tidying_removes_only_what_this_writer_wrote(spark, table):
-    PublishedTable(spark, table.path).replace(spark.range(1))
-    of_another_run = table.folders()
-    table.replace(spark.range(2))
-    table.replace(spark.range(3))
-    assert len(table.superseded_folders()) == 2
-    table.tidy()
-    assert table.superseded_folders() == of_another_run and ids_in(table.read()) == [0, 1, 2]
+def test_files_of_an_earlier_run_leave_the_table_but_are_not_deleted(spark, table):
+    table.replace(spark.range(1))
+    with as_a_new_run():
+        table.replace(spark.range(2))
+        table.replace(spark.range(3))
+    (superseded,) = table.superseded_folders()
+    assert seen_by_plain_readers(table) == [0, 1, 2] and ids_in(spark.read.parquet(f"{superseded}/old")) == [0]
+
+
+def test_a_folder_with_other_files_is_left_alone(spark, table):
+    spark.range(2).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(5))
+    assert seen_by_plain_readers(table) == [0, 1]
 
 
 @pytest.mark.parametrize("buckets", [None, 2])
 def test_lookup_by_awkward_keys(spark, tmp_path, buckets):
     keys = ["a/b", "50%: x", "", None, "007", "long" * 500]
-    table = LookupTable(spark, str(tmp_path), "key", buckets)
-    table.replace(frame(spark, list(enumerate(keys)), "id int, key string"))
+    rows = frame(spark, list(enumerate(keys)), "id int, key string")
+    LookupTable(spark, f"{tmp_path}/table", "key").replace(rows, buckets)
+    table = LookupTable(spark, f"{tmp_path}/table", "key")
     assert [rows_of(table.lookup(key)) for key in keys] == [[row] for row in enumerate(keys)]
     assert "PartitionFilters: [isnotnull(bucket" in plan_of(table.lookup("a/b"))
 
