@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from kithgraph.joins import hot_key_join
 from kithgraph.scratch import materialize_counted
 
 EDGES_PER_PARTITION = 500_000
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_PARTITION = 8
+# A state row is copied to every shard of its vertex, which is worth it for this many edges or more.
+MIN_SHARD_EDGES = 32
+MAX_BROADCAST_HUBS = 200_000
 # Only this many last hops are narrowed down; in a small world nearly everything is that close to a target.
 NARROWED_HOPS = 2
 
@@ -19,40 +23,43 @@ NARROWED_HOPS = 2
 class Adjacency:
     """Edges shuffled and sorted by source once, so that an iteration moves only its own state.
 
-    *Hubs.* A vertex with more out-edges than a fraction of one partition is split into shards that go to
-    different tasks, and the state rows at that vertex are copied to each shard. There are fewer than
-    ``SHARDS_PER_PARTITION`` such vertices per shuffle partition, which bounds the list that is broadcast.
+    *Hubs.* The work at a vertex is its state rows times its edges. A vertex at which that could exceed a fraction
+    of one partition's edges is split into shards that go to different tasks, and its state rows are copied to
+    each shard. ``rows_per_vertex`` says how many state rows one vertex can hold, such as the number of searches.
 
     *Targets.* Given ``targets``, the last and widest hops skip the edges that can't end at a target in time.
 
-    *Small graphs.* Edges that wouldn't fill one partition are left as they are, for Spark to join by their size.
+    *Small graphs.* Edges that wouldn't fill one partition are not laid out but broadcast.
 
     Use it in a ``with`` block, and materialize whatever should outlive the block.
     """
 
-    def __init__(self, edges: DataFrame, targets: DataFrame | None = None) -> None:
+    def __init__(
+        self, edges: DataFrame, targets: DataFrame | None = None, rows_per_vertex: Callable[[], float] = lambda: 1
+    ) -> None:
         edges, self.edge_count = materialize_counted(edges.withColumnRenamed("dst", "id"))
         # Spark would infer this filter for some hops only, and couldn't then share one scan among all of them.
         self.edges = edges.where("src IS NOT NULL AND id IS NOT NULL")
+        self.is_laid_out = self.edge_count > EDGES_PER_PARTITION
         self._targets = targets
         self._keys = ["src"]
-        self._hubs = self._partitions = None
-        if self.edge_count > EDGES_PER_PARTITION:
+        self._hubs = None
+        if self.is_laid_out:
             self._partitions = _partition_count(edges.sparkSession, self.edge_count)
-            self._hubs = _find_hubs(self.edges, math.ceil(self.edge_count / (SHARDS_PER_PARTITION * self._partitions)))
+            self._hubs = self._find_hubs(max(1, rows_per_vertex()))
             if self._hubs is not None:
                 self._keys.append("shard")
                 self.edges = self._with_shard(self.edges, "int(pmod(xxhash64(id), shards))")
             self.edges = self.edges.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Adjacency:
-        if self._partitions:
+        if self.is_laid_out:
             # Spark only plans with the partitioning of a cached table once that table is filled.
             self.edges.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        if self._partitions:
+        if self.is_laid_out:
             self.edges.unpersist()
 
     def expand(self, state: DataFrame, hops_left: int = NARROWED_HOPS) -> DataFrame:
@@ -61,32 +68,52 @@ class Adjacency:
         In the result ``src`` is where the row came from and ``id`` where it arrived, and the edge's attributes
         are added. ``hops_left`` is the number of hops to come; with none, rows arrive at targets only.
         """
-        state, edges = state.withColumnRenamed("id", "src"), self._useful_edges(hops_left)
+        state, edges = state.withColumnRenamed("id", "src"), self.near_targets(self.edges, hops_left)
+        if not self.is_laid_out:
+            return state.join(F.broadcast(edges), "src")
         if self._hubs is not None:
             state = self._with_shard(state, "explode(sequence(0, shards - 1))")
-        if self._partitions:
-            state, edges = state.repartition(self._partitions, *self._keys), edges.hint("merge")
-        return state.join(edges, self._keys)
+        return state.repartition(self._partitions, *self._keys).join(edges.hint("merge"), self._keys).drop("shard")
 
-    def _useful_edges(self, hops_left: int) -> DataFrame:
+    def hop(self, state: DataFrame, hops_left: int = NARROWED_HOPS) -> DataFrame:
+        """``expand`` for the ``fresh`` rows, plus every row where it is, marked ``stay`` and without attributes.
+
+        Settled rows never meet an edge. If the edges are laid out, ``state`` is read twice.
+        """
+        if self.is_laid_out:
+            moved = self.expand(state.where("fresh"), hops_left).withColumn("stay", F.lit(False))
+            stayed = self.near_targets(state, hops_left).selectExpr("*", "id AS src", "true AS stay")
+            return moved.unionByName(stayed, allowMissingColumns=True)
+        ways = state.selectExpr("*", "explode(IF(fresh, array(NULL, id), array(NULL))) AS leaving")
+        edges = F.broadcast(self.edges.withColumnRenamed("src", "leaving"))
+        arrivals = ways.withColumnRenamed("id", "src").join(edges, "leaving", "left")
+        marked = arrivals.withColumns({"stay": F.isnull("leaving"), "id": F.expr("IF(leaving IS NULL, src, id)")})
+        return self.near_targets(marked.drop("leaving").where("id IS NOT NULL"), hops_left)
+
+    def near_targets(self, rows: DataFrame, hops_left: int) -> DataFrame:
+        """``rows`` without those whose vertex ``id`` is known to be more than ``hops_left`` from any target."""
         if self._targets is None or hops_left >= NARROWED_HOPS:
-            return self.edges
+            return rows
         goals = self._targets.select("id")
         if hops_left:
-            goals = goals.union(self._useful_edges(hops_left - 1).select("src")).distinct()
-        return hot_key_join(self.edges, goals, "id", "left_semi")
+            goals = goals.union(self.near_targets(self.edges, hops_left - 1).select("src")).distinct()
+        return hot_key_join(rows, goals, "id", "left_semi")
+
+    def _find_hubs(self, rows_per_vertex: float) -> DataFrame | None:
+        most_shards = SHARDS_PER_PARTITION * self._partitions
+        fair_work = self.edge_count / most_shards
+        shard_edges = math.ceil(max(fair_work / rows_per_vertex, min(fair_work, MIN_SHARD_EDGES)))
+        shards = F.expr(f"int(least(ceil(count(*) / {shard_edges}), {most_shards})) AS shards")
+        hubs, count = materialize_counted(self.edges.groupBy("src").agg(shards).where("shards > 1"))
+        if not count:
+            return None
+        return F.broadcast(hubs) if count <= MAX_BROADCAST_HUBS else hubs
 
     def _with_shard(self, rows: DataFrame, shard_sql: str) -> DataFrame:
-        with_counts = rows.join(F.broadcast(self._hubs), "src", "left").fillna(1, ["shards"])
+        with_counts = hot_key_join(rows, self._hubs, "src", "left").fillna(1, ["shards"])
         return with_counts.withColumn("shard", F.expr(shard_sql)).drop("shards")
 
 
 def _partition_count(spark: SparkSession, edge_count: int) -> int:
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(edge_count / EDGES_PER_PARTITION))
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _find_hubs(edges: DataFrame, shard_edges: int) -> DataFrame | None:
-    sizes = edges.groupBy("src").agg(F.expr(f"int(ceil(count(*) / {shard_edges})) AS shards"))
-    hubs, hub_count = materialize_counted(sizes.where("shards > 1"))
-    return hubs if hub_count else None

@@ -42,18 +42,24 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for merge in reversed(merges):
-        roots = _follow(merge, roots)
+        roots = apply_merges(merge, roots)
     roots = materialize(roots)
     smallest = roots.groupBy("component").agg(F.min("id").alias("smallest"))
     return hot_key_join(roots, smallest, "component").selectExpr("id", "smallest AS component")
 
 
-def merge_components(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Bring ``id`` and ``component`` up to date with more edges, searching only the graph of the components joined.
+def component_merges(labels: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """The components (``id``) that more edges join, each with its new ``component``; only those are searched.
 
     Edges with an end that has no label are ignored.
     """
-    return _follow(labels, component_labels(_renamed(new_edges, labels)))
+    return component_labels(_renamed(new_edges, labels))
+
+
+def apply_merges(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """``labels`` after each of their components has been merged as ``merges`` says, if it says anything."""
+    merged = hot_key_join(labels, merges.withColumnRenamed("component", "merged"), {"component": "id"}, "left")
+    return merged.selectExpr("id", "coalesce(merged, component) AS component")
 
 
 def _closed_neighbourhoods(edges: DataFrame) -> Adjacency:
@@ -73,9 +79,3 @@ def _leaders(adjacency: Adjacency, seed: int) -> DataFrame:
 
 def _renamed(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return PropertyGraph(labels, edges).triplets().selectExpr("src.component AS src", "dst.component AS dst")
-
-
-def _follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    """``labels`` after each of their components has been merged as ``merges`` says, if it says anything."""
-    merged = hot_key_join(labels, merges.withColumnRenamed("component", "merged"), {"component": "id"}, "left")
-    return merged.selectExpr("id", "coalesce(merged, component) AS component")

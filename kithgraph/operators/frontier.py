@@ -2,9 +2,9 @@
 
 Any number of searches run together in one *state* table, with a row for each search and vertex ``id`` that it has
 reached. In a hop, the rows marked ``fresh`` (the frontier) move along the edges, and the search merges what arrives
-at a vertex into that vertex's new row. Every vertex has an extra edge to itself, marked ``stay``, along which its
-old row arrives too. So a hop is one join and one aggregation that read the state once, several hops fit in one
-Spark job, and arrivals at a hub are merged in every task before they are shuffled.
+at a vertex into that vertex's new row. Its old row arrives too, marked ``stay``, without being joined to any edge.
+So a hop is one join and one aggregation, and arrivals at a hub are merged in every task before they are shuffled.
+A search ends at its hop limit, or as soon as no row is fresh.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.scratch import materialize
+from kithgraph.scratch import materialize_measured
 
 MAX_HOPS = 6
+# On a small graph the cost of starting a Spark job outweighs that of a hop, so several hops share one.
 HOPS_PER_JOB = 6
+NO_LIMIT = HOPS_PER_JOB * 10**12
 
 Merge = Callable[[DataFrame], DataFrame]
 """From the rows that arrived in a hop to the next state."""
@@ -38,29 +40,35 @@ def each_alone(ids: DataFrame, name: str = "origin") -> DataFrame:
     return ids.selectExpr("id", f"id AS {name}")
 
 
-def searchable(graph: PropertyGraph, targets: DataFrame | None = None) -> Adjacency:
-    """The graph's edges and a ``stay`` edge per vertex, whose other attributes are null, ready for ``advance``."""
-    stays = graph.vertices.selectExpr("id AS src", "id AS dst", "true AS stay")
-    return Adjacency(graph.edges.selectExpr("*", "false AS stay").unionByName(stays, allowMissingColumns=True), targets)
-
-
-def advance(adjacency: Adjacency, state: DataFrame, merge: Merge, hops: int) -> DataFrame:
+def advance(adjacency: Adjacency, state: DataFrame, merge: Merge, hops: int, stop_early: bool = True) -> DataFrame:
     """The state some hops later, materialized. If ``adjacency`` has targets, only their rows are left."""
     if hops < 1:
         raise ValueError("a search needs at least one hop")
     for hops_left in reversed(range(hops)):
-        state = merge(adjacency.expand(state, hops_left).where("stay OR fresh"))
-        if hops_left % HOPS_PER_JOB == 0:
-            state = materialize(state)
+        state = merge(adjacency.hop(state, hops_left))
+        if adjacency.is_laid_out or hops_left % HOPS_PER_JOB == 0:
+            state, measured = materialize_measured(state, fresh="count_if(fresh)")
+            if stop_early and hops_left and not measured["fresh"]:
+                return adjacency.near_targets(state, hops_left=0)
     return state
 
 
-def spread(graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int) -> DataFrame:
-    """The state that grows from ``seeds`` in ``max_hops``, at the targets or, without any, at all vertices."""
+def spread(
+    graph: PropertyGraph,
+    seeds: DataFrame,
+    merge: Merge,
+    targets: DataFrame | None,
+    max_hops: int,
+    search: Sequence[str] = (),
+) -> DataFrame:
+    """The state that grows from ``seeds`` in ``max_hops``, at the targets or, without any, at all vertices.
+
+    ``search`` names the columns of the seeds that tell the searches apart.
+    """
     state = seeds.selectExpr("*", "0 AS hops", "true AS fresh")
     if clashing := {*state.columns, "stay"}.intersection(graph.edges.columns):
         raise ValueError(f"the search needs these names for itself; rename them in the edges: {sorted(clashing)}")
-    with searchable(graph, targets) as adjacency:
+    with Adjacency(graph.edges, targets, lambda: seeds.select(*search).distinct().count()) as adjacency:
         return advance(adjacency, state, merge, max_hops).drop("fresh")
 
 

@@ -10,12 +10,15 @@ The state has a row per search and vertex reached, so search from the side that
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import checked_cost
 from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
+from kithgraph.operators.adjacency import Adjacency
 from kithgraph.operators.frontier import (
     MAX_HOPS,
     Merge,
@@ -24,7 +27,6 @@ from kithgraph.operators.frontier import (
     merging,
     on_first_arrival,
     search_columns,
-    searchable,
     spread,
 )
 from kithgraph.scratch import materialize
@@ -32,6 +34,14 @@ from kithgraph.scratch import materialize
 _FIRST_PATH = "array_append(min(path), id)"
 
 
+def hop_counts(
+    graph: PropertyGraph, sources: DataFrame, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """The fewest edges to every target within reach: ``id``, ``hops``."""
+    search = search_columns(sources)
+    return spread(graph.select_edges(), sources, merging(search, **on_first_arrival()), targets, max_hops, search)
+
+
 def shortest_paths(
     graph: PropertyGraph, sources: DataFrame, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
@@ -51,15 +61,17 @@ def shortest_paths_and_least_costs(
     columns = on_first_arrival(path=_FIRST_PATH) | least_total()
     # Not _spread_paths: the total's own path may well go on to a vertex that lies on the row's shortest one.
     seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total")
-    return spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
+    search = search_columns(sources)
+    return spread(_priced(graph, cost), seeds, merging(search, **columns), targets, max_hops, search)
 
 
 def nearest_sources(
     graph: PropertyGraph, sources: DataFrame, by: str, targets: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """For every target the ``hops`` to the nearest source, and the least value of ``by`` among the nearest ones."""
-    merge = merging(search_columns(sources.drop(by)), **on_first_arrival(**{by: f"min({by})"}))
-    return spread(graph.select_edges(), sources, merge, targets, max_hops)
+    search = search_columns(sources.drop(by))
+    merge = merging(search, **on_first_arrival(**{by: f"min({by})"}))
+    return spread(graph.select_edges(), sources, merge, targets, max_hops, search)
 
 
 def counted_shortest_paths(
@@ -78,7 +90,8 @@ def counted_shortest_paths(
         best="min(struct(best.total + cost AS total, array_append(best.path, id) AS path))",
     )
     seeds = sources.selectExpr("*", "1L AS path_count", "struct(0d AS total, array(id) AS path) AS best")
-    found = spread(_priced(graph, cost), seeds, merging(search_columns(sources), **columns), targets, max_hops)
+    search = search_columns(sources)
+    found = spread(_priced(graph, cost), seeds, merging(search, **columns), targets, max_hops, search)
     return found.select("*", "best.*").drop("best")
 
 
@@ -118,7 +131,7 @@ def all_shortest_paths(
     merge = merging([], **on_first_arrival())
     depths = sources.selectExpr("id", "0 AS hops", "true AS fresh").distinct()
     searched = 0
-    with searchable(graph.with_edges(graph.select_edges().edges.distinct())) as adjacency:
+    with Adjacency(graph.select_edges().edges.distinct()) as adjacency:
         while True:
             more = min(max(1, 2 * searched), max_hops - searched)
             depths, searched = advance(adjacency, depths, merge, more), searched + more
@@ -126,24 +139,27 @@ def all_shortest_paths(
             length = reached.selectExpr("min(hops)").first()[0]
             if length is not None or searched == max_hops:
                 break
-        outwards = PropertyGraph(depths, adjacency.edges.selectExpr("src", "id AS dst")).triplets()
-        steps = materialize(outwards.where("dst.hops = src.hops + 1").selectExpr("src.id AS before", "dst.id"))
+        links = PropertyGraph(depths, adjacency.edges.selectExpr("src", "id AS dst")).triplets()
+        inwards = links.where("dst.hops = src.hops + 1").selectExpr("dst.id AS src", "src.id AS dst")
+        # Any number of partial paths can meet at one vertex.
+        steps = Adjacency(inwards, rows_per_vertex=lambda: math.inf)
 
     paths = reached.where(F.col("hops") == length).selectExpr("id", "hops", "array(id) AS path")
-    for _ in range(length or 0):
-        paths = paths.join(steps, "id").selectExpr("before AS id", "hops", "array_prepend(path, before) AS path")
-    return paths.drop("id")
+    with steps:
+        for _ in range(length or 0):
+            paths = steps.expand(paths).selectExpr("id", "hops", "array_prepend(path, id) AS path")
+        return materialize(paths.drop("id"))
 
 
-def label_paths(rows: DataFrame, vertices: DataFrame, label: Column, into: str) -> DataFrame:
-    """``rows`` with the array ``into``, which holds the ``label`` of each vertex on their ``path``.
+def label_paths(rows: DataFrame, keys: list[str], vertices: DataFrame, label: Column, into: str) -> DataFrame:
+    """``rows``, which ``keys`` identify, with the array ``into`` of the ``label`` of each vertex on their ``path``.
 
-    The rows must be distinct. A null path gives null. Labels are joined in; no dictionary of them is built.
+    A null path gives null. Only the keys travel with each vertex to its label, so ``rows`` is read twice.
     """
-    stops = rows.selectExpr("*", "posexplode_outer(path) AS (position, stop)")
+    stops = rows.selectExpr(*keys, "posexplode(path) AS (position, stop)")
     labelled = hot_key_join(stops, vertices.select("id", label.alias("label")), {"stop": "id"}, "left")
-    in_order = F.expr("IF(path IS NULL, NULL, sort_array(collect_list(struct(position, label))).label)")
-    return labelled.groupBy(rows.columns).agg(in_order.alias(into))
+    in_order = F.expr("sort_array(collect_list(struct(position, label))).label")
+    return rows.join(labelled.groupBy(keys).agg(in_order.alias(into)), keys, "left").select(*rows.columns, into)
 
 
 def _spread_paths(
@@ -154,7 +170,8 @@ def _spread_paths(
     def merge_loop_free(arrivals: DataFrame) -> DataFrame:
         return merge(arrivals.where("stay OR NOT array_contains(path, id)"))
 
-    return spread(graph, seeds.selectExpr("*", "array(id) AS path"), merge_loop_free, targets, max_hops)
+    search = search_columns(seeds)
+    return spread(graph, seeds.selectExpr("*", "array(id) AS path"), merge_loop_free, targets, max_hops, search)
 
 
 def _priced(graph: PropertyGraph, cost: Column | str) -> PropertyGraph:

@@ -45,10 +45,12 @@ def sources_by_distance(
     )
     newcomers = f"bit_or(ago_0) & ~bit_or(IF(stay, {' | '.join(ages)}, 0L))"
     aged = {older: f"bit_or(IF(stay, {newer}, 0L))" for newer, older in pairwise(ages)}
-    merge = merging([*groups, "word"], ago_0=newcomers, fresh=f"({newcomers}) <> 0", **aged)
+    search = [*groups, "word"]
+    merge = merging(search, ago_0=newcomers, fresh=f"({newcomers}) <> 0", hops="max(hops) + 1", **aged)
     return (
-        spread(graph.select_edges(), seeds, merge, targets, max_hops)
-        .selectExpr("id", *groups, "word", f"posexplode(array({', '.join(reversed(ages))})) AS (hops, members)")
+        spread(graph.select_edges(), seeds, merge, targets, max_hops, search)
+        .selectExpr("id", *search, "hops", f"posexplode(array({', '.join(ages)})) AS (age, members)")
+        .withColumn("hops", F.col("hops") - F.col("age"))
         .where("members <> 0")
         .selectExpr(
             "id", *groups, "hops", "bit_count(members) AS source_count", f"word * 64 + {_LOWEST_BIT} AS least_number"

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithgraph.joins import hot_key_join
-from kithgraph.scratch import materialize
+from kithgraph.scratch import materialize, materialize_counted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -40,13 +41,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
 def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of a report that has a line for every combination, whether or not anything was found for it.
 
-    ``rows``, the longer side, is dealt over the cluster's cores and ``columns`` is repeated for each share.
-    Nothing is broadcast, and the work is that of writing the report.
+    The report is cut into about as many tiles as the cluster has cores, and each side is repeated once for each
+    stripe of the other. The stripes follow the sides' sizes, so that as little as possible is copied.
     """
-    shares = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.withColumn("share", F.pmod(F.hash(*rows.columns), F.lit(shares)))
-    repeated = columns.withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
-    return dealt.join(repeated.hint("merge"), "share").drop("share")
+    (rows, row_count), (columns, column_count) = materialize_counted(rows), materialize_counted(columns)
+    tiles = rows.sparkSession.sparkContext.defaultParallelism
+    row_stripes = min(tiles, max(1, round(math.sqrt(tiles * row_count / max(column_count, 1)))))
+    stripes = {"row_stripe": row_stripes, "column_stripe": math.ceil(tiles / row_stripes)}
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        striped = side.withColumn(own, F.pmod(F.hash(*side.columns), F.lit(stripes[own])))
+        return striped.withColumn(other, F.expr(f"explode(sequence(0, {stripes[other] - 1}))"))
+
+    dealt_columns = dealt(columns, "column_stripe", "row_stripe").hint("merge")
+    return dealt(rows, "row_stripe", "column_stripe").join(dealt_columns, list(stripes)).drop(*stripes)
 
 
 def totals_before(
@@ -81,3 +89,25 @@ def totals_before(
         *moment, *(combined(name, how).alias(name) for name, how in totals.items())
     )
     return hot_key_join(questions, answers, moment, "left")
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, stretch: Column, order: Sequence[Column | str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows with the same ``keys``.
+
+    Rows are ordered by ``stretch``, which cuts them into runs short enough for one task, and then by ``order``.
+    Sums run inside each stretch and over the stretches' totals. ``rows`` is read twice; no key may be null.
+    """
+    rows, stretch_keys = rows.withColumn("stretch", stretch), [*keys, "stretch"]
+    totals = rows.groupBy(stretch_keys).agg(F.sum(value).alias("total"))
+    earlier = _sum_before(F.col("total"), Window.partitionBy(*keys).orderBy("stretch"))
+    within = rows.withColumn(name, _sum_before(value, Window.partitionBy(stretch_keys).orderBy(*order)))
+    # The rows are already partitioned for this join. Unhinted, Spark might underestimate and broadcast them.
+    offsets = totals.select(*stretch_keys, earlier.alias("earlier_stretches")).hint("shuffle_hash")
+    joined = within.join(offsets, stretch_keys)
+    return joined.withColumn(name, F.col(name) + F.col("earlier_stretches")).drop("stretch", "earlier_stretches")
+
+
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value

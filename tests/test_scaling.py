@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
+from kithgraph.operators.paths import hop_counts
 from kithgraph.operators.tables import grid, top_per_key, totals_before
 from kithgraph.plans import activity, social, weighting
 from tests.support import assert_same_rows, frame, graph_of, id_frame, plan_of, rows_of, settings
@@ -21,6 +22,22 @@ def test_a_hub_is_spread_over_all_partitions(spark, as_on_a_cluster):
     assert sum(sizes) == 4_500 and len(sizes) > 1 and max(sizes) < 0.7 * 4_500
 
 
+def test_a_small_hub_that_many_searches_reach_is_spread_too(spark, as_on_a_cluster):
+    edges = spark.range(60_000).selectExpr("IF(id < 1000, 0, id) AS src", "id AS dst")
+    state = spark.range(1_000).selectExpr("id DIV 1000 AS id", "id AS origin")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}), Adjacency(edges, None, state.count) as adjacency:
+        sizes = [row["count"] for row in adjacency.expand(state).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 2 * 1_000_000 / 4
+
+
+def test_a_search_stops_once_nothing_is_fresh_and_only_fresh_rows_meet_edges(spark, as_on_a_cluster, monkeypatch):
+    expand, frontiers = Adjacency.expand, []
+    monkeypatch.setattr(Adjacency, "expand", lambda *given: frontiers.append(given[1].count()) or expand(*given))
+    graph = graph_of(spark, [(*arrow, 1) for arrow in zip("abcdefghijkl", "bcaefghijkld")])
+    assert sorted(rows_of(hop_counts(graph, id_frame(spark, "a"), max_hops=50))) == [("a", 0), ("b", 1), ("c", 2)]
+    assert frontiers == [1, 1, 1]
+
+
 def test_an_iteration_neither_shuffles_nor_sorts_the_edges_again(spark, as_on_a_cluster):
     with Adjacency(spark.range(900).selectExpr("id AS src", "(id * 7) % 900 AS dst")) as adjacency:
         state = spark.range(900).selectExpr("id", "1 AS mass")
