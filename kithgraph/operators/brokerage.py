@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.draws import weighted_draw
+from kithgraph.functions.draws import uniform_draw, weighted_draw
 from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, searchable, stayed
-from kithgraph.operators.tables import union_all
+from kithgraph.operators.frontier import MAX_HOPS, advance, each_alone, merging, on_first_arrival, stayed
+from kithgraph.operators.neighbourhoods import sources_within_reach
+from kithgraph.operators.tables import union_all, with_total_before
 from kithgraph.scratch import ScratchTable, materialize, materialize_counted, materialize_measured
-
-log = logging.getLogger(__name__)
+from kithgraph.session import side_by_side
 
 # 1,600 samples put the standard error of any one score at 0.0125 or less.
 SAMPLES = 1_600
-MAX_SAMPLES = 1_000_000
+# The relative standard error of the sum of all scores.
 SUM_ERROR = 0.025
+# Drawing pairs is wasteful if fewer than this share have anything inside their shortest paths.
+MIN_USEFUL_PAIRS = 0.1
 
 
 def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -40,78 +41,108 @@ def path_shares(graph: PropertyGraph, origins: DataFrame, targets: DataFrame, ma
         credit=f"coalesce({stayed('credit')}, sum(IF(stay, 0, own + credit)))",
         fresh="any(stay AND credit IS NULL)",
     )
-    with searchable(graph.select_edges()) as adjacency:
+    with Adjacency(graph.select_edges().edges, rows_per_vertex=origins.count) as adjacency:
         counted = advance(adjacency, seeds, outwards, max_hops)
-        marked = counted.join(targets.selectExpr("id", "true AS is_target"), "id", "left")
+        marked = hot_key_join(counted, targets.selectExpr("id", "true AS is_target"), "id", "left")
         waiting = marked.selectExpr("*", "IF(is_target, 1 / paths, 0) AS own", "double(NULL) AS credit", "true AS stay")
+        distances = iter(range(max_hops - 1, 0, -1))
+
+        def one_nearer(arrivals: DataFrame) -> DataFrame:
+            nearer = waiting.where(f"hops = {next(distances)}")
+            return homewards(union_all([arrivals, nearer])).where("own + credit > 0")
+
         credited = homewards(waiting.where(f"hops = {max_hops} AND own > 0"))
-        for hops in range(max_hops - 1, 0, -1):
-            arrivals = adjacency.expand(credited).where("stay OR fresh")
-            credited = homewards(union_all([arrivals, waiting.where(f"hops = {hops}")])).where("own + credit > 0")
-        return materialize(credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score"))
+        if max_hops > 1:
+            credited = advance(adjacency, credited, one_nearer, max_hops - 1, stop_early=False)
+    return credited.where("credit > 0").selectExpr("origin", "id", "paths * credit AS score")
 
 
 def estimated_brokerage(
     graph: PropertyGraph, sources: DataFrame, targets: DataFrame, max_hops: int = MAX_HOPS, samples: int = SAMPLES
 ) -> DataFrame:
     """For every vertex ``id`` a ``score`` that estimates its mean share in the shortest paths of all pairs of a
-    source and a target.
+    source and a target. The sample grows until the sum of the scores has a relative error within ``SUM_ERROR``.
 
-    Draws pairs, and one shortest path for each (Riondato and Kornaropoulos, "Fast Approximation of Betweenness
-    Centrality through Sampling", WSDM 2014). The number of draws doesn't grow with the graph. It is raised if
-    so few pairs are connected that the sum of the scores would have a relative error above ``SUM_ERROR``.
+    It draws pairs, and one shortest path for each (Riondato and Kornaropoulos, "Fast Approximation of Betweenness
+    Centrality through Sampling", WSDM 2014), so the number of draws doesn't grow with the graph. Where most pairs
+    turn out to be unconnected it draws sources instead, each with all its paths, at worst every one.
     """
-    edges = materialize(graph.edges.select("src", "dst"))
+    graph = graph.with_edges(materialize(graph.edges.select("src", "dst")))
+    sides = side_by_side(sources.sparkSession, lambda: _shuffled(sources, 0), lambda: _shuffled(targets, 1))
+    pair_count = math.prod(count for _, count in sides)
+    shares = [graph.vertices.selectExpr("id", "0d AS score")]
+    if pair_count:
+        found = _by_drawing_pairs(graph.edges, sides, max_hops, samples)
+        if found is None:
+            found = _by_drawing_sources(graph, sources, targets, max_hops, samples)
+            found = found.withColumn("score", F.col("score") / float(pair_count))
+        shares.append(found)
+    # Rounding hides the order in which tasks added up, so that reruns agree.
+    score = F.expr("least(double(float(sum(score))), 1d) AS score")
+    return union_all(shares).groupBy("id").agg(score)
+
+
+def _by_drawing_pairs(
+    edges: DataFrame, sides: list[tuple[DataFrame, int]], max_hops: int, samples: int
+) -> DataFrame | None:
+    """Parts of the scores, or None if too few of the drawn pairs are of use."""
     degrees = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")))
-    with Adjacency(hot_key_join(edges, degrees, {"dst": "id"})) as adjacency:
+    with Adjacency(hot_key_join(edges, degrees, {"dst": "id"}), rows_per_vertex=lambda: samples) as adjacency:
         while True:
-            ends, drawn, covers_all_pairs = _draw_pairs(sources, targets, min(samples, MAX_SAMPLES))
-            insides, lengths = materialize_measured(
-                _draw_paths(adjacency, ends.join(degrees, "id"), max_hops),
+            insides, found = materialize_measured(
+                _draw_paths(adjacency, _draw_pairs(sides, samples).join(degrees, "id"), max_hops),
+                useful="count_if(size(inside) > 0)",
                 total="sum(size(inside))",
                 squares="sum(size(inside) * size(inside))",
             )
-            needed = _samples_needed(drawn, lengths["total"], lengths["squares"])
-            if covers_all_pairs or needed <= drawn:
-                break
-            if drawn >= MAX_SAMPLES:
-                log.warning("few of %d drawn pairs are connected; the sum of the scores is imprecise", drawn)
-                break
+            if found["useful"] < MIN_USEFUL_PAIRS * samples:
+                return None
+            needed = (samples * found["squares"] / found["total"] ** 2 - 1) / SUM_ERROR**2
+            if needed <= samples:
+                hits = insides.selectExpr("explode(inside) AS id").groupBy("id")
+                return hits.agg((F.count("*") / samples).alias("score"))
             samples = math.ceil(1.25 * needed)
-    hits = insides.selectExpr("explode(inside) AS id", "1 AS hits").union(graph.vertices.selectExpr("id", "0"))
-    return hits.groupBy("id").agg((F.sum("hits") / max(drawn, 1)).alias("score"))
-
 
-def _samples_needed(drawn: int, total: int | None, squares: int | None) -> float:
-    if not total:
-        return 20 * drawn
-    relative_variance = drawn * squares / total**2 - 1
-    return relative_variance / SUM_ERROR**2
 
+def _by_drawing_sources(
+    graph: PropertyGraph, sources: DataFrame, targets: DataFrame, max_hops: int, samples: int
+) -> DataFrame:
+    """Parts of each vertex's summed shares over all pairs.
 
-def _draw_pairs(sources: DataFrame, targets: DataFrame, samples: int) -> tuple[DataFrame, int, bool]:
-    """Both ends (``sample``, ``side``, ``id``) of evenly spread pairs, their number, and whether no pair is missed.
-
-    Both groups are shuffled and then walked in step, shifting by one whenever the walk would repeat itself.
+    A source is drawn with a chance in proportion to the targets that it reaches, and counts for the inverse of that
+    chance. So sources that reach nothing cost nothing, and the few that reach much are never missed.
     """
-
-    def shuffled(ids: DataFrame, side: int) -> tuple[DataFrame, int]:
-        order = [F.xxhash64("id", F.lit(side)), "id"]
-        # Only the drawn ids are numbered, and there are at most MAX_SAMPLES of them.
-        drawn = ids.select("id").orderBy(order).limit(samples)
-        return materialize_counted(
-            drawn.withColumn("side", F.lit(side)).withColumn("place", F.row_number().over(Window.orderBy(order)) - 1)
-        )
-
-    (starts, start_count), (ends, end_count) = shuffled(sources, 0), shuffled(targets, 1)
-    pair_count = start_count * end_count
-    covers_all_pairs = pair_count < samples
-    if covers_all_pairs:
-        samples = pair_count and pair_count * math.ceil(samples / pair_count)
-    start_count, end_count = max(start_count, 1), max(end_count, 1)
-    places = f"array(id % {start_count}, (id + id DIV {math.lcm(start_count, end_count)}) % {end_count})"
-    wanted = sources.sparkSession.range(samples).selectExpr("id AS sample", f"posexplode({places}) AS (side, place)")
-    return wanted.join(starts.union(ends), ["side", "place"]).drop("place"), samples, covers_all_pairs
+    reaching, found = materialize_measured(sources_within_reach(graph, targets, sources, max_hops), total="sum(reach)")
+    while True:
+        chance = F.least(F.col("reach") * (samples / (found["total"] or 1)), F.lit(1.0))
+        drawn = reaching.withColumn("chance", chance).where(uniform_draw("id") < F.col("chance"))
+        shares = hot_key_join(path_shares(graph, drawn.select("id"), targets, max_hops), drawn, {"origin": "id"})
+        weighted = shares.withColumn("score", F.expr("score / chance"))
+        per_source = weighted.groupBy("origin", "chance").agg(F.sum("score").alias("score"))
+        total, variance = per_source.selectExpr("sum(score)", "sum((1 - chance) * score * score)").first()
+        if samples >= (found["total"] or 0) or (total and variance <= (SUM_ERROR * total) ** 2):
+            return weighted.select("id", "score")
+        samples *= 4
+
+
+def _shuffled(ids: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """The ids with their ``side`` and their ``place`` in a random order, and their number."""
+    ids, count = materialize_counted(ids.select("id", F.lit(side).alias("side")))
+    draw = F.xxhash64("id", "side")
+    stretch = F.pmod(draw, F.lit(math.isqrt(count) + 1))
+    return materialize(with_total_before(ids, "place", F.lit(1), stretch, [draw, "id"])), count
+
+
+def _draw_pairs(sides: list[tuple[DataFrame, int]], samples: int) -> DataFrame:
+    """Both ends (``sample``, ``side``, ``id``) of evenly spread pairs.
+
+    The two shuffled groups are walked in step, shifting by one whenever the walk would repeat itself.
+    """
+    (starts, start_count), (ends, end_count) = sides
+    period = min(math.lcm(start_count, end_count), samples)
+    places = f"array(id % {start_count}, (id + id DIV {period}) % {end_count})"
+    wanted = starts.sparkSession.range(samples).selectExpr("id AS sample", f"posexplode({places}) AS (side, place)")
+    return wanted.join(starts.union(ends), ["side", "place"]).drop("place")
 
 
 def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFrame:
@@ -129,8 +160,7 @@ def _draw_paths(adjacency: Adjacency, ends: DataFrame, max_hops: int) -> DataFra
         outcome, measured = outcomes.add(_meet(frontier), searching="count(moving_side)")
         if not hops_left or not measured["searching"]:
             break
-        # One row per sample, so fewer than twice MAX_SAMPLES.
-        turns = F.broadcast(outcome.where("moving_side IS NOT NULL").drop("inside"))
+        turns = outcome.where("moving_side IS NOT NULL").drop("inside")
         known = labels.read().join(turns, "sample")
         newest = known.where("hops = depths[side]")
         arrivals = adjacency.expand(newest.where("side = moving_side").select(frontier.columns).drop("degree"))
