@@ -103,3 +103,11 @@ def test_weighted_pagerank_ignores_unusable_weights(spark, odd_dir):
     ]
     found = social.weighted_pagerank_converged(spark, odd_dir)
     assert dict(rows_of(found)) == pytest.approx(settled_ranks(ids, edges), rel=1e-3)
+
+
+def test_weights_near_the_largest_number_change_no_rank(spark):
+    edges = [("a", "b", 5), ("a", "c", 4), ("a", "c", 5), ("b", "c", 1)]
+    found = converged_pagerank(graph_of(spark, edges), weight=F.col("cost") * 3e307)
+    assert dict(rows_of(found)) == pytest.approx(settled_ranks(list("abc"), edges), rel=1e-3)
+    with pytest.raises(ValueError, match="finite"):
+        converged_pagerank(graph_of(spark, edges), weight=F.lit(float("inf")))
