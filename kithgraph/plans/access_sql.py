@@ -9,6 +9,20 @@ granted AS MATERIALIZED (
     WHERE requested_at::DATE >= valid_from AND (valid_to IS NULL OR requested_at::DATE <= valid_to)
     GROUP BY request_id)"""
 
+
+def _regional_walks(rows: str) -> str:
+    """The cheapest walks from each customer in ``asked`` over those of ``rows`` that lie in its regions."""
+    return f"""regional AS MATERIALIZED (
+    SELECT src, dst, strength, region FROM {rows} UNION SELECT dst, src, strength, region FROM {rows}),
+walks (customer_id, regions, id, hops, total, path) AS (
+    SELECT DISTINCT customer_id, regions, customer_id, 0, 0::DOUBLE, [customer_id] FROM asked
+    UNION ALL
+    SELECT customer_id, regions, dst, hops + 1, min(total + strength),
+        list_append(arg_min(path, (total + strength, src)), dst)
+    FROM walks JOIN regional ON src = id WHERE hops < 6 AND list_contains(regions, region)
+    GROUP BY customer_id, regions, dst, hops)"""
+
+
 REQUESTER_VISIBILITY = f"""WITH {TIES},
 grants AS (
     SELECT DISTINCT requester_id, purpose,
@@ -32,15 +46,7 @@ ENTITLED_REQUEST_PATHS = f"""WITH RECURSIVE {TIES}, {_GRANTED},
 asked AS MATERIALIZED (
     SELECT * FROM requests LEFT JOIN granted USING (request_id)
     WHERE staff_id IN (SELECT id FROM staff_ids) AND customer_id IN (SELECT id FROM key_customers)),
-regional AS MATERIALIZED (
-    SELECT src, dst, strength, region FROM tie_rows UNION SELECT dst, src, strength, region FROM tie_rows),
-walks (customer_id, regions, id, hops, total, path) AS (
-    SELECT DISTINCT customer_id, regions, customer_id, 0, 0::DOUBLE, [customer_id] FROM asked
-    UNION ALL
-    SELECT customer_id, regions, dst, hops + 1, min(total + strength),
-        list_append(arg_min(path, (total + strength, path)), dst)
-    FROM walks JOIN regional ON src = id WHERE hops < 6 AND list_contains(regions, region)
-    GROUP BY customer_id, regions, dst, hops)
+{_regional_walks("tie_rows")}
 SELECT request_id, total AS total_strength, hops, list_reverse(path) AS path
 FROM asked LEFT JOIN walks ON walks.customer_id = asked.customer_id AND walks.regions = asked.regions AND id = staff_id
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY total, hops) = 1"""
@@ -64,3 +70,23 @@ SELECT requester_id, month_start, count(*) AS request_count, count(*) FILTER (re
     count(DISTINCT customer_id) FILTER (first_asked >= month_start) AS new_customer_count,
     max(that_day) AS busiest_day_count
 FROM dated GROUP BY requester_id, month_start"""
+
+GOVERNED_ANSWERS = f"""WITH RECURSIVE {TIES}, {_GRANTED},
+erased AS (SELECT vertex_id AS id FROM vertex_events WHERE kind IN ('OPT_OUT', 'LEFT')),
+usable AS MATERIALIZED (
+    SELECT id FROM net_vertices ANTI JOIN erased USING (id)
+    WHERE type <> 'STAFF' OR id IN (SELECT vertex_id FROM vertex_events WHERE kind = 'CONSENT')),
+asked AS MATERIALIZED (
+    SELECT *, CASE
+        WHEN regions IS NULL OR requester_id IN (SELECT id FROM erased) THEN 'not_entitled'
+        WHEN NOT EXISTS (SELECT * FROM usable JOIN staff_ids USING (id) WHERE id = staff_id) THEN 'unknown_staff'
+        WHEN NOT EXISTS (SELECT * FROM usable JOIN key_customers USING (id) WHERE id = customer_id)
+            THEN 'not_key_customer' END AS refusal
+    FROM requests LEFT JOIN granted USING (request_id)),
+seen AS (SELECT * FROM tie_rows WHERE src IN (SELECT id FROM usable) AND dst IN (SELECT id FROM usable)),
+{_regional_walks("seen")}
+SELECT request_id, coalesce(refusal, if(total IS NULL, 'no_path', 'answered')) AS status, total AS total_strength, hops,
+    list_reverse(path) AS path
+FROM asked LEFT JOIN walks
+    ON refusal IS NULL AND walks.customer_id = asked.customer_id AND walks.regions = asked.regions AND id = staff_id
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY total, hops) = 1"""

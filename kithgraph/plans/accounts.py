@@ -9,8 +9,8 @@ from kithgraph.functions.chains import type_and_name
 from kithgraph.functions.ids import id_number, typed_id
 from kithgraph.graph import PropertyGraph, both_ways
 from kithgraph.joins import hot_key_join
-from kithgraph.operators.frontier import MAX_HOPS, each_alone
-from kithgraph.operators.paths import all_shortest_paths, label_paths, nearest_sources, shortest_paths
+from kithgraph.operators.frontier import MAX_HOPS, NO_LIMIT, each_alone
+from kithgraph.operators.paths import all_shortest_paths, hop_counts, label_paths, nearest_sources, shortest_paths
 from kithgraph.operators.reach import numbered, sources_by_distance
 from kithgraph.operators.tables import grid, union_all
 from kithgraph.scratch import materialize
@@ -50,7 +50,8 @@ def indirect_chains(graph: PropertyGraph, max_hops: int = MAX_HOPS) -> DataFrame
     "Not in direct contact" is "more than one hop apart", so only pairs that the search finds are ever formed.
     """
     found = shortest_paths(graph, each_alone(graph.ids(IS_STAFF)), max_hops=max_hops)
-    chains = label_paths(_at_customers(found).where("hops > 1"), graph.vertices, type_and_name(), into="path_nodes")
+    indirect = _at_customers(found).where("hops > 1")
+    chains = label_paths(indirect, ["origin", "id"], graph.vertices, type_and_name(), into="path_nodes")
     staff = graph.vertices.where(IS_STAFF).selectExpr("id AS origin", "staff_id", "name AS staff_name", "department")
     customers = graph.vertices.where(IS_CUSTOMER).selectExpr("id", "customer_id", "name AS customer_name", "segment")
     return hot_key_join(hot_key_join(chains, staff, "origin"), customers, "id").select(
@@ -195,6 +196,42 @@ def referral_reach(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS)
     )
 
 
+def org_chart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's place in the reporting lines, and how many staff and known customers their whole team has.
+
+    A team is the employee and all who report to them through any number of lines. People may have several
+    bosses, and lines may run in a circle; ``level`` is null for those who never get to someone without a boss.
+    """
+    tables = read_tables(spark, data_dir, ACCOUNT_TABLES)
+    staff = tables["staff"].selectExpr("staff_id AS id")
+    lines = tables["connections"].where("rel_type = 'REPORTS_TO' AND src_type = 'Staff' AND dst_type = 'Staff'")
+    # Searching from the boss down leaves each person a row per superior; searching up would crowd the top.
+    downwards = PropertyGraph(staff, lines.selectExpr("dst_id AS src", "src_id AS dst").where("src <> dst")).closed()
+    lines = materialize(downwards.edges.distinct())
+    teams = hop_counts(PropertyGraph(staff, lines), each_alone(staff, "head"), max_hops=NO_LIMIT)
+
+    contacts = account_graph(**tables).edges.where(
+        F.col("src").startswith(ID_PREFIXES["Staff"]) & F.col("dst").startswith(ID_PREFIXES["Customer"])
+    )
+    known = hot_key_join(contacts.select(id_number("src").alias("id"), "dst").distinct(), teams, "id")
+    from_the_top = hot_key_join(teams, lines.select("dst").distinct(), {"head": "dst"}, "left_anti")
+    circular = lines.join(teams.selectExpr("id AS src", "head AS dst"), ["src", "dst"])
+    facts = [
+        lines.selectExpr("dst AS staff_id", "src AS boss"),
+        from_the_top.selectExpr("id AS staff_id", "hops AS level"),
+        circular.selectExpr("dst AS staff_id", "true AS loops"),
+        teams.selectExpr("head AS staff_id", "id AS member"),
+        known.selectExpr("head AS staff_id", "dst AS customer").distinct(),
+    ]
+    return union_all(facts).groupBy("staff_id").agg(
+        F.expr("count(boss) AS boss_count"),
+        F.expr("min(level) AS level"),
+        F.expr("count(loops) > 0 AS in_cycle"),
+        F.expr("count(member) AS team_size"),
+        F.expr("count(customer) AS team_customers"),
+    )
+
+
 def _typed(rows: DataFrame, node_type: str, key: str) -> DataFrame:
     return rows.withColumns({"id": typed_id(F.lit(node_type), F.col(key), ID_PREFIXES), "node_type": F.lit(node_type)})
 

@@ -99,3 +99,23 @@ walks (customer_id, id, hops) AS (
 SELECT customer_id, count(*) FILTER (hops = 1) AS direct_referrals, count(*) AS reach, max(hops) AS depth
 FROM (SELECT customer_id, id, min(hops) AS hops FROM walks WHERE id <> customer_id GROUP BY ALL)
 GROUP BY customer_id"""
+
+ORG_CHART_ROLLUP = f"""WITH RECURSIVE {_links()},
+lines AS MATERIALIZED (
+    SELECT DISTINCT src_id AS person, dst_id AS boss FROM connections
+    WHERE rel_type = 'REPORTS_TO' AND src_type = 'Staff' AND dst_type = 'Staff' AND src_id <> dst_id
+        AND src_id IN (SELECT staff_id FROM staff) AND dst_id IN (SELECT staff_id FROM staff)),
+teams (head, member) AS (
+    SELECT staff_id, staff_id FROM staff UNION SELECT head, person FROM teams JOIN lines ON boss = member),
+levels (member, depth) USING KEY (member) AS (
+    SELECT staff_id, 0 FROM staff WHERE staff_id NOT IN (SELECT person FROM lines)
+    UNION ALL
+    SELECT DISTINCT person, depth + 1 FROM levels JOIN lines ON boss = member
+    WHERE person NOT IN (SELECT member FROM recurring.levels))
+SELECT staff_id, (SELECT count(*) FROM lines WHERE person = staff_id) AS boss_count,
+    (SELECT depth FROM levels WHERE member = staff_id) AS level,
+    EXISTS (SELECT * FROM lines JOIN teams ON member = boss WHERE person = staff_id AND head = staff_id) AS in_cycle,
+    (SELECT count(*) FROM teams WHERE head = staff_id) AS team_size,
+    (SELECT count(DISTINCT dst) FROM teams JOIN links ON src = 'S:' || member
+        WHERE head = staff_id AND dst LIKE 'C:%') AS team_customers
+FROM staff"""

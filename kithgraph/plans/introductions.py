@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.chains import chain_text, hop_tag, id_and_name
@@ -23,6 +24,7 @@ from kithgraph.operators.paths import (
     label_paths,
     shortest_paths_and_least_costs,
 )
+from kithgraph.operators.routes import cheapest_between
 from kithgraph.operators.tables import grid
 from kithgraph.operators.vectors import cheapest_distances, distances
 from kithgraph.plans.network import (
@@ -36,10 +38,12 @@ from kithgraph.plans.network import (
     key_customer_searches,
     read_network,
     read_ties,
+    tie_rows,
     ties,
     warmest_chains,
 )
 from kithgraph.scratch import materialize, new_folder
+from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import LookupTable, PublishedTable
 
 ALTERNATIVES = 3
@@ -90,6 +94,50 @@ def warm_introductions(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
     )
 
 
+def warm_chain_steps(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Each warmest chain from staff to a key customer, tie by tie: who knows whom, in what way and how strongly."""
+    strongest = F.expr("min(struct(strength, rel)) AS tie")
+    tied = tie_rows(read_network(spark, data_dir)).simple(strongest).select_edges("tie.*")
+    graph = tied.with_edges(materialize(tied.edges)).undirected()
+    chains = warmest_chains(graph.select_edges("strength"), "strength", max_hops)
+    steps = hot_key_join(chains.select(*PAIR, "hops", "total", _steps("path")), graph.edges, ["src", "dst"])
+    return PropertyGraph(graph.vertices, steps).triplets().selectExpr(
+        "edge.staff_id",
+        "edge.customer_id",
+        "edge.step",
+        "src.id AS from_id",
+        "src.name AS from_name",
+        "dst.id AS to_id",
+        "dst.name AS to_name",
+        "edge.rel",
+        "edge.strength",
+        "edge.hops",
+        "edge.total AS total_strength",
+    )
+
+
+def tried_chain_review(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Every chain that staff picked by hand, checked against the network and beside the warmest with the same ends."""
+    tied = read_ties(spark, data_dir)
+    graph = tied.with_edges(materialize(tied.edges)).undirected()
+    requests = read_table(spark, data_dir, "intro_requests").where("size(tried_chain) >= 2")
+    tried = materialize(requests.select("request_id", "tried_chain").distinct())
+    steps = hot_key_join(tried.select("request_id", _steps("tried_chain")), graph.edges, ["src", "dst"], "left")
+    strengths = steps.groupBy("request_id").agg(
+        F.expr("IF(count(strength) = count(*), double(sum(strength)), NULL) AS tried_strength")
+    )
+    ends = tried.selectExpr("request_id", "tried_chain[0] AS src", "element_at(tried_chain, -1) AS dst")
+    best = cheapest_between(graph, ends.where("src <> dst"), "strength", max_hops)
+    verdict = """CASE
+        WHEN tried_strength IS NULL THEN 'broken'
+        WHEN total < tried_strength THEN 'warmer_exists'
+        ELSE 'none_warmer' END AS verdict"""
+    reviewed = hot_key_join(ends, best, ["src", "dst"], "left").join(strengths, "request_id")
+    return reviewed.selectExpr(
+        "request_id", "tried_strength", "total AS best_strength", "hops AS best_hops", "path AS best_path", verdict
+    )
+
+
 def nightly_top_paths(
     spark: SparkSession,
     data_dir: str,
@@ -118,7 +166,10 @@ def nightly_top_paths(
 
 
 def distance_vector_table(spark: SparkSession, out_dir: str) -> LookupTable:
-    """The stored distance vectors; ``lookup(customer_id)`` reads one customer's files only."""
+    """The stored distance vectors; ``lookup(customer_id)`` reads one customer's files only.
+
+    Their property ``search`` changes whenever they do, so that tables cut from them know when they are stale.
+    """
     return LookupTable(spark, f"{out_dir}/distance_vectors", key="customer_id")
 
 
@@ -134,7 +185,7 @@ def key_customer_distance_vectors(
     """Store the warmest distance from each key customer to every vertex, so that later questions are lookups."""
     graph = read_ties(spark, data_dir)
     table = distance_vector_table(spark, out_dir or new_folder(spark))
-    table.replace(distance_vectors(graph, graph.ids(IS_KEY_CUSTOMER), max_hops))
+    table.replace(distance_vectors(graph, graph.ids(IS_KEY_CUSTOMER), max_hops), search=uuid.uuid4().hex)
     return table.read()
 
 
@@ -219,6 +270,12 @@ def introducer_options(
     return from_staff(found).selectExpr(*PAIR, "rank AS option_rank", "via AS introducer_id", "total AS total_strength")
 
 
+def _steps(chain: str) -> Column:
+    """A row of ``step`` (from 1), ``src`` and ``dst`` for each tie of a chain."""
+    step = f"struct(i + 1 AS step, {chain}[i] AS src, id AS dst)"
+    return F.expr(f"inline(transform(slice({chain}, 2, size({chain})), (id, i) -> {step}))")
+
+
 def _staff_names(graph: PropertyGraph) -> DataFrame:
     return graph.vertices.where(IS_STAFF).selectExpr("id AS staff_id", "name AS staff_name")
 
@@ -228,7 +285,7 @@ def _key_customer_names(graph: PropertyGraph) -> DataFrame:
 
 
 def _with_labels(chains: DataFrame, graph: PropertyGraph) -> DataFrame:
-    return label_paths(chains, graph.vertices, id_and_name(), into="labels")
+    return label_paths(chains, PAIR, graph.vertices, id_and_name(), into="labels")
 
 
 def _graph_and_source(spark: SparkSession, data_dir: str, source_id: str | None) -> tuple[PropertyGraph, DataFrame]:

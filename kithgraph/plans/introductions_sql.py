@@ -86,3 +86,28 @@ SELECT id AS staff_id, customer_id,
     (row_number() OVER (PARTITION BY id, customer_id ORDER BY min(total), introducer_id))::INT AS option_rank,
     introducer_id, min(total)::DOUBLE AS total_strength
 FROM walks JOIN staff_ids USING (id) GROUP BY id, customer_id, introducer_id QUALIFY option_rank <= 3"""
+
+WARM_CHAIN_STEPS = f"""WITH RECURSIVE {TIES}, {warmest()},
+steps AS (
+    SELECT id, origin, hops, total, step::INT AS step, path[hops + 2 - step] AS from_id, path[hops + 1 - step] AS to_id
+    FROM (SELECT *, unnest(range(1, hops + 1)) AS step FROM warmest JOIN staff_ids USING (id))),
+strongest AS (
+    SELECT src, dst, strength, min(rel) AS rel FROM tie_rows JOIN ties USING (src, dst, strength) GROUP BY ALL)
+SELECT steps.id AS staff_id, origin AS customer_id, step, from_id, one.name AS from_name, to_id, other.name AS to_name,
+    rel, strength, hops, total AS total_strength
+FROM steps JOIN strongest ON src = least(from_id, to_id) AND dst = greatest(from_id, to_id)
+JOIN net_vertices one ON one.id = from_id JOIN net_vertices other ON other.id = to_id"""
+
+# Without the best path, since any of the equally good ones will do.
+TRIED_CHAIN_VERDICTS = f"""WITH RECURSIVE {TIES},
+tried AS MATERIALIZED (
+    SELECT DISTINCT request_id, tried_chain AS chain FROM intro_requests WHERE len(tried_chain) >= 2),
+{warmest("(SELECT DISTINCT chain[1] AS id FROM tried)")},
+sums AS (
+    SELECT request_id, CASE WHEN count(strength) = count(*) THEN sum(strength)::DOUBLE END AS tried_strength
+    FROM (SELECT request_id, unnest(chain[:-2]) AS src, unnest(chain[2:]) AS dst FROM tried)
+    LEFT JOIN arcs USING (src, dst) GROUP BY request_id)
+SELECT request_id, tried_strength, total AS best_strength, hops AS best_hops,
+    CASE WHEN tried_strength IS NULL THEN 'broken' WHEN total < tried_strength THEN 'warmer_exists'
+        ELSE 'none_warmer' END AS verdict
+FROM tried JOIN sums USING (request_id) LEFT JOIN warmest ON origin = chain[1] AND id = chain[-1] AND hops > 0"""

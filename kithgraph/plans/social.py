@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import is_finite, is_positive_weight
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators import components, degrees, triangles
 from kithgraph.operators import pagerank as ranking
+from kithgraph.operators.communities import modularity_communities
 from kithgraph.operators.neighbourhoods import neighbourhood_sizes
+from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_table
 
 RANK_DECIMALS = 5
@@ -36,7 +39,8 @@ def ranked_users(graph: PropertyGraph, iterations: int = ranking.ITERATIONS, res
 def influencers(graph: PropertyGraph, ranked: DataFrame, count: int = INFLUENCERS) -> DataFrame:
     """The best of ``ranked_users`` with their degrees; equal ranks go to the smaller id."""
     order = [F.desc("pagerank"), "id"]
-    return ranked.orderBy(order).limit(count).join(degrees.degrees(graph).drop("degree"), "id").orderBy(order)
+    best = materialize(ranked.orderBy(order).limit(count))
+    return best.join(degrees.degrees(graph, of=best).drop("degree"), "id").orderBy(order)
 
 
 def user_triangles(graph: PropertyGraph) -> DataFrame:
@@ -70,7 +74,8 @@ def friendship_weight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities_by_friendships(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The cities whose users have the most distinct outgoing friendships."""
-    friendships = _distinct_friendships(read_social_graph(spark, data_dir)).triplets()
+    pairs = read_table(spark, data_dir, "friendships").selectExpr("src_id AS src", "dst_id AS dst").distinct()
+    friendships = PropertyGraph(read_table(spark, data_dir, "users"), pairs).triplets()
     per_city = friendships.groupBy(F.col("src.city").alias("city")).agg(F.count("*").alias("outgoing_friendships"))
     return per_city.orderBy(F.desc("outgoing_friendships"), F.asc_nulls_last("city")).limit(count)
 
@@ -161,6 +166,13 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_sizes(connected_components(spark, data_dir)).orderBy(F.desc("size"), "component")
 
 
+def social_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's closely knit community, named by its smallest id and found from the friendships alone."""
+    members = materialize(modularity_communities(read_social_graph(spark, data_dir)))
+    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
+    return hot_key_join(members, sizes, "community")
+
+
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles that each user belongs to."""
     return user_triangles(read_social_graph(spark, data_dir))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import WEAKEST
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.brokerage import SAMPLES, estimated_brokerage, path_shares
 from kithgraph.operators.components import connected_components
 from kithgraph.operators.degrees import neighbour_counts
+from kithgraph.operators.dominators import dominators
 from kithgraph.operators.frontier import MAX_HOPS, each_alone
 from kithgraph.operators.neighbourhoods import neighbourhood_sizes
 from kithgraph.operators.paths import cheapest_paths
@@ -20,7 +24,9 @@ from kithgraph.scratch import materialize, new_folder
 from kithgraph.session import side_by_side
 from kithgraph.sources.published import LookupTable, publish
 
-ORGANISATION_BUCKETS = 16
+# Organisations are stored in buckets of about this many vertices, and in no fewer buckets than this.
+VERTICES_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
 
 
 def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +92,14 @@ def connecting_points(spark: SparkSession, data_dir: str, max_hops: int = MAX_HO
     return shares.join(graph.vertices, "id").selectExpr("origin AS customer_id", "id", "type", "score")
 
 
+def indispensable_contacts(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
+    """The people and contexts whose loss alone would put a customer out of reach of all staff."""
+    graph = read_ties(spark, data_dir).undirected()
+    needed = dominators(graph, graph.ids(IS_STAFF), graph.ids(IS_CUSTOMER), max_hops).toDF("customer_id", "id")
+    at_risk = needed.groupBy("id").agg(F.count("*").alias("customers_at_risk"))
+    return hot_key_join(needed, graph.vertices.select("id", "type").join(at_risk, "id"), "id")
+
+
 def approx_broker_scores(
     spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS, samples: int = SAMPLES
 ) -> DataFrame:
@@ -100,26 +114,23 @@ def approx_staff_reach(spark: SparkSession, data_dir: str, max_hops: int = 4) ->
     return neighbourhood_sizes(graph, max_hops, of=graph.ids(IS_STAFF)).withColumnRenamed("id", "staff_id")
 
 
-def organisation_table(
-    spark: SparkSession, out_dir: str, name: str, buckets: int = ORGANISATION_BUCKETS
-) -> LookupTable:
+def organisation_table(spark: SparkSession, out_dir: str, name: str) -> LookupTable:
     """The stored ``vertices`` or ``internal_ties``; ``lookup(organisation)`` reads one bucket only."""
-    return LookupTable(spark, f"{out_dir}/{name}", key="organisation", buckets=buckets)
+    return LookupTable(spark, f"{out_dir}/{name}", key="organisation")
 
 
-def organisation_partitions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = ORGANISATION_BUCKETS
-) -> DataFrame:
+def organisation_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the network split by organisation, and report from the stored tables how many ties the split cuts."""
     out_dir = out_dir or new_folder(spark)
     graph = read_ties(spark, data_dir)
     placed = materialize(_ties_with_organisations(graph))
     is_internal = F.expr("organisation <=> dst_organisation")
-    vertices, internal = (organisation_table(spark, out_dir, name, buckets) for name in ("vertices", "internal_ties"))
+    buckets = max(MIN_BUCKETS, math.ceil(graph.vertices.count() / VERTICES_PER_BUCKET))
+    vertices, internal = (organisation_table(spark, out_dir, name) for name in ("vertices", "internal_ties"))
     *_, crossing = side_by_side(
         spark,
-        lambda: vertices.replace(graph.vertices),
-        lambda: internal.replace(placed.where(is_internal).drop("dst_organisation")),
+        lambda: vertices.replace(graph.vertices, buckets),
+        lambda: internal.replace(placed.where(is_internal).drop("dst_organisation"), buckets),
         lambda: publish(placed.where(~is_internal), f"{out_dir}/crossing_ties"),
     )
 

@@ -66,3 +66,19 @@ inside AS MATERIALIZED (SELECT * FROM placed WHERE is_internal AND organisation
 {warmest("staff_ids", both_ways("inside"))}
 SELECT organisation, origin AS staff_id, id AS customer_id, total AS total_strength, hops, path
 FROM warmest JOIN net_vertices USING (id) WHERE type = 'CUSTOMER'"""
+
+# Every vertex on a shortest chain is taken out in turn, and the search is done again without it.
+INDISPENSABLE_CONTACTS = f"""WITH RECURSIVE {TIES},
+walks (id, hops, path) AS (
+    SELECT id, 0, [id] FROM staff_ids
+    UNION ALL
+    SELECT dst, hops + 1, list_append(min(path), dst) FROM walks JOIN arcs ON src = id
+    WHERE hops < 6 GROUP BY dst, hops),
+suspects AS MATERIALIZED (
+    SELECT id AS customer_id, unnest(arg_min(path, hops)) AS gone FROM walks JOIN customer_ids USING (id) GROUP BY id),
+detours (gone, id, hops) AS (
+    SELECT DISTINCT gone, id, 0 FROM suspects JOIN staff_ids ON id <> gone
+    UNION SELECT gone, dst, hops + 1 FROM detours JOIN arcs ON src = id WHERE hops < 6 AND dst <> gone)
+SELECT customer_id, id, type, count(*) OVER (PARTITION BY id) AS customers_at_risk
+FROM (SELECT * FROM suspects WHERE gone <> customer_id EXCEPT SELECT id, gone FROM detours)
+JOIN net_vertices ON id = gone"""

@@ -6,6 +6,7 @@ from itertools import accumulate, combinations, product
 
 import pytest
 
+from kithgraph import PropertyGraph
 from kithgraph.operators import triangles
 from kithgraph.operators.brokerage import estimated_brokerage
 from kithgraph.plans import activity, activity_sql, social, social_sql, structure
@@ -46,13 +47,20 @@ def test_separation_profile(spark, medium_dir):
 
 
 def test_triangle_total_from_a_sample(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(triangles, "FIRST_SAMPLE_PAIRS", 1_000)
+    lists_ahead, listed = triangles._lists_ahead, []
+    monkeypatch.setattr(triangles, "_lists_ahead", lambda *args: listed.append(args[0].count()) or lists_ahead(*args))
     arcs = friends_of(medium_dir)
     wedges = [b in arcs[a] for friends in list(arcs.values()) for a, b in combinations(friends, 2)]
     found = social.approx_triangle_total(spark, medium_dir, relative_error=0.03).first()
     assert (found.pair_count, found.wedge_count) == (sum(map(len, arcs.values())) // 2, len(wedges))
     assert found.triangles == pytest.approx(sum(wedges) / 3, rel=0.09) and found.triangles != sum(wedges) / 3
     assert found.transitivity == pytest.approx(3 * found.triangles / len(wedges))
+    assert sum(listed) < 0.9 * found.pair_count
+
+
+def test_the_triangle_sample_stays_small_as_the_graph_grows():
+    rates = [triangles._sampling_rate(total, 10 * total, relative_error=0.01) for total in (10**5, 10**8, 10**11)]
+    assert rates[0] > 0.5 and rates[1] < 0.05 and rates[2] < 0.005
 
 
 def test_distinct_contacts(spark, medium_dir):
@@ -84,7 +92,7 @@ def test_broker_scores(request, spark, data):
     assert all(found[vertex] == 0 for vertex in exact if not exact[vertex])
 
 
-def test_more_pairs_are_drawn_when_few_are_connected(spark):
+def test_few_connected_pairs_in_a_small_graph(spark):
     islands = range(40)
     edges = [edge for n in islands for edge in [(f"s{n}", f"m{n}", 1), (f"m{n}", f"c{n}", 1)]]
     staff, customers = (id_frame(spark, [f"{kind}{n}" for n in islands]) for kind in "sc")
@@ -92,8 +100,36 @@ def test_more_pairs_are_drawn_when_few_are_connected(spark):
     assert sum(row.score for row in found.collect()) == pytest.approx(1 / 40)
 
 
+@pytest.mark.parametrize("islands, behind_one_source", [(20_000, 0), (20_000, 20_000), (0, 0)])
+def test_the_sum_of_scores_holds_in_a_large_sparse_graph(spark, islands, behind_one_source):
+    size = 300_000
+    chains = spark.range(islands).selectExpr(f"stack(2, id, id + {size}, id + {size}, id + {2 * size}) AS (src, dst)")
+    crowd = spark.range(behind_one_source).selectExpr(f"{size}L", f"id + {2 * size + islands}")
+    graph = PropertyGraph(spark.range(3 * size), chains.union(crowd)).undirected()
+    found = estimated_brokerage(graph, spark.range(size), spark.range(2 * size, 3 * size), max_hops=2)
+    assert found.selectExpr("sum(score)").first()[0] * size**2 == pytest.approx(islands + behind_one_source, rel=0.1)
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
+def test_communities_are_connected_and_more_modular_than_cities(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    arcs, cities = friends_of(data_dir), {row[0]: row[3] for row in read_rows(data_dir, "users")}
+
+    def modularity(group_of):
+        volumes = Counter(group_of[src] for src in arcs for _ in arcs[src])
+        inside = sum(group_of[src] == group_of[dst] for src in arcs for dst in arcs[src])
+        return inside / volumes.total() - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+
+    rows = rows_of(social.social_communities(spark, data_dir))
+    found = {user: community for user, community, _ in rows}
+    inner = [(src, dst, 1) for src in arcs for dst in arcs[src] if found[src] == found[dst]]
+    assert found == brute_force.component_of(cities, inner) and modularity(found) > modularity(cities)
+    assert {row[1:] for row in rows} == set(Counter(found.values()).items())
+
+
 def test_estimates_of_nothing(spark, empty_dir):
     assert sorted(rows_of(social.approx_separation_profile(spark, empty_dir, 2))) == [(1, 0, 0.0), (2, 0, 0.0)]
     assert rows_of(social.approx_triangle_total(spark, empty_dir)) == [(0, 0, 0.0, None)]
     assert structure.approx_broker_scores(spark, empty_dir).isEmpty()
     assert activity.approx_feature_quantiles(spark, empty_dir).isEmpty()
+    assert social.social_communities(spark, empty_dir).isEmpty()

@@ -65,6 +65,15 @@ def test_warmest_chains(spark, sample_dir):
     assert [report["s2", customer].warmth_rank for customer in ("c1", "c2", "c3")] == [2, 1, 3]
 
 
+def test_the_steps_of_a_warmest_chain(spark, sample_dir):
+    steps = introductions.warm_chain_steps(spark, sample_dir).where("staff_id = 's2' AND customer_id = 'c1'")
+    assert [row[2:] for row in sorted(rows_of(steps))] == [
+        (1, "s2", "S2", "p4", "P4", "EX_COLLEAGUE", 2, 3, 5.0),
+        (2, "p4", "P4", "p6", "P6", "EX_COLLEAGUE", 2, 3, 5.0),
+        (3, "p6", "P6", "c1", "C1", "BOARD", 1, 3, 5.0),
+    ]
+
+
 def test_only_one_pair_gains_by_a_longer_chain(spark, sample_dir):
     compared = structure.shortest_versus_warmest(spark, sample_dir)
     assert rows_of(compared.where("differs")) == [("s1", "c1", 2, 4.0, 3, 3.0, True)]
@@ -81,7 +90,7 @@ def test_one_customers_vector_is_read_alone(spark, sample_dir, tmp_path):
     introductions.key_customer_distance_vectors(spark, sample_dir, str(tmp_path))
     vector = introductions.distance_vector_table(spark, str(tmp_path)).lookup("c2")
     assert sorted(rows_of(vector.where("id LIKE 's%'"), "id", "dist")) == [("s1", 5), ("s2", 3), ("s3", 7)]
-    assert len(list(tmp_path.glob("distance_vectors/data-*/bucket=*"))) == 3
+    assert len(list(tmp_path.glob("distance_vectors/bucket=*"))) == 3
 
 
 def test_nightly_snapshots_replace_their_own_date_only(spark, sample_dir, tmp_path):

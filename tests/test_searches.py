@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators import alternatives, frontier, paths, vectors
 from kithgraph.operators.brokerage import path_shares
+from kithgraph.operators.dominators import dominators
 from kithgraph.operators.frontier import each_alone
 from kithgraph.operators.reach import sources_by_distance
-from kithgraph.scratch import materialize
+from kithgraph.operators.routes import cheapest_between
+from kithgraph.plans import introductions, introductions_sql
 from tests import brute_force
 from tests.made_up import random_edges
-from tests.support import assert_same_rows, frame, graph_of, id_frame, lose_executor_data, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, graph_of, id_frame, lose_executor_data, rows_of
 
 TAIL = [(f"t{number}", f"t{number + 1}", 1) for number in range(9)] + [("v05", "t0", 1), ("v01", "t7", 20)]
 EDGES = random_edges(seed=1, vertices=24, pairs=40) + TAIL
@@ -65,8 +67,10 @@ def test_the_cheapest_way_may_run_backwards_over_the_shortest(spark):
 
 
 def test_a_search_of_several_jobs_survives_lost_executors(spark, graph, monkeypatch):
-    materialize = frontier.materialize
-    monkeypatch.setattr(frontier, "materialize", lambda rows: lose_executor_data(spark) or materialize(rows))
+    write = frontier.materialize_measured
+    monkeypatch.setattr(
+        frontier, "materialize_measured", lambda rows, **metrics: lose_executor_data(spark) or write(rows, **metrics)
+    )
     found = paths.cheapest_paths(graph, id_frame(spark, ["v05"]), "cost", max_hops=8)
     lose_executor_data(spark)
     assert dict(rows_of(found, "id", "total")) == brute_force.least_totals(ARCS, "v05", 8)
@@ -177,6 +181,36 @@ def test_path_shares(graph, origins, targets, max_hops):
     assert_same_rows(rows_of(path_shares(graph, origins, targets, max_hops)), expected)
 
 
+@pytest.mark.parametrize("max_hops, landmarks", [(5, 2), (1, 1)])
+def test_cheapest_paths_between_all_pairs(spark, graph, max_hops, landmarks):
+    pairs = frame(spark, [(src, dst) for src in ARCS for dst in [*ARCS, "alone", None]], "src string, dst string")
+    found = cheapest_between(graph, pairs, "cost", max_hops, landmarks).collect()
+    expected = [
+        (src, dst, *options[0][:2])
+        for src in list(ARCS)
+        for dst, options in brute_force.simple_paths(ARCS, src, max_hops).items()
+    ]
+    assert_same_rows([row[:4] for row in found], expected)
+    for src, dst, total, hops, path in found:
+        assert (path[0], path[hops:], sum(ARCS[a][b] for a, b in zip(path, path[1:]))) == (src, [dst], total)
+
+
+def test_tried_chains_with_every_fault(spark, odd_dir):
+    reviewed = introductions.tried_chain_review(spark, odd_dir).drop("best_path")
+    assert_matches_sql(reviewed, odd_dir, introductions_sql.TRIED_CHAIN_VERDICTS)
+
+
+@pytest.mark.parametrize("max_hops", [2, 6])
+def test_dominators_are_the_vertices_whose_loss_cuts_a_target_off(spark, graph, max_hops):
+    def reached(without):
+        arcs = brute_force.arcs_of((a, b, 1) for a in ARCS for b in ARCS[a] if without not in (a, b))
+        sources = {"v05", "v07"} - {without}
+        return {end for source in sources for end in brute_force.least_totals(arcs, source, max_hops)}
+
+    expected = [(target, gone) for gone in ARCS for target in reached(None) - reached(gone) - {gone}]
+    assert_same_rows(rows_of(dominators(graph, id_frame(spark, ["v05", "v07"]), graph.vertices, max_hops)), expected)
+
+
 def test_negative_costs_are_refused(spark):
     with pytest.raises(PySparkException, match="must not be negative"):
         paths.cheapest_paths(graph_of(spark, [("a", "b", -1)]), id_frame(spark, ["a"]), "cost", max_hops=1)
