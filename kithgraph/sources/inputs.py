@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+CRLF = "\r\n"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,4 +62,21 @@ def _read_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> D
     as_read = schema.replace(" double", " string")
     options = {**CSV_DIALECT, "multiLine": multiline, "mode": "PERMISSIVE", "enforceSchema": False}
     typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(","))]
-    return spark.read.schema(as_read).options(**options).csv(path).selectExpr(*typed)
+
+    def read(files: str | list[str], row_end: str | None = None) -> DataFrame:
+        return spark.read.schema(as_read).options(**options).csv(files, lineSep=row_end)
+
+    rows = read(path)
+    # Left to detect CRLF row ends, the parser would also turn CRLF into LF inside quotes. So it is told instead.
+    if multiline and CRLF in (by_row_end := _files_by_row_end(rows)):
+        rows = reduce(DataFrame.union, (read(files, row_end) for row_end, files in by_row_end.items()))
+    return rows.selectExpr(*typed)
+
+
+def _files_by_row_end(rows: DataFrame) -> dict[str | None, list[str]]:
+    """The files whose header ends in CRLF, and under None all others."""
+    found = defaultdict(list)
+    for file in map(unquote, rows.inputFiles()):
+        header = StoragePath(rows.sparkSession, file).read_bytes(at_most=1024).partition(b"\n")[0]
+        found[CRLF if header.isascii() and header.endswith(b"\r") else None].append(file)
+    return found

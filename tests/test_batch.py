@@ -8,8 +8,18 @@ from pyspark.errors import ParseException
 
 from kithgraph import PublishedTable
 from kithgraph.plans import accounts_sql, batch, social_sql
+from kithgraph.sources.inputs import read_csv_tables
 from tests.made_up import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_csv_tables, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    stop_before_commit,
+    write_csv_tables,
+    write_tables,
+)
 
 TABLES = {name: rows for name, rows in odd_tables().items() if name in batch.INPUT_TABLES}
 LANDED = {
@@ -50,6 +60,24 @@ def test_every_value_survives_landing(spark, csv_dir, out_dir):
     assert profile["users", "name"] == (len(names), names.count(None), len(set(given)), sum(map(len, given)))
 
 
+@pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+def test_line_ends_inside_quotes_survive_either_row_end(spark, tmp_path, row_end):
+    texts = ["a\r\nb", "a\nb", "a\rb", "last\r", "last\r\n", "plain", " ", None]
+    users = [(number, text, 30, text) for number, text in enumerate(texts)]
+    friendships = [(1, 2, MAY, 0.5), (2, 1, None, None)]
+    csv_dir = write_csv_tables(tmp_path, row_end, users=users, friendships=friendships)
+    tables = read_csv_tables(spark, csv_dir, ["users", "friendships"])
+    assert [sorted(rows_of(table)) for table in tables.values()] == [users, friendships]
+
+
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
+    csv_dir = write_csv_tables(tmp_path, "\r\n", users=[(n, "a,b", 30, "Ash") for n in range(500)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        users = read_csv_tables(spark, csv_dir, ["users"], multiline=False)["users"]
+        rows = rows_of(users.selectExpr("spark_partition_id()", "name", "city"))
+    assert len(rows) == 500 and len(set(rows)) > 5 and {row[1:] for row in rows} == {("a,b", "Ash")}
+
+
 def test_a_field_that_does_not_parse_is_null_and_its_row_stays(spark, tmp_path, out_dir):
     # The broken fields are made up for this test.
     users = [(1, "cr\r\nlf", "forty", "#1"), (2, "null", 2**40, '"')]
@@ -107,23 +135,15 @@ def test_connections_are_stored_by_the_types_of_their_ends(spark, tmp_path, out_
         ("Staff", 1, "Customer", 1, "EMAILED", 0.5, "S", "C"),
         ("Staff", 1, "Staff", 1, None, None, "S", "S"),
     ]
-    folders = tmp_path.glob("out/store/connections/data-*/src_type=*/dst_type=*")
+    folders = tmp_path.glob("out/store/connections/src_type=*/dst_type=*")
     assert sorted(folder.parts[-2:] for folder in folders) == [
         ("src_type=Staff", "dst_type=Customer"),
         ("src_type=Staff", "dst_type=Staff"),
     ]
 
 
-def test_the_batch_is_stopped_and_run_again(spark, csv_dir, landed_dir, out_dir, monkeypatch):
-    commit = PublishedTable._commit
-
-    def stop_before_some_commits(table, *arguments):
-        if table.path.endswith(("friendships", "customers", "pagerank")):
-            raise KeyboardInterrupt
-        commit(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PublishedTable, "_commit", stop_before_some_commits)
+def test_the_batch_is_stopped_and_run_again(spark, csv_dir, landed_dir, out_dir):
+    with stop_before_commit("friendships", "customers", "pagerank"):
         batch.graph_batch_run(spark, csv_dir, out_dir)
     assert not PublishedTable(spark, f"{out_dir}/pagerank").exists()
 
@@ -131,7 +151,7 @@ def test_the_batch_is_stopped_and_run_again(spark, csv_dir, landed_dir, out_dir,
     assert set(counts) == {*TABLES, *RESULTS}
     assert [(counts["users"], counts["friendships"])] == run_sql(landed_dir, social_sql.SOCIAL_GRAPH_COUNTS)[1]
     for name, sql in RESULTS.items():
-        published = PublishedTable(spark, f"{out_dir}/{name}").read()
+        published = spark.read.parquet(f"{out_dir}/{name}")
         assert_matches_sql(published, landed_dir, sql)
         assert counts[name] == published.count()
 
@@ -155,7 +175,13 @@ def test_the_path_job_takes_a_hop_limit(spark, csv_dir, landed_dir):
     assert_matches_sql(chains, landed_dir, f"SELECT * FROM ({accounts_sql.INDIRECT_PATHS}) WHERE hops <= 3")
 
 
-def test_adhoc_queries_read_the_store_and_nothing_else(spark, tmp_path, out_dir):
+def test_a_half_loaded_store_is_completed_before_a_query(spark, landed_dir, out_dir):
+    with stop_before_commit("friendships", "staff"):
+        batch.adhoc_graph_query(spark, landed_dir, out_dir)
+    assert_matches_sql(batch.adhoc_graph_query(spark, landed_dir, out_dir), landed_dir, social_sql.FRIENDSHIPS_PER_CITY)
+
+
+def test_adhoc_queries_leave_no_views_and_cannot_write(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, users=[(n, "{x}", n, None) for n in range(5)])
     text = "WITH old AS (SELECT * FROM users WHERE age > 1 AND name = '{x}') SELECT id FROM old ORDER BY id DESC;"
     assert rows_of(batch.adhoc_graph_query(spark, data_dir, out_dir, text)) == [(4,), (3,), (2,)]
