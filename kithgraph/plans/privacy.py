@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import distinct_ends
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS
 from kithgraph.operators.quality import with_known_ends
 from kithgraph.operators.tables import first_per_key, union_all
@@ -28,7 +30,9 @@ from kithgraph.plans.network import (
 from kithgraph.scratch import materialize, new_folder
 from kithgraph.session import side_by_side
 from kithgraph.sources.inputs import read_table
-from kithgraph.sources.published import ReadBackError, publish
+from kithgraph.sources.published import PublishedTable, ReadBackError, publish
+
+log = logging.getLogger(__name__)
 
 IS_ERASURE_NOTICE = "kind IN ('OPT_OUT', 'LEFT')"
 RETENTION_YEARS = 5
@@ -50,6 +54,21 @@ def consenting(vertices: DataFrame, vertex_events: DataFrame) -> DataFrame:
     )
 
 
+def usable_vertices(vertices: DataFrame, vertex_events: DataFrame) -> DataFrame:
+    """The vertices that never opted out or left, less the staff who never consented."""
+    notices = vertex_events.groupBy(F.col("vertex_id").alias("id")).agg(
+        F.expr(f"any({IS_ERASURE_NOTICE}) AS is_erased"), F.expr("any(kind = 'CONSENT') AS has_consented")
+    )
+    is_usable = f"is_erased IS NOT TRUE AND (has_consented OR NOT {IS_STAFF})"
+    return vertices.join(notices, "id", "left").where(is_usable).select(vertices.columns)
+
+
+def warn_of_superseded_copies(*tables: PublishedTable) -> None:
+    """Log the folders in which files of earlier runs may still name erased people."""
+    if folders := [folder for table in tables for folder in table.superseded_folders()]:
+        log.warning("the erasure is complete only once these folders are deleted: %s", ", ".join(folders))
+
+
 def is_retained(as_of: datetime.date, years: int) -> Column:
     """Whether an edge row was confirmed within the retention period."""
     return F.col("confirmed_on") >= F.add_months(F.lit(as_of), -12 * years)
@@ -68,7 +87,7 @@ def erase_from_interactions(interactions: DataFrame, erased: DataFrame) -> DataF
         .agg(F.collect_set("id").alias("leavers"))
     )
     return (
-        interactions.join(erased.toDF("organizer"), "organizer", "left_anti")
+        hot_key_join(interactions, erased, {"organizer": "id"}, "left_anti")
         .join(materialize(leavers), "interaction_id", "left")
         .withColumn("attendees", F.expr("filter(attendees, id -> array_contains(leavers, id) IS NOT TRUE)"))
         .selectExpr(*interactions.columns, "leavers IS NOT NULL AS edited")
@@ -105,6 +124,7 @@ def opt_out_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = No
     writes = [partial(publish, rows, f"{out_dir}/{name}") for name, rows in cleaned.items()]
     stored = dict(zip(cleaned, side_by_side(spark, *writes)))
     _check_erased(erased, **stored)
+    warn_of_superseded_copies(*(PublishedTable(spark, f"{out_dir}/{name}") for name in stored))
 
     def counted(name: str, rows: DataFrame, measure: str) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {measure}")
