@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.plans.activity import contact_totals, contacts
-from kithgraph.scratch import materialize_measured
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
+from kithgraph.streaming.logs import MonthlyLog, by_month
 
 ACTIVITY_SCHEMA = (
     "src string, dst string, month_start date, frequency bigint, last_at timestamp_ntz, meeting_minutes bigint"
@@ -18,21 +18,21 @@ ACTIVITY_SCHEMA = (
 def stream_tie_activity(spark: SparkSession, feed: Feed, out_dir: str) -> DataFrame:
     """Maintain ``tie_activity`` from a feed of interactions: frequency, recency and meeting time per pair and month.
 
-    A batch adds its unseen interactions to the log ``contacts``, and only the months that it touches are totalled
-    and written again. A late row counts in its own month, however late it is.
+    A batch adds its unseen interactions to the log ``contacts``. Both tables are split by month; a batch opens only
+    its own months, and totals only its own pairs again. A late row counts in its month, however late it is.
     """
-    log = PublishedTable(spark, f"{out_dir}/contacts")
-    activity = PublishedTable(spark, f"{out_dir}/tie_activity", ACTIVITY_SCHEMA)
+    log = MonthlyLog(spark, f"{out_dir}/contacts", "interaction_id")
+    activity = PublishedTable(spark, f"{out_dir}/tie_activity", ACTIVITY_SCHEMA).recover()
 
     def count_in(interactions: DataFrame) -> None:
-        dated = contacts(interactions).withColumn("month_start", F.expr("trunc(date(started_at), 'month')"))
-        batch, touched = materialize_measured(dated, months="collect_set(string(month_start))")
-        if touched["months"]:
-            in_touched_months = F.col("month_start").isin(touched["months"])
-            log.append_new(batch, "interaction_id", among=in_touched_months)
-            totals = contact_totals(log.read().where(in_touched_months), "month_start").drop("meeting_count")
-            activity.tidy()
-            activity.replace_partitions(totals, "month_start", touched["months"])
-
-    feed.apply(spark, "interactions", out_dir, count_in)
+        batch, months = by_month(contacts(interactions), "started_at")
+        if months:
+            log.enter(batch, months)
+            touched = batch.select("src", "dst", "month_start").distinct()
+            totals = contact_totals(log.read_months(months).join(touched, touched.columns, "left_semi"), "month_start")
+            in_these_months = activity.read().where(F.col("month_start").isin(months))
+            others = in_these_months.join(touched, touched.columns, "left_anti")
+            activity.replace_partitions(totals.drop("meeting_count").unionByName(others), "month_start", months)
+
+    feed.apply(spark, "interactions", f"{out_dir}/_progress/tie_activity", count_in)
     return activity.read()

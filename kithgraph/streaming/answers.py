@@ -1,40 +1,35 @@
-"""Answering path requests as they arrive, by lookup in distances that were computed beforehand."""
+"""Answering path requests as they arrive, by lookup in distances and chains that were computed beforehand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS
-from kithgraph.plans.introductions import distance_vector_table, key_customer_distance_vectors
-from kithgraph.plans.network import IS_KEY_CUSTOMER, IS_STAFF
+from kithgraph.operators.tables import grid
+from kithgraph.plans.access import HOLDER, REQUEST, RegionalTies, with_known_parties
+from kithgraph.plans.introductions import PAIR, distance_vector_table, key_customer_distance_vectors
+from kithgraph.plans.network import IS_KEY_CUSTOMER, IS_STAFF, read_network
+from kithgraph.plans.privacy import erased_ids, usable_vertices
+from kithgraph.scratch import materialize, scratch_folder
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
+from kithgraph.streaming.logs import MonthlyLog, by_month
 
-QUESTION = ["request_id", "requester_id", "staff_id", "customer_id"]
 ANSWER_SCHEMA = (
     "request_id bigint, requester_id string, staff_id string, customer_id string, "
     "status string, total_strength double, hops int"
 )
+GOVERNED_ANSWER_SCHEMA = "request_id bigint, status string, total_strength double, hops int, path array<string>"
 
-
-def answer_requests(requests: DataFrame, vertices: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each distinct request with its ``status`` and, if that is ``answered``, ``total_strength`` and ``hops``."""
-    staff = vertices.where(IS_STAFF).selectExpr("id AS staff_id", "true AS is_staff")
-    key_customers = vertices.where(IS_KEY_CUSTOMER).selectExpr("id AS customer_id", "true AS is_key")
-    status = """CASE
-        WHEN is_staff IS NULL THEN 'unknown_staff'
-        WHEN is_key IS NULL THEN 'not_key_customer'
-        WHEN dist IS NULL THEN 'no_path'
-        ELSE 'answered' END AS status"""
-    return (
-        requests.select(QUESTION)
-        .distinct()
-        .join(vectors.withColumnRenamed("id", "staff_id"), ["staff_id", "customer_id"], "left")
-        .join(staff, "staff_id", "left")
-        .join(key_customers, "customer_id", "left")
-        .selectExpr(*QUESTION, status, "IF(is_staff, dist, NULL) AS total_strength", "IF(is_staff, hops, NULL) AS hops")
-    )
+_STATUS = """CASE
+    WHEN is_staff IS NULL THEN 'unknown_staff'
+    WHEN is_customer IS NULL THEN 'not_key_customer'
+    WHEN total_strength IS NULL THEN 'no_path'
+    ELSE 'answered' END"""
 
 
 def stream_request_answers(
@@ -42,17 +37,74 @@ def stream_request_answers(
 ) -> DataFrame:
     """Answer a feed of path requests from the stored distance vectors, each once; return the table ``answers``.
 
-    The vectors are computed if ``out_dir`` has none. Running ``key_customer_distance_vectors`` into the same folder
-    refreshes them, from the next batch on. Entitlements are not applied; see ``entitled_request_paths`` for that.
+    The vectors are computed if ``out_dir`` has none. ``stream_path_refresh`` or ``key_customer_distance_vectors`` in
+    the same folder renews them, from the next batch on. A batch reads the staff's distances and its own months of
+    earlier answers, and nothing else. Entitlements are not applied; see ``stream_governed_serving`` for that.
     """
-    vertices = read_table(spark, data_dir, "net_vertices")
+    parties = _parties(read_table(spark, data_dir, "net_vertices"))
     vectors = distance_vector_table(spark, out_dir)
-    if not vectors.exists():
+    if not vectors.table.exists():
         key_customer_distance_vectors(spark, data_dir, out_dir, max_hops)
-    answers = PublishedTable(spark, f"{out_dir}/answers", ANSWER_SCHEMA)
+    serving = PublishedTable(spark, f"{scratch_folder(spark)}/staff_distances")
+    answers = MonthlyLog(spark, f"{out_dir}/answers", "request_id", ANSWER_SCHEMA)
+
+    def answer(batch: DataFrame) -> None:
+        source = {"search": vectors.table.properties()["search"]}
+        if serving.properties() != source:
+            at_staff = vectors.read().join(parties.where(IS_STAFF), "id", "left_semi")
+            rows = at_staff.selectExpr("id AS staff_id", "customer_id", "dist AS total_strength", "hops")
+            serving.replace(rows, properties=source)
+        requests, months = by_month(batch.select(REQUEST).distinct(), "requested_at")
+        found = _looked_up(with_known_parties(requests, parties, IS_KEY_CUSTOMER), serving.read(), PAIR)
+        columns = ["request_id", "requester_id", *PAIR, f"{_STATUS} AS status", "total_strength", "hops", "month_start"]
+        answers.enter(found.selectExpr(*columns), months)
+
+    feed.apply(spark, "intro_requests", f"{out_dir}/_progress/request_answers", answer)
+    return answers.read()
+
+
+def stream_governed_serving(
+    spark: SparkSession, data_dir: str, feed: Feed, out_dir: str, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """Serve a feed of path requests under consent, erasure and entitlements, with an audit record of each.
 
-    def answer(requests: DataFrame) -> None:
-        answers.append_new(answer_requests(requests, vertices, vectors.read()), "request_id")
+    Chains run only over people who may be mapped and over ties that the requester could see for that purpose on
+    that day. They are found before serving starts, for every set of regions that any grants add up to. Each request
+    goes into ``request_audit`` first and then into ``governed_answers``, which is returned.
+    """
+    network, events = read_network(spark, data_dir), read_table(spark, data_dir, "vertex_events")
+    vertices = materialize(usable_vertices(network.vertices, events))
+    parties, ties = _parties(vertices), RegionalTies(PropertyGraph(vertices, network.edges))
+    grants = read_table(spark, data_dir, "entitlements")
+    grants = materialize(hot_key_join(grants, erased_ids(events), {"requester_id": "id"}, "left_anti"))
+    chains = materialize(ties.warmest(_possible_searches(ties, grants, parties), None, max_hops))
+    audit = MonthlyLog(spark, f"{out_dir}/request_audit", "request_id")
+    answers = MonthlyLog(spark, f"{out_dir}/governed_answers", "request_id", GOVERNED_ANSWER_SCHEMA)
+
+    def serve(batch: DataFrame) -> None:
+        requests = with_known_parties(batch.select(REQUEST).distinct(), parties, IS_KEY_CUSTOMER)
+        found = _looked_up(materialize(ties.with_views(requests, grants)), chains, [*PAIR, *ties.view])
+        judged = found.withColumn("status", F.expr(f"IF(is_entitled, {_STATUS}, 'not_entitled')"))
+        judged, months = by_month(judged, "requested_at")
+        audit.enter(judged.select(*REQUEST, "status", "month_start"), months)
+        answers.enter(judged.select("request_id", "status", "total_strength", "hops", "path", "month_start"), months)
 
-    feed.apply(spark, "intro_requests", out_dir, answer)
+    feed.apply(spark, "intro_requests", f"{out_dir}/_progress/governed_serving", serve)
     return answers.read()
+
+
+def _parties(vertices: DataFrame) -> DataFrame:
+    return materialize(vertices.where(f"{IS_STAFF} OR ({IS_KEY_CUSTOMER})").select("id", "type", "priority"))
+
+
+def _looked_up(requests: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join that first picks the batch's rows out of the large ``table``, so that it needn't be shuffled."""
+    wanted = table.join(requests.select(keys).distinct(), keys, "left_semi")
+    return hot_key_join(requests, wanted, keys, "left")
+
+
+def _possible_searches(ties: RegionalTies, grants: DataFrame, parties: DataFrame) -> DataFrame:
+    """Every key customer under every view that anyone ever holds. A view changes only when a grant begins or ends."""
+    turning_points = grants.selectExpr(*HOLDER, "explode(array(valid_from, date_add(valid_to, 1))) AS requested_at")
+    views = ties.with_views(turning_points, grants).where("is_entitled").select(ties.view).distinct()
+    return grid(views, parties.where(IS_KEY_CUSTOMER).selectExpr("id AS customer_id"))

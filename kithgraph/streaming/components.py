@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.joins import hot_key_join
-from kithgraph.operators.components import component_sizes, merge_components
+from kithgraph.operators.components import apply_merges, component_merges, component_sizes
 from kithgraph.scratch import materialize
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import PublishedTable
@@ -16,17 +16,19 @@ def stream_components(spark: SparkSession, data_dir: str, feed: Feed, out_dir: s
     """Maintain ``component_labels`` from a feed of friendships: each user's component and its size.
 
     Friendships are only added, so components only merge, and the labels are all the state there is: a batch is
-    searched as a graph of the components it joins, and earlier friendships are never read again.
+    searched as a graph of the components it joins, and earlier friendships are never read again. A batch that
+    joins none leaves the table as it is.
     """
     table = PublishedTable(spark, f"{out_dir}/component_labels")
     if not table.exists():
         table.replace(read_table(spark, data_dir, "users").selectExpr("id", "id AS component", "1L AS component_size"))
 
     def merge(friendships: DataFrame) -> None:
-        labels = materialize(merge_components(table.read(), friendships.selectExpr("src_id AS src", "dst_id AS dst")))
-        sized = hot_key_join(labels, component_sizes(labels), "component")
-        table.tidy()
-        table.replace(sized.selectExpr("id", "component", "size AS component_size"))
+        merges = materialize(component_merges(table.read(), friendships.selectExpr("src_id AS src", "dst_id AS dst")))
+        if not merges.isEmpty():
+            labels = materialize(apply_merges(table.read(), merges))
+            sized = hot_key_join(labels, component_sizes(labels), "component")
+            table.replace(sized.selectExpr("id", "component", "size AS component_size"))
 
-    feed.apply(spark, "friendships", out_dir, merge)
+    feed.apply(spark, "friendships", f"{out_dir}/_progress/components", merge)
     return table.read()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import distinct_ends
 from kithgraph.graph import PropertyGraph
+from kithgraph.joins import hot_key_join
 from kithgraph.operators.tables import union_all
 from kithgraph.plans.network import read_network
-from kithgraph.plans.privacy import IS_ERASURE_NOTICE, erased_ids
+from kithgraph.plans.privacy import IS_ERASURE_NOTICE, erased_ids, warn_of_superseded_copies
 from kithgraph.session import side_by_side
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
@@ -23,42 +24,37 @@ REGISTER_SCHEMA = (
 class ErasingNetwork:
     """The stored ``net_vertices`` and ``net_edges``, and the ``erasure_register`` of who was removed from them.
 
-    The register is made from the log ``notices`` and from ``footprints``, which counts for every id what the
-    network held of it at the start; those rows are gone by the time a later notice needs counting.
+    The register is made from the log ``notices`` and from ``footprints``, which counts what the snapshot holds of
+    each id that has had a notice.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, snapshot: PropertyGraph) -> None:
         self._spark = spark
-        self._vertices = PublishedTable(spark, f"{out_dir}/net_vertices")
-        self._edges = PublishedTable(spark, f"{out_dir}/net_edges")
+        self._snapshot = snapshot
+        self.vertices = PublishedTable(spark, f"{out_dir}/net_vertices")
+        self.edges = PublishedTable(spark, f"{out_dir}/net_edges")
         self._notices = PublishedTable(spark, f"{out_dir}/notices")
         self._footprints = PublishedTable(spark, f"{out_dir}/footprints")
         self.register = PublishedTable(spark, f"{out_dir}/erasure_register", REGISTER_SCHEMA)
-        if not (self._vertices.exists() and self._edges.exists() and self._footprints.exists()):
-            side_by_side(spark, lambda: self._store(snapshot), lambda: self._footprints.replace(_footprints(snapshot)))
-
-    def network(self) -> PropertyGraph:
-        return PropertyGraph(self._vertices.read(), self._edges.read())
+        if not (self.vertices.exists() and self.edges.exists()):
+            side_by_side(
+                spark, lambda: self.vertices.replace(snapshot.vertices), lambda: self.edges.replace(snapshot.edges)
+            )
 
     def enforce(self, vertex_events: DataFrame) -> None:
-        """Erase everyone with a notice among the events, and enter them in the register."""
+        """Erase everyone with a notice among the events, rewriting only the files that name them, and register it."""
         erased = erased_ids(vertex_events)
         if not erased.isEmpty():
             side_by_side(
                 self._spark,
-                lambda: self._store(self.network().without(erased)),
-                lambda: self._record(vertex_events.where(IS_ERASURE_NOTICE)),
+                lambda: self.vertices.delete_rows_naming(erased, ["id"]),
+                lambda: self.edges.delete_rows_naming(erased, ["src", "dst"]),
+                lambda: self._record(vertex_events.where(IS_ERASURE_NOTICE), erased),
             )
+            warn_of_superseded_copies(self.vertices, self.edges)
 
-    def _store(self, network: PropertyGraph) -> None:
-        side_by_side(
-            self._spark, lambda: self._vertices.replace(network.vertices), lambda: self._edges.replace(network.edges)
-        )
-        # The files just superseded still name the people who were erased.
-        self._vertices.tidy()
-        self._edges.tidy()
-
-    def _record(self, notices: DataFrame) -> None:
+    def _record(self, notices: DataFrame, erased: DataFrame) -> None:
+        self._footprints.append_new(_footprints(self._snapshot, erased), "id")
         self._notices.append_new(notices.select("event_id", "event_time", "vertex_id", "kind").distinct(), "event_id")
         entries = (
             self._notices.read()
@@ -66,7 +62,6 @@ class ErasingNetwork:
             .agg(F.expr("min(struct(event_time, event_id, kind)) AS earliest"), F.expr("count(*) AS notice_count"))
             .join(self._footprints.read(), "id", "left")
         )
-        self.register.tidy()
         self.register.replace(
             entries.selectExpr(
                 "id AS vertex_id",
@@ -82,12 +77,12 @@ class ErasingNetwork:
 def stream_opt_out_enforcement(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str) -> DataFrame:
     """Erase people from the stored network as a feed of vertex events brings their notices; return the register."""
     network = ErasingNetwork(spark, out_dir, read_network(spark, data_dir))
-    feed.apply(spark, "vertex_events", out_dir, network.enforce)
+    feed.apply(spark, "vertex_events", f"{out_dir}/_progress/opt_out_enforcement", network.enforce)
     return network.register.read()
 
 
-def _footprints(network: PropertyGraph) -> DataFrame:
+def _footprints(network: PropertyGraph, ids: DataFrame) -> DataFrame:
     mentions = [network.vertices.selectExpr("id", "true AS is_vertex"), network.edges.select(distinct_ends())]
-    return union_all(mentions).groupBy("id").agg(
+    return hot_key_join(union_all(mentions), ids, "id", "left_semi").groupBy("id").agg(
         F.expr("count(is_vertex) > 0 AS was_known"), F.expr("count_if(is_vertex IS NULL) AS edge_rows")
     )
