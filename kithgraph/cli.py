@@ -10,6 +10,7 @@ import datetime
 import inspect
 import logging
 import os
+from argparse import BooleanOptionalAction
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from kithgraph.plans import (
     introductions,
     learning,
     privacy,
+    scheduled,
+    snapshots,
     social,
     structure,
     upkeep,
@@ -32,7 +35,7 @@ from kithgraph.scratch import scratch_scope
 from kithgraph.session import build_session
 from kithgraph.sources.published import publish
 from kithgraph.streaming.activity import stream_tie_activity
-from kithgraph.streaming.answers import stream_request_answers
+from kithgraph.streaming.answers import stream_governed_serving, stream_request_answers
 from kithgraph.streaming.components import stream_components
 from kithgraph.streaming.edges import stream_edge_merge, stream_path_refresh
 from kithgraph.streaming.erasure import stream_opt_out_enforcement
@@ -64,6 +67,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     social.weighted_pagerank_converged,
     social.connected_components,
     social.component_sizes,
+    social.social_communities,
     social.triangle_counts,
     social.clustering_by_city,
     social.approx_triangle_total,
@@ -79,9 +83,13 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     accounts.nearest_staff_by_department,
     accounts.department_segment_reach,
     accounts.referral_reach,
+    accounts.org_chart_rollup,
     introductions.introduction_report,
     introductions.warm_introductions,
+    introductions.warm_chain_steps,
+    introductions.tried_chain_review,
     introductions.nightly_top_paths,
+    scheduled.scheduled_warm_path_job,
     introductions.key_customer_distance_vectors,
     introductions.single_source_distances,
     introductions.single_source_warmest_paths,
@@ -93,6 +101,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     structure.shortest_versus_warmest,
     structure.hop_limit_tradeoff,
     structure.connecting_points,
+    structure.indispensable_contacts,
     structure.approx_broker_scores,
     structure.approx_staff_reach,
     structure.organisation_partitions,
@@ -114,6 +123,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     privacy.opt_out_path_impact,
     privacy.retention_purge,
     privacy.permitted_introductions,
+    snapshots.store_snapshot,
+    snapshots.snapshot_deletion_workflow,
     access.requester_visibility,
     access.entitled_request_paths,
     access.request_audit_log,
@@ -125,11 +136,26 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     stream_edge_merge,
     stream_path_refresh,
     stream_request_answers,
+    stream_governed_serving,
     stream_tie_activity,
     stream_opt_out_enforcement,
     stream_components,
 )
 
+# Large results aren't sorted, so the preview of a ranking picks its best rows by this column.
+RANKED_BY = {
+    batch.social_analytics_job: "pagerank",
+    social.pagerank: "pagerank",
+    social.weighted_pagerank_converged: "pagerank",
+    social.triangle_counts: "triangles",
+    social.user_degrees: "degree",
+    accounts.referral_reach: "reach",
+    accounts.org_chart_rollup: "team_size",
+    structure.connecting_points: "score",
+    structure.approx_broker_scores: "score",
+    structure.indispensable_contacts: "customers_at_risk",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kithgraph", description="Relationship-graph analytics on Spark.")
@@ -159,7 +185,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kithgraph").setLevel(logging.INFO)
     with scratch_scope():
-        run(build_session(), options).show(options.show, truncate=120)
+        result = run(build_session(), options)
+        if options.job in RANKED_BY:
+            result = result.orderBy(result[RANKED_BY[options.job]].desc(), result.columns[0])
+        result.show(options.show, truncate=120)
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -178,5 +207,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
     for name, parameter in parameters.items():
         if parameter.default is not parameter.empty and name != "out_dir":
-            flag, kind = "--" + name.replace("_", "-"), OPTION_TYPES.get(type(parameter.default), str)
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            kind = type(parameter.default)
+            reading = {"action": BooleanOptionalAction} if kind is bool else {"type": OPTION_TYPES.get(kind, str)}
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")

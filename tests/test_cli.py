@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from kithgraph import PublishedTable, cli
-from kithgraph.plans import introductions_sql
-from tests.support import assert_matches_sql, deliver, rows_of
+from kithgraph.plans import introductions_sql, social_sql
+from tests.support import assert_matches_sql, deliver, rows_of, run_sql
 
 
 def test_a_report_is_published_and_shown(spark, small_dir, tmp_path, capsys):
@@ -25,6 +25,17 @@ def test_folders_come_from_the_environment_and_options_are_typed(monkeypatch):
     assert (options.snapshot_date, options.chains, options.max_hops) == (datetime.date(2026, 2, 3), 5, 6)
 
 
+def test_a_switch_can_be_turned_off():
+    arguments = ["graph_batch_run", "--input", "in", "--output", "out", "--no-multiline"]
+    assert cli.build_parser().parse_args(arguments).multiline is False
+
+
+def test_a_ranking_is_previewed_best_first(spark, small_dir, capsys):
+    cli.main(["triangle_counts", "--input", small_dir, "--show", "1"])
+    most = max(row[-1] for row in run_sql(small_dir, social_sql.TRIANGLE_COUNTS)[1])
+    assert f" {most}|" in capsys.readouterr().out
+
+
 def test_a_job_that_writes_needs_an_output_folder(monkeypatch, capsys):
     monkeypatch.delenv(cli.OUTPUT_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
