@@ -131,7 +131,8 @@ def chat_digests(events: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     ``loss_sha256`` of all text under the loss mask, and ``formatted_chars``.
     """
     formatted = F.col("formatted")
-    lines = F.transform(template.parse(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    turns = template.parse(formatted)
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read_back = render_chats(fold_events(events), template).select(
         "conv_id",
         lines.alias("turns"),

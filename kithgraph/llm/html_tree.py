@@ -117,7 +117,8 @@ class Page:
 
     def _is_wrapper(self, element: Element) -> bool:
         """Whether an element holds the article whatever it is called, like a form around the whole page."""
-        return element.has_main or element.has_title and 2 * element.chars > self._root.chars and element.name != "header"
+        has_most_text = 2 * element.chars > self._root.chars
+        return element.has_main or (element.has_title and has_most_text and element.name != "header")
 
     def _article(self, stays: bytearray) -> Element:
         """The article with the title, the only article, the main element or else the whole page."""

@@ -120,8 +120,9 @@ def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Items must sort by their key first."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def key_at(index: Column) -> Column:
+            return key(F.get(ordered, index))
+
+        return F.filter(ordered, lambda item, i: (key(item) == key_at(i - 1)) | (key(item) == key_at(i + 1)))
 
     return computed_once(F.sort_array(items), beside_an_equal)
