@@ -34,13 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithgraph-"))
+    context.setCheckpointDir(_folder_until_exit(spark, f"file:{tempfile.gettempdir()}", "kithgraph"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet, for output that should outlast the application."""
-    return OwnFolder(spark, shared_folder(spark), "kithgraph-output").path
+    """A new folder for the output of a job that was given none. It lasts as long as the application."""
+    return _folder_until_exit(spark, shared_folder(spark), "kithgraph-output")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -114,6 +114,13 @@ class ScratchTable:
         return self._reader.parquet(*self._folders)
 
 
+def _folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = OwnFolder(spark, parent, prefix)
+    folder.create()
+    folder.remove_at_exit()
+    return folder.path
+
+
 def _schedule_removal(folder: OwnFolder) -> None:
     scope = _written_in_scope.get()
     if scope is None:
