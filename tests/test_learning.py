@@ -90,6 +90,17 @@ def test_learned_ties_beat_recorded_strength_on_later_steps(spark, medium_dir, t
     assert reported == pytest.approx({"model": learned, "recorded_strength": recorded}, abs=1e-3)
 
 
+def test_the_features_are_justified_without_the_held_out_requests(spark, medium_dir):
+    outcomes = learning.Outcomes(spark, medium_dir, cutoff=datetime.date(2025, 1, 1))
+    steps = outcomes.steps.where(F.col("at") < learning.CUTOFF).dropna(subset=["agreed"])
+    candidates = {"contact": list(learning.CONTACT_FEATURES), "all": list(learning.STEP_FEATURES)}
+    candidates["no_track_record"] = [name for name in learning.STEP_FEATURES if name != "track_record"]
+    earlier, later = steps.where(~outcomes.is_held_out), steps.where(outcomes.is_held_out)
+    scores = {name: fit_logistic(earlier, features, "agreed").probability() for name, features in candidates.items()}
+    quality = dict(rows_of(prediction_quality(later, scores, "agreed"), "scorer", "auc"))
+    assert max(quality, key=quality.get) == "all"
+
+
 def test_success_scores_beat_short_chains_and_the_saved_model_scores_again(spark, medium_dir, tmp_path, monkeypatch):
     rows = rows_of(learning.intro_success_scores(spark, medium_dir, str(tmp_path)))
     outcomes = {key: agreed == len(chain) - 1 for key, (_, chain, agreed) in attempts_in(medium_dir).items()}
