@@ -1,4 +1,4 @@
-"""The join for keys that may be hot."""
+"""Joins on keys that may be hot, and with tables that may be small."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """``count`` rows of a few short columns, broadcast if that is safe; otherwise a join with them shuffles."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
 
 def hot_key_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "inner"

@@ -8,14 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.joins import hot_key_join
+from kithgraph.joins import broadcast_if_few, hot_key_join
 from kithgraph.scratch import materialize_counted
 
 EDGES_PER_PARTITION = 500_000
 SHARDS_PER_PARTITION = 8
 # A state row is copied to every shard of its vertex, which is worth it for this many edges or more.
 MIN_SHARD_EDGES = 32
-MAX_BROADCAST_HUBS = 200_000
 # Only this many last hops are narrowed down; in a small world nearly everything is that close to a target.
 NARROWED_HOPS = 2
 
@@ -105,9 +104,7 @@ class Adjacency:
         shard_edges = math.ceil(max(fair_work / rows_per_vertex, min(fair_work, MIN_SHARD_EDGES)))
         shards = F.expr(f"int(least(ceil(count(*) / {shard_edges}), {most_shards})) AS shards")
         hubs, count = materialize_counted(self.edges.groupBy("src").agg(shards).where("shards > 1"))
-        if not count:
-            return None
-        return F.broadcast(hubs) if count <= MAX_BROADCAST_HUBS else hubs
+        return broadcast_if_few(hubs, count) if count else None
 
     def _with_shard(self, rows: DataFrame, shard_sql: str) -> DataFrame:
         with_counts = hot_key_join(rows, self._hubs, "src", "left").fillna(1, ["shards"])

@@ -16,10 +16,10 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.joins import broadcast_if_few
 from kithgraph.sources.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 
 # Without dictionaries a file's size is nearer to its size in memory, which is what Spark decides broadcasts by.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -81,12 +81,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for a few fixed-width columns that a far wider table is joined with.
-
-    If they turn out to be few rows they are broadcast, and the wide table stays where it is; otherwise both shuffle.
-    """
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
+    """Like ``materialize``, for a table of the kind that ``broadcast_if_few`` takes."""
+    return broadcast_if_few(*materialize_counted(rows))
 
 
 class ScratchTable:

@@ -162,6 +162,13 @@ def test_a_hidden_cheaper_tie_changes_no_answer(spark, tmp_path):
     assert_same_rows(rows_of(access.entitled_request_paths(spark, data_dir)), EXPECTED[access.entitled_request_paths])
 
 
+def test_equally_warm_entitled_chains_go_by_id_and_not_by_row_order(spark, tmp_path):
+    edges = NETWORK["net_edges"] + [(end, "A", "FRIEND", 2, RECENT, "SOUTH") for end in "sk"]
+    vertices = [*NETWORK["net_vertices"], ("A", "", "PERSON", None, None)]
+    data_dir = write_tables(tmp_path, **NETWORK | {"net_vertices": vertices, "net_edges": edges})
+    assert min(rows_of(access.entitled_request_paths(spark, data_dir, max_hops=2))) == (1, 4.0, 2, ["s", "A", "k"])
+
+
 def test_more_regions_than_bits_in_a_number(spark, tmp_path):
     others = [("s", "k", "FRIEND", 1, RECENT, f"ISLE {number}") for number in range(63)]
     data_dir = write_tables(tmp_path, **NETWORK | {"net_edges": NETWORK["net_edges"] + others})
