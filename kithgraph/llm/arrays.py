@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_BYTES = 8
+# Masks that keep the first 0 to 8 bytes of a little-endian word.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(WORD_BYTES + 1)], np.uint64)
+# The odd number nearest to 2**64 divided by the golden ratio, the usual factor of multiplicative hashes.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

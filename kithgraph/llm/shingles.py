@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from kithgraph.llm.arrays import WORD_BYTES, bounded_slices, offsets_of, ranges, scramble, words_at_every_byte
+from kithgraph.llm.arrays import HASH_FACTOR, WORD_BYTES, bounded_slices, offsets_of, ranges, scramble, words_at_every_byte
 
 _BYTES_AT_ONCE = 1 << 18
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +38,7 @@ def _word_hashes(text: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     bytes_left = (np.repeat(lengths, piece_counts) - skipped).view(np.uint64)
     pieces = words_at_every_byte(np.frombuffer(text, np.uint8))[np.repeat(starts, piece_counts) + skipped]
     pieces <<= 8 * (WORD_BYTES - np.minimum(bytes_left, WORD_BYTES))
-    hashes = np.add.reduceat(scramble(pieces + bytes_left * _HASH_FACTOR), offsets_of(piece_counts)[:-1])
+    hashes = np.add.reduceat(scramble(pieces + bytes_left * HASH_FACTOR), offsets_of(piece_counts)[:-1])
     return hashes, np.searchsorted(starts, offsets)
 
 
@@ -51,7 +50,7 @@ def _sets(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarra
     padded[ranges(padded_offsets[:-1], word_counts)] = scramble(words)
     hashes = padded
     for step in range(1, width):
-        hashes = hashes[:-1] * _HASH_FACTOR + padded[step:]
+        hashes = hashes[:-1] * HASH_FACTOR + padded[step:]
     counts = np.maximum(word_counts - width + 1, word_counts > 0)
     shingles, bounds = scramble(hashes.take(ranges(padded_offsets[:-1], counts))), offsets_of(counts)
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from kithgraph.llm.arrays import (
+    HASH_FACTOR,
     WORD_BYTES,
     binary_column,
     bounded_slices,
@@ -45,7 +46,7 @@ from kithgraph.llm.suffix_sort import SuffixSorter
 
 CROWDED_SEGMENTS = 1024
 SUFFIXES_AT_ONCE = 1 << 16
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_CODEC, _MIN_COMPRESSED_BYTES = pa.Codec("zstd"), 512
 
 # To a block: its windows from each of `starts` on are repeats, and each of `echoes` is one if its `sources` is.
 _VERDICT_FIELDS = ["block", "starts", "counts", "echoes", "sources"]
@@ -122,10 +123,10 @@ def _find_segments(block: Block, width: int) -> _Segments:
     parts = []
     for first in range(0, len(block.data) - width + 1, SUFFIXES_AT_ONCE):
         data = block.data[first : first + SUFFIXES_AT_ONCE + width - 1]
-        words = words_at_every_byte(data)[: len(data) - WORD_BYTES + 1] * _HASH_FACTOR
+        words = words_at_every_byte(data)[: len(data) - WORD_BYTES + 1] * HASH_FACTOR
         hashes = words = words ^ (words >> 32)
         for word in range(1, anchor_words):
-            hashes = hashes[:-WORD_BYTES] * _HASH_FACTOR + words[word * WORD_BYTES :]
+            hashes = hashes[:-WORD_BYTES] * HASH_FACTOR + words[word * WORD_BYTES :]
         anchors = _sliding_minimum(hashes, choices)
         starts, counts = runs(anchors, is_window[first : first + len(anchors)])
         parts.append(_Segments(first + starts, counts, scramble(anchors[starts])).at(is_window[first + starts]))
@@ -172,10 +173,10 @@ def _segment_messages(block: Block, segments: _Segments, buckets: int, width: in
     order = stable_order(routes)
     segments, routes = segments.at(order), routes[order]
     firsts, lengths = runs(routes)
-    codec, texts = pa.Codec("zstd"), []
-    for first, length in zip(firsts, lengths):
-        own = segments.at(slice(first, first + length))
-        texts.append(codec.compress(block.data.take(ranges(own.starts, own.counts + width - 1)), asbytes=True))
+    sizes = segments.counts + width - 1
+    parts = (ranges(segments.starts[part], sizes[part]) for part in bounded_slices(sizes, SUFFIXES_AT_ONCE))
+    text = np.concatenate([block.data[:0], *map(block.data.take, parts)])
+    texts = map(_deflated, binary_column(text, offsets_of(sizes)[offsets_of(lengths)]).to_numpy(zero_copy_only=False))
     return pa.table(
         {
             "bucket": routes[firsts],
@@ -195,8 +196,7 @@ def _sort_bucket(messages: pa.Table, width: int) -> pa.Table:
         return messages.select(_VERDICT_FIELDS)
     counts, doc_ids = flat(messages["counts"]).astype(np.int64), flat(messages["doc_ids"])
     message_offsets, text_offsets = offsets_of(list_lengths(messages["counts"])), offsets_of(counts + width - 1)
-    codec, text_sizes = pa.Codec("zstd"), np.diff(text_offsets[message_offsets]).tolist()
-    text = b"".join(codec.decompress(part.as_buffer(), size) for part, size in zip(messages["text"], text_sizes))
+    text = b"".join(map(_inflated, messages["text"].to_numpy(), np.diff(text_offsets[message_offsets]).tolist()))
     sorter = SuffixSorter(np.frombuffer(text, np.uint8), width)
 
     window_offsets = offsets_of(counts)
@@ -223,6 +223,15 @@ def _sort_bucket(messages: pa.Table, width: int) -> pa.Table:
     return pa.table([messages["block"], *found, messages["echoes"], messages["sources"]], _VERDICT_FIELDS)
 
 
+def _deflated(text: bytes) -> bytes:
+    """Compressed if that is worth it. Texts are the bulk of the shuffle, and Spark's own codec gains little on them."""
+    return min(text, _CODEC.compress(text, asbytes=True), key=len) if len(text) >= _MIN_COMPRESSED_BYTES else text
+
+
+def _inflated(stored: bytes, size: int) -> bytes:
+    return stored if len(stored) == size else _CODEC.decompress(stored, size, asbytes=True)
+
+
 def _cut_out(block: Block, verdicts: pa.Table, width: int) -> pa.Table:
     size = len(block.data)
     is_repeat = _covered(size, flat(verdicts["starts"]), flat(verdicts["counts"]))

@@ -13,12 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kithgraph.llm.arrays import WORD_BYTES, offsets_of, ranges, runs, stable_order, words_at_every_byte
+from kithgraph.llm.arrays import FIRST_BYTES, WORD_BYTES, offsets_of, ranges, runs, stable_order, words_at_every_byte
 
 BUCKET_DEPTH = 2
 SHALLOW_DEPTH = BUCKET_DEPTH + 2 * WORD_BYTES
-# Masks that keep the first 0 to 8 bytes of a little-endian word.
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(WORD_BYTES + 1)], np.uint64)
 
 
 class _Groups(NamedTuple):
@@ -101,7 +99,7 @@ class SuffixSorter:
         members = order.take(ranges(groups.starts, groups.sizes))
         words = self._words[positions.take(members) + np.repeat(groups.depths, groups.sizes)]
         if groups.depths.max() + WORD_BYTES > self._depth:
-            words &= np.repeat(_FIRST_BYTES[np.minimum(self._depth - groups.depths, WORD_BYTES)], groups.sizes)
+            words &= np.repeat(FIRST_BYTES[np.minimum(self._depth - groups.depths, WORD_BYTES)], groups.sizes)
         return words, offsets_of(groups.sizes)[:-1]
 
 

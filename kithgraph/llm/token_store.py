@@ -19,7 +19,7 @@ from kithgraph.llm.arrays import binary_column, bounded_slices, list_column, off
 from kithgraph.llm.grammar import Grammar, compress
 from kithgraph.llm.tasks import ship_library
 from kithgraph.llm.tokenizing import encode_documents
-from kithgraph.llm.totals import with_total_before
+from kithgraph.operators.tables import with_total_before
 
 SHARDS_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
