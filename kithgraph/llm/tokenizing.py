@@ -13,20 +13,31 @@ import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-
-from kithgraph.llm.arrays import binary_column, bounded_slices, bytes_of, offsets_of, ranges
+from tokenizers import AddedToken, Tokenizer
+
+from kithgraph.llm.arrays import (
+    FIRST_BYTES,
+    HASH_FACTOR,
+    WORD_BYTES,
+    binary_column,
+    bounded_slices,
+    bytes_of,
+    offsets_of,
+    ranges,
+    scramble,
+    words_at_every_byte,
+)
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 4 << 20
-# A worker remembers this many fragments of at most this length, in some 130 MB.
-REMEMBERED_FRAGMENTS = 690_000
-REMEMBERED_FRAGMENT_BYTES = 24
+TEXT_BYTES_AT_ONCE = 1 << 20
+# A worker remembers fragments in a table with this many bits of slots, of 32 bytes each for 16-bit ids.
+SLOT_BITS = 21
+SLOT_TEXT_BYTES = 15
+SLOT_IDS = 7
 _FRAGMENT_BYTES_PER_CALL = 8192
 
 # The split pattern of word-end BPE vocabularies.
@@ -54,6 +65,8 @@ def encode_documents(
     Every document ends with ``end_id``; a null text counts as empty.
     """
     encoder = _encoder(tokenizer_path)
+    # A reused worker's Arrow allocator still holds what earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
         for part in bounded_slices(sizes, TEXT_BYTES_AT_ONCE):
@@ -62,14 +75,19 @@ def encode_documents(
 
 
 class FragmentEncoder:
-    """Encodes texts fragment by fragment, or whole if the tokenizer isn't known to split at words."""
+    """Encodes texts fragment by fragment, or whole if the tokenizer isn't known to split at words.
+
+    A short fragment is remembered in the slot of its hash, until another takes that slot. A slot holds the
+    fragment's bytes and their number, and then its ids and their number.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._normalise_words = _word_normaliser(json.loads(tokenizer.to_str()))
-        self._remembered: dict[str, bytes] = {}
+        self._normalise_words = _word_normaliser(tokenizer)
+        self._id_type = np.dtype("<u2") if tokenizer.get_vocab_size() <= 1 << 16 else ID_TYPE
+        self._slots = np.zeros((1 << SLOT_BITS, 2 + self._id_type.itemsize), np.uint64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's ids."""
@@ -77,29 +95,40 @@ class FragmentEncoder:
         is_cut = _word_boundaries(data.tobytes()) if self._normalise_words else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = binary_column(data, cuts).dictionary_encode()
-        id_bytes, byte_offsets = bytes_of(self._ids_of(fragments.dictionary))
-        id_offsets, which = byte_offsets // ID_TYPE.itemsize, fragments.indices.to_numpy()
-        lengths = np.diff(id_offsets).take(which)
-        ids = id_bytes.view(ID_TYPE).take(ranges(id_offsets.take(which), lengths))
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        heads, tails = _fragment_keys(data, cuts)
+        slots = (scramble(heads + tails * HASH_FACTOR) >> (64 - SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slots, axis=0)
+        unknown = np.flatnonzero((found[:, 0] != heads) | (found[:, 1] != tails))
+
+        cells = found.view(self._id_type)
+        lengths = cells[:, -1].astype(np.int64)
+        starts = np.arange(1, len(cells) + 1) * cells.shape[1] - SLOT_IDS - 1
+        fragments = binary_column(data, cuts).take(unknown).dictionary_encode()
+        new_ids, new_starts, new_lengths = self._encode_fragments(fragments.dictionary)
+        which = fragments.indices.to_numpy()
+        starts[unknown], lengths[unknown] = cells.size + new_starts[which], new_lengths[which]
+        pool = np.concatenate([cells.ravel(), new_ids])
+
+        fitting = unknown[(lengths[unknown] <= SLOT_IDS) & (cuts[unknown + 1] - cuts[unknown] <= SLOT_TEXT_BYTES)]
+        remembered = pool.take(starts[fitting, None] + np.arange(SLOT_IDS + 1), mode="clip")
+        remembered[:, -1] = lengths[fitting]
+        self._slots[slots[fitting]] = np.column_stack([heads[fitting], tails[fitting], remembered.view(np.uint64)])
+        return pool.take(ranges(starts, lengths)).astype(ID_TYPE), offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_fragments(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the fragments in any order, and where those of each start and how many they are."""
         fragments = distinct.cast(pa.string()).to_numpy(zero_copy_only=False)
         sizes = pc.binary_length(distinct).to_numpy()
-        ids = np.fromiter(map(self._remembered.get, fragments), object, len(fragments))
-        unknown = np.flatnonzero(pa.array(ids, pa.large_binary()).is_null())
-        is_plain = np.zeros(len(unknown), bool)
-        if self._normalise_words:
-            is_plain[list(compress(range(len(unknown)), map(_PLAIN_WORD.fullmatch, fragments[unknown])))] = True
-        for chosen, encode in ((unknown[is_plain], self._encode_words), (unknown[~is_plain], self._encode_any)):
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, fragments)), bool) & bool(self._normalise_words)
+        ids: list[int] = []
+        starts, lengths = np.empty((2, len(fragments)), np.int64)
+        for wanted, encode in ((is_plain, self._encode_words), (~is_plain, self._encode_any)):
+            chosen = np.flatnonzero(wanted)
             for part in bounded_slices(sizes[chosen], _FRAGMENT_BYTES_PER_CALL):
-                new_ids, lengths = encode(fragments[chosen[part]].tolist())
-                column = binary_column(np.array(new_ids, ID_TYPE), offsets_of(lengths))
-                ids[chosen[part]] = column.to_numpy(zero_copy_only=False)
-        kept = unknown[sizes[unknown] <= REMEMBERED_FRAGMENT_BYTES][: REMEMBERED_FRAGMENTS - len(self._remembered)]
-        self._remembered.update(zip(fragments[kept], ids[kept]))
-        return pa.array(ids, pa.large_binary())
+                more_ids, counts = encode(fragments[chosen[part]].tolist())
+                starts[chosen[part]], lengths[chosen[part]] = len(ids) + offsets_of(counts)[:-1], counts
+                ids += more_ids
+        return np.array(ids, self._id_type), starts, lengths
 
     def _encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         """Plain words go straight to the tokenizer's BPE model, at a quarter of the cost of its whole pipeline."""
@@ -117,6 +146,16 @@ def _encoder(path: str) -> FragmentEncoder:
     return FragmentEncoder(Tokenizer.from_file(path))
 
 
+def _fragment_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two words for each fragment: its first 15 bytes, and its size, or 16 if it is longer and so in no slot."""
+    words, sizes = words_at_every_byte(data), np.minimum(np.diff(cuts), SLOT_TEXT_BYTES + 1)
+    heads = words[cuts[:-1]] & FIRST_BYTES.take(sizes, mode="clip")
+    tails, longer = sizes.view(np.uint64) << 56, np.flatnonzero(sizes > WORD_BYTES)
+    tail_bytes = np.minimum(sizes[longer], SLOT_TEXT_BYTES) - WORD_BYTES
+    tails[longer] |= words[cuts[longer] + WORD_BYTES] & FIRST_BYTES[tail_bytes]
+    return heads, tails
+
+
 def _word_boundaries(data: bytes) -> np.ndarray:
     """True before the space that leads a word, and between a letter and the punctuation after it."""
 
@@ -129,11 +168,11 @@ def _word_boundaries(data: bytes) -> np.ndarray:
     return is_cut
 
 
-def _word_normaliser(config: dict) -> Callable[[str], str] | None:
+def _word_normaliser(tokenizer: Tokenizer) -> Callable[[str], str] | None:
     """What a byte-level or word-end BPE tokenizer does to plain words; None for any other kind of tokenizer."""
-    normalizers = _steps(config["normalizer"], "normalizers")
-    splitters = _steps(config["pre_tokenizer"], "pretokenizers")
-    if any(map(_depends_on_context, config["added_tokens"])) or any(step.get("add_prefix_space") for step in splitters):
+    normalizers, splitters = _steps(tokenizer.normalizer, "normalizers"), _steps(tokenizer.pre_tokenizer, "pretokenizers")
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    if any(map(_depends_on_context, added_tokens)) or any(step.get("add_prefix_space") for step in splitters):
         return None
     kinds = [step["type"] for step in normalizers], [step["type"] for step in splitters]
     if kinds == ([], ["ByteLevel"]) and splitters[0]["use_regex"]:
@@ -145,10 +184,12 @@ def _word_normaliser(config: dict) -> Callable[[str], str] | None:
     return None
 
 
-def _depends_on_context(added_token: dict) -> bool:
-    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return looks_around or _word_boundaries(added_token["content"].encode()).any()
+def _depends_on_context(token: AddedToken) -> bool:
+    """Whether cutting a text, or passing a plain word by the tokenizer's pipeline, could miss an added token."""
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return bool(looks_around or _PLAIN_WORD.fullmatch(token.content) or _word_boundaries(token.content.encode()).any())
 
 
-def _steps(stage: dict | None, sequence_field: str) -> list[dict]:
-    return stage.get(sequence_field, [stage]) if stage else []
+def _steps(stage: object | None, sequence_field: str) -> list[dict]:
+    settings = json.loads(stage.__getstate__()) if stage is not None else {sequence_field: []}
+    return settings.get(sequence_field, [settings])
