@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.joins import hot_key_join
-from kithgraph.llm.totals import with_total_before
 from kithgraph.llm.words import first_words, words_of
-from kithgraph.scratch import materialize, materialize_measured
+from kithgraph.operators.tables import with_total_before
+from kithgraph.scratch import materialize, materialize_lookup, materialize_measured
 
 # On a small corpus blocks shrink until there are this many, so that rounding to whole blocks stays negligible.
 MIN_BLOCKS = 16_384
@@ -90,7 +90,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     planned = mix.usage.groupBy(F.col("doc_id").alias("planned_id"))
     planned = planned.agg(F.max("size").alias("size"), F.ceil(F.avg("taken")).alias("taken")).where("taken > 0")
-    rows = docs.selectExpr("struct(*) AS doc").join(planned, F.expr("doc.doc_id <=> planned_id"))
+    rows = docs.selectExpr("struct(*) AS doc").join(materialize_lookup(planned), F.expr("doc.doc_id <=> planned_id"))
     copies = rows.withColumn("words_left", F.expr("explode(sequence(taken, 1, -size))"))
     text = F.when(F.expr("words_left < size"), first_words(F.col("doc.text"), F.col("words_left")))
     return copies.select(F.col("doc").withField("text", text.otherwise(F.col("doc.text"))).alias("doc")).select("doc.*")
@@ -156,9 +156,9 @@ def _excerpts(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs
     passes = placed.where("size > 0").withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
     passes = passes.selectExpr("doc_id", "source_number", "start", "size", "epoch", "epoch * source_size + start AS at")
     touched = F.expr(f"explode(sequence(at div {block_words}, (at + size - 1) div {block_words}))")
-    met = passes.withColumn("block", touched).join(
-        quotas.select("shard", "source_number", block), ["source_number", "block"]
-    )
+    # Spark takes the blocks for as few as the sources that they are exploded from, and would broadcast them.
+    blocks = quotas.select("shard", "source_number", block).hint("merge")
+    met = passes.withColumn("block", touched).join(blocks, ["source_number", "block"])
     spans = met.groupBy("source_number", "start", "size", "doc_id", "epoch", "shard").agg(
         F.expr(f"greatest(0, min(block * {block_words} - at)) AS first_word"),
         F.expr(f"least(size, max((block + 1) * {block_words} - at)) AS end_word"),
