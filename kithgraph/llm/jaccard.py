@@ -9,9 +9,10 @@ shingle that only one of them has, so a bit count bounds their overlap from abov
 
 *Intersection.* Pairs that the bound lets through are decided by intersecting their sorted arrays.
 
-*Rounds.* First each tile's members are compared with one of them. After that only documents that aren't connected
-yet are compared, most promising pairs first, until no pair is left untried. So the links found connect exactly what
-all links would connect, and a group of near copies is never expanded into its pairs.
+*Rounds.* First each tile's members are compared with the most typical of them, whose shingles are the most common.
+After that only documents that aren't connected yet are compared, most promising pairs first, until no pair is left
+untried. So the links found connect exactly what all links would connect, and a group of near copies is never
+expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from kithgraph.joins import hot_key_join
 from kithgraph.llm.arrays import bounded_slices, bytes_of, offsets_of, ranges, runs
 from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.shingles import shingle_sets
-from kithgraph.llm.tiles import CELL_SIDE, choose_probes, compare_in_cells, distinct_tiles
+from kithgraph.llm.tiles import CELL_SIDE, choose_leaders, choose_probes, compare_in_cells, distinct_tiles
 from kithgraph.operators.components import component_labels
-from kithgraph.scratch import ScratchTable, materialize, materialize_measured
+from kithgraph.scratch import ScratchTable, materialize, materialize_lookup, materialize_measured
 
 BITMAP_BITS = 1024
 # A document tries this many times more partners in each round than in the last, while it has untried ones.
@@ -43,7 +44,8 @@ PARTNER_GROWTH = 4
 PAIRS_AT_ONCE = 1 << 15
 
 _SETS_SCHEMA = (
-    "doc_id long, n_shingles long, n_shared long, digest binary, prefix array<long>, bitmap binary, shared binary"
+    "doc_id long, n_shingles long, n_shared long, commonness float, digest binary, "
+    "prefix array<long>, bitmap binary, shared binary"
 )
 
 
@@ -85,11 +87,11 @@ def jaccard_join(
     )
     # Of documents with equal sets, the one with the smallest id takes part in the join for all.
     described = sets.where("prefix IS NOT NULL").withColumnRenamed("doc_id", "id")
-    originals = described.groupBy("digest").agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"))
-    originals = materialize(originals)
-    links, labels = _link(described, originals.select("id", F.explode("prefix").alias("tile")), least, cell_side)
+    originals = materialize_lookup(described.groupBy("digest").agg(F.min("id").alias("id")))
+    postings = described.join(originals, ["digest", "id"], "left_semi").select("id", F.explode("prefix").alias("tile"))
+    links, labels = _link(described, postings, least, cell_side)
 
-    groups = hot_key_join(originals.select("digest", "id"), labels, "id", "left")
+    groups = originals.join(labels, "id", "left")
     documents = hot_key_join(sets.select("doc_id", "n_shingles", "digest"), groups, "digest", "left")
     component = "if(doc_id IS NULL, NULL, coalesce(component, id, doc_id)) AS component_id"
     return NearDuplicates(documents.selectExpr("doc_id", "n_shingles", component), links)
@@ -97,7 +99,8 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """``docs`` with only the smallest ``doc_id`` of each group that ``jaccard_join`` finds."""
-    duplicates = jaccard_join(docs, threshold, shingle_words).documents.where("component_id <> doc_id").select("doc_id")
+    duplicates = jaccard_join(docs, threshold, shingle_words).documents.where("component_id <> doc_id")
+    duplicates = materialize_lookup(duplicates.select("doc_id"))
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
@@ -105,15 +108,15 @@ def _link(sets: DataFrame, postings: DataFrame, least: Fraction, cell_side: int)
     """The verified links, and ``id`` and ``component`` of every document that has one."""
     # Bands are a little wider than they need be, so that rounding can't put similar sizes two bands apart.
     band = f"floor(ln(n_shingles) / {math.log(1.001 / least)}D)"
-    sized = distinct_tiles(postings).join(sets.select("id", "n_shingles").distinct(), "id")
+    sized = distinct_tiles(postings).join(sets.select("id", "n_shingles", "commonness"), "id")
     visits = f"stack(2, xxhash64(tile, {band}), true, xxhash64(tile, {band} - 1), false) AS (tile, at_home)"
-    members = materialize(sized.selectExpr("id", visits))
+    members = materialize(sized.selectExpr("id", "commonness", visits))
     signatures = sets.select("id", "n_shingles", "n_shared", "bitmap")
 
     links, labels = ScratchTable(sets.sparkSession), members.selectExpr("id", "id AS component").limit(0)
     for round_number in count():
-        parties = members.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id"))
-        compared = choose_probes(parties.drop("component"), largest_party_probes=round_number == 0)
+        parties = members.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id")).drop("component")
+        compared = choose_probes(parties) if round_number else choose_leaders(parties, by="commonness")
         promising = partial(_promising_pairs, least=least, partners=PARTNER_GROWTH**round_number)
         pairs = compare_in_cells(compared.join(signatures, "id"), promising, "src long, dst long, more boolean", cell_side)
         pairs = pairs.groupBy("src", "dst").agg(F.max("more").alias("more"))
@@ -151,6 +154,7 @@ def _describe_sets(block: Block, count_of: Callable[[np.ndarray], np.ndarray], w
             "doc_id": block.rows["doc_id"],
             "n_shingles": sizes,
             "n_shared": shared_counts,
+            "commonness": (np.diff(offsets_of(frequencies)[offsets]) / np.maximum(sizes, 1)).astype(np.float32),
             "digest": pa.array(digests, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "bitmap": pa.array(bitmaps, pa.binary()),
@@ -197,6 +201,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
             yield links.filter(overlap * least.denominator >= union * least.numerator)
 
     rows = pairs.select("src", "dst")
+    sets = sets.join(materialize_lookup(rows.selectExpr("explode(array(src, dst)) AS id").distinct()), "id", "left_semi")
     for end in ("src", "dst"):
         arrays = sets.selectExpr("id", f"n_shingles AS {end}_size", f"shared AS {end}_shared")
         rows = hot_key_join(rows, arrays, {end: "id"})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.joins import hot_key_join
 from kithgraph.llm.tasks import whole_groups
+from kithgraph.scratch import materialize_lookup
 
 CELL_SIDE = 512
 
@@ -27,21 +28,26 @@ def distinct_tiles(postings: DataFrame) -> DataFrame:
     fingerprints = [F.expr(f"bit_xor(xxhash64({seed}, id)) AS members_{seed}") for seed in (0, 1)]
     tiles = postings.groupBy("tile").agg(F.count("*").alias("tile_size"), *fingerprints).where("tile_size > 1")
     kept = tiles.groupBy("tile_size", "members_0", "members_1").agg(F.min("tile").alias("tile"))
-    return hot_key_join(postings, kept.select("tile", "tile_size"), "tile")
+    return hot_key_join(postings, materialize_lookup(kept.select("tile", "tile_size")), "tile")
 
 
-def choose_probes(members: DataFrame, largest_party_probes: bool = False) -> DataFrame:
+def choose_probes(members: DataFrame) -> DataFrame:
     """The ``members`` of tiles with several parties, with ``is_probe`` and the tile's numbers of probes and members."""
     parties = members.groupBy("tile", "party").count()
     tiles = parties.groupBy("tile").agg(
-        F.expr("max_by(party, struct(count, ~party)) AS largest_party"),
-        F.expr(("max(count)" if largest_party_probes else "sum(count) - max(count)") + " AS probe_count"),
+        F.expr("max_by(party, struct(count, party)) AS largest"),
+        F.expr("sum(count) - max(count) AS probe_count"),
         F.expr("sum(count) AS member_count"),
-        F.expr("count(*) AS party_count"),
     )
-    contested = hot_key_join(members, tiles.where("party_count > 1").drop("party_count"), "tile")
-    is_probe = (F.col("party") == F.col("largest_party")) == largest_party_probes
-    return contested.withColumn("is_probe", is_probe).drop("largest_party")
+    contested = hot_key_join(members, tiles.where("probe_count > 0"), "tile")
+    return contested.withColumn("is_probe", F.expr("party <> largest")).drop("largest")
+
+
+def choose_leaders(members: DataFrame, by: str) -> DataFrame:
+    """Like ``choose_probes``, with a single probe in each tile: the member that is highest ``by`` a column."""
+    tiles = members.groupBy("tile").agg(F.expr(f"max_by(id, struct({by}, id)) AS leader"), F.count("*").alias("member_count"))
+    contested = hot_key_join(members, tiles.where("member_count > 1"), "tile")
+    return contested.withColumns({"is_probe": F.expr("id = leader"), "probe_count": F.lit(1)}).drop("leader")
 
 
 def compare_in_cells(
