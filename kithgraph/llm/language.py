@@ -8,6 +8,7 @@ tells it from the rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ MAX_GRAM = 4
 GRAM_BITS = 16
 TEXTS_PER_PRODUCT = 32
 FITTING_SHARES = 8
+_STRATUM_SIZE = 8
 _CHARS_AT_ONCE = 1 << 20
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LETTER = r"\p{L}"
@@ -106,10 +108,16 @@ def presence(texts: Sequence[str | None]) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, per_language: int, seed: int) -> DataFrame:
-    """The rows with the lowest hashes. They are found without their texts, so that no task sorts the corpus."""
+    """The rows with the lowest hashes in each of a language's strata, which keep a common language from one task.
+
+    They are found without their texts, so that no task sorts the corpus.
+    """
+    strata = math.ceil(per_language / _STRATUM_SIZE)
     drawn = examples.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
-    lowest = top_per_key(drawn.drop("text").distinct(), ["lang"], ["draw"], per_language)
-    return drawn.join(F.broadcast(lowest), ["lang", "draw"]).dropDuplicates(["lang", "rank"]).drop("draw")
+    draws = drawn.select("lang", "draw", F.pmod("draw", F.lit(strata)).alias("stratum")).distinct()
+    lowest = top_per_key(draws, ["lang", "stratum"], ["draw"], per_language // strata)
+    ranked = lowest.selectExpr("lang", "draw", f"rank * {strata} + stratum AS rank")
+    return drawn.join(F.broadcast(ranked), ["lang", "draw"]).dropDuplicates(["lang", "rank"]).drop("draw")
 
 
 def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
