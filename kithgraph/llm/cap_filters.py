@@ -9,6 +9,7 @@ passes are then found from its products with the words alone.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -16,13 +17,15 @@ import numpy as np
 
 from kithgraph.llm.arrays import offsets_of, ranges, scramble
 
-# The mean number of filters of one code that a vector passes, and of unrelated vectors that it meets in each.
-FILTERS_PER_CODE = 2
+# The mean number of filters of one code that a vector passes. Those of one code overlap, so many small codes reach
+# the same recall with fewer filters than a few large ones.
+FILTERS_PER_CODE = 0.5
+# The mean number of unrelated vectors that a vector meets in a filter.
 STRANGERS_PER_FILTER = 0.02
 MAX_WORDS_PER_BLOCK = 1024
 # Shorter vectors are embedded in this many dimensions, where a small cap is still wide enough for a similar pair.
 MIN_SPACE = 64
-_TRIAL_PAIRS = 4000
+_TRIAL_PAIRS, _TRIAL_CODES = 2000, 8
 
 
 @dataclass(frozen=True)
@@ -47,33 +50,39 @@ class CapFilters:
         blocks = max(2, math.ceil(math.log(wanted, MAX_WORDS_PER_BLOCK)))
         words = math.ceil(wanted ** (1 / blocks))
         space = _space(dimension, blocks)
-        trial = cls(space, blocks, words, _cap_height(space, FILTERS_PER_CODE / words**blocks), 1, seed)
-
-        ones, others = np.random.default_rng([seed, 1]).standard_normal((2, _TRIAL_PAIRS, space))
-        ones = unit_rows(ones)
-        aside = unit_rows(others - ones * (ones * others).sum(axis=1, keepdims=True))
-        passed = [set(zip(*trial.decode(side))) for side in (ones, threshold * ones + math.sqrt(1 - threshold**2) * aside)]
-        met = len({row for row, _ in passed[0] & passed[1]})
-        if not met:
+        trial = cls(space, blocks, words, _cap_height(space, FILTERS_PER_CODE / words**blocks), _TRIAL_CODES, seed)
+        chance = trial._chance_per_code(threshold)
+        if not chance:
             raise ValueError(f"a cosine of {threshold} is too low to be found with filters")
-        return replace(trial, dimension=dimension, codes=math.ceil(math.log(1 - recall, 1 - met / (_TRIAL_PAIRS + 1))))
+        return replace(trial, dimension=dimension, codes=math.ceil(math.log(1 - recall, 1 - chance)))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the 64-bit name of every filter that each of these unit vectors passes, in order of rows."""
         rows, names = [], []
-        for code in range(self.codes):
-            passed_rows, directions = _list_decode(self.block_scores(vectors, code), self.height)
+        for code, scores in enumerate(self.block_scores(vectors)):
+            passed_rows, directions = _list_decode(scores, self.height)
             salt = scramble(np.array([self.dimension << 32 | code], np.uint64))
             rows.append(passed_rows)
             names.append(scramble(directions.view(np.uint64) ^ salt).view(np.int64))
         order = np.argsort(np.concatenate(rows), kind="stable")
         return np.concatenate(rows)[order], np.concatenate(names)[order]
 
-    def block_scores(self, vectors: np.ndarray, code: int) -> np.ndarray:
-        """By block, vector and word, what the word adds to the vector's product with a direction that has it."""
-        rotation, words = _draw_codes(self)[code]
-        by_block = (vectors.astype(np.float32) @ rotation).reshape(len(vectors), self.blocks, -1).transpose(1, 0, 2)
-        return np.ascontiguousarray(by_block) @ words
+    def block_scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each code, by block, vector and word: what the word adds to the vector's product with a direction."""
+        isometry, codes = _draw_codes(self)
+        rotated = vectors.astype(np.float32) @ isometry
+        for coordinates, words in codes:
+            yield np.ascontiguousarray(rotated[:, coordinates].transpose(1, 0, 2)) @ words
+
+    def _chance_per_code(self, cosine: float) -> float:
+        ones, others = np.random.default_rng([self.seed, 1]).standard_normal((2, _TRIAL_PAIRS, self.dimension))
+        ones = unit_rows(ones)
+        aside = unit_rows(others - ones * (ones * others).sum(axis=1, keepdims=True))
+        meetings = 0
+        for sides in zip(self.block_scores(ones), self.block_scores(cosine * ones + math.sqrt(1 - cosine**2) * aside)):
+            ours, theirs = (set(zip(*_list_decode(scores, self.height))) for scores in sides)
+            meetings += len({pair for pair, _ in ours & theirs})
+        return meetings / (_TRIAL_PAIRS * self.codes + 1)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -101,16 +110,16 @@ def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndar
 
 
 @lru_cache(maxsize=4)
-def _draw_codes(filters: CapFilters) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each code an isometry into the space of its directions, and its words by block, coordinate and word."""
+def _draw_codes(filters: CapFilters) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """An isometry into the space of the directions, and for each code its blocks' coordinates and their words."""
     random, space = np.random.default_rng(filters.seed), _space(filters.dimension, filters.blocks)
     isometry = np.linalg.qr(random.standard_normal((space, filters.dimension)))[0].T.astype(np.float32)
     codes = []
     for _ in range(filters.codes):
         words = unit_rows(random.standard_normal((filters.blocks, filters.words_per_block, space // filters.blocks)))
         words = (words / math.sqrt(filters.blocks)).transpose(0, 2, 1).astype(np.float32, order="C")
-        codes.append((isometry[:, random.permutation(space)], words))
-    return codes
+        codes.append((random.permutation(space).reshape(filters.blocks, -1), words))
+    return isometry, codes
 
 
 def _space(dimension: int, blocks: int) -> int:
