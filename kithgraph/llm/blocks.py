@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.llm.arrays import bytes_of, flat, list_column, list_lengths, runs, stable_order
-from kithgraph.llm.tasks import group_count, ship_library
+from kithgraph.llm.tasks import free_worker_memory, group_count, prepare_workers
 
 BLOCK_BYTES = 6 << 20
 # What a row costs a task apart from its text, so that a block of tiny texts is bounded too.
@@ -32,6 +32,7 @@ class Block:
     """
 
     def __init__(self, rows: pa.Table) -> None:
+        free_worker_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
         self.ids = pc.fill_null(self.rows["doc_id"], np.iinfo(np.int64).max).to_numpy()
@@ -42,7 +43,7 @@ class TextBlocks:
     """Rows of ``doc_id``, ``text`` and any other columns, hashed by id into blocks of about ``block_bytes``."""
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        ship_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         total = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
         self.count = group_count(rows.sparkSession, total or 0, block_bytes)
         draw = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))

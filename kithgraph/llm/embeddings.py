@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kithgraph.joins import hot_key_join
 from kithgraph.llm.arrays import flat, list_column, list_lengths, offsets_of, runs
 from kithgraph.llm.cap_filters import CapFilters, unit_rows
-from kithgraph.llm.tasks import ship_library
+from kithgraph.llm.tasks import prepare_workers
 from kithgraph.llm.tiles import CELL_SIDE, choose_probes, compare_in_cells, distinct_tiles
 from kithgraph.operators.components import component_labels
 from kithgraph.scratch import materialize
@@ -46,7 +46,7 @@ def embedding_duplicates(
     Vectors of different lengths don't link. Rows that share an id count as one, chosen by a hash of the vector.
     Other columns are ignored, and no rows give no rows.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     fingerprint = f"if({_USABLE}, struct(xxhash64(0, embedding), xxhash64(1, embedding)), NULL) AS fingerprint"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", fingerprint)
     ids = materialize(rows.groupBy("vec_id").agg(F.max("fingerprint").alias("fingerprint")))
@@ -58,7 +58,8 @@ def embedding_duplicates(
     probed = materialize(choose_probes(members.select("tile", "id").join(clustered.select("id", "party"), "id")))
     details = probed.groupBy("id").agg(F.collect_list("tile").alias("tiles")).join(distinct.drop("fingerprint"), "id")
     verify = partial(_verify_cells, threshold=threshold)
-    found = materialize(compare_in_cells(probed.join(details, "id"), verify, "id long, links long, dst long", cell_side))
+    found = compare_in_cells(probed.join(details, "id"), verify, "id long, links long, dst long", cell_side)
+    found = materialize(found)
 
     edges = found.selectExpr("id AS src", "dst").union(clustered.select("id", "party"))
     party_sizes = clustered.groupBy("party").agg(F.sum("copies").alias("party_size"))
@@ -102,7 +103,8 @@ def _with_party(distinct: DataFrame, members: DataFrame, threshold: float) -> Da
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _by_length(batches):
             cosines = (_unit_vectors(part["embedding"]) * _unit_vectors(part["pivot_embedding"])).sum(axis=1)
-            yield part.select(["id", "copies", "pivot"]).append_column("is_close", pa.array(cosines >= half_angle_cosine))
+            is_close = pa.array(cosines >= half_angle_cosine)
+            yield part.select(["id", "copies", "pivot"]).append_column("is_close", is_close)
 
     pivots = members.groupBy("tile").agg(F.expr("min_by(id, xxhash64(id)) AS pivot"))
     fullest = F.expr("max_by(pivot, struct(tile_size, tile)) AS pivot")

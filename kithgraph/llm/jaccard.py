@@ -43,6 +43,7 @@ BITMAP_BITS = 1024
 PARTNER_GROWTH = 4
 PAIRS_AT_ONCE = 1 << 15
 
+_PAIRS_SCHEMA = "src long, dst long, more boolean"
 _SETS_SCHEMA = (
     "doc_id long, n_shingles long, n_shared long, commonness float, digest binary, "
     "prefix array<long>, bitmap binary, shared binary"
@@ -115,10 +116,10 @@ def _link(sets: DataFrame, postings: DataFrame, least: Fraction, cell_side: int)
 
     links, labels = ScratchTable(sets.sparkSession), members.selectExpr("id", "id AS component").limit(0)
     for round_number in count():
-        parties = members.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id")).drop("component")
+        parties = members.join(labels, "id", "left").selectExpr(*members.columns, "coalesce(component, id) AS party")
         compared = choose_probes(parties) if round_number else choose_leaders(parties, by="commonness")
         promising = partial(_promising_pairs, least=least, partners=PARTNER_GROWTH**round_number)
-        pairs = compare_in_cells(compared.join(signatures, "id"), promising, "src long, dst long, more boolean", cell_side)
+        pairs = compare_in_cells(compared.join(signatures, "id"), promising, _PAIRS_SCHEMA, cell_side)
         pairs = pairs.groupBy("src", "dst").agg(F.max("more").alias("more"))
         pairs, proposed = materialize_measured(pairs, pairs="count(*)", unfinished="count_if(more)")
         if proposed["pairs"] or round_number == 0:
@@ -201,7 +202,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
             yield links.filter(overlap * least.denominator >= union * least.numerator)
 
     rows = pairs.select("src", "dst")
-    sets = sets.join(materialize_lookup(rows.selectExpr("explode(array(src, dst)) AS id").distinct()), "id", "left_semi")
+    involved = materialize_lookup(rows.selectExpr("explode(array(src, dst)) AS id").distinct())
+    sets = sets.join(involved, "id", "left_semi")
     for end in ("src", "dst"):
         arrays = sets.selectExpr("id", f"n_shingles AS {end}_size", f"shared AS {end}_shared")
         rows = hot_key_join(rows, arrays, {end: "id"})

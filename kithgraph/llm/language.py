@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.tasks import ship_library
+from kithgraph.llm.tasks import free_worker_memory, prepare_workers
 from kithgraph.operators.tables import top_per_key
 from kithgraph.scratch import materialize_measured
 
@@ -54,7 +54,7 @@ def fit_language_model(
     The languages share ``landmark_count`` landmarks evenly; allow a few dozen for each. Rows whose language is null
     or whose text has no letter are left out. Without any example, the model calls every text undetermined.
     """
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sample, found = materialize_measured(_sample(usable, per_language, seed), languages="collect_set(lang)")
     languages = tuple(sorted(found["languages"]))
@@ -77,7 +77,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     weights, languages = model.gram_weights(), model.languages
 
     @F.arrow_udf("lang string, score double")
@@ -134,6 +134,7 @@ def _normal_equations(sample: DataFrame, landmarks: np.ndarray, languages: tuple
     """``K'[K Y]``, for the kernel ``K`` of the examples with the landmarks and their one-hot languages ``Y``."""
 
     def share_of_sums(examples: pa.Table) -> pa.Table:
+        free_worker_memory()
         examples = examples.sort_by([("rank", "ascending"), ("lang", "ascending")])
         basis = _unit_rows(np.unpackbits(landmarks, axis=1))
         kernel = np.vstack([vectors @ basis.T for _, vectors in _vector_batches(examples["text"])]).astype(np.float64)

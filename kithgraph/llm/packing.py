@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm.arrays import binary_column, offsets_of, ranges
-from kithgraph.llm.tasks import ship_library
+from kithgraph.llm.tasks import prepare_workers
 from kithgraph.llm.tokenizing import encode_documents
 from kithgraph.scratch import ScratchTable, materialize_measured
 
@@ -35,7 +35,7 @@ def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacit
     uint32. All pieces of a document but its first are full. A null or empty text is the end id alone. Every row
     is a document, also if its id is null or repeated; other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, sizes in encode_documents(batches, tokenizer_path, end_id):
@@ -65,7 +65,7 @@ def pack(items: DataFrame, capacity: int, items_per_node: int = ITEMS_PER_NODE)
     hash of the row so that reruns agree, columns of the two new names are replaced, and no rows give no rows.
     All columns travel through the tasks, so at scale pack narrow rows and join large values on afterwards.
     """
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     items = items.drop("sequence_id", "offset")
     rows = items.selectExpr("struct(*) AS item", "bigint(coalesce(length, 0)) AS fill")
     rows, found = materialize_measured(rows, items="count(*)", misfits=f"count_if(fill NOT BETWEEN 0 AND {capacity})")

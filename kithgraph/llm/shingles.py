@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from kithgraph.llm.arrays import HASH_FACTOR, WORD_BYTES, bounded_slices, offsets_of, ranges, scramble, words_at_every_byte
+from kithgraph.llm.arrays import (
+    HASH_FACTOR,
+    WORD_BYTES,
+    bounded_slices,
+    offsets_of,
+    ranges,
+    scramble,
+    words_at_every_byte,
+)
 
 _BYTES_AT_ONCE = 1 << 18
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))

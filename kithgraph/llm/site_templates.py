@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.joins import hot_key_join
 from kithgraph.llm.html_tree import Page, digest_of
-from kithgraph.llm.tasks import ship_library
+from kithgraph.llm.tasks import prepare_workers
 from kithgraph.scratch import materialize, materialize_measured
 
 # Templates of up to this size are broadcast; larger ones are joined with the pages by a shuffle.
@@ -33,7 +33,7 @@ def find_templates(
     ``rotating_share``, like one of several adverts. The shares also bound a host's lists, however many pages it has.
     Pages with the same article count as one, so an article served under many addresses isn't taken for template.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host <> '' AND html IS NOT NULL")
     outlines = hosted.mapInArrow(_outlines, "host string, article long, subtrees array<long>")
     occurrences = outlines.select("host", "article", F.explode("subtrees").alias("subtree"))
@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     empty text, and a page whose ``url`` is null or names no host is judged by its markup alone. All rows are
     kept, repeated ones too, and a column ``text`` is replaced.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     templates, found = materialize_measured(
         find_templates(pages) if templates is None else templates,
         size="coalesce(sum(128 + octet_length(host) + 8 * (size(fixed) + size(rotating))), 0)",

@@ -16,7 +16,6 @@ are decided on the bytes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -44,8 +43,10 @@ from kithgraph.llm.arrays import (
 from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.suffix_sort import SuffixSorter
 
+# An anchor with more segments than this in the whole corpus would crowd its bucket.
 CROWDED_SEGMENTS = 1024
 SUFFIXES_AT_ONCE = 1 << 16
+CROWDED_SUFFIXES_AT_ONCE = 1 << 18
 _CODEC, _MIN_COMPRESSED_BYTES = pa.Codec("zstd"), 512
 
 # To a block: its windows from each of `starts` on are repeats, and each of `echoes` is one if its `sources` is.
@@ -147,7 +148,8 @@ def _sort_within_block(block: Block, segments: _Segments, width: int) -> tuple[_
     is_repeat = np.zeros(len(block.data), bool)
     positions = ranges(segments.starts, segments.counts)
     firsts, echoes, sources = [], [positions[:0]], [positions[:0]]
-    for batch in np.array_split(positions, math.ceil(len(positions) / (4 * SUFFIXES_AT_ONCE))) if len(positions) else []:
+    for start in range(0, len(positions), CROWDED_SUFFIXES_AT_ONCE):
+        batch = positions[start : start + CROWDED_SUFFIXES_AT_ONCE]
         order, class_starts = sorter.sort(batch, np.zeros(len(batch), np.int64))
         ordered = batch[order]
         first = np.minimum.reduceat(ordered, class_starts)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import sys
 import threading
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -16,12 +19,18 @@ from kithgraph.llm.arrays import runs
 from kithgraph.scratch import shared_folder
 from kithgraph.sources.storage import OwnFolder, StoragePath
 
+# Spark's default lets a batch of texts grow to 64 MB, and the executor and its worker each hold several copies.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+_kept_between_tasks: dict[Hashable, Any] = {}
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, by way of the shared folder."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and bound their batches unless the session has a bound."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -37,6 +46,22 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def kept_between_tasks(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The one large object that this worker holds on to for as long as its tasks ask for the same ``key``."""
+    if key not in _kept_between_tasks:
+        free_worker_memory()
+        _kept_between_tasks[key] = build()
+    return _kept_between_tasks[key]
+
+
+def free_worker_memory() -> None:
+    """Hand back what earlier work has left behind. Workers are reused, and their allocators keep freed memory."""
+    _kept_between_tasks.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Into how many groups to hash ``total`` units so that each gets about ``per_group`` and no core is idle."""
     return max(math.ceil(total / per_group), spark.sparkContext.defaultParallelism)

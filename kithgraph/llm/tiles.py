@@ -45,7 +45,8 @@ def choose_probes(members: DataFrame) -> DataFrame:
 
 def choose_leaders(members: DataFrame, by: str) -> DataFrame:
     """Like ``choose_probes``, with a single probe in each tile: the member that is highest ``by`` a column."""
-    tiles = members.groupBy("tile").agg(F.expr(f"max_by(id, struct({by}, id)) AS leader"), F.count("*").alias("member_count"))
+    leader = F.expr(f"max_by(id, struct({by}, id)) AS leader")
+    tiles = members.groupBy("tile").agg(leader, F.count("*").alias("member_count"))
     contested = hot_key_join(members, tiles.where("member_count > 1"), "tile")
     return contested.withColumns({"is_probe": F.expr("id = leader"), "probe_count": F.lit(1)}).drop("leader")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.arrays import binary_column, bounded_slices, list_column, offsets_of
 from kithgraph.llm.grammar import Grammar, compress
-from kithgraph.llm.tasks import ship_library
+from kithgraph.llm.tasks import prepare_workers
 from kithgraph.llm.tokenizing import encode_documents
 from kithgraph.operators.tables import with_total_before
 
@@ -40,7 +40,7 @@ def write_token_store(
     are ignored, and an empty table makes an empty store. There must be no store at ``path`` yet.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << _TASK_SHIFT
@@ -62,7 +62,7 @@ def write_token_store(
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: ``doc_id``, ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
@@ -85,7 +85,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
 
     Other shards are skipped in the scan, and within a shard only the symbols that overlap the range are expanded.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def excerpts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):

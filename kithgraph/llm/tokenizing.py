@@ -12,7 +12,6 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from kithgraph.llm.arrays import (
     scramble,
     words_at_every_byte,
 )
+from kithgraph.llm.tasks import kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 1 << 20
@@ -64,9 +64,7 @@ def encode_documents(
 
     Every document ends with ``end_id``; a null text counts as empty.
     """
-    encoder = _encoder(tokenizer_path)
-    # A reused worker's Arrow allocator still holds what earlier tasks have freed.
-    pa.default_memory_pool().release_unused()
+    encoder = kept_between_tasks(tokenizer_path, lambda: FragmentEncoder(Tokenizer.from_file(tokenizer_path)))
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
         for part in bounded_slices(sizes, TEXT_BYTES_AT_ONCE):
@@ -113,7 +111,8 @@ class FragmentEncoder:
         remembered = pool.take(starts[fitting, None] + np.arange(SLOT_IDS + 1), mode="clip")
         remembered[:, -1] = lengths[fitting]
         self._slots[slots[fitting]] = np.column_stack([heads[fitting], tails[fitting], remembered.view(np.uint64)])
-        return pool.take(ranges(starts, lengths)).astype(ID_TYPE), offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ids = pool.take(ranges(starts, lengths)).astype(ID_TYPE)
+        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
     def _encode_fragments(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the fragments in any order, and where those of each start and how many they are."""
@@ -141,11 +140,6 @@ class FragmentEncoder:
         return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fragments))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> FragmentEncoder:
-    return FragmentEncoder(Tokenizer.from_file(path))
-
-
 def _fragment_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two words for each fragment: its first 15 bytes, and its size, or 16 if it is longer and so in no slot."""
     words, sizes = words_at_every_byte(data), np.minimum(np.diff(cuts), SLOT_TEXT_BYTES + 1)
@@ -170,7 +164,8 @@ def _word_boundaries(data: bytes) -> np.ndarray:
 
 def _word_normaliser(tokenizer: Tokenizer) -> Callable[[str], str] | None:
     """What a byte-level or word-end BPE tokenizer does to plain words; None for any other kind of tokenizer."""
-    normalizers, splitters = _steps(tokenizer.normalizer, "normalizers"), _steps(tokenizer.pre_tokenizer, "pretokenizers")
+    normalizers = _steps(tokenizer.normalizer, "normalizers")
+    splitters = _steps(tokenizer.pre_tokenizer, "pretokenizers")
     added_tokens = tokenizer.get_added_tokens_decoder().values()
     if any(map(_depends_on_context, added_tokens)) or any(step.get("add_prefix_space") for step in splitters):
         return None
@@ -178,8 +173,10 @@ def _word_normaliser(tokenizer: Tokenizer) -> Callable[[str], str] | None:
     if kinds == ([], ["ByteLevel"]) and splitters[0]["use_regex"]:
         return lambda words: words
     if kinds == (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]):
-        settings = normalizers[1]["pattern"], normalizers[1]["content"], splitters[0]["pattern"], splitters[0]["behavior"]
-        if settings == ({"Regex": r"\s+"}, " ", {"Regex": _WORD_PATTERN}, "Removed") and splitters[0]["invert"]:
+        replace, split = normalizers[1], splitters[0]
+        squeezes_spaces = replace["pattern"] == {"Regex": r"\s+"} and replace["content"] == " "
+        keeps_words = split["pattern"] == {"Regex": _WORD_PATTERN} and split["behavior"] == "Removed"
+        if squeezes_spaces and keeps_words and split["invert"]:
             return lambda words: words.replace(" ", "").lower()
     return None
 
