@@ -30,6 +30,7 @@ IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, ("table",))),
 }
 # Words in a class, id or ARIA role that mark an element as something other than the article.
 FURNITURE_WORDS = frozenset(
@@ -45,8 +46,10 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
-_WORD = re.compile("[a-z]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" describes the layout around the article, not the element.
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BREAK = "\0"
 
 
@@ -109,7 +112,7 @@ class Page:
             stays[heading.start : heading.stop] = flags
 
         pieces = zip(self._pieces[article.start : article.stop], stays[article.start : article.stop])
-        blocks = "".join(piece for piece, kept in pieces if kept or piece is _BREAK).split(_BREAK)
+        blocks = "".join(piece for piece, kept in pieces if kept or piece == _BREAK).split(_BREAK)
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
     def _is_furniture(self, element: Element) -> bool:
@@ -214,14 +217,14 @@ def _role(name: str, attributes: str) -> str:
     own = name if name in ("article", "header", "main") else ""
     if not attributes or name in ("body", "html"):
         return own
-    values = {key: "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes.lower())}
+    values = {key.lower(): "".join(spellings) for key, *spellings in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return "furniture"
     if name == "main" or values.get("role") == "main":
         return "main"
     # A heading's id is usually made from its own words, which say nothing about its purpose.
     hints = [values.get("class", ""), values.get("role", ""), "" if name in HEADINGS else values.get("id", "")]
-    words = set(_WORD.findall(" ".join(hints)))
+    words = set(map(str.lower, _WORD.findall(_LAYOUT_CLASS.sub("", " ".join(hints)))))
     if name == "article" or values.get("role") == "article":
         return "furniture" if words & {"comment", "reply"} else "article"
     if words & FURNITURE_WORDS:
