@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the input folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever their names, and no rows give no rows. Texts of any
+length are processed whole. A row whose id is null or repeated is still a document, and rows that share an id are
+not duplicates of each other.
 """
 
 from __future__ import annotations
@@ -15,37 +17,44 @@ from kithgraph.llm.mixing import mixed_documents, plan_mix
 from kithgraph.llm.reports import SOURCE_WEIGHTS, is_held_out, packing_layout, read_corpus_table
 from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.words import NON_SPACE
-from kithgraph.scratch import materialize
+from kithgraph.scratch import scratch_folder, scratch_scope
 
-MIN_LANGUAGE_SCORE = 0.3
+# Each regression aims at 1 for its own language and 0 for the rest, so below one half no language claims a text.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that resemble none of the corpus's languages."""
+    """Drop the documents whose text is null, has no letter, or resembles none of the languages named in ``lang``.
+
+    The model is learned from the documents themselves. One whose own ``lang`` is null is judged like any other.
+    """
     model = fit_language_model(docs.where(~is_held_out()))
     scored = identify_language(docs.select("text", F.struct("*").alias("doc")), model)
     return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id. Null and empty texts all stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop the documents of which no word is left."""
+    """Cut out what an earlier document has too, and drop the documents that are null or have no word left."""
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
     cut = remove_repeated_passages(rows).where(F.col("text").rlike(NON_SPACE))
     return _measured(cut.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its weight's share of the words."""
+    """Repeat and leave out documents until each source, null being one, has its weight's share of the words.
+
+    Every copy keeps its ``doc_id``. Null and empty texts are left out.
+    """
     return _measured(mixed_documents(docs, plan_mix(docs, SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy of every document and give each piece its place in a training sequence."""
+    """Give every piece of every copy its place in a training sequence. A null or empty text is one end token."""
     return packing_layout(docs)
 
 
@@ -60,9 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
