@@ -18,11 +18,11 @@ expanded into its pairs.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +30,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kithgraph.joins import hot_key_join
+from kithgraph.joins import broadcast_if_few, hot_key_join
 from kithgraph.llm.arrays import bounded_slices, bytes_of, offsets_of, ranges, runs
 from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.shingles import shingle_sets
 from kithgraph.llm.tiles import CELL_SIDE, choose_leaders, choose_probes, compare_in_cells, distinct_tiles
 from kithgraph.operators.components import component_labels
-from kithgraph.scratch import ScratchTable, materialize, materialize_lookup, materialize_measured
+from kithgraph.scratch import ScratchTable, materialize, materialize_counted, materialize_lookup
 
 BITMAP_BITS = 1024
 # A document tries this many times more partners in each round than in the last, while it has untried ones.
-PARTNER_GROWTH = 4
+PARTNER_GROWTH = 16
 PAIRS_AT_ONCE = 1 << 15
 
-_PAIRS_SCHEMA = "src long, dst long, more boolean"
+# What a probe had to leave untried beside a pair: nothing, only more of the parties it tries, or further parties.
+_NOTHING, _SAME_PARTIES, _OTHER_PARTIES = range(3)
+_IS_UNFINISHED = f"untried = {_OTHER_PARTIES} OR (untried = {_SAME_PARTIES} AND NOT is_link)"
+_PAIRS_SCHEMA = "src long, dst long, untried long"
 _SETS_SCHEMA = (
     "doc_id long, n_shingles long, n_shared long, commonness float, digest binary, "
     "prefix array<long>, bitmap binary, shared binary"
@@ -89,12 +92,12 @@ def jaccard_join(
     # Of documents with equal sets, the one with the smallest id takes part in the join for all.
     described = sets.where("prefix IS NOT NULL").withColumnRenamed("doc_id", "id")
     originals = materialize_lookup(described.groupBy("digest").agg(F.min("id").alias("id")))
-    postings = described.join(originals, ["digest", "id"], "left_semi").select("id", F.explode("prefix").alias("tile"))
-    links, labels = _link(described, postings, least, cell_side)
+    members = _tile_members(described.join(originals, ["digest", "id"], "left_semi"), least)
+    links, labels = _link(described, members, least, cell_side)
 
-    groups = originals.join(labels, "id", "left")
-    documents = hot_key_join(sets.select("doc_id", "n_shingles", "digest"), groups, "digest", "left")
-    component = "if(doc_id IS NULL, NULL, coalesce(component, id, doc_id)) AS component_id"
+    represented = hot_key_join(sets.select("doc_id", "n_shingles", "digest"), originals, "digest", "left")
+    documents = hot_key_join(represented.withColumn("id", F.coalesce("id", "doc_id")), labels, "id", "left")
+    component = "if(doc_id IS NULL, NULL, coalesce(component, id)) AS component_id"
     return NearDuplicates(documents.selectExpr("doc_id", "n_shingles", component), links)
 
 
@@ -105,29 +108,44 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
-def _link(sets: DataFrame, postings: DataFrame, least: Fraction, cell_side: int) -> tuple[DataFrame, DataFrame]:
+def _link(sets: DataFrame, members: DataFrame, least: Fraction, cell_side: int) -> tuple[DataFrame, DataFrame]:
     """The verified links, and ``id`` and ``component`` of every document that has one."""
+    signatures = sets.select("id", "n_shingles", "n_shared", "bitmap")
+    verdicts = ScratchTable(sets.sparkSession)
+
+    def try_pairs(compared: DataFrame, partners: int) -> tuple[DataFrame, dict[str, int]]:
+        signed = compared.drop("commonness", "component", "is_pending").join(signatures, "id")
+        pairs = compare_in_cells(signed, partial(_promising_pairs, least, partners), _PAIRS_SCHEMA, cell_side)
+        pairs, count = materialize_counted(pairs.groupBy("src", "dst").agg(F.max("untried").alias("untried")))
+        involved = broadcast_if_few(pairs.selectExpr("explode(array(src, dst)) AS id"), 2 * count)
+        verified = _verified(pairs, sets.join(involved, "id", "left_semi"), least)
+        return verdicts.add(verified, links="count_if(is_link)", unfinished=f"count_if({_IS_UNFINISHED})")
+
+    def links() -> DataFrame:
+        return verdicts.read().where("is_link").select("src", "dst", "similarity")
+
+    try_pairs(choose_leaders(members.withColumn("party", F.col("id")), by="commonness"), partners=sys.maxsize)
+    labels = materialize(component_labels(links()))
+    partners, marked = PARTNER_GROWTH, members.withColumn("is_pending", F.lit(True))
+    while True:
+        parties = marked.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id"))
+        tried, found = try_pairs(choose_probes(parties, "is_pending IS NOT NULL"), partners)
+        if found["links"]:
+            labels = materialize(component_labels(links()))
+        if not found["unfinished"]:
+            return links(), labels
+        pending = tried.where(_IS_UNFINISHED).selectExpr("explode(array(src, dst)) AS id", "true AS is_pending")
+        partners, marked = partners * PARTNER_GROWTH, members.join(pending.distinct(), "id", "left")
+
+
+def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each document in the tiles of its prefix: ``at_home`` in its own size band, and as a guest in the one below."""
     # Bands are a little wider than they need be, so that rounding can't put similar sizes two bands apart.
     band = f"floor(ln(n_shingles) / {math.log(1.001 / least)}D)"
-    sized = distinct_tiles(postings).join(sets.select("id", "n_shingles", "commonness"), "id")
+    shared = distinct_tiles(sets.select("id", F.explode("prefix").alias("tile")))
+    sized = shared.join(sets.select("id", "n_shingles", "commonness"), "id")
     visits = f"stack(2, xxhash64(tile, {band}), true, xxhash64(tile, {band} - 1), false) AS (tile, at_home)"
-    members = materialize(sized.selectExpr("id", "commonness", visits))
-    signatures = sets.select("id", "n_shingles", "n_shared", "bitmap")
-
-    links, labels = ScratchTable(sets.sparkSession), members.selectExpr("id", "id AS component").limit(0)
-    for round_number in count():
-        parties = members.join(labels, "id", "left").selectExpr(*members.columns, "coalesce(component, id) AS party")
-        compared = choose_probes(parties) if round_number else choose_leaders(parties, by="commonness")
-        promising = partial(_promising_pairs, least=least, partners=PARTNER_GROWTH**round_number)
-        pairs = compare_in_cells(compared.join(signatures, "id"), promising, _PAIRS_SCHEMA, cell_side)
-        pairs = pairs.groupBy("src", "dst").agg(F.max("more").alias("more"))
-        pairs, proposed = materialize_measured(pairs, pairs="count(*)", unfinished="count_if(more)")
-        if proposed["pairs"] or round_number == 0:
-            _, verified = links.add(_verified(pairs, sets, least), links="count(*)")
-            if verified["links"]:
-                labels = materialize(component_labels(links.read().select("src", "dst")))
-        if round_number and not proposed["unfinished"]:
-            return links.read(), labels
+    return materialize(sized.selectExpr("id", "commonness", visits))
 
 
 def _describe_sets(block: Block, count_of: Callable[[np.ndarray], np.ndarray], width: int, least: Fraction) -> pa.Table:
@@ -164,50 +182,65 @@ def _describe_sets(block: Block, count_of: Callable[[np.ndarray], np.ndarray], w
     )
 
 
-def _promising_pairs(cells: pa.Table, least: Fraction, partners: int) -> Iterator[pa.RecordBatch]:
-    """For each member of a cell, the probes with the best bitmap bounds; ``more`` says that others had to wait."""
+def _promising_pairs(least: Fraction, partners: int, cells: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each probe of a cell, up to ``partners`` of the members that the bitmap bound lets through."""
     ids, party, at_home, sizes, shared_counts, as_probe = (
         cells[name].to_numpy() for name in ("id", "party", "at_home", "n_shingles", "n_shared", "as_probe")
     )
     bitmaps = bytes_of(cells["bitmap"])[0].view(np.uint64).reshape(len(cells), -1)
     cell_starts, cell_sizes = runs(cells["cell"].to_numpy())
-    probe_counts = np.add.reduceat(as_probe, cell_starts, dtype=np.int64)
-    first_probes = np.repeat(cell_starts + cell_sizes - probe_counts, cell_sizes)
-    pair_counts = np.where(as_probe, 0, np.repeat(probe_counts, cell_sizes))
+    member_counts = np.add.reduceat(~as_probe, cell_starts, dtype=np.int64)
+    first_members = np.repeat(cell_starts, cell_sizes)
+    pair_counts = np.where(as_probe, np.repeat(member_counts, cell_sizes), 0)
 
     for part in bounded_slices(pair_counts, PAIRS_AT_ONCE):
-        member = np.repeat(np.arange(part.start, part.stop), pair_counts[part])
-        probe = ranges(first_probes[part], pair_counts[part])
+        probe = np.repeat(np.arange(part.start, part.stop), pair_counts[part])
+        member = ranges(first_members[part], pair_counts[part])
         is_open = (party[member] != party[probe]) & (at_home[member] | at_home[probe])
         member, probe = member[is_open], probe[is_open]
         differing = np.bitwise_count(bitmaps[member] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
         differing = np.maximum(differing, np.abs(shared_counts[member] - shared_counts[probe]))
         overlap = (shared_counts[member] + shared_counts[probe] - differing) // 2
         union = sizes[member] + sizes[probe] - overlap
-        possible = np.flatnonzero(overlap * least.denominator >= union * least.numerator)
-        possible = possible[np.lexsort([-overlap[possible] / union[possible], member[possible]])]
-        starts, counts = runs(member[possible])
-        chosen = possible[ranges(starts, np.minimum(counts, partners))]
+        possible = overlap * least.denominator >= union * least.numerator
+        probe, member = probe[possible], member[possible]
+        chosen, untried = _best_partners(probe, party[member], (overlap / union)[possible], partners)
         ends = ids[member[chosen]], ids[probe[chosen]]
-        more = np.repeat(counts > partners, np.minimum(counts, partners))
-        yield pa.record_batch({"src": np.minimum(*ends), "dst": np.maximum(*ends), "more": more})
+        yield pa.record_batch({"src": np.minimum(*ends), "dst": np.maximum(*ends), "untried": untried})
+
+
+def _best_partners(
+    probes: np.ndarray, parties: np.ndarray, bounds: np.ndarray, partners: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs to try, and what is left untried beside each. A probe takes the best of every party first."""
+    order = np.lexsort([-bounds, parties, probes])
+    _, party_sizes = runs(probes[order], parties[order])
+    ranks = ranges(np.zeros_like(party_sizes), party_sizes)
+    by_rank = np.lexsort([-bounds[order], ranks, probes[order]])
+    order, ranks = order[by_rank], ranks[by_rank]
+    starts, counts = runs(probes[order])
+    taken = np.minimum(counts, partners)
+    party_counts = np.add.reduceat(ranks == 0, starts, dtype=np.int64)
+    untried = np.select([party_counts > taken, counts > taken], [_OTHER_PARTIES, _SAME_PARTIES], _NOTHING)
+    chosen = ranges(starts, taken)
+    # If the best of a party is a link, the rest of that party can add nothing.
+    return order[chosen], np.where(ranks[chosen] == 0, np.repeat(untried, taken), _NOTHING)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """``pairs`` with their exact ``similarity``, and whether that makes them a link."""
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             overlap = np.fromiter(map(_overlap, batch["src_shared"], batch["dst_shared"]), np.int64)
             union = batch["src_size"].to_numpy() + batch["dst_size"].to_numpy() - overlap
-            links = pa.record_batch({"src": batch["src"], "dst": batch["dst"], "similarity": overlap / union})
-            yield links.filter(overlap * least.denominator >= union * least.numerator)
+            verdict = {"similarity": overlap / union, "is_link": overlap * least.denominator >= union * least.numerator}
+            yield pa.record_batch({name: batch[name] for name in ("src", "dst", "untried")} | verdict)
 
-    rows = pairs.select("src", "dst")
-    involved = materialize_lookup(rows.selectExpr("explode(array(src, dst)) AS id").distinct())
-    sets = sets.join(involved, "id", "left_semi")
     for end in ("src", "dst"):
         arrays = sets.selectExpr("id", f"n_shingles AS {end}_size", f"shared AS {end}_shared")
-        rows = hot_key_join(rows, arrays, {end: "id"})
-    return rows.mapInArrow(intersect, "src long, dst long, similarity double")
+        pairs = hot_key_join(pairs, arrays, {end: "id"})
+    return pairs.mapInArrow(intersect, f"{_PAIRS_SCHEMA}, similarity double, is_link boolean")
 
 
 def _overlap(one: pa.BinaryScalar, other: pa.BinaryScalar) -> int:

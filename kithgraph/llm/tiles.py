@@ -31,16 +31,20 @@ def distinct_tiles(postings: DataFrame) -> DataFrame:
     return hot_key_join(postings, materialize_lookup(kept.select("tile", "tile_size")), "tile")
 
 
-def choose_probes(members: DataFrame) -> DataFrame:
-    """The ``members`` of tiles with several parties, with ``is_probe`` and the tile's numbers of probes and members."""
-    parties = members.groupBy("tile", "party").count()
+def choose_probes(members: DataFrame, is_pending: str = "true") -> DataFrame:
+    """The ``members`` of tiles with several parties, with ``is_probe`` and the tile's numbers of probes and members.
+
+    If only the pairs of members that meet the condition ``is_pending`` matter, those probe where they are fewer.
+    """
+    counts = F.expr("count(*) AS size"), F.expr(f"count_if({is_pending}) AS pending")
+    parties = members.groupBy("tile", "party").agg(*counts)
     tiles = parties.groupBy("tile").agg(
-        F.expr("max_by(party, struct(count, party)) AS largest"),
-        F.expr("sum(count) - max(count) AS probe_count"),
-        F.expr("sum(count) AS member_count"),
+        F.expr("IF(sum(pending) < sum(size) - max(size), NULL, max_by(party, struct(size, party))) AS largest"),
+        F.expr("least(sum(pending), sum(size) - max(size)) AS probe_count"),
+        F.expr("sum(size) AS member_count"),
     )
     contested = hot_key_join(members, tiles.where("probe_count > 0"), "tile")
-    return contested.withColumn("is_probe", F.expr("party <> largest")).drop("largest")
+    return contested.withColumn("is_probe", F.expr(f"coalesce(party <> largest, {is_pending})")).drop("largest")
 
 
 def choose_leaders(members: DataFrame, by: str) -> DataFrame:

@@ -42,6 +42,7 @@ def test_groups_match_their_sql(request, spark, data):
 def test_no_link_is_lost_in_small_blocks_and_cells_even_with_executors_lost(spark, monkeypatch, threshold, width):
     materialize = jaccard.materialize
     monkeypatch.setattr(jaccard, "materialize", lambda rows: lose_executor_data(spark) or materialize(rows))
+    monkeypatch.setattr(jaccard, "PARTNER_GROWTH", 2)
     rows = [(n * 37 % 211, text) for n, text in enumerate(borderline_texts())]
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     links = [(a, b, 1) for a, b in combinations(sets, 2) if similarity(sets[a], sets[b]) >= threshold]
