@@ -5,7 +5,7 @@ but those of the earliest document are removed. The array is divided by each win
 of a shorter string inside it. Equal windows have equal anchors, so no match is lost, and consecutive windows mostly
 share theirs, so they travel together as one *segment* of text.
 
-1. Anchors are counted over the corpus. A suffix whose anchor is unique has no match, and needn't be sorted.
+1. Anchors are counted over the corpus. A suffix whose anchor no other document has needn't be sorted.
 2. The other segments go to the bucket of their anchor, whose suffixes are deep-shallow sorted.
 3. Each bucket tells the blocks which windows came too late, and the blocks cut them out.
 
@@ -43,8 +43,9 @@ from kithgraph.llm.arrays import (
 from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.suffix_sort import SuffixSorter
 
-# An anchor with more segments than this in the whole corpus would crowd its bucket.
-CROWDED_SEGMENTS = 1024
+# An anchor with more mentions than this in the whole corpus would crowd its bucket.
+CROWDED_MENTIONS = 1024
+SUFFIXES_PER_MENTION = 512
 SUFFIXES_AT_ONCE = 1 << 16
 CROWDED_SUFFIXES_AT_ONCE = 1 << 18
 _CODEC, _MIN_COMPRESSED_BYTES = pa.Codec("zstd"), 512
@@ -74,7 +75,7 @@ class _Segments(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowded_segments: int = CROWDED_SEGMENTS
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowded_mentions: int = CROWDED_MENTIONS
 ) -> DataFrame:
     """``docs`` without the bytes covered by a string of ``min_bytes`` that a smaller ``doc_id`` has too.
 
@@ -91,20 +92,15 @@ def remove_repeated_passages(
     blocks = TextBlocks(rows, block_bytes)
     buckets = blocks.count
 
-    def anchors_of(block: Block) -> np.ndarray:
-        # Periodic text makes long segments, which must count for all the suffixes they bring to a bucket.
-        segments = _find_segments(block, min_bytes)
-        return np.repeat(segments.anchors, -(-segments.counts // min_bytes))
-
     def send_segments(block: Block, count_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         segments = _find_segments(block, min_bytes)
         totals = count_of(segments.anchors)
-        windows, own_verdict = _sort_within_block(block, segments.at(totals > crowded_segments), min_bytes)
-        outgoing = _Segments.joined([segments.at((totals > 1) & (totals <= crowded_segments)), windows])
+        windows, own_verdict = _sort_within_block(block, segments.at(totals > crowded_mentions), min_bytes)
+        outgoing = _Segments.joined([segments.at((totals > 1) & (totals <= crowded_mentions)), windows])
         messages = [_segment_messages(block, outgoing, buckets, min_bytes), own_verdict]
         return pa.concat_tables(messages, promote_options="default")
 
-    sent = blocks.visit_with_counts(anchors_of, send_segments, _SEGMENTS_SCHEMA)
+    sent = blocks.visit_with_counts(lambda block: _anchor_mentions(block, min_bytes), send_segments, _SEGMENTS_SCHEMA)
     verdicts = sent.groupBy("bucket").applyInArrow(lambda messages: _sort_bucket(messages, min_bytes), _VERDICTS_SCHEMA)
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_RESULT_SCHEMA)])
     cut = blocks.deliver(verdicts, lambda block, received: _cut_out(block, received, min_bytes), schema)
@@ -134,6 +130,14 @@ def _find_segments(block: Block, width: int) -> _Segments:
     return _Segments.joined(parts)
 
 
+def _anchor_mentions(block: Block, width: int) -> np.ndarray:
+    """Each anchor once for every document that has it, and more often if it brings a bucket very many suffixes."""
+    segments = _find_segments(block, width)
+    segments = segments.at(stable_order(segments.anchors >> 24))
+    firsts, _ = runs(segments.anchors, np.searchsorted(block.offsets, segments.starts, "right"))
+    return np.repeat(segments.anchors[firsts], -(-np.add.reduceat(segments.counts, firsts) // SUFFIXES_PER_MENTION))
+
+
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     covered = 1
     while covered < span:

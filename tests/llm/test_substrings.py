@@ -50,11 +50,11 @@ def test_suffixes_are_sorted_and_classed(seed, depth):
     assert class_starts.tolist() == [n for n, key in enumerate(keys) if not n or key != keys[n - 1]]
 
 
-@pytest.mark.parametrize("crowded_segments", [1, 5, 10**6])
-def test_odd_documents_in_many_blocks(spark, crowded_segments):
+@pytest.mark.parametrize("crowded_mentions", [1, 5, 10**6])
+def test_odd_documents_in_many_blocks(spark, crowded_mentions):
     rows = [row[:2] for row in odd_documents()]
     rows += [(1_000, rows[-1][1]), (1_001, "a" * 300_000), (None, rows[-2][1]), *[(1_002, prose("twice", 40))] * 2]
-    found = removed_from(documents(spark, rows), block_bytes=50_000, crowded_segments=crowded_segments)
+    found = removed_from(documents(spark, rows), block_bytes=50_000, crowded_mentions=crowded_mentions)
     assert_same_rows(found, by_brute_force(rows))
 
 
@@ -63,7 +63,7 @@ def test_other_widths_on_text_full_of_short_repeats(spark, width):
     dice = random.Random(width)
     phrases = [prose(n, dice.randint(1, 9), "yb") for n in range(12)]
     rows = [(n, "".join(dice.choices(phrases, k=dice.randrange(12)))) for n in range(80)]
-    found = removed_from(documents(spark, rows), min_bytes=width, crowded_segments=20)
+    found = removed_from(documents(spark, rows), min_bytes=width, crowded_mentions=20)
     assert_same_rows(found, by_brute_force(rows, width))
 
 
