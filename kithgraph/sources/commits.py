@@ -21,8 +21,8 @@ from kithgraph.sources.storage import OwnFolder, StoragePath
 
 WHOLE_TABLE = ""
 
-# By their paths inside a table. File names hold the UUID of their write, so no two runs share one.
-_files_of_this_run: set[str] = set()
+# The full paths of the files and folders that this run has put into tables.
+_made_by_this_run: set[str] = set()
 
 
 class Draft:
@@ -31,22 +31,30 @@ class Draft:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self._table = StoragePath(spark, table_path)
         self._folder = OwnFolder(spark, _work_folder(table_path), "write")
+        self._replaces_only_own = True
         self.path = f"{self._folder.path}/new"
 
     def __enter__(self) -> Draft:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        replaced = set(self._folder.child("old").file_sizes())
-        if replaced <= _files_of_this_run and not self._folder.child("plan.json").exists():
+        if self._replaces_only_own and not self._folder.child("plan.json").exists():
             self._folder.remove()
-            _files_of_this_run.difference_update(replaced)
 
     def commit(self, replaced: Iterable[str]) -> None:
         """Put the files into the table, in place of the given files or folders inside it or of the ``WHOLE_TABLE``."""
-        _files_of_this_run.update(self._folder.child("new").file_sizes())
+        replaced = [name for name in replaced if self._table.child(name).exists()]
+        leaving = {path for name in replaced for path in self._table.child(name).tree()}
+        self._replaces_only_own = leaving <= _made_by_this_run
+        _made_by_this_run.difference_update(leaving)
+        for path, size in self._folder.child("new").tree().items():
+            name = path.removeprefix(self.path)
+            # A file's name is always new, but a folder may only be merged into one that is there already.
+            if size is not None or self._table.path + name in leaving or not self._table.child(name[1:]).exists():
+                _made_by_this_run.add(self._table.path + name)
+
         plan = self._folder.child("plan.draft")
-        plan.write_text(json.dumps([name for name in replaced if self._table.child(name).exists()]))
+        plan.write_text(json.dumps(replaced))
         plan.rename_to(self._folder.child("plan.json"))
         _carry_out(self._folder, self._table)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import logging
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
@@ -194,8 +193,9 @@ class PublishedTable:
         draft.commit(replaced)
 
     def _data_files(self, partition: str = commits.WHOLE_TABLE) -> dict[str, int]:
-        sizes = self._folder.child(partition).file_sizes()
-        return {posixpath.join(partition, file): size for file, size in sizes.items() if file.endswith(".parquet")}
+        """The size of each Parquet file, by its path inside the table."""
+        files = self._folder.child(partition).tree().items()
+        return {path.removeprefix(f"{self.path}/"): size for path, size in files if size and path.endswith(".parquet")}
 
     def _current(self) -> tuple[str, dict[str, Any]] | None:
         """The table's folder and description. Between the two renames that replace it, they are the draft's."""

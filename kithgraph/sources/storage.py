@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from functools import cache
 from typing import Any
 
@@ -46,16 +47,16 @@ class StoragePath:
         depth = pattern.count("/") + 1
         return [self.child("/".join(entry.getPath().toString().split("/")[-depth:])) for entry in found]
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of every file at any depth inside this folder, by its relative path."""
-        sizes = {}
-        for entry in self._files.listStatus(self._path) if self.exists() else []:
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                sizes |= {f"{name}/{file}": size for file, size in self.child(name).file_sizes().items()}
-            else:
-                sizes[name] = entry.getLen()
-        return sizes
+    def tree(self) -> dict[str, int | None]:
+        """This path and all inside it, each with its size if it is a file; nothing if it doesn't exist."""
+
+        def walk(status: Any, path: str) -> Iterator[tuple[str, int | None]]:
+            is_folder = status.isDirectory()
+            yield path, None if is_folder else status.getLen()
+            for entry in self._files.listStatus(status.getPath()) if is_folder else ():
+                yield from walk(entry, f"{path}/{entry.getPath().getName()}")
+
+        return dict(walk(self._files.getFileStatus(self._path), self.path)) if self.exists() else {}
 
     def read_text(self) -> str:
         return self.read_bytes().decode()

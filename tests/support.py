@@ -143,7 +143,7 @@ def stop_before_commit(*tables):
 
 def as_a_new_run():
     """Inside this block, everything written so far is the work of an earlier run."""
-    return mock.patch.object(commits, "_files_of_this_run", set())
+    return mock.patch.object(commits, "_made_by_this_run", set())
 
 
 def values_on_disk(folder, pattern="**/*.parquet"):

@@ -128,6 +128,13 @@ def test_files_of_an_earlier_run_leave_the_table_but_are_not_deleted(spark, tabl
     assert seen_by_plain_readers(table) == [0, 1, 2] and ids_in(spark.read.parquet(f"{superseded}/old")) == [0]
 
 
+def test_not_even_an_empty_folder_of_the_caller_is_deleted(spark, table):
+    Path(table.path).mkdir()
+    table.replace(spark.range(2))
+    (superseded,) = table.superseded_folders()
+    assert seen_by_plain_readers(table) == [0, 1] and Path(superseded, "old").is_dir()
+
+
 def test_a_folder_with_other_files_is_left_alone(spark, table):
     spark.range(2).write.parquet(table.path)
     with pytest.raises(FileExistsError):
