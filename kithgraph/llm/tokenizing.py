@@ -60,7 +60,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_documents(
     batches: Iterable[pa.RecordBatch], tokenizer_path: str, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For a few megabytes of text at a time: the ``doc_id``s, all their token ids, and how many each document has.
+    """For a megabyte of text at a time: the ``doc_id``s, all their token ids, and how many each document has.
 
     Every document ends with ``end_id``; a null text counts as empty.
     """
