@@ -50,6 +50,8 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" describes the layout around the article, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to convert a number with thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _BREAK = "\0"
 
 
@@ -155,7 +157,8 @@ class Page:
         self._add_text(html[position:])
 
     def _add_text(self, raw: str) -> None:
-        text, parent = unescape(raw), self._open[-1]
+        text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        parent = self._open[-1]
         self._pieces.append(text)
         if trimmed := text.strip():
             parent.content.append(trimmed)
