@@ -40,14 +40,16 @@ class Block:
 
 
 class TextBlocks:
-    """Rows of ``doc_id``, ``text`` and any other columns, hashed by id into blocks of about ``block_bytes``."""
+    """Rows of ``doc_id``, ``text`` and any other columns, hashed into blocks of about ``block_bytes``.
+
+    The hash is of id and text together, so neither a hot id nor a large group of copies crowds a block.
+    """
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         prepare_workers(rows.sparkSession)
         total = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L)").first()[0]
         self.count = group_count(rows.sparkSession, total or 0, block_bytes)
-        draw = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-        self._rows = rows.withColumn("block", F.pmod(draw, F.lit(self.count)).cast("int"))
+        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
 
     def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""

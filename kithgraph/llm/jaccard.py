@@ -93,9 +93,9 @@ def jaccard_join(
     described = sets.where("prefix IS NOT NULL").withColumnRenamed("doc_id", "id")
     originals = materialize_lookup(described.groupBy("digest").agg(F.min("id").alias("id")))
     members = _tile_members(described.join(originals, ["digest", "id"], "left_semi"), least)
-    links, labels = _link(described, members, least, cell_side)
-
     represented = hot_key_join(sets.select("doc_id", "n_shingles", "digest"), originals, "digest", "left")
+    links, labels = _link(described, members, _bridges(sets, represented), least, cell_side)
+
     documents = hot_key_join(represented.withColumn("id", F.coalesce("id", "doc_id")), labels, "id", "left")
     component = "if(doc_id IS NULL, NULL, coalesce(component, id)) AS component_id"
     return NearDuplicates(documents.selectExpr("doc_id", "n_shingles", component), links)
@@ -108,8 +108,16 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
-def _link(sets: DataFrame, members: DataFrame, least: Fraction, cell_side: int) -> tuple[DataFrame, DataFrame]:
-    """The verified links, and ``id`` and ``component`` of every document that has one."""
+def _bridges(sets: DataFrame, represented: DataFrame) -> DataFrame:
+    """Edges from each id with several rows to the documents that take part for those, whose groups it connects."""
+    repeated = sets.groupBy("doc_id").count().where("count > 1")
+    return hot_key_join(represented, repeated, "doc_id", "left_semi").selectExpr("doc_id AS src", "id AS dst")
+
+
+def _link(
+    sets: DataFrame, members: DataFrame, bridges: DataFrame, least: Fraction, cell_side: int
+) -> tuple[DataFrame, DataFrame]:
+    """The verified links, and ``id`` and ``component`` of every document that has one or is on one of ``bridges``."""
     signatures = sets.select("id", "n_shingles", "n_shared", "bitmap")
     verdicts = ScratchTable(sets.sparkSession)
 
@@ -124,14 +132,17 @@ def _link(sets: DataFrame, members: DataFrame, least: Fraction, cell_side: int)
     def links() -> DataFrame:
         return verdicts.read().where("is_link").select("src", "dst", "similarity")
 
+    def components() -> DataFrame:
+        return materialize(component_labels(links().drop("similarity").union(bridges)))
+
     try_pairs(choose_leaders(members.withColumn("party", F.col("id")), by="commonness"), partners=sys.maxsize)
-    labels = materialize(component_labels(links()))
+    labels = components()
     partners, marked = PARTNER_GROWTH, members.withColumn("is_pending", F.lit(True))
     while True:
         parties = marked.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id"))
         tried, found = try_pairs(choose_probes(parties, "is_pending IS NOT NULL"), partners)
         if found["links"]:
-            labels = materialize(component_labels(links()))
+            labels = components()
         if not found["unfinished"]:
             return links(), labels
         pending = tried.where(_IS_UNFINISHED).selectExpr("explode(array(src, dst)) AS id", "true AS is_pending")

@@ -23,11 +23,12 @@ CELL_SIDE = 512
 def distinct_tiles(postings: DataFrame) -> DataFrame:
     """Of rows of ``tile`` and ``id``, those of tiles with several members, with their number as ``tile_size``.
 
-    Near copies meet in many tiles. Of tiles with the same members, known by a 128-bit hash, one is kept.
+    Near copies meet in many tiles. Of tiles with the same members, known by a 96-bit hash, one is kept.
     """
-    fingerprints = [F.expr(f"bit_xor(xxhash64({seed}, id)) AS members_{seed}") for seed in (0, 1)]
+    # An id that a tile holds twice cancels out of the XOR, but not out of the sum.
+    fingerprints = F.expr("bit_xor(xxhash64(id)) AS members_xor"), F.expr("sum(hash(id)) AS members_sum")
     tiles = postings.groupBy("tile").agg(F.count("*").alias("tile_size"), *fingerprints).where("tile_size > 1")
-    kept = tiles.groupBy("tile_size", "members_0", "members_1").agg(F.min("tile").alias("tile"))
+    kept = tiles.groupBy("tile_size", "members_xor", "members_sum").agg(F.min("tile").alias("tile"))
     return hot_key_join(postings, materialize_lookup(kept.select("tile", "tile_size")), "tile")
 
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from kithgraph.llm import jaccard, reports, reports_sql
+from kithgraph.llm.blocks import TextBlocks
 from kithgraph.llm.jaccard import drop_near_duplicates, jaccard_join
-from kithgraph.llm.tiles import choose_probes, compare_in_cells
+from kithgraph.llm.tiles import choose_probes, compare_in_cells, distinct_tiles
 from tests.brute_force import component_of
 from tests.llm.corpus import assert_matches_corpus_sql, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, lose_executor_data, rows_of
@@ -69,6 +70,23 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([None, 5, 5, 8, 9, 1])
 
 
+def test_an_id_with_two_texts_joins_the_copies_of_both(spark):
+    one, other = prose(1, 30), prose(2, 30)
+    found = jaccard_join(documents(spark, [(3, one), (5, one), (5, other), (5, other.upper()), (7, other), (9, "x")]))
+    assert sorted(rows_of(found.documents, "doc_id", "component_id")) == [(3, 3), *[(5, 3)] * 3, (7, 3), (9, 9)]
+
+
+def test_tiles_that_differ_only_in_a_repeated_id_are_both_kept(spark):
+    postings = [(1, 5), (1, 5), (1, 7), (2, 6), (2, 6), (2, 7), (3, 7), (3, 6), (3, 6)]
+    assert set(rows_of(distinct_tiles(frame(spark, postings, "tile bigint, id bigint")), "tile")) == {(1,), (2,)}
+
+
+def test_the_texts_of_a_hot_id_are_spread_over_the_blocks(spark):
+    blocks = TextBlocks(documents(spark, [(n if n % 3 else 0, prose(n, 20)) for n in range(3_000)]), 20_000)
+    sizes = rows_of(blocks.visit(lambda block: pa.table({"size": [len(block.ids)]}), "size long"))
+    assert max(sizes)[0] < 2 * 3_000 / blocks.count
+
+
 def test_no_documents(spark):
     found = jaccard_join(documents(spark, []))
     assert found.documents.isEmpty() and found.links.isEmpty()
