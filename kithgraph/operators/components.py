@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
-from kithgraph.joins import hot_key_join
+from kithgraph.joins import broadcast_if_few, hot_key_join
 from kithgraph.operators.adjacency import Adjacency
-from kithgraph.scratch import materialize
+from kithgraph.scratch import materialize, materialize_counted
 
 MERGE_RADIUS = 4
 
@@ -32,19 +32,19 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` of every vertex that an edge joins to another."""
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     adjacency = _closed_neighbourhoods(edges)
     while adjacency.edge_count or not merges:
         with adjacency:
-            merges.append(materialize(_leaders(adjacency, seed=len(merges))))
+            merges.append(materialize_counted(_leaders(adjacency, seed=len(merges))))
             pairs = adjacency.edges.where("src < id").selectExpr("src", "id AS dst")
-            adjacency = _closed_neighbourhoods(_renamed(pairs, merges[-1]))
+            adjacency = _closed_neighbourhoods(_renamed(pairs, broadcast_if_few(*merges[-1])))
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        roots = apply_merges(merge, roots)
-    roots = materialize(roots)
-    smallest = roots.groupBy("component").agg(F.min("id").alias("smallest"))
+    roots, count = merges.pop()
+    for merge, vertex_count in reversed(merges):
+        roots, count = apply_merges(merge, broadcast_if_few(roots, count)), vertex_count
+    roots = materialize(roots) if merges else roots
+    smallest = broadcast_if_few(roots.groupBy("component").agg(F.min("id").alias("smallest")), count)
     return hot_key_join(roots, smallest, "component").selectExpr("id", "smallest AS component")
 
 
