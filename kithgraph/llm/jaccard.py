@@ -133,7 +133,7 @@ def _link(
         return verdicts.read().where("is_link").select("src", "dst", "similarity")
 
     def components() -> DataFrame:
-        return materialize(component_labels(links().drop("similarity").union(bridges)))
+        return materialize_lookup(component_labels(links().drop("similarity").union(bridges)))
 
     try_pairs(choose_leaders(members.withColumn("party", F.col("id")), by="commonness"), partners=sys.maxsize)
     labels = components()
@@ -153,10 +153,9 @@ def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each document in the tiles of its prefix: ``at_home`` in its own size band, and as a guest in the one below."""
     # Bands are a little wider than they need be, so that rounding can't put similar sizes two bands apart.
     band = f"floor(ln(n_shingles) / {math.log(1.001 / least)}D)"
-    shared = distinct_tiles(sets.select("id", F.explode("prefix").alias("tile")))
-    sized = shared.join(sets.select("id", "n_shingles", "commonness"), "id")
+    shared = distinct_tiles(sets.select("id", "n_shingles", "commonness", F.explode("prefix").alias("tile")))
     visits = f"stack(2, xxhash64(tile, {band}), true, xxhash64(tile, {band} - 1), false) AS (tile, at_home)"
-    return materialize(sized.selectExpr("id", "commonness", visits))
+    return materialize(shared.selectExpr("id", "commonness", visits))
 
 
 def _describe_sets(block: Block, count_of: Callable[[np.ndarray], np.ndarray], width: int, least: Fraction) -> pa.Table:

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from kithgraph import joins
 from kithgraph.llm import jaccard, reports, reports_sql
 from kithgraph.llm.blocks import TextBlocks
 from kithgraph.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -39,8 +40,11 @@ def test_groups_match_their_sql(request, spark, data):
     assert_matches_corpus_sql(groups, data_dir, reports_sql.NEAR_DUPLICATE_GROUPS)
 
 
-@pytest.mark.parametrize("threshold, width", [(0.8, 5), (0.9, 2)])
-def test_no_link_is_lost_in_small_blocks_and_cells_even_with_executors_lost(spark, monkeypatch, threshold, width):
+@pytest.mark.parametrize("threshold, width, broadcast_rows", [(0.8, 5, joins.MAX_BROADCAST_ROWS), (0.9, 2, 0)])
+def test_no_link_is_lost_in_small_blocks_and_cells_even_with_executors_lost(
+    spark, monkeypatch, threshold, width, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     materialize = jaccard.materialize
     monkeypatch.setattr(jaccard, "materialize", lambda rows: lose_executor_data(spark) or materialize(rows))
     monkeypatch.setattr(jaccard, "PARTNER_GROWTH", 2)
