@@ -35,7 +35,7 @@ from kithgraph.llm.arrays import bounded_slices, bytes_of, offsets_of, ranges, r
 from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.shingles import shingle_sets
 from kithgraph.llm.tiles import CELL_SIDE, choose_leaders, choose_probes, compare_in_cells, distinct_tiles
-from kithgraph.operators.components import component_labels
+from kithgraph.operators.components import apply_merges, component_labels
 from kithgraph.scratch import ScratchTable, materialize, materialize_counted, materialize_lookup
 
 BITMAP_BITS = 1024
@@ -132,23 +132,29 @@ def _link(
     def links() -> DataFrame:
         return verdicts.read().where("is_link").select("src", "dst", "similarity")
 
-    def components() -> DataFrame:
-        return materialize_lookup(component_labels(links().drop("similarity").union(bridges)))
-
     try_pairs(choose_leaders(members.withColumn("party", F.col("id")), by="commonness"), partners=sys.maxsize)
-    labels = components()
+    labels = materialize_lookup(component_labels(links().drop("similarity").union(bridges)))
     partners, marked = PARTNER_GROWTH, members.withColumn("is_pending", F.lit(True))
     while True:
         parties = marked.join(labels, "id", "left").withColumn("party", F.coalesce("component", "id"))
         tried, found = try_pairs(choose_probes(parties, "is_pending IS NOT NULL"), partners)
         if found["links"]:
-            labels = components()
+            labels = _with_more_links(labels, tried.where("is_link").select("src", "dst"))
         if not found["unfinished"]:
             return links(), labels
         pending = tried.where(_IS_UNFINISHED).selectExpr("explode(array(src, dst)) AS id", "true AS is_pending")
         partners, marked = partners * PARTNER_GROWTH, members.join(pending.distinct(), "id", "left")
 
 
+def _with_more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after further links. Each group found so far is searched as a single vertex."""
+    for end in ("src", "dst"):
+        labelled = hot_key_join(links, labels, {end: "id"}, "left")
+        links = labelled.withColumn(end, F.coalesce("component", end)).drop("component")
+    merges = materialize_lookup(component_labels(links))
+    return materialize_lookup(apply_merges(labels, merges).union(merges.join(labels, "id", "left_anti")))
+
+
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each document in the tiles of its prefix: ``at_home`` in its own size band, and as a guest in the one below."""
     # Bands are a little wider than they need be, so that rounding can't put similar sizes two bands apart.
