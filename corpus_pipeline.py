@@ -12,25 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm.jaccard import drop_near_duplicates
-from kithgraph.llm.language import fit_language_model, identify_language
+from kithgraph.llm.language import UNDETERMINED, fit_language_model, identify_language
 from kithgraph.llm.mixing import mixed_documents, plan_mix
 from kithgraph.llm.reports import SOURCE_WEIGHTS, is_held_out, packing_layout, read_corpus_table
 from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.words import NON_SPACE
 from kithgraph.scratch import scratch_folder, scratch_scope
 
-# Each regression aims at 1 for its own language and 0 for the rest, so below one half no language claims a text.
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is null, has no letter, or resembles none of the languages named in ``lang``.
+    """Drop the documents whose text is null, has no letter, or is in a script that no language in ``lang`` uses.
 
     The model is learned from the documents themselves. One whose own ``lang`` is null is judged like any other.
+    The model's score is no ground for dropping, as it is low for clean texts that are very short or very long.
     """
     model = fit_language_model(docs.where(~is_held_out()))
-    scored = identify_language(docs.select("text", F.struct("*").alias("doc")), model)
-    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    named = identify_language(docs.select("text", F.struct("*").alias("doc")), model, known_scripts_only=True)
+    return named.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ tells it from the rest.
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ MAX_GRAM = 4
 GRAM_BITS = 16
 TEXTS_PER_PRODUCT = 32
 FITTING_SHARES = 8
+# A text is written in the scripts that have this share of its letters; fewer are a quoted name or a formula.
+MIN_SCRIPT_SHARE = 0.1
 _STRATUM_SIZE = 8
 _CHARS_AT_ONCE = 1 << 20
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -35,11 +40,15 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``landmarks`` holds a text's presence bits in each row, ``coefficients`` its weight for each language."""
+    """``landmarks`` holds a text's presence bits in each row, ``coefficients`` its weight for each language.
+
+    ``scripts`` names the writing systems that the examples are written in.
+    """
 
     languages: tuple[str, ...]
     landmarks: np.ndarray
     coefficients: np.ndarray
+    scripts: frozenset[str] = frozenset()
 
     def gram_weights(self) -> np.ndarray:
         """Landmarks times coefficients. A text's presence vector times this sums its weighted kernel values."""
@@ -62,30 +71,36 @@ def fit_language_model(
         return LanguageModel((), np.zeros((0, 1 << (GRAM_BITS - 3)), np.uint8), np.zeros((0, 0)))
 
     landmarks = _landmarks(sample, landmark_count)
-    sums = _normal_equations(sample, landmarks, languages)
+    sums, scripts = _summarise(sample, landmarks, languages)
     gram, moments = sums[:, : len(landmarks)], sums[:, len(landmarks) :]
     basis = _unit_rows(np.unpackbits(landmarks, axis=1))
     coefficients = np.linalg.lstsq(gram + ridge * (basis @ basis.T), moments, rcond=1e-12)[0]
-    return LanguageModel(languages, landmarks, coefficients)
+    return LanguageModel(languages, landmarks, coefficients, scripts)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, known_scripts_only: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred``, from the whole ``text`` alone, and its regression's output from 0 to 1 as ``score``.
 
-    A text in none of the model's languages scores near 0. One that is null or has no letter is ``und`` with score
-    0. The first language in code-point order wins a tie. All rows are kept, and columns of these names replaced.
+    The score is low for a text in none of the model's languages, but also falls for very short and very long ones.
+    A text that is null or has no letter is ``und`` with score 0, and with ``known_scripts_only`` so is one written in
+    none of the model's scripts. The first language in code-point order wins a tie. All rows are kept, and columns of
+    these names replaced.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     prepare_workers(docs.sparkSession)
-    weights, languages = model.gram_weights(), model.languages
+    weights, languages, scripts = model.gram_weights(), model.languages, model.scripts
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         outputs = np.zeros((len(texts), len(languages)))
         for start, vectors in _vector_batches(texts):
             outputs[start : start + len(vectors)] = vectors @ weights
-        best = pa.array(outputs.argmax(axis=1), mask=texts.is_null().to_numpy(zero_copy_only=False))
+        unknown = texts.is_null().to_numpy(zero_copy_only=False)
+        if known_scripts_only:
+            unknown = np.array([scripts.isdisjoint(scripts_of(text.as_py() or "")) for text in texts], bool)
+            outputs[unknown] = 0
+        best = pa.array(outputs.argmax(axis=1), mask=unknown)
         fields = [pa.array(languages).take(best), pa.array(outputs.max(axis=1).clip(0, 1))]
         return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
@@ -107,6 +122,25 @@ def presence(texts: Sequence[str | None]) -> np.ndarray:
     return found
 
 
+def scripts_of(text: str) -> set[str]:
+    """The writing systems, such as ``LATIN``, that each have ``MIN_SCRIPT_SHARE`` or more of a text's letters."""
+    letters: Counter[str] = Counter()
+    for start in range(0, len(text), _CHARS_AT_ONCE):
+        counts = np.bincount(np.frombuffer(text[start : start + _CHARS_AT_ONCE].encode("utf-32-le"), np.uint32))
+        codes = np.flatnonzero(counts)
+        for code, count in zip(codes.tolist(), counts[codes].tolist()):
+            if script := _script(code):
+                letters[script] += count
+    return {script for script, count in letters.items() if count / letters.total() >= MIN_SCRIPT_SHARE}
+
+
+@cache
+def _script(code: int) -> str | None:
+    """The first word in the Unicode name of a letter's plain form; none for any other character."""
+    char = chr(code)
+    return unicodedata.name(unicodedata.normalize("NFKC", char)[0], "UNNAMED").split()[0] if char.isalpha() else None
+
+
 def _sample(examples: DataFrame, per_language: int, seed: int) -> DataFrame:
     """The rows with the lowest hashes in each of a language's strata, which keep a common language from one task.
 
@@ -130,8 +164,10 @@ def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
     return np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
 
 
-def _normal_equations(sample: DataFrame, landmarks: np.ndarray, languages: tuple[str, ...]) -> np.ndarray:
-    """``K'[K Y]``, for the kernel ``K`` of the examples with the landmarks and their one-hot languages ``Y``."""
+def _summarise(
+    sample: DataFrame, landmarks: np.ndarray, languages: tuple[str, ...]
+) -> tuple[np.ndarray, frozenset[str]]:
+    """``K'[K Y]``, for the examples' kernel ``K`` with the landmarks and one-hot languages ``Y``, and their scripts."""
 
     def share_of_sums(examples: pa.Table) -> pa.Table:
         free_worker_memory()
@@ -139,11 +175,13 @@ def _normal_equations(sample: DataFrame, landmarks: np.ndarray, languages: tuple
         basis = _unit_rows(np.unpackbits(landmarks, axis=1))
         kernel = np.vstack([vectors @ basis.T for _, vectors in _vector_batches(examples["text"])]).astype(np.float64)
         one_hot = examples["lang"].to_numpy()[:, None] == np.array(languages, object)
-        return pa.table({"sums": [(kernel.T @ np.hstack([kernel, one_hot])).tobytes()]})
+        scripts = {script for text in examples["text"] for script in scripts_of(text.as_py())}
+        return pa.table({"sums": [(kernel.T @ np.hstack([kernel, one_hot])).tobytes()], "scripts": [" ".join(scripts)]})
 
     dealt = sample.withColumn("share", F.col("rank") % FITTING_SHARES).repartition(4 * FITTING_SHARES, "share")
-    shares = dealt.groupBy("share").applyInArrow(share_of_sums, "sums binary").collect()
-    return sum(np.frombuffer(sums).reshape(len(landmarks), -1) for sums in sorted(row.sums for row in shares))
+    shares = dealt.groupBy("share").applyInArrow(share_of_sums, "sums binary, scripts string").collect()
+    total = sum(np.frombuffer(sums).reshape(len(landmarks), -1) for sums in sorted(row.sums for row in shares))
+    return total, frozenset(script for row in shares for script in row.scripts.split())
 
 
 def _vector_batches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:

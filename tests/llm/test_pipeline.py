@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import random
+import string
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -31,6 +33,24 @@ def test_texts_without_a_language_go_and_clean_ones_stay(after):
     assert texts >= {row[1] for row in ROWS if row[2]} and not texts & {None, "", "12345 !!! ... 67"}
 
 
+def test_clean_texts_stay_and_foreign_scripts_go_whatever_their_length(spark, odd_corpus_dir):
+    # Made up for the test: four languages of random syllables, and random Cyrillic words.
+    dice = random.Random(0)
+    syllables = {lang: ["".join(dice.choices(string.ascii_lowercase, k=2)) for _ in range(60)] for lang in "abcd"}
+
+    def text(parts, words):
+        return " ".join("".join(dice.choices(parts, k=dice.randint(1, 3))) for _ in range(words))
+
+    clean = [(text(parts, 60), lang) for lang, parts in syllables.items() for _ in range(20)]
+    clean += [(text(parts, 1), None) for parts in syllables.values() for _ in range(5)]
+    clean += [(text(syllables["a"], 500_000), None), (text(syllables["b"], 40) + " где", "b")]
+    foreign = [(text("абвгдежзик", words), None) for words in (1, 100)] + [(text("абвгд", 500_000) + " ok", None)]
+    rows = [(n, *row) for n, row in enumerate(clean + foreign)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd_corpus_dir).select("doc_id")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_one_of_each_group_stays(after):
     near_copies = [row[0] for row in ROWS if row[1] and (row[1] == prose("original", 200) or "new" in row[1])]
     assert len(near_copies) == 12
