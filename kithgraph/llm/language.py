@@ -60,8 +60,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a seeded sample of at most ``per_language`` rows of each language.
 
-    The languages share ``landmark_count`` landmarks evenly; allow a few dozen for each. Rows whose language is null
-    or whose text has no letter are left out. Without any example, the model calls every text undetermined.
+    The languages share ``landmark_count`` landmarks evenly, and each gets at least one; allow a few dozen for each.
+    Rows whose language is null or whose text has no letter are left out. Without any example, the model calls every
+    text undetermined.
     """
     prepare_workers(examples.sparkSession)
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -70,7 +71,7 @@ def fit_language_model(
     if not languages:
         return LanguageModel((), np.zeros((0, 1 << (GRAM_BITS - 3)), np.uint8), np.zeros((0, 0)))
 
-    landmarks = _landmarks(sample, landmark_count)
+    landmarks = _landmarks(sample, max(landmark_count, len(languages)))
     sums, scripts = _summarise(sample, landmarks, languages)
     gram, moments = sums[:, : len(landmarks)], sums[:, len(landmarks) :]
     basis = _unit_rows(np.unpackbits(landmarks, axis=1))
@@ -144,13 +145,14 @@ def _script(code: int) -> str | None:
 def _sample(examples: DataFrame, per_language: int, seed: int) -> DataFrame:
     """The rows with the lowest hashes in each of a language's strata, which keep a common language from one task.
 
-    They are found without their texts, so that no task sorts the corpus.
+    They are found without their texts, so that no task sorts the corpus. A language's ``rank`` runs from 1 without
+    gaps, however many of its strata are empty, so that taking the lowest ranks serves all languages alike.
     """
     strata = math.ceil(per_language / _STRATUM_SIZE)
     drawn = examples.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
     draws = drawn.select("lang", "draw", F.pmod("draw", F.lit(strata)).alias("stratum")).distinct()
     lowest = top_per_key(draws, ["lang", "stratum"], ["draw"], per_language // strata)
-    ranked = lowest.selectExpr("lang", "draw", f"rank * {strata} + stratum AS rank")
+    ranked = top_per_key(lowest, ["lang"], ["rank", "stratum"], per_language).drop("stratum")
     return drawn.join(F.broadcast(ranked), ["lang", "draw"]).dropDuplicates(["lang", "rank"]).drop("draw")
 
 

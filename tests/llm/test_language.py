@@ -69,6 +69,21 @@ def test_the_sample_and_the_landmarks_are_bounded(spark):
     assert len(fit_language_model(examples, landmark_count=6).landmarks) == 6
 
 
+def test_a_rare_language_gets_its_share_of_the_landmarks(spark):
+    common = [(prose(f"{lang}{n}", 12), lang) for lang in "abcd" for n in range(500)]
+    # Both texts hash to late strata of the sample.
+    rare = [prose(n, 30, "yb") for n in (6, 7)]
+    model = fit_language_model(frame(spark, common + [(text, "yb") for text in rare], EXAMPLES_SCHEMA))
+    assert len(model.landmarks) == 256
+    assert set(map(bytes, np.packbits(presence(rare), axis=1))) <= set(map(bytes, model.landmarks))
+    unseen = documents(spark, [(n, prose(100 + n, 30, "yb")) for n in range(20)])
+    assert set(rows_of(identify_language(unseen, model), "lang_pred")) == {("yb",)}
+
+
+def test_every_language_has_a_landmark_however_few_are_asked_for(spark):
+    assert len(fit_language_model(frame(spark, EXAMPLES, EXAMPLES_SCHEMA), landmark_count=1).landmarks) == 2
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = {row[0]: row[2] for row in read_rows(medium_dir, "documents")}
     found = reports.document_languages(spark, medium_dir).collect()
