@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm.jaccard import drop_near_duplicates
 from kithgraph.llm.language import UNDETERMINED, fit_language_model, identify_language
 from kithgraph.llm.mixing import mixed_documents, plan_mix
-from kithgraph.llm.reports import SOURCE_WEIGHTS, is_held_out, packing_layout, read_corpus_table
+from kithgraph.llm.reports import SOURCE_WEIGHTS, is_held_out, read_corpus_table, training_sequences
 from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.words import NON_SPACE
 from kithgraph.scratch import scratch_folder, scratch_scope
@@ -52,8 +52,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence. A null or empty text is one end token."""
-    return packing_layout(docs)
+    """Move the token ``ids`` of every piece of every copy to their place in a training sequence.
+
+    There is a row for each piece, and a sequence's rows lie together in order. A null or empty text is one end token.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [

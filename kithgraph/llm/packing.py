@@ -88,6 +88,22 @@ def pack(items: DataFrame, capacity: int, items_per_node: int = ITEMS_PER_NODE)
         first_node, nodes = first_node + nodes, math.ceil(nodes / FAN_IN)
 
 
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``pack``, for the rows of ``split_into_pieces`` with their ``ids``. A sequence's rows lie together in order.
+
+    Only narrow rows are packed, and the ids are joined on by a digest. ``pieces`` is computed twice, so it must be
+    repeatable; that spares the disk a copy of all tokens.
+    """
+    digest = "unhex(sha2(concat(binary(concat_ws(':', doc_id, piece, '')), ids), 256))"
+    keyed = pieces.withColumn("piece_digest", F.expr(digest))
+    tokens = keyed.select("piece_digest", "ids").dropDuplicates(["piece_digest"])
+    placed = pack(keyed.drop("ids"), capacity).join(tokens.hint("merge"), "piece_digest").drop("piece_digest")
+    # A full piece is a sequence already, and need not move again.
+    is_full = F.col("length") == capacity
+    gathered = placed.where(~is_full).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return placed.where(is_full).unionByName(gathered)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces, one row per ``sequence_id``: its ``ids``, and the ``lengths`` that attention masks need."""
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, length, ids))) AS parts"))

@@ -12,7 +12,7 @@ from kithgraph.llm.embeddings import embedding_duplicates
 from kithgraph.llm.jaccard import jaccard_join
 from kithgraph.llm.language import fit_language_model, identify_language
 from kithgraph.llm.mixing import plan_mix
-from kithgraph.llm.packing import pack, split_into_pieces
+from kithgraph.llm.packing import pack, pack_pieces, split_into_pieces
 from kithgraph.llm.quality import apply_quality_rules, learn_quality_rules
 from kithgraph.llm.site_templates import extract_main_text
 from kithgraph.llm.substrings import remove_repeated_passages
@@ -100,6 +100,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of any documents with their token ``ids`` and a checksum of them, sequence by sequence."""
+    pieces = split_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def is_held_out() -> Column:
     """Whether a document is among the quarter that models don't learn from; one without an id is not."""
     return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")

@@ -3,11 +3,16 @@
 import random
 import string
 from collections import Counter
+from itertools import accumulate, groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from kithgraph.llm.reports import PACKING_TOKENIZER
+from kithgraph.llm.tokenizing import tokenizer_file
 from kithgraph.scratch import materialize
 from tests.llm.corpus import DOCUMENTS_SCHEMA, odd_documents, prose, with_clashing_columns
 from tests.support import arrow_table, frame
@@ -71,6 +76,21 @@ def test_the_mix_repeats_documents_and_every_copy_is_packed(after):
     assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == copies
 
 
+def test_the_sequences_hold_every_token_of_the_mix_in_order(after):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), Counter()
+    for doc in after["source_mixing"]:
+        ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 0], "<u4")
+        ends = range(len(ids), 0, -2048)[::-1]
+        expected.update((doc.doc_id, n, ids[max(0, end - 2048) : end].tobytes()) for n, end in enumerate(ends))
+    assert Counter((row.doc_id, row.piece, bytes(row.ids)) for row in after["packing"]) == expected
+
+    sequences = [list(rows) for _, rows in groupby(after["packing"], lambda row: row.sequence_id)]
+    assert len(sequences) == len({row.sequence_id for row in after["packing"]})
+    for rows in sequences:
+        *offsets, total = accumulate((row.length for row in rows), initial=0)
+        assert [row.offset for row in rows] == offsets and total <= 2048
+
+
 def test_an_empty_corpus(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS_SCHEMA), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
