@@ -92,11 +92,12 @@ class Page:
         """The hashes of all block elements with text. They depend on element names and text, not on attributes."""
         return {element.digest for element in self._elements if element.name in BLOCKS}
 
-    def main_text(self, fixed: Container[int] = (), rotating: Container[int] = ()) -> str:
+    def main_text(self, fixed: Container[int] = (), rotating: Container[int] = (), rare: Container[int] = ()) -> str:
         """The article's blocks, one a line, once the site's template and other page furniture are deleted.
 
-        Subtrees in ``fixed`` go wherever they are. Those in ``rotating`` stay if they are prose or lie inside a
-        marked article, since articles too share passages.
+        Subtrees in ``fixed`` go wherever they are. The others stay inside a marked article, since articles too share
+        passages. Without one, they go if they are boxes beside the page's own text; amid that text, only those in
+        ``rotating`` that aren't prose go.
         """
         stays = bytearray([True]) * len(self._pieces)
         _delete(stays, [element for element in self._elements if element.digest in fixed])
@@ -104,8 +105,10 @@ class Page:
         article = self._article(stays)
         inside = [element for element in self._elements if article.holds(element) and element is not article]
         if article.role != "article":
+            recurring = [element for element in inside if element.digest in rotating or element.digest in rare]
             _delete(stays, [element for element in inside if element.digest in rotating and not element.has_prose])
             _delete(stays, [element for element in inside if _is_menu(element)])
+            _delete(stays, self._beside_own_text(recurring, article, inside, stays))
         # Of a header only the headings belong to the article, and only if the header does.
         headings = [each for each in inside if each.name in HEADINGS and article is not self._root]
         rescued = [stays[heading.start : heading.stop] for heading in headings]
@@ -117,6 +120,22 @@ class Page:
         blocks = "".join(piece for piece, kept in pieces if kept or piece == _BREAK).split(_BREAK)
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
+    def _beside_own_text(
+        self, recurring: list[Element], article: Element, inside: list[Element], stays: bytearray
+    ) -> list[Element]:
+        """The recurring boxes outside the smallest box that holds all text which is the page's own."""
+        own = bytearray(stays)
+        _delete(own, recurring)
+        paragraphs = (each for each in inside if each.name in PROSE and each.name not in HEADINGS)
+        if not recurring or not any(own[each.start] for each in paragraphs):
+            return []
+        places = [n for n in range(article.start, article.stop) if own[n] and self._pieces[n].strip(_BREAK).strip()]
+        # What has most of a page's text is its article, even if other pages reprint it.
+        places += [n for each in recurring if 2 * each.chars > self._root.chars for n in (each.start, each.stop - 1)]
+        span = Element("", min(places, default=article.start), stop=max(places, default=article.stop) + 1)
+        body = next((each for each in inside if each.name not in PROSE and each.holds(span)), article)
+        return [each for each in recurring if each.name not in PROSE and not each.has_title and not body.holds(each)]
+
     def _is_furniture(self, element: Element) -> bool:
         return element.role == "furniture" and not self._is_wrapper(element)
 

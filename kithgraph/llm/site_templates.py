@@ -20,17 +20,20 @@ from kithgraph.scratch import materialize, materialize_measured
 
 # Templates of up to this size are broadcast; larger ones are joined with the pages by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
+# A longer template isn't handed to each of its host's pages, but matched with their subtrees by a join.
+MAX_LISTED_SUBTREES = 2048
 # Every page reports this hash, which no subtree has, so its count is the host's number of pages.
 _ANY_PAGE = -1
+_KINDS = ("fixed", "rotating", "rare")
 
 
 def find_templates(
-    pages: DataFrame, min_pages: int = 4, rotating_share: float = 0.02, fixed_share: float = 0.8
+    pages: DataFrame, min_pages: int = 4, rotating_share: float = 0.02, fixed_share: float = 0.8, many_pages: int = 100
 ) -> DataFrame:
-    """Per ``host``, the hashes of the subtrees on at least ``min_pages`` of its pages, from ``url`` and ``html``.
+    """A row of ``host``, ``subtree`` and ``kind`` for every subtree on at least ``min_pages`` of a host's pages.
 
-    ``fixed`` subtrees are on ``fixed_share`` of the host's pages, like its footer; ``rotating`` ones are on
-    ``rotating_share``, like one of several adverts. The shares also bound a host's lists, however many pages it has.
+    ``fixed`` subtrees are on ``fixed_share`` of the host's pages, like its footer. ``rotating`` ones are on
+    ``rotating_share`` or on ``many_pages``, like an advert or a section's banner. All others are ``rare``.
     Pages with the same article count as one, so an article served under many addresses isn't taken for template.
     """
     prepare_workers(pages.sparkSession)
@@ -42,12 +45,10 @@ def find_templates(
 
     hosts = recurring.where(F.col("subtree") == _ANY_PAGE).selectExpr("host", "pages AS host_pages")
     shares = hot_key_join(recurring.where(F.col("subtree") != _ANY_PAGE), hosts, "host")
-    shares = shares.withColumn("share", F.expr("pages / host_pages")).where(F.col("share") >= rotating_share)
-    is_fixed = F.col("share") >= fixed_share
-    return shares.groupBy("host").agg(
-        F.collect_list(F.when(is_fixed, F.col("subtree"))).alias("fixed"),
-        F.collect_list(F.when(~is_fixed, F.col("subtree"))).alias("rotating"),
-    )
+    share = F.expr("pages / host_pages")
+    is_rotating = (share >= rotating_share) | (F.col("pages") >= many_pages)
+    kind = F.when(share >= fixed_share, "fixed").when(is_rotating, "rotating").otherwise("rare")
+    return shares.select("host", "subtree", kind.alias("kind"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -58,21 +59,28 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     kept, repeated ones too, and a column ``text`` is replaced.
     """
     prepare_workers(pages.sparkSession)
-    templates, found = materialize_measured(
-        find_templates(pages) if templates is None else templates,
-        size="coalesce(sum(128 + octet_length(host) + 8 * (size(fixed) + size(rotating))), 0)",
+    templates = materialize(find_templates(pages) if templates is None else templates)
+    long_hosts = templates.groupBy("host").agg((F.count("*") > MAX_LISTED_SUBTREES).alias("is_long")).where("is_long")
+    short_lists = _lists(hot_key_join(templates, long_hosts, "host", "left_anti"), "host")
+    hosts, found = materialize_measured(
+        short_lists.unionByName(long_hosts, allowMissingColumns=True),
+        size="coalesce(sum(160 + octet_length(host) + 8 * coalesce(array_size(concat(fixed, rotating, rare)), 0)), 0)",
+        long_hosts="count(is_long)",
     )
     if found["size"] <= MAX_BROADCAST_BYTES:
-        templates = F.broadcast(templates)
+        hosts = F.broadcast(hosts)
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, fixed: pa.Array, rotating: pa.Array) -> pa.Array:
-        texts = (Page(page.as_py()).main_text(*map(_as_set, lists)) for page, *lists in zip(html, fixed, rotating))
-        return pa.array(texts, pa.string())
+    def main_text(html: pa.Array, fixed: pa.Array, rotating: pa.Array, rare: pa.Array) -> pa.Array:
+        rows = zip(html, fixed, rotating, rare)
+        return pa.array((Page(page.as_py()).main_text(*map(_as_set, lists)) for page, *lists in rows), pa.string())
 
     rows = pages.drop("text").select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
-    joined = hot_key_join(rows, templates, "host", "left")
-    return joined.select("page.*", main_text("page.html", "fixed", "rotating").alias("text"))
+    joined = hot_key_join(rows, hosts, "host", "left")
+    if found["long_hosts"]:
+        matched = _with_own_lists(joined.where("is_long").drop(*_KINDS), templates)
+        joined = joined.where("is_long IS NULL").unionByName(matched)
+    return joined.select("page.*", main_text("page.html", *_KINDS).alias("text"))
 
 
 def host_of(url: Column) -> Column:
@@ -80,6 +88,24 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/?#]*//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
 
 
+def _lists(templates: DataFrame, *keys: str) -> DataFrame:
+    lists = (F.collect_set(F.when(F.col("kind") == kind, F.col("subtree"))).alias(kind) for kind in _KINDS)
+    return templates.groupBy(*keys).agg(*lists)
+
+
+def _with_own_lists(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each ``page`` with lists of only those subtrees of its host's template that it has itself."""
+
+    @F.arrow_udf("array<long>")
+    def subtrees(html: pa.Array) -> pa.Array:
+        return pa.array([list(Page(page.as_py()).subtree_digests()) for page in html], pa.list_(pa.int64()))
+
+    keyed = rows.withColumn("markup", F.xxhash64("page.html"))
+    occurrences = keyed.select("host", "markup", F.explode_outer(subtrees("page.html")).alias("subtree"))
+    lists = _lists(hot_key_join(occurrences, templates, ["host", "subtree"]), "host", "markup")
+    return hot_key_join(keyed, lists, ["host", "markup"], "left").drop("markup")
+
+
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         articles, subtrees = [], []
