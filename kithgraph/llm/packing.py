@@ -1,7 +1,8 @@
 """Packing documents into training sequences by best fit, without cutting any that fits into one.
 
 Items are hashed to leaves, and each leaf packs its own by best-fit decreasing. Nearly full bins are final. The
-others go up a tree, whose nodes pack the underfull bins of several children as if they were items.
+emptiest of the others, 1,024 a node by default, go up a tree whose nodes pack them as if they were items. Two bins can
+merge only if one is at most half full, and best fit leaves at most one such bin in a node, which always goes up.
 """
 
 from __future__ import annotations
