@@ -91,7 +91,7 @@ class ScratchTable:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._reader = spark.read
-        self._folders: list[str] = []
+        self._folders: list[OwnFolder] = []
 
     def add(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
         """Write one more part; return it together with the values of the given SQL aggregates over it."""
@@ -101,13 +101,20 @@ class ScratchTable:
             rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
         rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
         _schedule_removal(folder)
-        self._folders.append(folder.path)
+        self._folders.append(folder)
         self._reader = self._reader.schema(rows.schema)
         return self._reader.parquet(folder.path), observation.get if metrics else {}
 
+    def renew(self, rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``add``, and then remove the earlier parts, so that a long iteration holds only its latest state."""
+        written = self.add(rows, **metrics)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return written
+
     def read(self) -> DataFrame:
         """All parts written so far."""
-        return self._reader.parquet(*self._folders)
+        return self._reader.parquet(*(folder.path for folder in self._folders))
 
 
 def _folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
