@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.llm.collocations import top_collocations
 from kithgraph.llm.embeddings import embedding_duplicates
 from kithgraph.llm.jaccard import jaccard_join
 from kithgraph.llm.language import fit_language_model, identify_language
 from kithgraph.llm.mixing import plan_mix
+from kithgraph.llm.neighbours import build_neighbour_graph, nearest_neighbours
 from kithgraph.llm.packing import pack, pack_pieces, split_into_pieces
 from kithgraph.llm.quality import apply_quality_rules, learn_quality_rules
 from kithgraph.llm.site_templates import extract_main_text
@@ -94,6 +96,17 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is divisible by 100, from a graph over all."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_neighbour_graph(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, of those that occur 30 times or more."""
+    return top_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of any documents, with a checksum in place of their token ids."""
     pieces = split_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID, SEQUENCE_TOKENS)

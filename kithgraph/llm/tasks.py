@@ -9,6 +9,7 @@ import sys
 import threading
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -21,6 +22,7 @@ from kithgraph.sources.storage import OwnFolder, StoragePath
 
 # Spark's default lets a batch of texts grow to 64 MB, and the executor and its worker each hold several copies.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _kept_between_tasks: dict[Hashable, Any] = {}
 _shipped_to: set[str] = set()
@@ -46,6 +48,17 @@ def prepare_workers(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def shuffles_freed_at_once(spark: SparkSession) -> Iterator[None]:
+    """Inside the block Spark frees a job's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def kept_between_tasks(key: Hashable, build: Callable[[], Any]) -> Any:
     """The one large object that this worker holds on to for as long as its tasks ask for the same ``key``."""
     if key not in _kept_between_tasks:
