@@ -2,7 +2,8 @@
 
 1. Each source's *target* is its weight's share of all words, but no more than a few passes over the source.
 2. Blocks go one by one to the source with the highest Sainte-Laguë quotient ``target / (2 * blocks so far + 1)``.
-   Consecutive blocks make a shard, so every shard gets whole-number quotas close to the target mix.
+   Consecutive blocks make a shard, so every shard gets whole-number quotas close to the target mix. A source's last
+   block holds only what is left of its target, so the smallest source gets its words in the largest corpus.
 3. A source's documents are laid end to end in a seeded random order, pass after pass, and cut into blocks; each
    quota takes the next of them.
 
@@ -23,9 +24,6 @@ from kithgraph.llm.words import first_words, words_of
 from kithgraph.operators.tables import with_total_before
 from kithgraph.scratch import materialize, materialize_lookup, materialize_measured
 
-# On a small corpus blocks shrink until there are this many, so that rounding to whole blocks stays negligible.
-MIN_BLOCKS = 16_384
-
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -41,7 +39,6 @@ class Mix:
     usage: DataFrame
     quotas: DataFrame
     excerpts: DataFrame
-    block_words: int
 
 
 def plan_mix(
@@ -61,13 +58,8 @@ def plan_mix(
     columns are ignored, and an empty table gives an empty plan. Equal arguments give the same plan.
     """
     sized = materialize(docs.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")))
-    sources, found = materialize_measured(
-        _source_targets(sized, weights, max_epochs), words="coalesce(sum(target), 0)", sources="count(*)"
-    )
-    total = round(found["words"])
-    block_words = max(1, min(block_words, total // MIN_BLOCKS))
-    supply = F.ceil(F.col("source_size") * max_epochs / block_words)
-    seats = _sainte_lague(sources.withColumn("supply", supply), found["sources"], total, round(total / block_words))
+    sources, found = materialize_measured(_source_targets(sized, weights, max_epochs), words="coalesce(sum(goal), 0)")
+    seats = _sainte_lague(sources, found["words"], block_words)
     quotas = seats.groupBy(F.expr(f"seat div {blocks_per_shard}").alias("shard"), "source_number")
     quotas = quotas.agg(F.count("*").alias("blocks"), F.min("held").alias("first_block"))
 
@@ -79,7 +71,6 @@ def plan_mix(
         usage.select("doc_id", "size", "source_size", "target", "taken"),
         hot_key_join(quotas, sources, "source_number").select("shard", "source", "blocks"),
         excerpts.select("shard", "doc_id", "epoch", "first_word", "words"),
-        block_words,
     )
 
 
@@ -114,7 +105,8 @@ def _source_targets(sized: DataFrame, weights: Weights, max_epochs: int) -> Data
     level = F.when(F.col("weight") > 0, F.try_divide(F.sum("source_size").over(everything) - dried, weight_left))
     levelled = sources.withColumn("level", level).withColumn("level", F.max("level").over(everything))
     target = F.least(F.col("most").cast("double"), F.coalesce("level", F.lit(0.0)) * F.col("weight"))
-    return levelled.select("source", "source_number", "source_size", "source_docs", target.alias("target"))
+    goal = F.round(target).cast("long").alias("goal")
+    return levelled.select("source", "source_number", "source_size", "source_docs", target.alias("target"), goal)
 
 
 def _weight(weights: Weights) -> Column:
@@ -126,20 +118,17 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _sainte_lague(sources: DataFrame, source_count: int, total: int, seat_count: int) -> DataFrame:
+def _sainte_lague(sources: DataFrame, total: int, block_words: int) -> DataFrame:
     """A row per ``seat``, in order of award: its source, and how many seats that source ``held`` before."""
-    # Rounding moves each source by under one seat, so no bid beyond a source's share of this many can win.
-    bid_count = F.least("supply", F.ceil(F.col("target") / max(total, 1) * (seat_count + source_count)))
-    stretch = math.isqrt(seat_count) + 1
-    bidders = sources.select("source_number", "target", bid_count.alias("bids")).where("bids > 0")
+    stretch = math.isqrt(total // block_words) + 1
+    bidders = sources.where("goal > 0").selectExpr("source_number", "target", f"(goal - 1) div {block_words} + 1 bids")
     runs = bidders.withColumn("first_bid", F.expr(f"explode(sequence(0L, bids - 1, {stretch}L))"))
     runs = runs.repartition(sources.sparkSession.sparkContext.defaultParallelism, "source_number", "first_bid")
     bids = runs.withColumn("held", F.expr(f"explode(sequence(first_bid, least(first_bid + {stretch}, bids) - 1))"))
     bids = bids.selectExpr("source_number", "held", "target / (2 * held + 1) AS quotient")
     expected_seat = total / (2 * F.col("quotient"))
     order = [F.desc("quotient"), "source_number"]
-    ranked = with_total_before(bids, "seat", F.lit(1), F.floor(expected_seat / stretch), order)
-    return ranked.where(F.col("seat") < seat_count)
+    return with_total_before(bids, "seat", F.lit(1), F.floor(expected_seat / stretch), order)
 
 
 def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -154,13 +143,13 @@ def _excerpts(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs
     """The overlap of each pass over a document with the blocks of each shard."""
     block = F.expr("explode(sequence(first_block, first_block + blocks - 1)) AS block")
     passes = placed.where("size > 0").withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
-    passes = passes.selectExpr("doc_id", "source_number", "start", "size", "epoch", "epoch * source_size + start AS at")
+    passes = passes.withColumn("at", F.expr("epoch * source_size + start")).where("at < goal")
     touched = F.expr(f"explode(sequence(at div {block_words}, (at + size - 1) div {block_words}))")
     # Spark takes the blocks for as few as the sources that they are exploded from, and would broadcast them.
     blocks = quotas.select("shard", "source_number", block).hint("merge")
     met = passes.withColumn("block", touched).join(blocks, ["source_number", "block"])
     spans = met.groupBy("source_number", "start", "size", "doc_id", "epoch", "shard").agg(
         F.expr(f"greatest(0, min(block * {block_words} - at)) AS first_word"),
-        F.expr(f"least(size, max((block + 1) * {block_words} - at)) AS end_word"),
+        F.expr(f"least(size, max(least((block + 1) * {block_words}, goal) - at)) AS end_word"),
     )
     return spans.withColumn("words", F.expr("end_word - first_word"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from kithgraph.llm import mixing, reports
+from kithgraph.llm import reports
 from kithgraph.llm.mixing import mixed_documents, plan_mix
 from tests.llm.corpus import DOCUMENTS_SCHEMA, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of, settings
@@ -45,27 +45,36 @@ def test_every_source_gets_its_target(request, spark, data):
         assert (row.size, row.source_size, row.target) == (size, sizes[source], pytest.approx(targets[source]))
         assert 0 <= row.taken <= 3 * size
         taken[source] += row.taken
-    assert taken == pytest.approx(targets, abs=sizes.total() / mixing.MIN_BLOCKS + 1)
+    assert taken == pytest.approx(targets, abs=0.51)
     assert not re.search("Python|Pandas|InArrow", plan_of(usage))
 
 
-def test_quotas_are_those_of_sainte_lague_and_shards_hold_them(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MIN_BLOCKS", 1)
+def test_quotas_are_those_of_sainte_lague_and_shards_hold_them(spark):
     weights = {"a": 53, "b": 24, "c": 24, None: 9}
     rows = [(n, source, prose(n, 50)) for n, source in enumerate([*weights, "unweighted"] * 6)]
     mix = plan_mix(frame(spark, rows, SCHEMA), weights, block_words=20, blocks_per_shard=7)
-    held, expected = Counter(), Counter()
-    for seat in range(30 * 50 // 20):
-        winner = max(weights, key=lambda source: weights[source] / (2 * held[source] + 1))
+    left = {source: round(30 * 50 * weight / sum(weights.values())) for source, weight in weights.items()}
+    held, expected, expected_words = Counter(), Counter(), Counter()
+    while bidders := [source for source in weights if left[source] > 0]:
+        shard, winner = held.total() // 7, max(bidders, key=lambda source: weights[source] / (2 * held[source] + 1))
         held[winner] += 1
-        expected[seat // 7, winner] += 1
+        expected[shard, winner] += 1
+        expected_words[shard, winner] += min(20, left[winner])
+        left[winner] -= 20
     assert {row[:2]: row[2] for row in rows_of(mix.quotas)} == expected
 
     words = Counter()
     for shard, doc_id, _, first_word, length in rows_of(mix.excerpts):
         assert 0 <= first_word < first_word + length <= 50
         words[shard, rows[doc_id][1]] += length
-    assert words == {place: 20 * blocks for place, blocks in expected.items()}
+    assert words == expected_words
+
+
+@pytest.mark.parametrize("documents", [10, 5_000])
+def test_a_source_far_smaller_than_a_block_gets_its_target(spark, documents):
+    large = spark.range(documents).selectExpr("id AS doc_id", "'large' AS source", "repeat('word ', 1000) AS text")
+    usage = plan_mix(large.union(frame(spark, [(-1, "tiny", prose(1, 20))], SCHEMA)), [1]).usage
+    assert rows_of(usage.where("doc_id = -1"), "target", "taken") == [(60.0, 60)]
 
 
 def test_the_seed_alone_decides_the_selection(spark):
