@@ -1,7 +1,8 @@
 """Ordered rules of threshold tests, learned by sequential covering with reduced-error pruning (Cohen's IREP*).
 
 Each rule is grown on two thirds of the examples that no earlier rule covers, by adding the test with the best FOIL
-gain, and is then cut back to the prefix that does best on the remaining third.
+gain, and is then cut back to the prefix that does best on the remaining third. Learning ends when nothing of a
+rule survives that.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_RULES = 32
-MAX_TESTS_PER_RULE = 4
 # A rule must be right this often on the examples that it wasn't grown on, and on at least this many of them.
 MIN_PRECISION = 0.7
 MIN_SUPPORT = 2
@@ -65,18 +64,17 @@ def learn_decision_list(features: Examples, flagged: np.ndarray, seed: int = 0)
     rules: list[Rule] = []
     uncovered = np.ones(len(flagged), bool)
     for_pruning = np.random.default_rng(seed).permutation(len(flagged)) % 3 == 0
-    while len(rules) < MAX_RULES:
+    while True:
         rule = _prune(_grow(features, flagged, uncovered & ~for_pruning), features, flagged, uncovered & for_pruning)
         if not rule:
-            break
+            return DecisionList(tuple(rules))
         rules.append(rule)
         uncovered &= ~_coverage(rule, features, uncovered)[-1]
-    return DecisionList(tuple(rules))
 
 
 def _grow(features: Examples, flagged: np.ndarray, covered: np.ndarray) -> Rule:
     rule: Rule = ()
-    while len(rule) < MAX_TESTS_PER_RULE and flagged[covered].any() and not flagged[covered].all():
+    while flagged[covered].any() and not flagged[covered].all():
         options = [_best_test(name, values[covered], flagged[covered]) for name, values in features.items()]
         gain, test = max(options, key=lambda option: option[0])
         if gain <= 0:

@@ -61,6 +61,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """
     verdicts = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg((F.min("quality") == 0).alias("is_bad"))
+    verdicts = verdicts.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     chosen = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
     examples = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     examples = examples.where("NOT base_failed").select("doc_id", "is_bad", *FEATURES)
@@ -73,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """``docs`` with their statistics, the first rule that objects as ``rejected_by``, and ``kept``.
 
     A document is kept unless the base check or a rule fails it, so null and empty texts are not. Every row is
-    judged on its own and returned; columns that have the name of a new one are replaced.
+    judged on its own and returned; columns that have the name of a new one are replaced, and no rows give no rows.
     """
     judged = with_statistics(docs).withColumn("rejected_by", rules.first_match())
     return judged.withColumn("kept", F.expr("NOT base_failed AND rejected_by IS NULL"))
