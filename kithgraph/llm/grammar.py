@@ -15,8 +15,6 @@ from kithgraph.llm.arrays import offsets_of, ranges, runs, stable_order
 
 # A rule takes the room of three symbols (left, right and length), so it pays from its fourth use on.
 MIN_PAIR_COUNT = 4
-# Compression ends with the first round that shortens the sequence by less than this share.
-MIN_ROUND_GAIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,7 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """A grammar that expands to exactly ``ids``."""
+    """A grammar that expands to exactly ``ids``; rounds go on until no rule would pay."""
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used)
     sequence = (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
@@ -78,6 +76,8 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(sequence) >= 2 * MIN_PAIR_COUNT:
         places, counts = _frequent_pairs(sequence, np.flatnonzero(may_be_frequent[:-1]), len(lengths))
         replaced, uses = _winning_occurrences(places, counts, len(sequence))
+        if not len(replaced):
+            break
         examples = replaced[offsets_of(uses)[:-1]]
         new_left, new_right = sequence[examples], sequence[examples + 1]
         sequence[replaced] = np.repeat(np.arange(len(lengths), len(lengths) + len(uses), dtype=np.int32), uses)
@@ -89,8 +89,6 @@ def compress(ids: np.ndarray) -> Grammar:
         stays[1:][replaced] = False
         staying = np.flatnonzero(stays)
         sequence, may_be_frequent = sequence.take(staying), may_be_frequent.take(staying)
-        if len(replaced) < MIN_ROUND_GAIN * len(sequence):
-            break
     return Grammar(alphabet, left, right, lengths[len(alphabet) :], sequence)
 
 

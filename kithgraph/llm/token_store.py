@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm.arrays import binary_column, bounded_slices, list_column, offsets_of
 from kithgraph.llm.grammar import Grammar, compress
 from kithgraph.llm.tasks import prepare_workers
-from kithgraph.llm.tokenizing import encode_documents
+from kithgraph.llm.tokenizing import ID_TYPE, encode_documents
 from kithgraph.operators.tables import with_total_before
 
 SHARDS_SCHEMA = (
@@ -29,6 +29,8 @@ INDEX_SCHEMA = "shard long, n_tokens long, start long"
 # A shard's number is that of the task that wrote it, followed by this many bits that count the task's shards.
 _TASK_SHIFT = 32
 
+_Documents = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def write_token_store(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 19
@@ -43,12 +45,9 @@ def write_token_store(
     prepare_workers(spark)
 
     def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << _TASK_SHIFT
-        for doc_ids, ids, lengths in encode_documents(batches, tokenizer_path, end_id):
-            offsets = offsets_of(lengths)
-            for part in bounded_slices(lengths, shard_tokens):
-                yield _shard_row(shard, doc_ids[part], lengths[part], ids[offsets[part.start] : offsets[part.stop]])
-                shard += 1
+        filled = _filled_shards(encode_documents(batches, tokenizer_path, end_id), shard_tokens)
+        for shard, (doc_ids, ids, lengths) in enumerate(filled, TaskContext.get().partitionId() << _TASK_SHIFT):
+            yield _shard_row(shard, doc_ids, lengths, ids)
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -99,6 +98,19 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
     return shards.mapInArrow(excerpts_of, "start long, ids binary")
 
 
+def _filled_shards(encoded: Iterator[_Documents], shard_tokens: int) -> Iterator[_Documents]:
+    """Runs of documents as ``encode_documents`` gives them, cut anew so that all but the last are as full as can be."""
+    doc_ids, ids, lengths = pa.array([], pa.int64()), np.empty(0, ID_TYPE), np.empty(0, np.int64)
+    for more_doc_ids, more_ids, more_lengths in encoded:
+        doc_ids = pa.concat_arrays([doc_ids, more_doc_ids])
+        ids, lengths = np.concatenate([ids, more_ids]), np.concatenate([lengths, more_lengths])
+        offsets, (*full, rest) = offsets_of(lengths), bounded_slices(lengths, shard_tokens)
+        yield from ((doc_ids[part], ids[offsets[part.start] : offsets[part.stop]], lengths[part]) for part in full)
+        doc_ids, ids, lengths = doc_ids[rest], ids[offsets[rest.start] :], lengths[rest]
+    if len(lengths):
+        yield doc_ids, ids, lengths
+
+
 def _shard_row(shard: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     documents = {"doc_ids": list_column(doc_ids, [len(lengths)]), "doc_lengths": list_column(lengths, [len(lengths)])}
     grammar = {name: [content] for name, content in compress(ids).to_bytes().items()}

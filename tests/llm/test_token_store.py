@@ -1,7 +1,8 @@
 """Tokenizing against the library itself, and exact round trips through grammars and stores."""
 
 import zlib
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,24 @@ def test_the_most_frequent_pair_gets_the_first_rule_and_rules_nest():
     assert len(compress(np.tile(np.arange(1_000), 64)).sequence) < 16
 
 
+def test_the_grammar_is_nearly_as_small_as_that_of_replacing_one_pair_at_a_time():
+    random = np.random.default_rng(1)
+    phrases = [random.integers(0, 60, random.integers(1, 7)) for _ in range(150)]
+    ids = np.concatenate([phrases[rank % 150] for rank in random.zipf(1.3, 3_000)])
+    text, rules = "".join(map(chr, ids)), 0
+    while (best := Counter(map("".join, pairwise(text))).most_common(1)[0])[1] >= 4:
+        text, rules = text.replace(best[0], chr(100 + rules)), rules + 1
+    grammar = compress(ids)
+    assert len(grammar.sequence) + 3 * len(grammar.left) < 1.06 * (len(text) + 3 * rules)
+    assert max(count for (one, other), count in Counter(pairwise(grammar.sequence)).items() if one != other) < 4
+
+
+def test_a_shard_is_filled_from_many_megabytes_of_text(spark, tmp_path):
+    docs = spark.range(300, numPartitions=1).selectExpr("7L AS doc_id", "repeat('the cat ', 1250) AS text")
+    write_token_store(docs, str(tmp_path), tokenizer_file(reports.STORE_TOKENIZER), end_id=2, shard_tokens=501_000)
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/index"), "n_tokens")) == [(250_100,), (500_200,)]
+
+
 def test_a_store_of_odd_documents_is_read_whole_and_from_any_position(spark, tmp_path):
     rows = [(None, "no id"), *(row[:2] for row in odd_documents()), (2**62, "a"), (2**62, "a"), (2**62, "b")]
     docs = with_clashing_columns(documents(spark, rows[::-1]))
