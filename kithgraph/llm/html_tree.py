@@ -14,7 +14,8 @@ from xxhash import xxh3_64_intdigest
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | {"blockquote", "p", "pre"}
+PARAGRAPHS = frozenset(["blockquote", "p", "pre"])
+PROSE = HEADINGS | PARAGRAPHS
 BLOCKS = PROSE | frozenset(
     "address article aside body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "header hgroup legend li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
@@ -32,12 +33,24 @@ IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     **dict.fromkeys(HEADINGS, (HEADINGS, ("table",))),
 }
-# Words in a class, id or ARIA role that mark an element as something other than the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+# The ARIA roles of what surrounds an article.
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
+)
+# A class or id counts only if all of it is made of these words: what intrudes on an article, what lies around it, and
+# words that say no more than where or what shape a box is.
+INTRUDER_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments consent cookie cookies gdpr newsletter notice "
+    "popup promo replies reply share sharing signup sponsor sponsored subscribe".split()
+)
+LAYOUT_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation pagination related "
+    "sidebar toolbar topbar widget".split()
+)
+BOX_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form item left links list main page panel posts primary "
+    "reader right section site slot social thread top unit user wrap wrapper".split()
 )
 
 _TAG = re.compile(
@@ -47,12 +60,12 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A class such as "has-sidebar" describes the layout around the article, not the element.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_KNOWN_WORDS = INTRUDER_WORDS | LAYOUT_WORDS | BOX_WORDS
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to convert a number with thousands.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _BREAK = "\0"
+_FURNITURE_KINDS = ("furniture", "header", "intruder", "layout")
 
 
 @dataclass(slots=True)
@@ -97,24 +110,29 @@ class Page:
 
         Subtrees in ``fixed`` go wherever they are. The others stay inside a marked article, since articles too share
         passages. Without one, they go if they are boxes beside the page's own text; amid that text, only those in
-        ``rotating`` that aren't prose go.
+        ``rotating`` that aren't prose go. A ``<br>`` ends a line, as it does on the screen.
         """
         stays = bytearray([True]) * len(self._pieces)
         _delete(stays, [element for element in self._elements if element.digest in fixed])
-        _delete(stays, [element for element in self._elements if self._is_furniture(element)])
-        article = self._article(stays)
+        furniture = [each for each in self._elements if each.role in _FURNITURE_KINDS and not self._is_wrapper(each)]
+        furniture = self._sparing_the_only_prose(furniture, stays)
+        own, outer = bytearray(stays), bytearray(stays)
+        _delete(outer, furniture)
+        article = self._article(outer)
         inside = [element for element in self._elements if article.holds(element) and element is not article]
-        if article.role != "article":
+        if article.role == "article":
+            # An article's own header, and whatever is merely named like a part of the layout, belong to it.
+            _delete(stays, [each for each in furniture if each.role not in ("header", "layout")])
+        else:
+            stays = outer
+            if article.role == "main":
+                _delete(own, [each for each in furniture if each.role != "header"])
+                for heading in (each for each in inside if each.name in HEADINGS):
+                    stays[heading.start : heading.stop] = own[heading.start : heading.stop]
             recurring = [element for element in inside if element.digest in rotating or element.digest in rare]
             _delete(stays, [element for element in inside if element.digest in rotating and not element.has_prose])
             _delete(stays, [element for element in inside if _is_menu(element)])
             _delete(stays, self._beside_own_text(recurring, article, inside, stays))
-        # Of a header only the headings belong to the article, and only if the header does.
-        headings = [each for each in inside if each.name in HEADINGS and article is not self._root]
-        rescued = [stays[heading.start : heading.stop] for heading in headings]
-        _delete(stays, [each for each in inside if each.role == "header" and not self._is_wrapper(each)])
-        for heading, flags in zip(headings, rescued):
-            stays[heading.start : heading.stop] = flags
 
         pieces = zip(self._pieces[article.start : article.stop], stays[article.start : article.stop])
         blocks = "".join(piece for piece, kept in pieces if kept or piece == _BREAK).split(_BREAK)
@@ -126,7 +144,7 @@ class Page:
         """The recurring boxes outside the smallest box that holds all text which is the page's own."""
         own = bytearray(stays)
         _delete(own, recurring)
-        paragraphs = (each for each in inside if each.name in PROSE and each.name not in HEADINGS)
+        paragraphs = (each for each in inside if each.name in PARAGRAPHS)
         if not recurring or not any(own[each.start] for each in paragraphs):
             return []
         places = [n for n in range(article.start, article.stop) if own[n] and self._pieces[n].strip(_BREAK).strip()]
@@ -136,8 +154,17 @@ class Page:
         body = next((each for each in inside if each.name not in PROSE and each.holds(span)), article)
         return [each for each in recurring if each.name not in PROSE and not each.has_title and not body.holds(each)]
 
-    def _is_furniture(self, element: Element) -> bool:
-        return element.role == "furniture" and not self._is_wrapper(element)
+    def _sparing_the_only_prose(self, furniture: list[Element], stays: bytearray) -> list[Element]:
+        """``furniture`` without the forms and named boxes that have most of the text, if no prose were left else."""
+        guessed = (each for each in furniture if each.role in ("intruder", "layout") or each.name == "form")
+        large = {id(each) for each in guessed if each.has_prose and 2 * each.chars > self._root.chars}
+        if not large:
+            return furniture
+        left = bytearray(stays)
+        _delete(left, furniture)
+        if any(left[each.start] for each in self._elements if each.name in PARAGRAPHS or each.role == "article"):
+            return furniture
+        return [each for each in furniture if id(each) not in large]
 
     def _is_wrapper(self, element: Element) -> bool:
         """Whether an element holds the article whatever it is called, like a form around the whole page."""
@@ -192,7 +219,8 @@ class Page:
         elif name == "a":
             self._end("a")
         self._depths[name].append(len(self._open))
-        self._open.append(Element(name, len(self._pieces), _role(name, attributes)))
+        is_code = bool(self._depths["pre"][-1] or self._depths["code"][-1])
+        self._open.append(Element(name, len(self._pieces), _role(name, attributes, is_code)))
         if name in BLOCKS:
             self._pieces.append(_BREAK)
 
@@ -232,8 +260,8 @@ def digest_of(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _role(name: str, attributes: str) -> str:
-    """``furniture``, ``header``, ``article``, ``main``, or nothing if the markup gives no hint."""
+def _role(name: str, attributes: str, is_code: bool) -> str:
+    """What the markup declares (``furniture``, ``header``, ``article``, ``main``) or a name suggests, if anything."""
     if name in FURNITURE:
         return "furniture"
     own = name if name in ("article", "header", "main") else ""
@@ -244,14 +272,17 @@ def _role(name: str, attributes: str) -> str:
         return "furniture"
     if name == "main" or values.get("role") == "main":
         return "main"
-    # A heading's id is usually made from its own words, which say nothing about its purpose.
-    hints = [values.get("class", ""), values.get("role", ""), "" if name in HEADINGS else values.get("id", "")]
-    words = set(map(str.lower, _WORD.findall(_LAYOUT_CLASS.sub("", " ".join(hints)))))
+    if values.get("role") in FURNITURE_ROLES:
+        return "furniture"
+    # Names in code and tables describe their content, and a heading's id is usually made from its own words.
+    if is_code or name in TABLE_PARTS:
+        return own
+    names = f"{values.get('class', '')} {'' if name in HEADINGS else values.get('id', '')}".split()
+    spelt = ({word.lower() for word in _WORD.findall(each)} for each in names)
+    words = set().union(*(each for each in spelt if each <= _KNOWN_WORDS))
     if name == "article" or values.get("role") == "article":
         return "furniture" if words & {"comment", "reply"} else "article"
-    if words & FURNITURE_WORDS:
-        return "furniture"
-    return "header" if "header" in words else own
+    return "intruder" if words & INTRUDER_WORDS else own or ("layout" if words & LAYOUT_WORDS else "")
 
 
 def _is_menu(element: Element) -> bool:

@@ -56,7 +56,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     ``templates`` defaults to those that ``find_templates`` finds in the same pages. Null or empty html gives an
     empty text, and a page whose ``url`` is null or names no host is judged by its markup alone. All rows are
-    kept, repeated ones too, and a column ``text`` is replaced.
+    kept, repeated ones too, a column ``text`` is replaced, and no pages give no rows. A page of any length is parsed
+    whole, in time and memory in proportion to it.
     """
     prepare_workers(pages.sparkSession)
     templates = materialize(find_templates(pages) if templates is None else templates)
