@@ -18,6 +18,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kithgraph.llm.words import computed_once
+
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
 
@@ -63,9 +65,12 @@ class ChatTemplate:
 
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original texts under the loss mask, in order."""
-        data = formatted.cast("binary")
-        return F.transform(
-            loss_spans, lambda span: self.unescape(F.substring(data, span["start"] + 1, span["length"]).cast("string"))
+
+        def text_under(span: Column, data: Column) -> Column:
+            return self.unescape(F.substring(data, span["start"] + 1, span["length"]).cast("string"))
+
+        return computed_once(
+            formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: text_under(span, data))
         )
 
 
@@ -102,7 +107,8 @@ def render_chats(messages: DataFrame, template: ChatTemplate, trained_role: str
     """Per ``conv_id`` the ``formatted`` text, and as ``loss_spans`` where the trained role's texts lie in it.
 
     A span is a ``start`` from 0 and a ``length``, in UTF-8 bytes. Every row of ``messages`` is a turn, in order of
-    ``turn`` (null last), role and text; a null role or text is empty. No messages give no rows.
+    ``turn`` (null last), role and text; a null role or text is empty. No messages give no rows. A conversation of any
+    length becomes one value, in time that grows in proportion.
     """
     role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(template.turn_start), role, F.lit(template.text_start))
