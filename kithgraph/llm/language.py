@@ -32,6 +32,9 @@ TEXTS_PER_PRODUCT = 32
 FITTING_SHARES = 8
 # A text is written in the scripts that have this share of its letters; fewer are a quoted name or a formula.
 MIN_SCRIPT_SHARE = 0.1
+# A language claims a passage of this many characters if its output is this many times that of any other.
+PASSAGE_CHARS = 100
+CLEAR_LEAD = 2
 _STRATUM_SIZE = 8
 _CHARS_AT_ONCE = 1 << 20
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -79,27 +82,30 @@ def fit_language_model(
     return LanguageModel(languages, landmarks, coefficients, scripts)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, known_scripts_only: bool = False) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, known_only: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred``, from the whole ``text`` alone, and its regression's output from 0 to 1 as ``score``.
 
     The score is low for a text in none of the model's languages, but also falls for very short and very long ones.
-    A text that is null or has no letter is ``und`` with score 0, and with ``known_scripts_only`` so is one written in
-    none of the model's scripts. The first language in code-point order wins a tie. All rows are kept, and columns of
-    these names replaced.
+    A text that is null or has no letter is ``und`` with score 0. With ``known_only`` so is one in none of the model's
+    scripts, or one that its languages don't claim (see ``is_claimed``). The first language in code-point order wins a
+    tie. All rows are kept, columns of these names are replaced, and no rows give no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     prepare_workers(docs.sparkSession)
     weights, languages, scripts = model.gram_weights(), model.languages, model.scripts
 
+    def is_known(text: str, outputs: np.ndarray) -> bool:
+        return not scripts.isdisjoint(scripts_of(text)) and is_claimed(text, outputs, weights)
+
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         outputs = np.zeros((len(texts), len(languages)))
         for start, vectors in _vector_batches(texts):
             outputs[start : start + len(vectors)] = vectors @ weights
         unknown = texts.is_null().to_numpy(zero_copy_only=False)
-        if known_scripts_only:
-            unknown = np.array([scripts.isdisjoint(scripts_of(text.as_py() or "")) for text in texts], bool)
+        if known_only:
+            unknown = np.array([not is_known(text.as_py() or "", own) for text, own in zip(texts, outputs)], bool)
             outputs[unknown] = 0
         best = pa.array(outputs.argmax(axis=1), mask=unknown)
         fields = [pa.array(languages).take(best), pa.array(outputs.max(axis=1).clip(0, 1))]
@@ -109,6 +115,24 @@ def identify_language(docs: DataFrame, model: LanguageModel, known_scripts_only:
     return docs.withColumns({"lang_pred": F.coalesce(prediction.lang, F.lit(UNDETERMINED)), "score": prediction.score})
 
 
+def is_claimed(text: str, outputs: np.ndarray, weights: np.ndarray) -> bool:
+    """Whether one language has a clear lead in a text's ``outputs``, or else some language in half of its passages.
+
+    A very long or a mixed text has n-grams of several languages, but each of its passages is still in one. A text
+    shorter than a passage can't be told from an unknown language, and gets the benefit of the doubt.
+    """
+    if len(text) < PASSAGE_CHARS or _has_clear_lead(outputs[None])[0]:
+        return True
+    passages = pa.array(text[start : start + PASSAGE_CHARS] for start in range(0, len(text), PASSAGE_CHARS))
+    leads = np.concatenate([_has_clear_lead(vectors @ weights) for _, vectors in _vector_batches(passages)])
+    return leads[: len(text) // PASSAGE_CHARS].mean() >= 0.5
+
+
+def _has_clear_lead(outputs: np.ndarray) -> np.ndarray:
+    ranked = np.sort(np.pad(outputs, [(0, 0), (1, 0)]), axis=1)
+    return ranked[:, -1] > CLEAR_LEAD * ranked[:, -2]
+
+
 def presence(texts: Sequence[str | None]) -> np.ndarray:
     """For each text, 1 at the hash of every n-gram that it contains, whatever its case, and 0 elsewhere."""
     found = np.zeros((len(texts), 1 << GRAM_BITS), np.uint8)

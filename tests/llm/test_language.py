@@ -90,3 +90,9 @@ def test_held_out_accuracy(spark, medium_dir):
     assert {row.doc_id: row.held_out for row in found} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in truth}
     assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.95
+
+
+def test_the_first_language_wins_a_tie(spark):
+    landmarks = np.packbits(presence(["same"]), axis=1)
+    model = language.LanguageModel(("Z", "a"), landmarks, np.array([[0.5, 0.5]]))
+    assert rows_of(identify_language(documents(spark, [(1, "same")]), model), "lang_pred") == [("Z",)]

@@ -38,8 +38,8 @@ def test_texts_without_a_language_go_and_clean_ones_stay(after):
     assert texts >= {row[1] for row in ROWS if row[2]} and not texts & {None, "", "12345 !!! ... 67"}
 
 
-def test_clean_texts_stay_and_foreign_scripts_go_whatever_their_length(spark, odd_corpus_dir):
-    # Made up for the test: four languages of random syllables, and random Cyrillic words.
+def test_clean_texts_stay_and_foreign_ones_go_whatever_their_length(spark, odd_corpus_dir):
+    # Made up for the test: four languages of random syllables, and words of random Cyrillic or Latin letters.
     dice = random.Random(0)
     syllables = {lang: ["".join(dice.choices(string.ascii_lowercase, k=2)) for _ in range(60)] for lang in "abcd"}
 
@@ -50,12 +50,29 @@ def test_clean_texts_stay_and_foreign_scripts_go_whatever_their_length(spark, od
     clean += [(text(parts, 1), None) for parts in syllables.values() for _ in range(5)]
     clean += [(text(syllables["a"], 500_000), None), (text(syllables["b"], 40) + " где", "b")]
     foreign = [(text("абвгдежзик", words), None) for words in (1, 100)] + [(text("абвгд", 500_000) + " ok", None)]
+    foreign += [(text(string.ascii_lowercase, words), None) for words in (300, 20_000)]
+    clean += [(f"{text(syllables['c'], 200)} {text(syllables['d'], 200)}", None)]
     rows = [(n, *row) for n, row in enumerate(clean + foreign)]
     docs = frame(spark, rows, "doc_id bigint, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, odd_corpus_dir).select("doc_id")
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_a_corpus_without_labels_loses_no_text_and_says_so(spark, odd_corpus_dir, caplog):
+    docs = frame(spark, [(1, "word", None), (2, "12", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, odd_corpus_dir).collect()] == [1]
+    assert "no document has a language" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "stage, left", [("near_duplicates", 5), ("repeated_passages", 1), ("source_mixing", 1), ("packing", 5)]
+)
+def test_a_later_stage_alone_takes_null_and_empty_texts(spark, odd_corpus_dir, stage, left):
+    rows = [(n, text, None, None, None) for n, text in enumerate(["a word", None, None, "", ""])]
+    found = dict(corpus_pipeline.STAGES)[stage](spark, frame(spark, rows, DOCUMENTS_SCHEMA), odd_corpus_dir)
+    assert sorted(row.doc_id for row in found.collect()) == list(range(left))
+
+
 def test_one_of_each_group_stays(after):
     near_copies = [row[0] for row in ROWS if row[1] and (row[1] == prose("original", 200) or "new" in row[1])]
     assert len(near_copies) == 12
