@@ -8,6 +8,8 @@ not duplicates of each other.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,20 @@ from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.words import NON_SPACE
 from kithgraph.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is null, has no letter, or is in a script that no language in ``lang`` uses.
+    """Drop the documents whose text is null, has no letter, or is in none of the languages that ``lang`` names.
 
-    The model is learned from the documents themselves. One whose own ``lang`` is null is judged like any other.
-    The model's score is no ground for dropping, as it is low for clean texts that are very short or very long.
+    The model is learned from the documents themselves. One whose own ``lang`` is null is judged like any other. If no
+    document has a ``lang`` to learn from, nothing can be judged: all with a letter stay, and a warning is logged.
     """
     model = fit_language_model(docs.where(~is_held_out()))
-    named = identify_language(docs.select("text", F.struct("*").alias("doc")), model, known_scripts_only=True)
+    if not model.languages:
+        log.warning("no document has a language to learn from, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_language(docs.select("text", F.struct("*").alias("doc")), model, known_only=True)
     return named.where(F.col("lang_pred") != UNDETERMINED).select("doc.*")
 
 
@@ -37,7 +44,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop the documents that are null or have no word left."""
+    """Cut out what an earlier document has too, and drop the documents that are null or have no word left.
+
+    A column ``n_chars`` is set to the new length.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
     cut = remove_repeated_passages(rows).where(F.col("text").rlike(NON_SPACE))
     return _measured(cut.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))
@@ -46,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents until each source, null being one, has its weight's share of the words.
 
-    Every copy keeps its ``doc_id``. Null and empty texts are left out.
+    Every copy keeps its ``doc_id``. Null and empty texts are left out. A column ``n_chars`` is set to the new length.
     """
     return _measured(mixed_documents(docs, plan_mix(docs, SOURCE_WEIGHTS)))
 
