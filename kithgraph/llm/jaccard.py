@@ -76,7 +76,8 @@ def jaccard_join(
 
     See ``shingle_sets`` for the sets. A null or wordless ``text`` links with nothing, and so does a row whose
     ``doc_id`` is null, whose component is null. Rows that share an id are all returned, and link as one document.
-    Other columns are ignored, and an empty table gives empty results.
+    Other columns are ignored, and an empty table gives empty results. A text of any length is shingled whole, and its
+    set travels as one value of eight bytes a shingle.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

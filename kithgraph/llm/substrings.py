@@ -82,7 +82,8 @@ def remove_repeated_passages(
     Strings are judged on the input and never cross documents. New columns, which replace any of their names, are
     ``n_bytes`` of the input, the removed ``spans`` (``start`` and ``length`` in UTF-8 bytes) and the ``kept`` bytes.
     ``text`` becomes the kept bytes less any halves of characters, and stays null if it was. Repeats inside one
-    document, or among rows with the same id, stay. A null id counts as the largest. Every row is returned.
+    document, or among rows with the same id, stay. A null id counts as the largest. Every row is returned, and no
+    rows give no rows. A text of any length lies whole in one block, and costs that task memory in proportion.
     """
     if min_bytes < WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
