@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 from tests.support import read_rows
 
@@ -77,6 +78,12 @@ def component_of(ids, edges):
     return labels
 
 
+def modularity(arcs, group_of):
+    volumes = Counter(group_of[src] for src in arcs for _ in arcs[src])
+    inside = sum(group_of[src] == group_of[dst] for src in arcs for dst in arcs[src])
+    return Fraction(inside * volumes.total() - sum(volume**2 for volume in volumes.values()), volumes.total() ** 2)
+
+
 class Network:
     """The ties and roles of an input folder."""
 

@@ -114,16 +114,11 @@ def test_the_sum_of_scores_holds_in_a_large_sparse_graph(spark, islands, behind_
 def test_communities_are_connected_and_more_modular_than_cities(request, spark, data):
     data_dir = request.getfixturevalue(data)
     arcs, cities = friends_of(data_dir), {row[0]: row[3] for row in read_rows(data_dir, "users")}
-
-    def modularity(group_of):
-        volumes = Counter(group_of[src] for src in arcs for _ in arcs[src])
-        inside = sum(group_of[src] == group_of[dst] for src in arcs for dst in arcs[src])
-        return inside / volumes.total() - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
-
     rows = rows_of(social.social_communities(spark, data_dir))
     found = {user: community for user, community, _ in rows}
     inner = [(src, dst, 1) for src in arcs for dst in arcs[src] if found[src] == found[dst]]
-    assert found == brute_force.component_of(cities, inner) and modularity(found) > modularity(cities)
+    assert found == brute_force.component_of(cities, inner)
+    assert brute_force.modularity(arcs, found) > brute_force.modularity(arcs, cities)
     assert {row[1:] for row in rows} == set(Counter(found.values()).items())
 
 
