@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
-from kithgraph.operators.frontier import MAX_HOPS, merging, search_columns, spread
+from kithgraph.joins import hot_key_join
+from kithgraph.operators.frontier import MAX_HOPS, NO_LIMIT, merging, search_columns, spread, stayed
 from kithgraph.scratch import materialize
 
 _LOWEST_BIT = "IF(members = shiftleft(1L, 63), 63, bit_count(~members & (members - 1)))"
@@ -56,3 +57,19 @@ def sources_by_distance(
             "id", *groups, "hops", "bit_count(members) AS source_count", f"word * 64 + {_LOWEST_BIT} AS least_number"
         )
     )
+
+
+def gathered_sets(graph: PropertyGraph, holdings: DataFrame) -> DataFrame:
+    """The items that each vertex ``id`` holds or is reached by, as the bits of its ``members`` per ``word``.
+
+    ``holdings`` gives a vertex ``id`` for every ``item``, and any columns that tell kinds of items apart. An item may
+    be held by many, and arrive by many ways; the sum of a vertex's ``bit_count(members)`` counts it once.
+    """
+    kinds = search_columns(holdings.drop("item"))
+    # Items are numbered by where they start, so that those which travel together share words.
+    items = numbered(holdings.groupBy(*kinds, "item").agg(F.min("id").alias("first")), *kinds, "first", "item")
+    placed = hot_key_join(holdings, items, [*kinds, "item"]).groupBy("id", *kinds, F.expr("number DIV 64 AS word"))
+    seeds = materialize(placed.agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS members")))
+    search = [*kinds, "word"]
+    merge = merging(search, members="bit_or(members)", fresh=f"NOT bit_or(members) <=> {stayed('members')}")
+    return spread(graph.select_edges(), seeds, merge, None, NO_LIMIT, search)

@@ -11,9 +11,11 @@ from kithgraph.graph import PropertyGraph, both_ways
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS, NO_LIMIT, each_alone
 from kithgraph.operators.paths import all_shortest_paths, hop_counts, label_paths, nearest_sources, shortest_paths
-from kithgraph.operators.reach import numbered, sources_by_distance
+from kithgraph.operators.reach import gathered_sets, numbered, sources_by_distance
+from kithgraph.operators.strong import condensed, strong_components
 from kithgraph.operators.tables import grid, union_all
 from kithgraph.scratch import materialize
+from kithgraph.session import side_by_side
 from kithgraph.sources.inputs import read_table, read_tables
 from kithgraph.sources.schemas import ACCOUNT_TABLES
 
@@ -201,34 +203,39 @@ def org_chart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A team is the employee and all who report to them through any number of lines. People may have several
     bosses, and lines may run in a circle; ``level`` is null for those who never get to someone without a boss.
+    Everyone on a circle has the same team, so teams are gathered once for each strongly connected group.
     """
     tables = read_tables(spark, data_dir, ACCOUNT_TABLES)
     staff = tables["staff"].selectExpr("staff_id AS id")
     lines = tables["connections"].where("rel_type = 'REPORTS_TO' AND src_type = 'Staff' AND dst_type = 'Staff'")
-    # Searching from the boss down leaves each person a row per superior; searching up would crowd the top.
-    downwards = PropertyGraph(staff, lines.selectExpr("dst_id AS src", "src_id AS dst").where("src <> dst")).closed()
-    lines = materialize(downwards.edges.distinct())
-    teams = hop_counts(PropertyGraph(staff, lines), each_alone(staff, "head"), max_hops=NO_LIMIT)
+    upwards = PropertyGraph(staff, lines.selectExpr("src_id AS src", "dst_id AS dst").where("src <> dst")).closed()
+    upwards = upwards.with_edges(materialize(upwards.edges.distinct()))
+    bosses = upwards.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("boss_count"))
+    groups, levels = side_by_side(
+        spark,
+        lambda: strong_components(upwards),
+        lambda: hop_counts(upwards.reversed(), staff.join(bosses, "id", "left_anti"), max_hops=NO_LIMIT),
+    )
+    chart = condensed(upwards, groups)
 
     contacts = account_graph(**tables).edges.where(
         F.col("src").startswith(ID_PREFIXES["Staff"]) & F.col("dst").startswith(ID_PREFIXES["Customer"])
     )
-    known = hot_key_join(contacts.select(id_number("src").alias("id"), "dst").distinct(), teams, "id")
-    from_the_top = hot_key_join(teams, lines.select("dst").distinct(), {"head": "dst"}, "left_anti")
-    circular = lines.join(teams.selectExpr("id AS src", "head AS dst"), ["src", "dst"])
-    facts = [
-        lines.selectExpr("dst AS staff_id", "src AS boss"),
-        from_the_top.selectExpr("id AS staff_id", "hops AS level"),
-        circular.selectExpr("dst AS staff_id", "true AS loops"),
-        teams.selectExpr("head AS staff_id", "id AS member"),
-        known.selectExpr("head AS staff_id", "dst AS customer").distinct(),
-    ]
-    return union_all(facts).groupBy("staff_id").agg(
-        F.expr("count(boss) AS boss_count"),
-        F.expr("min(level) AS level"),
-        F.expr("count(loops) > 0 AS in_cycle"),
-        F.expr("count(member) AS team_size"),
-        F.expr("count(customer) AS team_customers"),
+    known = contacts.select(id_number("src").alias("id"), id_number("dst").alias("item"), F.lit(False).alias("is_staff"))
+    held = hot_key_join(known.union(staff.selectExpr("id", "id", "true")), groups, "id")
+    sets = gathered_sets(chart, materialize(held.selectExpr("component AS id", "item", "is_staff")))
+    teams = sets.groupBy("id").agg(
+        F.expr("sum(IF(is_staff, bit_count(members), 0)) AS team_size"),
+        F.expr("sum(IF(is_staff, 0, bit_count(members))) AS team_customers"),
+    )
+    placed = hot_key_join(groups, teams.join(chart.vertices, "id"), {"component": "id"})
+    return placed.join(bosses, "id", "left").join(levels, "id", "left").selectExpr(
+        "id AS staff_id",
+        "coalesce(boss_count, 0) AS boss_count",
+        "hops AS level",
+        "size > 1 AS in_cycle",
+        "team_size",
+        "team_customers",
     )
 
 

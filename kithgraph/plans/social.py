@@ -12,8 +12,10 @@ from kithgraph.operators import components, degrees, triangles
 from kithgraph.operators import pagerank as ranking
 from kithgraph.operators.communities import modularity_communities
 from kithgraph.operators.neighbourhoods import neighbourhood_sizes
-from kithgraph.scratch import materialize
+from kithgraph.operators.strong import condensed, strong_components
+from kithgraph.scratch import materialize, new_folder
 from kithgraph.sources.inputs import read_table
+from kithgraph.sources.published import publish
 
 RANK_DECIMALS = 5
 INFLUENCERS = 25
@@ -166,6 +168,22 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_sizes(connected_components(spark, data_dir)).orderBy(F.desc("size"), "component")
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's group whose members all reach each other along directed friendships, and the links of that group.
+
+    The graph condensed to these groups, which has no cycle, is published as ``strong_components`` and ``strong_links``.
+    """
+    out_dir = out_dir or new_folder(spark)
+    graph = read_social_graph(spark, data_dir)
+    labels = strong_components(graph)
+    groups = condensed(graph, labels)
+    sizes = publish(groups.vertices.toDF("component", "component_size"), f"{out_dir}/strong_components")
+    links = publish(groups.edges, f"{out_dir}/strong_links")
+    ends = links.selectExpr("stack(2, dst, true, src, false) AS (component, is_in)").groupBy("component")
+    counted = ends.agg(F.expr("count_if(is_in) AS links_in"), F.expr("count_if(NOT is_in) AS links_out"))
+    return hot_key_join(labels, sizes.join(counted, "component", "left").fillna(0), "component")
+
+
 def social_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's closely knit community, named by its smallest id and found from the friendships alone."""
     members = materialize(modularity_communities(read_social_graph(spark, data_dir)))

@@ -98,3 +98,15 @@ SELECT city, count(*) AS user_count, count(*) FILTER (d >= 2) AS eligible_count,
     sum(triangles)::BIGINT AS triangle_corners,
     avg(CASE WHEN d >= 2 THEN 2 * triangles / (d * (d - 1)) END) AS avg_clustering
 FROM corners GROUP BY city"""
+
+STRONGLY_CONNECTED_COMPONENTS = f"""WITH RECURSIVE {EDGES},
+reached (origin, id) AS (SELECT id, id FROM users UNION SELECT origin, dst FROM reached JOIN edges ON src = id),
+labels AS MATERIALIZED (
+    SELECT id, min(origin) AS component FROM (FROM reached INTERSECT SELECT id, origin FROM reached) GROUP BY id),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.component AS tail, b.component AS head
+    FROM edges JOIN labels a ON a.id = src JOIN labels b ON b.id = dst WHERE tail <> head)
+SELECT *, count(*) OVER (PARTITION BY component) AS component_size,
+    (SELECT count(*) FROM links WHERE head = component) AS links_in,
+    (SELECT count(*) FROM links WHERE tail = component) AS links_out
+FROM labels"""
