@@ -20,8 +20,11 @@ from kithgraph.plans import (
     accounts,
     activity,
     batch,
+    history,
     introductions,
     learning,
+    openings,
+    organisations,
     privacy,
     scheduled,
     snapshots,
@@ -67,6 +70,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     social.weighted_pagerank_converged,
     social.connected_components,
     social.component_sizes,
+    social.strongly_connected_components,
     social.social_communities,
     social.triangle_counts,
     social.clustering_by_city,
@@ -88,6 +92,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     introductions.warm_introductions,
     introductions.warm_chain_steps,
     introductions.tried_chain_review,
+    introductions.pair_distance_index,
+    introductions.independent_chains,
+    openings.graph_pattern_matches,
     introductions.nightly_top_paths,
     scheduled.scheduled_warm_path_job,
     introductions.key_customer_distance_vectors,
@@ -106,6 +113,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     structure.approx_staff_reach,
     structure.organisation_partitions,
     structure.paths_within_organisation,
+    organisations.cross_organisation_routing,
     weighting.decayed_strengths,
     weighting.decayed_warmest_paths,
     weighting.hub_capped_ties,
@@ -118,7 +126,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     upkeep.network_edge_quarantine,
     upkeep.vertex_upsert,
     upkeep.daily_edge_refresh,
+    history.edge_history,
     privacy.consented_network,
+    privacy.consent_breach_review,
     privacy.opt_out_erasure,
     privacy.opt_out_path_impact,
     privacy.retention_purge,

@@ -109,5 +109,28 @@ def with_total_before(
     return joined.withColumn(name, F.col(name) + F.col("earlier_stretches")).drop("stretch", "earlier_stretches")
 
 
+def with_previous(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    stretch: Column,
+    order: str,
+    descending: bool = False,
+) -> DataFrame:
+    """Add ``name``: the ``value`` of the previous row with the same ``keys``, without putting a busy key in one task.
+
+    ``stretch`` must rise with ``order`` and cut a key's rows into short runs. A run's first row gets the last value of
+    the run before it. ``rows`` is read twice.
+    """
+    direction, rows = F.desc if descending else F.asc, rows.withColumn("stretch", stretch)
+    within = Window.partitionBy(*keys, "stretch").orderBy(direction(order))
+    last = F.last(value).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = rows.withColumns({name: F.lag(value).over(within), "place": F.row_number().over(within), "last": last})
+    carried = F.lag("last").over(Window.partitionBy(*keys).orderBy(direction("stretch")))
+    firsts = placed.where("place = 1").withColumn(name, carried)
+    return placed.where("place > 1").union(firsts).drop("stretch", "place", "last")
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value

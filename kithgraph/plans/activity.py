@@ -29,11 +29,14 @@ def contacts(interactions: DataFrame, before: datetime.date | None = None) -> Da
     """
     if before is not None:
         interactions = interactions.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
+    return contacts_of_each(interactions).distinct()
+
+
+def contacts_of_each(interactions: DataFrame) -> DataFrame:
+    """``contacts`` without a shuffle, for interactions that are known to be distinct."""
     minutes = F.expr("IF(channel = 'MEETING', greatest(duration_min, 0), NULL) AS meeting_minutes")
-    pairs = _invitations(interactions).select(
-        "interaction_id", *ordered_pair("organizer", "attendee"), "started_at", minutes
-    )
-    return pairs.distinct()
+    invited = _invitations(interactions.withColumn("attendees", F.array_distinct("attendees")))
+    return invited.select("interaction_id", *ordered_pair("organizer", "attendee"), "started_at", minutes)
 
 
 def contact_totals(contact_rows: DataFrame, *periods: str) -> DataFrame:

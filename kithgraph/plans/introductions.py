@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,14 +16,15 @@ from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.alternatives import top_k_first_steps, top_k_paths
 from kithgraph.operators.degrees import neighbour_counts
+from kithgraph.operators.disjoint import disjoint_path_pairs
 from kithgraph.operators.frontier import MAX_HOPS
+from kithgraph.operators.labels import LabelIndex, build_label_index
 from kithgraph.operators.paths import (
     cheapest_paths,
     counted_shortest_paths,
     label_paths,
     shortest_paths_and_least_costs,
 )
-from kithgraph.operators.routes import cheapest_between
 from kithgraph.operators.tables import grid
 from kithgraph.operators.vectors import cheapest_distances, distances
 from kithgraph.plans.network import (
@@ -42,12 +42,14 @@ from kithgraph.plans.network import (
     ties,
     warmest_chains,
 )
-from kithgraph.scratch import materialize, new_folder
+from kithgraph.scratch import materialize, new_folder, scratch_scope
 from kithgraph.sources.inputs import read_table
-from kithgraph.sources.published import LookupTable, PublishedTable
+from kithgraph.sources.keyed import BucketedTable, LookupTable
+from kithgraph.sources.published import PublishedTable
 
 ALTERNATIVES = 3
 PAIR = ["staff_id", "customer_id"]
+VECTORS_SCHEMA = "customer_id string, id string, dist double, hops int"
 
 
 def introduction_report(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -127,7 +129,7 @@ def tried_chain_review(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
         F.expr("IF(count(strength) = count(*), double(sum(strength)), NULL) AS tried_strength")
     )
     ends = tried.selectExpr("request_id", "tried_chain[0] AS src", "element_at(tried_chain, -1) AS dst")
-    best = cheapest_between(graph, ends.where("src <> dst"), "strength", max_hops)
+    best = build_label_index(graph, "strength", max_hops).paths(ends.where("src <> dst"))
     verdict = """CASE
         WHEN tried_strength IS NULL THEN 'broken'
         WHEN total < tried_strength THEN 'warmer_exists'
@@ -138,6 +140,37 @@ def tried_chain_review(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
     )
 
 
+def pair_distance_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_hops: int = MAX_HOPS
+) -> DataFrame:
+    """Store ``pair_labels``, from which any two vertices' warmest chain is a lookup, and answer all requests from it.
+
+    Requests for any customer are answered, key or not; ``total_strength`` and ``hops`` are null without a chain.
+    """
+    path = f"{out_dir or new_folder(spark)}/pair_labels"
+    with scratch_scope():
+        build_label_index(read_ties(spark, data_dir).undirected(), "strength", max_hops).write(path)
+    requests = read_table(spark, data_dir, "intro_requests").select("request_id", *PAIR).distinct()
+    found = LabelIndex.read(spark, path).distances(requests.selectExpr("staff_id AS src", "customer_id AS dst"))
+    return hot_key_join(requests, found.toDF(*PAIR, "total_strength", "hops"), PAIR, "left")
+
+
+def independent_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staff member and key customer the warmest two chains that share no intermediary, of any length.
+
+    One refusal can't block both. They are null if there are no two such chains; a direct tie is one chain.
+    """
+    graph = read_ties(spark, data_dir).undirected()
+    return disjoint_path_pairs(graph, graph.ids(IS_KEY_CUSTOMER), "strength", graph.ids(IS_STAFF)).selectExpr(
+        "id AS staff_id",
+        "origin AS customer_id",
+        "total AS single_strength",
+        "pair_total AS pair_strength",
+        "reverse(first_path) AS first_path",
+        "reverse(second_path) AS second_path",
+    )
+
+
 def nightly_top_paths(
     spark: SparkSession,
     data_dir: str,
@@ -166,11 +199,13 @@ def nightly_top_paths(
 
 
 def distance_vector_table(spark: SparkSession, out_dir: str) -> LookupTable:
-    """The stored distance vectors; ``lookup(customer_id)`` reads one customer's files only.
+    """The stored distance vectors; ``lookup(customer_id)`` reads one customer's files only."""
+    return LookupTable(spark, f"{out_dir}/distance_vectors", "customer_id", VECTORS_SCHEMA)
 
-    Their property ``search`` changes whenever they do, so that tables cut from them know when they are stale.
-    """
-    return LookupTable(spark, f"{out_dir}/distance_vectors", key="customer_id")
+
+def warm_path_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    """The ``total_strength`` and ``hops`` of every pair within reach, as ``stream_path_refresh`` keeps them."""
+    return BucketedTable(spark, f"{out_dir}/warm_paths", PAIR)
 
 
 def distance_vectors(graph: PropertyGraph, customers: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -185,7 +220,7 @@ def key_customer_distance_vectors(
     """Store the warmest distance from each key customer to every vertex, so that later questions are lookups."""
     graph = read_ties(spark, data_dir)
     table = distance_vector_table(spark, out_dir or new_folder(spark))
-    table.replace(distance_vectors(graph, graph.ids(IS_KEY_CUSTOMER), max_hops), search=uuid.uuid4().hex)
+    table.replace(distance_vectors(graph, graph.ids(IS_KEY_CUSTOMER), max_hops))
     return table.read()
 
 

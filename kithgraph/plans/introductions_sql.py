@@ -111,3 +111,8 @@ SELECT request_id, tried_strength, total AS best_strength, hops AS best_hops,
     CASE WHEN tried_strength IS NULL THEN 'broken' WHEN total < tried_strength THEN 'warmer_exists'
         ELSE 'none_warmer' END AS verdict
 FROM tried JOIN sums USING (request_id) LEFT JOIN warmest ON origin = chain[1] AND id = chain[-1] AND hops > 0"""
+
+REQUEST_DISTANCES = f"""WITH RECURSIVE {TIES},
+askers AS (SELECT id FROM net_vertices WHERE id IN (SELECT staff_id FROM intro_requests)), {warmest("askers")}
+SELECT DISTINCT request_id, staff_id, customer_id, total AS total_strength, hops
+FROM intro_requests LEFT JOIN warmest ON origin = staff_id AND id = customer_id"""

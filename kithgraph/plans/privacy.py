@@ -14,7 +14,7 @@ from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS
 from kithgraph.operators.quality import with_known_ends
-from kithgraph.operators.tables import first_per_key, union_all
+from kithgraph.operators.tables import first_per_key, totals_before, union_all
 from kithgraph.operators.vectors import distances
 from kithgraph.plans.network import (
     IS_CUSTOMER,
@@ -63,6 +63,19 @@ def usable_vertices(vertices: DataFrame, vertex_events: DataFrame) -> DataFrame:
     return vertices.join(notices, "id", "left").where(is_usable).select(vertices.columns)
 
 
+def rows_naming(rows: DataFrame, id_columns: list[str], ids: DataFrame) -> DataFrame:
+    """The rows with an ``id`` of ``ids`` in any of these columns, once for each such column."""
+    mentions = rows.withColumn("mention", F.explode(F.array(*id_columns)))
+    return hot_key_join(mentions, ids, {"mention": "id"}, "left_semi").drop("mention")
+
+
+def without_ids(rows: DataFrame, id_columns: list[str], ids: DataFrame) -> DataFrame:
+    """All rows but the ``rows_naming`` the ids."""
+    for column in id_columns:
+        rows = hot_key_join(rows, ids, {column: "id"}, "left_anti")
+    return rows
+
+
 def warn_of_superseded_copies(*tables: PublishedTable) -> None:
     """Log the folders in which files of earlier runs may still name erased people."""
     if folders := [folder for table in tables for folder in table.superseded_folders()]:
@@ -107,6 +120,32 @@ def consented_network(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish(ties(PropertyGraph(vertices, network.edges)).edges, f"{out_dir}/consented_ties")
 
 
+def consent_breach_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people whom a past request named after they had opted out or left, or, if staff, before they had consented.
+
+    Each request is judged by the latest notice up to its own moment; later ones neither cause nor excuse a breach.
+    """
+    columns = ["request_id", "requester_id", "requested_at", "staff_id", "customer_id", "tried_chain"]
+    requests = read_table(spark, data_dir, "intro_requests").select(columns).distinct()
+    ids = "array_union(array(staff_id, customer_id), coalesce(tried_chain, array()))"
+    named = materialize(requests.selectExpr(*columns[:-1], f"explode({ids}) AS id").where("id IS NOT NULL"))
+    # A notice counts from its very moment, so it is placed just before the requests of that moment.
+    notices = read_table(spark, data_dir, "vertex_events").where(f"kind = 'CONSENT' OR {IS_ERASURE_NOTICE}").selectExpr(
+        "vertex_id AS id",
+        "event_time - INTERVAL 1 MICROSECOND AS requested_at",
+        "struct(event_time, event_id, kind) AS notice",
+    )
+    staff = read_table(spark, data_dir, "net_vertices").where(IS_STAFF).selectExpr("id", "true AS is_staff")
+    judged = hot_key_join(totals_before(named, notices, ["id"], "requested_at", {"notice": "max"}), staff, "id", "left")
+    reason = """CASE
+        WHEN notice.kind = 'OPT_OUT' THEN 'opted_out'
+        WHEN notice.kind = 'LEFT' THEN 'left'
+        WHEN notice IS NULL AND is_staff THEN 'no_consent' END AS reason"""
+    role = "CASE id WHEN staff_id THEN 'staff' WHEN customer_id THEN 'customer' ELSE 'chain' END AS named_as"
+    row = ["request_id", "id", "requester_id", "requested_at", role, reason, "notice.event_time AS notice_at"]
+    return judged.selectExpr(*row).where("reason IS NOT NULL")
+
+
 def opt_out_erasure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the network and the interaction log without the people who opted out or left, and account for it.
 

@@ -56,3 +56,17 @@ mentions AS (SELECT src AS id, kept FROM judged UNION ALL SELECT dst, kept FROM
 SELECT id, count(kept) AS rows_before, count(*) FILTER (kept) AS rows_kept,
     type IN ('STAFF', 'CUSTOMER') OR rows_kept > 0 AS retained
 FROM net_vertices LEFT JOIN mentions USING (id) GROUP BY id, type HAVING NOT retained OR rows_kept < rows_before"""
+
+CONSENT_BREACH_REVIEW = """WITH named AS (
+    SELECT DISTINCT request_id, id, requester_id, requested_at,
+        CASE id WHEN staff_id THEN 'staff' WHEN customer_id THEN 'customer' ELSE 'chain' END AS named_as
+    FROM (SELECT *, unnest(list_concat([staff_id, customer_id], tried_chain)) AS id FROM intro_requests)),
+judged AS (
+    SELECT named.*, CASE
+        WHEN kind = 'OPT_OUT' THEN 'opted_out' WHEN kind = 'LEFT' THEN 'left'
+        WHEN kind IS NULL AND id IN (SELECT id FROM net_vertices WHERE type = 'STAFF') THEN 'no_consent' END AS reason,
+        event_time AS notice_at
+    FROM named LEFT JOIN (SELECT * FROM vertex_events WHERE kind IN ('CONSENT', 'OPT_OUT', 'LEFT'))
+        ON vertex_id = id AND event_time <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY request_id, id ORDER BY event_time DESC, event_id DESC) = 1)
+SELECT * FROM judged WHERE reason IS NOT NULL"""

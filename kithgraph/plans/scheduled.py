@@ -19,10 +19,12 @@ from kithgraph.sources.published import PublishedTable, publish
 
 NEXT_RUN_DATE = datetime.date(2026, 4, 1)
 COMPARISON_SCHEMA = (
-    "staff_id string, customer_id string, "
+    "staff_id string, customer_id string, run_date date, "
     "old_strength double, old_path array<string>, new_strength double, new_path array<string>"
 )
 
+_PATH_ROW = [*PAIR, "new_strength AS total_strength", "array_size(new_path) - 1 AS hops", "new_path AS path"]
+
 
 def scheduled_warm_path_job(
     spark: SparkSession,
@@ -38,14 +40,17 @@ def scheduled_warm_path_job(
     """
     out_dir = out_dir or new_folder(spark)
     comparison = PublishedTable(spark, f"{out_dir}/path_comparison", COMPARISON_SCHEMA)
-    paths = PublishedTable(spark, f"{out_dir}/sales_paths")
-    if run_date.isoformat() < comparison.properties().get("run_date", ""):
+    paths, export = PublishedTable(spark, f"{out_dir}/sales_paths"), PublishedTable(spark, f"{out_dir}/crm_export")
+    last_run = comparison.read().select("run_date").first()
+    if last_run and run_date < last_run.run_date:
         raise ValueError(f"{out_dir} has been brought beyond {run_date} already")
+    if last_run and not export.folder.child(f"run_date={last_run.run_date}").exists():
+        _export_changes(comparison.read(), last_run.run_date, export)
     for day in sorted({run_date if paths.exists() else min(SNAPSHOT_DATE, run_date), run_date}):
         with scratch_scope():
             graph = ties(_refresh_network(spark, data_dir, out_dir, day)).undirected()
             chains = warmest_chains(graph, "strength", max_hops)
-            _publish_run(chains, day, comparison, PublishedTable(spark, f"{out_dir}/crm_export"), paths)
+            _publish_run(chains, day, comparison, export, paths)
     change = """CASE
         WHEN old_strength IS NULL THEN 'added'
         WHEN new_strength IS NULL THEN 'removed'
@@ -67,17 +72,20 @@ def _refresh_network(spark: SparkSession, data_dir: str, out_dir: str, day: date
 def _publish_run(
     chains: DataFrame, day: datetime.date, comparison: PublishedTable, export: PublishedTable, paths: PublishedTable
 ) -> None:
-    """The comparison is written first and the path table last, so any restart finds the same earlier publication."""
-    this_run = {"run_date": day.isoformat()}
-    was_published = comparison.properties() == paths.properties() != this_run
-    side = "new" if was_published else "old"
-    before = comparison.read().selectExpr(*PAIR, f"{side}_strength AS old_strength", f"{side}_path AS old_path")
+    """The comparison is written first and holds both publications, so any restart finds the same earlier one."""
+    is_repeat = F.col("run_date") == day
+    earlier = [
+        F.when(is_repeat, F.col(f"old_{name}")).otherwise(F.col(f"new_{name}")).alias(f"old_{name}")
+        for name in ("strength", "path")
+    ]
+    before = comparison.read().select(*PAIR, *earlier).where("old_strength IS NOT NULL")
     now = chains.selectExpr(*PAIR, "total AS new_strength", "path AS new_path")
-    comparison.replace(before.where("old_strength IS NOT NULL").join(now, PAIR, "full"), properties=this_run)
+    comparison.replace(before.join(now, PAIR, "full").withColumn("run_date", F.lit(day)))
+    _export_changes(comparison.read(), day, export)
+    paths.replace(comparison.read().where("new_path IS NOT NULL").selectExpr(*_PATH_ROW), verify=True)
+
 
-    row = [*PAIR, "new_strength AS total_strength", "array_size(new_path) - 1 AS hops", "new_path AS path"]
+def _export_changes(compared: DataFrame, day: datetime.date, export: PublishedTable) -> None:
     action = "CASE WHEN old_path IS NULL THEN 'add' WHEN new_path IS NULL THEN 'remove' ELSE 'replace' END AS action"
-    changed = comparison.read().where("NOT (old_strength <=> new_strength AND old_path <=> new_path)")
-    changes = changed.selectExpr(action, *row).withColumn("run_date", F.lit(day))
-    export.replace_partitions(changes, "run_date", [day], verify=True)
-    paths.replace(comparison.read().where("new_path IS NOT NULL").selectExpr(*row), verify=True, properties=this_run)
+    changed = compared.where("NOT (old_strength <=> new_strength AND old_path <=> new_path)")
+    export.replace_partitions(changed.selectExpr(action, *_PATH_ROW, "run_date"), "run_date", [day], verify=True)

@@ -1,7 +1,7 @@
 """A store of dated snapshots of the network, and the workflow that deletes from it what must not be kept.
 
-The store has the tables ``vertices`` and ``edges``, split by ``snapshot_date``, and a ``catalogue`` of how many rows
-each snapshot was stored with.
+The store has the tables ``vertices`` and ``edges``, with a folder for each ``snapshot_date``, and a ``catalogue`` of
+how many rows each snapshot was stored with.
 """
 
 from __future__ import annotations
@@ -12,19 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.joins import hot_key_join
 from kithgraph.operators.tables import union_all
 from kithgraph.plans.network import SNAPSHOT_DATE, read_network
-from kithgraph.plans.privacy import erased_ids
+from kithgraph.plans.privacy import erased_ids, rows_naming, without_ids
 from kithgraph.plans.upkeep import edges_as_of
 from kithgraph.scratch import new_folder
 from kithgraph.session import side_by_side
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import PublishedTable, ReadBackError, publish
+from kithgraph.sources.schemas import SCHEMAS
 
 # The store's tables, and the columns in which each names people.
 ID_COLUMNS = {"vertices": ["id"], "edges": ["src", "dst"]}
-CATALOGUE_SCHEMA = "snapshot_date date, table_name string, rows_before bigint"
+STORE_SCHEMAS = {
+    "vertices": f"{SCHEMAS['net_vertices']}, snapshot_date date",
+    "edges": "src string, dst string, rel string, strength int, updated_at timestamp_ntz, snapshot_date date",
+    "catalogue": "snapshot_date date, table_name string, rows_before bigint",
+}
 
 
 class DeletionPending(RuntimeError):
@@ -49,8 +53,8 @@ def store_snapshot(
         return snapshot_date, name, count
 
     entries = side_by_side(spark, partial(store, "vertices", network.vertices), partial(store, "edges", edges))
-    catalogue = _table(spark, out_dir, "catalogue", CATALOGUE_SCHEMA)
-    catalogue.replace_partitions(spark.createDataFrame(entries, CATALOGUE_SCHEMA), "snapshot_date", [snapshot_date])
+    catalogue, listed = _table(spark, out_dir, "catalogue"), spark.createDataFrame(entries, STORE_SCHEMAS["catalogue"])
+    catalogue.replace_partitions(listed, "snapshot_date", [snapshot_date])
     return catalogue.read()
 
 
@@ -63,10 +67,12 @@ def snapshot_deletion_workflow(spark: SparkSession, data_dir: str, out_dir: str,
     """
     if keep < 0:
         raise ValueError("keep must not be negative")
+    if not _table(spark, out_dir, "catalogue").exists():
+        raise FileNotFoundError(f"{out_dir} holds no store of snapshots")
     catalogue = _table(spark, out_dir, "catalogue").read()
     dates = sorted((row[0] for row in catalogue.select("snapshot_date").distinct().collect()), reverse=True)
     erased = erased_ids(read_table(spark, data_dir, "vertex_events"))
-    tables = {name: _table(spark, out_dir, name).recover() for name in ID_COLUMNS}
+    tables = {name: _table(spark, out_dir, name) for name in ID_COLUMNS}
     side_by_side(spark, *(partial(_purge, tables[name], ID_COLUMNS[name], dates[:keep], erased) for name in tables))
     if pending := [folder for table in tables.values() for folder in table.superseded_folders()]:
         raise DeletionPending(pending)
@@ -88,12 +94,13 @@ def snapshot_deletion_workflow(spark: SparkSession, data_dir: str, out_dir: str,
 def _purge(table: PublishedTable, id_columns: list[str], kept: list[datetime.date], erased: DataFrame) -> None:
     # The dates come from the table and not the catalogue, so that a snapshot that was never finished goes too.
     expired = [row[0] for row in table.read().select("snapshot_date").distinct().collect() if row[0] not in kept]
-    table.replace_partitions(table.read().limit(0), "snapshot_date", expired)
-    table.delete_rows_naming(erased, id_columns)
-    mentions = table.read().select(F.explode(F.array(*id_columns)).alias("id"))
-    if left_over := hot_key_join(mentions, erased, "id", "left_semi").count():
+    staying = table.read().where(F.col("snapshot_date").isin(kept))
+    affected = [row[0] for row in rows_naming(staying, id_columns, erased).select("snapshot_date").distinct().collect()]
+    cleaned = without_ids(staying.where(F.col("snapshot_date").isin(affected)), id_columns, erased)
+    table.replace_partitions(cleaned, "snapshot_date", expired + affected)
+    if left_over := rows_naming(table.read(), id_columns, erased).count():
         raise ReadBackError(f"{table.path} still names erased ids {left_over} times")
 
 
-def _table(spark: SparkSession, out_dir: str, name: str, schema: str | None = None) -> PublishedTable:
-    return PublishedTable(spark, f"{out_dir}/snapshots/{name}", schema)
+def _table(spark: SparkSession, out_dir: str, name: str) -> PublishedTable:
+    return PublishedTable(spark, f"{out_dir}/snapshots/{name}", STORE_SCHEMAS[name])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +18,8 @@ from kithgraph.operators.paths import cheapest_paths
 from kithgraph.operators.tables import union_all
 from kithgraph.operators.vectors import distances, distances_by_limit
 from kithgraph.plans.network import IS_CUSTOMER, IS_KEY_CUSTOMER, IS_STAFF, from_staff, read_ties
+from kithgraph.plans.organisations import OrganisationStore, ties_with_organisations
 from kithgraph.scratch import materialize, new_folder
-from kithgraph.session import side_by_side
-from kithgraph.sources.published import LookupTable, publish
-
-# Organisations are stored in buckets of about this many vertices, and in no fewer buckets than this.
-VERTICES_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 16
 
 
 def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,30 +107,15 @@ def approx_staff_reach(spark: SparkSession, data_dir: str, max_hops: int = 4) ->
     return neighbourhood_sizes(graph, max_hops, of=graph.ids(IS_STAFF)).withColumnRenamed("id", "staff_id")
 
 
-def organisation_table(spark: SparkSession, out_dir: str, name: str) -> LookupTable:
-    """The stored ``vertices`` or ``internal_ties``; ``lookup(organisation)`` reads one bucket only."""
-    return LookupTable(spark, f"{out_dir}/{name}", key="organisation")
-
-
 def organisation_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the network split by organisation, and report from the stored tables how many ties the split cuts."""
-    out_dir = out_dir or new_folder(spark)
-    graph = read_ties(spark, data_dir)
-    placed = materialize(_ties_with_organisations(graph))
-    is_internal = F.expr("organisation <=> dst_organisation")
-    buckets = max(MIN_BUCKETS, math.ceil(graph.vertices.count() / VERTICES_PER_BUCKET))
-    vertices, internal = (organisation_table(spark, out_dir, name) for name in ("vertices", "internal_ties"))
-    *_, crossing = side_by_side(
-        spark,
-        lambda: vertices.replace(graph.vertices, buckets),
-        lambda: internal.replace(placed.where(is_internal).drop("dst_organisation"), buckets),
-        lambda: publish(placed.where(~is_internal), f"{out_dir}/crossing_ties"),
-    )
-
+    store = OrganisationStore(spark, out_dir or new_folder(spark))
+    store.load(read_ties(spark, data_dir))
+    crossing = store.crossing_ties.read()
     crossing_ends = crossing.selectExpr("stack(2, organisation, src, dst_organisation, dst) AS (organisation, id)")
     facts = [
-        vertices.read().selectExpr("organisation", "true AS is_vertex"),
-        internal.read().selectExpr("organisation", "true AS is_internal"),
+        store.vertices.read().selectExpr("organisation", "true AS is_vertex"),
+        store.internal_ties.read().selectExpr("organisation", "true AS is_internal"),
         crossing_ends.groupBy("organisation", "id").agg(F.count("*").alias("crossings")),
     ]
     return union_all(facts).groupBy("organisation").agg(
@@ -154,14 +132,9 @@ def paths_within_organisation(spark: SparkSession, data_dir: str, max_hops: int
     The searches stay spread by vertex, so one very large organisation doesn't end up in one task.
     """
     graph = read_ties(spark, data_dir)
-    internal = _ties_with_organisations(graph).where("organisation = dst_organisation").select("src", "dst", "strength")
+    internal = ties_with_organisations(graph).where("organisation = dst_organisation").select("src", "dst", "strength")
     staff = each_alone(graph.ids(IS_STAFF), "staff_id")
     found = cheapest_paths(graph.with_edges(internal).undirected(), staff, "strength", graph.ids(IS_CUSTOMER), max_hops)
     return found.join(graph.vertices.where(IS_CUSTOMER), "id").selectExpr(
         "organisation", "staff_id", "id AS customer_id", "total AS total_strength", "hops", "path"
     )
-
-
-def _ties_with_organisations(graph: PropertyGraph) -> DataFrame:
-    ends = PropertyGraph(graph.vertices.select("id", "organisation"), graph.edges).triplets()
-    return ends.selectExpr("edge.*", "src.organisation", "dst.organisation AS dst_organisation")

@@ -1,34 +1,26 @@
-"""Plain Parquet folders that change all at once or not at all.
+"""Results as plain Parquet folders that hold their current rows and nothing else, for any Parquet reader.
 
-Spark's ``overwrite`` deletes before it writes, so a job that stops halfway leaves readers with half a table, and a
-table can't be rewritten from itself. Here the new files are written and checked beside the table, and then renamed
-into it (see ``commits.py``). The table's folder holds the current rows and nothing else, for any Parquet reader.
-
-A table has one writer at a time. A DataFrame that was read before a write must be read again after it.
+A whole table or partition is replaced through a draft (see ``drafts.py``), and Spark's own writer appends. A table has
+one writer at a time. A DataFrame that was read before a write must be read again after it.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.joins import hot_key_join
-from kithgraph.sources import commits
+from kithgraph.sources import drafts
 from kithgraph.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
-# A folder's files of under this size are merged once there are more than this many.
-SMALL_FILE_BYTES = 16 << 20
-MAX_SMALL_FILES = 64
-_DESCRIPTIONS = "_table-*.json"
+# An empty file, which tells a folder that may be replaced from one that a caller named by mistake.
+_MARKER = "_PUBLISHED"
 
 
 class ReadBackError(RuntimeError):
@@ -36,65 +28,46 @@ class ReadBackError(RuntimeError):
 
 
 class PublishedTable:
-    """The Parquet table at ``path``, with a small file that gives its schema and any ``properties``.
+    """The Parquet table at ``path``.
 
-    Given a ``schema``, the table reads as empty until it is first written; otherwise reading it then is an error.
+    Given a ``schema``, the table reads as empty while it has no files; otherwise reading it then is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._schema = schema
-        self._folder = StoragePath(spark, path)
+        self.folder = StoragePath(spark, path)
+        self._schema = StructType.fromDDL(schema) if schema else None
 
     def exists(self) -> bool:
-        return self._current() is not None
-
-    def properties(self) -> dict[str, Any]:
-        """What the writer has recorded about the table."""
-        current = self._current()
-        return current[1]["properties"] if current else {}
+        drafts.restore(self.folder)
+        return self.folder.child(_MARKER).exists()
 
     def read(self) -> DataFrame:
         """The table as of now."""
-        current = self._current()
-        if current:
-            schema = StructType.fromJson(current[1]["schema"])
-            return self.spark.read.schema(schema).parquet(current[0]).select(schema.names)
-        if self._schema:
-            return self.spark.read.schema(self._schema).parquet()
-        raise FileNotFoundError(f"nothing is published at {self.path}")
+        paths = [self.path] if self.exists() else []
+        if self._schema is not None:
+            rows = self.spark.read.schema(self._schema).parquet(*paths)
+            return rows.select(*dict.fromkeys([*self._schema.names, *rows.columns]))
+        if not paths:
+            raise FileNotFoundError(f"nothing is published at {self.path}")
+        return self.spark.read.parquet(self.path)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        verify: bool = False,
-        properties: Mapping[str, Any] | None = None,
-        sort_by: Sequence[str] = (),
+        self, rows: DataFrame, partition_by: Sequence[str] = (), verify: bool = False, sort_by: Sequence[str] = ()
     ) -> int:
-        """Make ``rows`` the whole table and return their number.
+        """Make ``rows`` the whole table, all at once, and return their number.
 
         With ``verify`` the files are read back first, and published only if their schema and count are right.
         """
-        return self._change(rows, [commits.WHOLE_TABLE], partition_by, verify, properties or {}, sort_by)
+        return self._replace(_gathered(rows, partition_by, sort_by), [drafts.WHOLE_FOLDER], partition_by, verify)
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        column: str,
-        values: Iterable[Any],
-        verify: bool = False,
-        properties: Mapping[str, Any] | None = None,
-    ) -> int:
-        """Replace what the table holds for some values of a date or integer column, even by nothing; keep the rest."""
-        return self._change(rows, [f"{column}={value}" for value in values], [column], verify, properties)
-
-    def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, Any] | None = None
+        self, rows: DataFrame, column: str, values: Iterable[Any], verify: bool = False, sort_by: Sequence[str] = ()
     ) -> int:
-        """Add ``rows`` as new files and return their number."""
-        return self._change(rows, [], partition_by, properties=properties)
+        """Replace the folders of some values of a date or integer column, each at once and even by nothing."""
+        folders = [f"{column}={value}" for value in values] if self.exists() else [drafts.WHOLE_FOLDER]
+        return self._replace(_gathered(rows, [column], sort_by), folders, [column], verify)
 
     def append_new(
         self, rows: DataFrame, key: str, among: Column | None = None, partition_by: Sequence[str] = ()
@@ -103,142 +76,39 @@ class PublishedTable:
 
         ``among`` narrows down the stored rows that could hold the same keys, ideally to a few partitions.
         """
-        if self.recover().exists():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = rows.join(stored, key, "left_anti").select(rows.columns)
-        return self.append(rows, partition_by)
-
-    def delete_rows_naming(self, ids: DataFrame, columns: Sequence[str]) -> None:
-        """Delete the rows that hold an ``id`` of ``ids`` in any of ``columns``, rewriting only the files with one."""
-        mentions = self.recover().read().select("_metadata.file_name", F.explode(F.array(*columns)).alias("id"))
-        affected = hot_key_join(mentions, ids, "id", "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in affected.collect()}
-
-        def others(rows: DataFrame) -> DataFrame:
-            for column in columns:
-                rows = hot_key_join(rows, ids, {column: "id"}, "left_anti")
-            return rows
-
-        self._rewrite([file for file in self._data_files() if file.rpartition("/")[2] in names], others)
-
-    def merge_small_files(self, partitions: Iterable[str] = (commits.WHOLE_TABLE,)) -> None:
-        """Keep the files that many small appends leave in the given folders from growing in number without end."""
-        crowded: list[str] = []
-        for partition in partitions:
-            small = [file for file, size in self._data_files(partition).items() if size < SMALL_FILE_BYTES]
-            crowded += small if len(small) > MAX_SMALL_FILES else []
-        self._rewrite(crowded, lambda rows: rows.hint("rebalance"))
-
-    def recover(self) -> PublishedTable:
-        """Finish a write that was stopped while its files were being moved in. Every write begins with this."""
-        commits.finish_commits(self.spark, self.path)
-        return self
+        if not self.exists():
+            return self.replace(rows, partition_by)
+        self._schema = rows.schema
+        stored = self.read() if among is None else self.read().where(among)
+        new, written = _counted(_gathered(rows.join(stored, key, "left_anti").select(rows.columns), partition_by))
+        # Tasks commit straight into the table. By default those of a killed job would come in with the next, twice.
+        writer = new.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.parquet(self.path, mode="append", partitionBy=list(partition_by))
+        return written.get["rows"]
 
     def superseded_folders(self) -> list[str]:
         """The folders beside the table with files that earlier runs wrote and it no longer has, for you to delete."""
-        return commits.superseded_folders(self.spark, self.path)
-
-    def _rewrite(self, files: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        if files:
-            description = self._current()[1]
-            schema = StructType.fromJson(description["schema"])
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{file}" for file in files)).select(schema.names)
-            self._change(change(rows), files, description["partition_by"])
-
-    def _change(
-        self,
-        rows: DataFrame,
-        replaced: list[str],
-        partition_by: Sequence[str],
-        verify: bool = False,
-        properties: Mapping[str, Any] | None = None,
-        sort_by: Sequence[str] = (),
-    ) -> int:
-        with commits.Draft(self.spark, self.path) as draft:
-            count = self._write(rows, draft.path, partition_by, sort_by)
-            if verify:
-                self._verify(draft.path, rows.drop(*partition_by).dtypes, count, bool(partition_by))
-            described_in = [file.name for file in self.recover()._folder.matches(_DESCRIPTIONS)]
-            if not described_in and self._folder.names():
-                raise FileExistsError(f"{self.path} holds files, but no table that this library wrote")
-            if properties is not None or not described_in:
-                description = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-                file = StoragePath(self.spark, f"{draft.path}/{_DESCRIPTIONS.replace('*', uuid.uuid4().hex)}")
-                file.write_text(json.dumps(description | {"properties": properties or {}}))
-                self._commit(draft, replaced if commits.WHOLE_TABLE in replaced else replaced + described_in)
-            elif count or replaced:
-                self._commit(draft, replaced)
+        return drafts.superseded_folders(self.folder)
+
+    def _replace(self, rows: DataFrame, folders: Sequence[str], partition_by: Sequence[str], verify: bool) -> int:
+        if not self.exists() and self.folder.names():
+            raise FileExistsError(f"{self.path} holds files, but no table that this library wrote")
+        with drafts.replacing(self.folder, folders) as draft:
+            counted, written = _counted(rows)
+            self._write(counted, draft.path, partition_by)
+            count = written.get["rows"]
+            if verify and (count or not partition_by):
+                files = self.spark.read.option("recursiveFileLookup", True).parquet(draft.path)
+                expected, found = (rows.drop(*partition_by).dtypes, count), (files.dtypes, files.count())
+                if found != expected:
+                    raise ReadBackError(f"{self.path}: wrote {expected} but read back {found}")
+            draft.child(_MARKER).write_bytes(b"")
+        log.info("wrote %d rows to %s", count, self.path)
+        self._schema = rows.schema
         return count
 
-    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> int:
-        if partition_by:
-            # Gathers small partitions into few files and splits a dominant one over several tasks.
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-        log.info("wrote %d rows to %s", written.get["rows"], self.path)
-        return written.get["rows"]
-
-    def _verify(self, folder: str, columns: list[tuple[str, str]], count: int, is_partitioned: bool) -> None:
-        if is_partitioned and not count:
-            return
-        files = self.spark.read.option("recursiveFileLookup", True).parquet(folder)
-        found = (files.dtypes, files.count())
-        if found != (columns, count):
-            raise ReadBackError(f"{folder}: wrote {(columns, count)} but read back {found}")
-
-    def _commit(self, draft: commits.Draft, replaced: list[str]) -> None:
-        draft.commit(replaced)
-
-    def _data_files(self, partition: str = commits.WHOLE_TABLE) -> dict[str, int]:
-        """The size of each Parquet file, by its path inside the table."""
-        files = self._folder.child(partition).tree().items()
-        return {path.removeprefix(f"{self.path}/"): size for path, size in files if size and path.endswith(".parquet")}
-
-    def _current(self) -> tuple[str, dict[str, Any]] | None:
-        """The table's folder and description. Between the two renames that replace it, they are the draft's."""
-        for file in self._folder.matches(_DESCRIPTIONS):
-            return self.path, json.loads(file.read_text())
-        for commit in commits.unfinished_commits(self.spark, self.path):
-            for file in commit.child("new").matches(_DESCRIPTIONS):
-                return self.path if self._folder.exists() else commit.child("new").path, json.loads(file.read_text())
-        return None
-
-
-class LookupTable:
-    """A published table laid out so that the rows of one ``key`` value are read without scanning the others.
-
-    Folders are named by a hash of the key, so any text and null are safe.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        self.table = PublishedTable(spark, path)
-        self._key = key
-
-    def replace(self, rows: DataFrame, buckets: int | None = None, **properties: Any) -> int:
-        """Without ``buckets`` every value gets a folder of its own. Otherwise values share that many, in key order."""
-        bucketed = rows.withColumn("bucket", _bucket(F.col(self._key), buckets))
-        properties["buckets"] = buckets
-        return self.table.replace(bucketed, ["bucket"], properties=properties, sort_by=[self._key])
-
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, **properties: Any) -> None:
-        """Replace the rows of a few key values, given as a table of one column, and rewrite only their buckets."""
-        properties = self.table.properties() | properties
-        keys, bucket = keys.toDF(self._key), _bucket(F.col(self._key), properties["buckets"])
-        touched = [row[0] for row in keys.select(bucket).distinct().collect()]
-        neighbours = hot_key_join(self.table.read().where(F.col("bucket").isin(touched)), keys, self._key, "left_anti")
-        rows = rows.withColumn("bucket", bucket).unionByName(neighbours)
-        self.table.replace_partitions(rows, "bucket", touched, properties=properties)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
-
-    def lookup(self, value: str | None) -> DataFrame:
-        """The rows of one key value."""
-        bucket = _bucket(F.lit(value).cast("string"), self.table.properties().get("buckets"))
-        return self.table.read().where((F.col("bucket") == bucket) & F.col(self._key).eqNullSafe(value)).drop("bucket")
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
 
 
 def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
@@ -248,5 +118,11 @@ def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
     return table.read()
 
 
-def _bucket(key: Column, buckets: int | None) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)) if buckets else F.xxhash64(key)
+def _gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Gathers small partitions into few files and splits a dominant one over several tasks."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by) if partition_by else rows
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("rows")), written

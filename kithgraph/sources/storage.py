@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 from functools import cache
 from typing import Any
 
@@ -18,14 +17,14 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.name = path.rstrip("/").rpartition("/")[2]
-        self._spark = spark
+        self.spark = spark
         hadoop_path, configuration = _hadoop(spark.sparkContext)
         self._path = hadoop_path(path)
         self._files = self._path.getFileSystem(configuration)
 
     def child(self, name: str) -> StoragePath:
         """A path inside this folder, or for an empty name the folder itself."""
-        return StoragePath(self._spark, f"{self.path}/{name}" if name else self.path)
+        return StoragePath(self.spark, f"{self.path}/{name}" if name else self.path)
 
     def uri(self) -> str:
         """The path with its scheme and authority spelt out."""
@@ -43,23 +42,14 @@ class StoragePath:
     def matches(self, pattern: str) -> list[StoragePath]:
         """The paths inside this folder that match a glob pattern, in order."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._files.globStatus(StoragePath(self._spark, f"{literal}/{pattern}")._path) or []
+        found = self._files.globStatus(StoragePath(self.spark, f"{literal}/{pattern}")._path) or []
         depth = pattern.count("/") + 1
         return [self.child("/".join(entry.getPath().toString().split("/")[-depth:])) for entry in found]
 
-    def tree(self) -> dict[str, int | None]:
-        """This path and all inside it, each with its size if it is a file; nothing if it doesn't exist."""
-
-        def walk(status: Any, path: str) -> Iterator[tuple[str, int | None]]:
-            is_folder = status.isDirectory()
-            yield path, None if is_folder else status.getLen()
-            for entry in self._files.listStatus(status.getPath()) if is_folder else ():
-                yield from walk(entry, f"{path}/{entry.getPath().getName()}")
-
-        return dict(walk(self._files.getFileStatus(self._path), self.path)) if self.exists() else {}
-
-    def read_text(self) -> str:
-        return self.read_bytes().decode()
+    def fingerprint(self) -> tuple[int, ...]:
+        """Figures that change when the folder is replaced, or anything in it is added, removed or resized."""
+        content, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        return status.getModificationTime(), content.getFileAndDirectoryCount(), content.getLength()
 
     def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._path)
@@ -68,10 +58,6 @@ class StoragePath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file; it must not exist yet."""
-        self.write_bytes(text.encode())
-
     def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         stream = self._files.create(self._path, False)

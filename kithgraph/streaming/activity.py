@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kithgraph.plans.activity import contact_totals, contacts
+from kithgraph.operators.tables import upsert
+from kithgraph.plans.activity import contact_totals, contacts_of_each
 from kithgraph.sources.published import PublishedTable
-from kithgraph.streaming.feeds import Feed
-from kithgraph.streaming.logs import MonthlyLog, by_month
+from kithgraph.streaming.feeds import Feed, each_batch
+from kithgraph.streaming.logs import in_months, months_in, with_month
 
 ACTIVITY_SCHEMA = (
     "src string, dst string, month_start date, frequency bigint, last_at timestamp_ntz, meeting_minutes bigint"
@@ -18,21 +18,17 @@ ACTIVITY_SCHEMA = (
 def stream_tie_activity(spark: SparkSession, feed: Feed, out_dir: str) -> DataFrame:
     """Maintain ``tie_activity`` from a feed of interactions: frequency, recency and meeting time per pair and month.
 
-    A batch adds its unseen interactions to the log ``contacts``. Both tables are split by month; a batch opens only
-    its own months, and totals only its own pairs again. A late row counts in its month, however late it is.
+    The ids seen so far and the running totals are in Spark's state store. The table is split by month, and a batch
+    opens only the months whose totals it changes. A late row counts in its month, however late it is.
     """
-    log = MonthlyLog(spark, f"{out_dir}/contacts", "interaction_id")
-    activity = PublishedTable(spark, f"{out_dir}/tie_activity", ACTIVITY_SCHEMA).recover()
-
-    def count_in(interactions: DataFrame) -> None:
-        batch, months = by_month(contacts(interactions), "started_at")
-        if months:
-            log.enter(batch, months)
-            touched = batch.select("src", "dst", "month_start").distinct()
-            totals = contact_totals(log.read_months(months).join(touched, touched.columns, "left_semi"), "month_start")
-            in_these_months = activity.read().where(F.col("month_start").isin(months))
-            others = in_these_months.join(touched, touched.columns, "left_anti")
-            activity.replace_partitions(totals.drop("meeting_count").unionByName(others), "month_start", months)
-
-    feed.apply(spark, "interactions", f"{out_dir}/_progress/tie_activity", count_in)
+    activity = PublishedTable(spark, f"{out_dir}/tie_activity", ACTIVITY_SCHEMA)
+    unseen = feed.rows(spark, "interactions").drop("subject").dropDuplicates(["interaction_id"])
+    totals = contact_totals(with_month(contacts_of_each(unseen), "started_at"), "month_start").drop("meeting_count")
+
+    def store(changed: DataFrame) -> None:
+        months = months_in(changed)
+        merged = upsert(activity.read().where(in_months(months)), changed, ["src", "dst", "month_start"])
+        activity.replace_partitions(merged, "month_start", months)
+
+    feed.run({f"{out_dir}/_progress/tie_activity": each_batch(totals, store)})
     return activity.read()

@@ -1,4 +1,4 @@
-"""Answering path requests as they arrive, by lookup in distances and chains that were computed beforehand."""
+"""Answering path requests as they arrive, by lookup in distances and chains that are computed once."""
 
 from __future__ import annotations
 
@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.frontier import MAX_HOPS
-from kithgraph.operators.tables import grid
-from kithgraph.plans.access import HOLDER, REQUEST, RegionalTies, with_known_parties
-from kithgraph.plans.introductions import PAIR, distance_vector_table, key_customer_distance_vectors
+from kithgraph.plans.access import REQUEST, RegionalTies, with_known_parties
+from kithgraph.plans.introductions import PAIR, distance_vector_table, key_customer_distance_vectors, warm_path_table
 from kithgraph.plans.network import IS_KEY_CUSTOMER, IS_STAFF, read_network
 from kithgraph.plans.privacy import erased_ids, usable_vertices
-from kithgraph.scratch import materialize, scratch_folder
+from kithgraph.scratch import materialize, materialize_counted, scratch_folder
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
-from kithgraph.streaming.logs import MonthlyLog, by_month
+from kithgraph.streaming.logs import MonthlyLog, months_in, with_month
 
 ANSWER_SCHEMA = (
     "request_id bigint, requester_id string, staff_id string, customer_id string, "
@@ -37,27 +36,33 @@ def stream_request_answers(
 ) -> DataFrame:
     """Answer a feed of path requests from the stored distance vectors, each once; return the table ``answers``.
 
-    The vectors are computed if ``out_dir`` has none. ``stream_path_refresh`` or ``key_customer_distance_vectors`` in
-    the same folder renews them, from the next batch on. A batch reads the staff's distances and its own months of
-    earlier answers, and nothing else. Entitlements are not applied; see ``stream_governed_serving`` for that.
+    The vectors are computed if ``out_dir`` has none, and ``key_customer_distance_vectors`` renews them from the next
+    batch on. If ``stream_path_refresh`` works in the same folder, its paths are used instead. A batch reads the staff's
+    distances and its own months of earlier answers. Entitlements are not applied; see ``stream_governed_serving``.
     """
     parties = _parties(read_table(spark, data_dir, "net_vertices"))
-    vectors = distance_vector_table(spark, out_dir)
-    if not vectors.table.exists():
+    vectors, live = distance_vector_table(spark, out_dir), warm_path_table(spark, out_dir)
+    if not (vectors.table.exists() or live.exists()):
         key_customer_distance_vectors(spark, data_dir, out_dir, max_hops)
-    serving = PublishedTable(spark, f"{scratch_folder(spark)}/staff_distances")
+    at_staff, cut_from = PublishedTable(spark, f"{scratch_folder(spark)}/staff_distances"), None
     answers = MonthlyLog(spark, f"{out_dir}/answers", "request_id", ANSWER_SCHEMA)
 
+    def distances() -> DataFrame:
+        nonlocal cut_from
+        if live.exists():
+            return live.read()
+        if (current := vectors.table.folder.fingerprint()) != cut_from:
+            rows = vectors.read().join(parties.where(IS_STAFF), "id", "left_semi")
+            at_staff.replace(rows.selectExpr("id AS staff_id", "customer_id", "dist AS total_strength", "hops"))
+            cut_from = current
+        return at_staff.read()
+
     def answer(batch: DataFrame) -> None:
-        source = {"search": vectors.table.properties()["search"]}
-        if serving.properties() != source:
-            at_staff = vectors.read().join(parties.where(IS_STAFF), "id", "left_semi")
-            rows = at_staff.selectExpr("id AS staff_id", "customer_id", "dist AS total_strength", "hops")
-            serving.replace(rows, properties=source)
-        requests, months = by_month(batch.select(REQUEST).distinct(), "requested_at")
-        found = _looked_up(with_known_parties(requests, parties, IS_KEY_CUSTOMER), serving.read(), PAIR)
+        requests = with_month(batch.select(REQUEST).distinct(), "requested_at")
+        wanted = _of_pairs(distances(), batch)
+        found = hot_key_join(with_known_parties(requests, parties, IS_KEY_CUSTOMER), wanted, PAIR, "left")
         columns = ["request_id", "requester_id", *PAIR, f"{_STATUS} AS status", "total_strength", "hops", "month_start"]
-        answers.enter(found.selectExpr(*columns), months)
+        answers.enter(found.selectExpr(*columns), months_in(requests))
 
     feed.apply(spark, "intro_requests", f"{out_dir}/_progress/request_answers", answer)
     return answers.read()
@@ -69,23 +74,24 @@ def stream_governed_serving(
     """Serve a feed of path requests under consent, erasure and entitlements, with an audit record of each.
 
     Chains run only over people who may be mapped and over ties that the requester could see for that purpose on
-    that day. They are found before serving starts, for every set of regions that any grants add up to. Each request
-    goes into ``request_audit`` first and then into ``governed_answers``, which is returned.
+    that day. A customer is searched once, for all sets of regions, when first asked for by someone entitled. Each
+    request goes into ``request_audit`` first and then into ``governed_answers``, which is returned.
     """
     network, events = read_network(spark, data_dir), read_table(spark, data_dir, "vertex_events")
     vertices = materialize(usable_vertices(network.vertices, events))
     parties, ties = _parties(vertices), RegionalTies(PropertyGraph(vertices, network.edges))
     grants = read_table(spark, data_dir, "entitlements")
     grants = materialize(hot_key_join(grants, erased_ids(events), {"requester_id": "id"}, "left_anti"))
-    chains = materialize(ties.warmest(_possible_searches(ties, grants, parties), None, max_hops))
+    chains = _ChainsOnDemand(spark, ties, max_hops)
     audit = MonthlyLog(spark, f"{out_dir}/request_audit", "request_id")
     answers = MonthlyLog(spark, f"{out_dir}/governed_answers", "request_id", GOVERNED_ANSWER_SCHEMA)
 
     def serve(batch: DataFrame) -> None:
         requests = with_known_parties(batch.select(REQUEST).distinct(), parties, IS_KEY_CUSTOMER)
-        found = _looked_up(materialize(ties.with_views(requests, grants)), chains, [*PAIR, *ties.view])
-        judged = found.withColumn("status", F.expr(f"IF(is_entitled, {_STATUS}, 'not_entitled')"))
-        judged, months = by_month(judged, "requested_at")
+        requests = materialize(with_month(ties.with_views(requests, grants), "requested_at"))
+        best = chains.warmest(requests.where("is_entitled AND is_staff AND is_customer"))
+        found, months = hot_key_join(requests, best, [*PAIR, *ties.view], "left"), months_in(requests)
+        judged = materialize(found.withColumn("status", F.expr(f"IF(is_entitled, {_STATUS}, 'not_entitled')")))
         audit.enter(judged.select(*REQUEST, "status", "month_start"), months)
         answers.enter(judged.select("request_id", "status", "total_strength", "hops", "path", "month_start"), months)
 
@@ -93,18 +99,29 @@ def stream_governed_serving(
     return answers.read()
 
 
-def _parties(vertices: DataFrame) -> DataFrame:
-    return materialize(vertices.where(f"{IS_STAFF} OR ({IS_KEY_CUSTOMER})").select("id", "type", "priority"))
+class _ChainsOnDemand:
+    """The chain options of the customers asked for so far. They are kept for this run only, as consent may change."""
+
+    def __init__(self, spark: SparkSession, ties: RegionalTies, max_hops: int) -> None:
+        self._ties = ties
+        self._max_hops = max_hops
+        folder = scratch_folder(spark)
+        self._searched = PublishedTable(spark, f"{folder}/searched", "id string")
+        self._options = PublishedTable(spark, f"{folder}/options", ties.options_schema)
 
+    def warmest(self, asked: DataFrame) -> DataFrame:
+        unseen = asked.selectExpr("customer_id AS id").distinct().join(self._searched.read(), "id", "left_anti")
+        unseen, count = materialize_counted(unseen)
+        if count:
+            self._options.append_new(self._ties.chain_options(unseen, self._max_hops), "customer_id")
+            self._searched.append_new(unseen, "id")
+        return self._ties.best_options(asked, _of_pairs(self._options.read(), asked))
 
-def _looked_up(requests: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join that first picks the batch's rows out of the large ``table``, so that it needn't be shuffled."""
-    wanted = table.join(requests.select(keys).distinct(), keys, "left_semi")
-    return hot_key_join(requests, wanted, keys, "left")
+
+def _parties(vertices: DataFrame) -> DataFrame:
+    return materialize(vertices.where(f"{IS_STAFF} OR ({IS_KEY_CUSTOMER})").select("id", "type", "priority"))
 
 
-def _possible_searches(ties: RegionalTies, grants: DataFrame, parties: DataFrame) -> DataFrame:
-    """Every key customer under every view that anyone ever holds. A view changes only when a grant begins or ends."""
-    turning_points = grants.selectExpr(*HOLDER, "explode(array(valid_from, date_add(valid_to, 1))) AS requested_at")
-    views = ties.with_views(turning_points, grants).where("is_entitled").select(ties.view).distinct()
-    return grid(views, parties.where(IS_KEY_CUSTOMER).selectExpr("id AS customer_id"))
+def _of_pairs(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """Picks a batch's rows out of a large table, which then needn't be shuffled for an outer join."""
+    return table.join(requests.select(PAIR).distinct(), PAIR, "left_semi")

@@ -5,30 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.joins import hot_key_join
-from kithgraph.operators.components import apply_merges, component_merges, component_sizes
-from kithgraph.scratch import materialize
+from kithgraph.operators.components import component_merges, component_sizes
 from kithgraph.sources.inputs import read_table
+from kithgraph.sources.keyed import BucketedTable
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
 
 
 def stream_components(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str) -> DataFrame:
-    """Maintain ``component_labels`` from a feed of friendships: each user's component and its size.
+    """Maintain ``component_labels`` from a feed of friendships, and return each user's component with its size.
 
     Friendships are only added, so components only merge, and the labels are all the state there is: a batch is
-    searched as a graph of the components it joins, and earlier friendships are never read again. A batch that
-    joins none leaves the table as it is.
+    searched as a graph of the components it joins, and earlier friendships are never read again. Its result is
+    published as ``component_merges``, and only the users of components that lose their name are written.
     """
-    table = PublishedTable(spark, f"{out_dir}/component_labels")
-    if not table.exists():
-        table.replace(read_table(spark, data_dir, "users").selectExpr("id", "id AS component", "1L AS component_size"))
+    labels = BucketedTable(spark, f"{out_dir}/component_labels", ["id"])
+    merges = PublishedTable(spark, f"{out_dir}/component_merges")
 
-    def merge(friendships: DataFrame) -> None:
-        merges = materialize(component_merges(table.read(), friendships.selectExpr("src_id AS src", "dst_id AS dst")))
-        if not merges.isEmpty():
-            labels = materialize(apply_merges(table.read(), merges))
-            sized = hot_key_join(labels, component_sizes(labels), "component")
-            table.replace(sized.selectExpr("id", "component", "size AS component_size"))
+    def relabel() -> None:
+        moved = hot_key_join(labels.read(), merges.read(), "component")
+        labels.upsert(moved.selectExpr("id", "merged_into AS component"), ["id"])
 
+    def merge(friendships: DataFrame) -> None:
+        found = component_merges(labels.read(), friendships.selectExpr("src_id AS src", "dst_id AS dst"))
+        if merges.replace(found.where("id <> component").toDF("component", "merged_into")):
+            relabel()
+
+    if not labels.exists():
+        labels.replace(read_table(spark, data_dir, "users").selectExpr("id", "id AS component"))
+    elif merges.exists():
+        # A stop may have left some users of a merged component with its old name.
+        relabel()
     feed.apply(spark, "friendships", f"{out_dir}/_progress/components", merge)
-    return table.read()
+    sized = hot_key_join(labels.read(), component_sizes(labels.read()), "component")
+    return sized.withColumnRenamed("size", "component_size")

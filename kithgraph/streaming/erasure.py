@@ -10,8 +10,9 @@ from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.tables import union_all
 from kithgraph.plans.network import read_network
-from kithgraph.plans.privacy import IS_ERASURE_NOTICE, erased_ids, warn_of_superseded_copies
+from kithgraph.plans.privacy import IS_ERASURE_NOTICE, erased_ids, rows_naming, warn_of_superseded_copies, without_ids
 from kithgraph.session import side_by_side
+from kithgraph.sources.keyed import BucketedTable
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed
 
@@ -31,8 +32,8 @@ class ErasingNetwork:
     def __init__(self, spark: SparkSession, out_dir: str, snapshot: PropertyGraph) -> None:
         self._spark = spark
         self._snapshot = snapshot
-        self.vertices = PublishedTable(spark, f"{out_dir}/net_vertices")
-        self.edges = PublishedTable(spark, f"{out_dir}/net_edges")
+        self.vertices = BucketedTable(spark, f"{out_dir}/net_vertices", ["id"])
+        self.edges = BucketedTable(spark, f"{out_dir}/net_edges", ["src", "dst"])
         self._notices = PublishedTable(spark, f"{out_dir}/notices")
         self._footprints = PublishedTable(spark, f"{out_dir}/footprints")
         self.register = PublishedTable(spark, f"{out_dir}/erasure_register", REGISTER_SCHEMA)
@@ -42,16 +43,16 @@ class ErasingNetwork:
             )
 
     def enforce(self, vertex_events: DataFrame) -> None:
-        """Erase everyone with a notice among the events, rewriting only the files that name them, and register it."""
+        """Erase everyone with a notice among the events, in the buckets that name them, and register it."""
         erased = erased_ids(vertex_events)
         if not erased.isEmpty():
             side_by_side(
                 self._spark,
-                lambda: self.vertices.delete_rows_naming(erased, ["id"]),
-                lambda: self.edges.delete_rows_naming(erased, ["src", "dst"]),
+                lambda: _erase(self.vertices, ["id"], erased),
+                lambda: _erase(self.edges, ["src", "dst"], erased),
                 lambda: self._record(vertex_events.where(IS_ERASURE_NOTICE), erased),
             )
-            warn_of_superseded_copies(self.vertices, self.edges)
+            warn_of_superseded_copies(self.vertices.table, self.edges.table)
 
     def _record(self, notices: DataFrame, erased: DataFrame) -> None:
         self._footprints.append_new(_footprints(self._snapshot, erased), "id")
@@ -81,6 +82,10 @@ def stream_opt_out_enforcement(spark: SparkSession, data_dir: str, feed: Feed, o
     return network.register.read()
 
 
+def _erase(table: BucketedTable, id_columns: list[str], erased: DataFrame) -> None:
+    table.prune(rows_naming(table.read(), id_columns, erased), lambda rows: without_ids(rows, id_columns, erased))
+
+
 def _footprints(network: PropertyGraph, ids: DataFrame) -> DataFrame:
     mentions = [network.vertices.selectExpr("id", "true AS is_vertex"), network.edges.select(distinct_ends())]
     return hot_key_join(union_all(mentions), ids, "id", "left_semi").groupBy("id").agg(

@@ -1,16 +1,15 @@
-"""An append-only table that a batch can extend without reading its whole history."""
+"""Tables split by month, which a batch can extend without reading their whole history."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.scratch import materialize_measured
 from kithgraph.sources.published import PublishedTable
 
 
 class MonthlyLog:
-    """A published table split by ``month_start``, in which each ``key`` is entered once.
+    """An append-only table split by ``month_start``, in which each ``key`` is entered once.
 
     A repeated row has the time of the first, so only a batch's own months can hold its keys already.
     """
@@ -20,23 +19,22 @@ class MonthlyLog:
         self._key = key
 
     def enter(self, rows: DataFrame, months: list[str]) -> None:
-        """Append those of the rows from ``by_month`` that aren't in the log yet."""
-        self._table.append_new(rows, self._key, _in(months), partition_by=["month_start"])
-        self._table.merge_small_files([f"month_start={month}" for month in months])
+        """Append those of the rows, which are of these months, that aren't in the log yet."""
+        self._table.append_new(rows, self._key, in_months(months), partition_by=["month_start"])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("month_start")
 
-    def read_months(self, months: list[str]) -> DataFrame:
-        return self._table.read().where(_in(months))
 
+def with_month(rows: DataFrame, time: str) -> DataFrame:
+    """``rows`` with the ``month_start`` of their ``time``."""
+    return rows.withColumn("month_start", F.expr(f"trunc(date({time}), 'month')"))
 
-def by_month(rows: DataFrame, time: str) -> tuple[DataFrame, list[str]]:
-    """``rows`` with the ``month_start`` of their ``time``, materialized, and the months that occur."""
-    dated = rows.withColumn("month_start", F.expr(f"trunc(date({time}), 'month')"))
-    stored, found = materialize_measured(dated, months="collect_set(string(month_start))")
-    return stored, list(found["months"])
 
+def months_in(rows: DataFrame) -> list[str]:
+    """The values of ``month_start`` that occur."""
+    return rows.selectExpr("collect_set(string(month_start))").first()[0]
 
-def _in(months: list[str]) -> Column:
+
+def in_months(months: list[str]) -> Column:
     return F.col("month_start").cast("string").isin(months)

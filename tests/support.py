@@ -14,8 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from kithgraph import PropertyGraph, PublishedTable
-from kithgraph.sources import commits
+from kithgraph.sources import drafts
 from kithgraph.sources.schemas import SCHEMAS
+from kithgraph.sources.storage import StoragePath
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -130,20 +131,37 @@ def lose_executor_data(spark):
 @contextmanager
 def stop_before_commit(*tables):
     """Expect the block to fail when it is about to commit a table whose path ends in one of these names."""
-    commit = PublishedTable._commit
 
-    def stopping(table, *arguments):
-        if table.path.endswith(tables):
+    def stopping(change):
+        def unless_named(table, *arguments, **options):
+            if table.path.endswith(tables):
+                raise RuntimeError("stopped by the test")
+            return change(table, *arguments, **options)
+
+        return unless_named
+
+    changes = {name: stopping(getattr(PublishedTable, name)) for name in ("_replace", "append_new")}
+    with mock.patch.multiple(PublishedTable, **changes), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def stop_after_renames(count):
+    """Expect the block to fail at the first rename of a file or folder beyond this many."""
+    rename, allowed = StoragePath.rename_to, iter(range(count))
+
+    def stopping(*paths):
+        if next(allowed, None) is None:
             raise RuntimeError("stopped by the test")
-        commit(table, *arguments)
+        rename(*paths)
 
-    with mock.patch.object(PublishedTable, "_commit", stopping), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(StoragePath, "rename_to", stopping), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
 def as_a_new_run():
     """Inside this block, everything written so far is the work of an earlier run."""
-    return mock.patch.object(commits, "_made_by_this_run", set())
+    return mock.patch.object(drafts, "_made_by_this_run", {})
 
 
 def values_on_disk(folder, pattern="**/*.parquet"):

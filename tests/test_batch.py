@@ -135,8 +135,8 @@ def test_connections_are_stored_by_the_types_of_their_ends(spark, tmp_path, out_
         ("Staff", 1, "Customer", 1, "EMAILED", 0.5, "S", "C"),
         ("Staff", 1, "Staff", 1, None, None, "S", "S"),
     ]
-    folders = tmp_path.glob("out/store/connections/src_type=*/dst_type=*")
-    assert sorted(folder.parts[-2:] for folder in folders) == [
+    folders = tmp_path.glob("out/store/connections/*/src_type=*/dst_type=*")
+    assert sorted({folder.parts[-2:] for folder in folders}) == [
         ("src_type=Staff", "dst_type=Customer"),
         ("src_type=Staff", "dst_type=Staff"),
     ]

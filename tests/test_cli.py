@@ -1,6 +1,7 @@
 """The command line."""
 
 import datetime
+import logging
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,12 @@ from kithgraph.plans import introductions_sql, social_sql
 from tests.support import assert_matches_sql, deliver, rows_of, run_sql
 
 
+@pytest.fixture(autouse=True)
+def log_level_restored():
+    yield
+    logging.getLogger("kithgraph").setLevel(logging.NOTSET)
+
+
 def test_a_report_is_published_and_shown(spark, small_dir, tmp_path, capsys):
     cli.main(["warm_introductions", "--input", small_dir, "--output", str(tmp_path), "--show", "3"])
     published = PublishedTable(spark, f"{tmp_path}/warm_introductions").read()

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from kithgraph.plans import access, accounts, activity, introductions, privacy, structure, validation, weighting
+from kithgraph.plans import access, accounts, activity, introductions, privacy, social, structure, validation, weighting
 from tests.support import assert_same_rows, in_background, rows_of, write_tables
 
 RECENT, OLD = datetime.date(2025, 6, 1), datetime.date(2020, 12, 31)
@@ -70,7 +70,47 @@ ACCOUNTS = {
     ],
 }
 
+# The ties of RECENT are 214 days old and that of OLD 1,827; a tie's lead over the weakest halves in 730.
+DECAYED = {strength: 5 - (5 - strength) * 0.5 ** (214 / 730) for strength in (1, 2, 3)}
+
 EXPECTED = {
+    weighting.decayed_strengths: [
+        *((*ends, 1, DECAYED[1]) for ends in ("as", "ak", "at")),
+        *((*ends, 2, DECAYED[2]) for ends in ("bs", "tu")),
+        *((*ends, 3, DECAYED[3]) for ends in ("es", "ek")),
+        ("b", "k", 2, 5 - 3 * 0.5 ** (1827 / 730)),
+    ],
+    introductions.personal_tie_paths: [
+        ("s", "k", 2, 2, 2.0, ["s", "a", "k"]),
+        ("t", "k", 2, 1, 2.0, ["t", "a", "k"]),
+        ("u", "k", 3, 1, 4.0, ["u", "t", "a", "k"]),
+    ],
+    introductions.independent_chains: [
+        ("s", "k", 2.0, 6.0, ["s", "a", "k"], ["s", "b", "k"]),
+        ("t", "k", 2.0, None, None, None),
+        ("u", "k", 4.0, None, None, None),
+    ],
+    structure.connecting_points: [
+        ("k", "a", "PERSON", 7 / 3),
+        ("k", "b", "PERSON", 1 / 3),
+        ("k", "e", "EVENT", 1 / 3),
+        ("k", "t", "STAFF", 1.0),
+    ],
+    activity.interaction_features: [
+        *(("a", other, 1, at(1, 1), 365, 0, 0) for other in "sk"),
+        ("t", "u", 1, datetime.datetime(2024, 3, 1), 671, 0, 0),
+    ],
+    privacy.consent_breach_review: [
+        (2, "a", "s", at(2, 10), "chain", "opted_out", at(1, 1)),
+        (3, "t", "s", at(2, 11), "staff", "no_consent", None),
+    ],
+    accounts.hop_histogram: [(2, 3), (3, 3), (4, 1)],
+    accounts.indirect_paths: [
+        (staff, f"S{staff}", "Brand", via[-1], f"C{via[-1]}", segment, len(start + via) - 1, names)
+        for staff, start in [(1, [1]), (2, [2, 1])]
+        for via, segment in [([1], "Major"), ([1, 2], "Major"), ([1, 3], "Small"), ([1, 2, 4], "Small")]
+        if len(names := [*(f"Staff:S{n}" for n in start), *(f"Customer:C{n}" for n in via)]) > 2
+    ],
     access.entitled_request_paths: [
         (1, 4.0, 2, ["s", "b", "k"]),
         (2, 2.0, 2, ["s", "a", "k"]),
@@ -139,6 +179,40 @@ def test_report(results, report):
     assert_same_rows(results(report=report), EXPECTED[report])
 
 
+def test_two_ways_inside_one_organisation_behind_one_colleague(spark, tmp_path):
+    """t knows s, who reaches k through p or q, and k knows c. Only t and c belong to Y."""
+    types = {"t": "STAFF", "s": "STAFF", "p": "PERSON", "q": "PERSON", "k": "CUSTOMER", "c": "CUSTOMER"}
+    ties = {"ts": 1, "sp": 1, "pk": 3, "sq": 2, "qk": 1, "kc": 1}
+    data_dir = write_tables(
+        tmp_path,
+        net_vertices=[(name, "", kind, None, "Y" if name in "tc" else "X") for name, kind in types.items()],
+        net_edges=[(*ends, "FRIEND", strength, None, None) for ends, strength in ties.items()],
+    )
+    assert rows_of(structure.paths_within_organisation(spark, data_dir)) == [("X", "s", "k", 3.0, 2, ["s", "q", "k"])]
+    indispensable = [("k", "s", "STAFF", 2), ("c", "s", "STAFF", 2), ("c", "k", "CUSTOMER", 1)]
+    assert_same_rows(rows_of(structure.indispensable_contacts(spark, data_dir)), indispensable)
+
+
+def test_paths_go_around_a_link_that_the_filter_forbids(spark, tmp_path):
+    links = [(1, "Staff", 2, "Customer", "EMAILED"), (1, "Staff", 2, "Staff", None), (2, "Staff", 2, "Customer", "MET")]
+    links += [(1, "Staff", 1, "Customer", "MET"), (2, "Customer", 1, "Customer", "REFERRED")]
+    data_dir = write_tables(
+        tmp_path,
+        staff=[(1, "", "", "Product", ""), (2, "", "", "Brand", "")],
+        customers=[(1, "", "Small", "", ""), (2, "", "Major", "", "")],
+        connections=[(*link, 0.5) for link in links],
+    )
+    expected = [(1, 2, 2, "S:1,C:1,C:2"), (1, 2, 2, "S:1,S:2,C:2")]
+    assert_same_rows(rows_of(accounts.predicate_shortest_paths(spark, data_dir)), expected)
+
+
+def test_a_self_loop_delivers_two_messages_and_a_null_age_has_no_weight(spark, tmp_path):
+    users = [(number, "", age, "") for number, age in enumerate([20, 40, None, 9])]
+    friendships = [(0, dst, None, weight) for dst, weight in [(0, 0.25), (1, 0.5), (2, 1.0), (99, 1.0)]]
+    found = social.neighbour_messages(spark, write_tables(tmp_path, users=users, friendships=friendships))
+    assert_same_rows(rows_of(found), [(0, 4, 20, 40, 30.0), (1, 1, 20, 20, 20.0), (2, 1, 20, 20, 20.0)])
+
+
 def test_the_faults_of_the_input(spark, data_dir):
     faults = rows_of(validation.input_validation_report(spark, data_dir))
     assert len(faults) == 17 and {row for row in faults if row[2]} == {

@@ -10,10 +10,8 @@ from pyspark.errors import PySparkException
 
 from kithgraph import PublishedTable, scratch
 from kithgraph.session import side_by_side
-from kithgraph.sources import published
-from kithgraph.sources.published import LookupTable, ReadBackError
-from kithgraph.sources.storage import StoragePath
-from tests.support import as_a_new_run, frame, plan_of, rows_of
+from kithgraph.sources.published import ReadBackError
+from tests.support import as_a_new_run, frame, rows_of, stop_after_renames
 
 
 @pytest.fixture
@@ -63,13 +61,13 @@ def test_a_failed_write_changes_nothing(spark, table):
 def test_files_that_do_not_read_back_are_not_published(spark, table, monkeypatch):
     write = PublishedTable._write
 
-    def write_too_little(self, rows, *where):
-        write(self, rows.limit(1), *where)
-        return rows.count()
+    def write_and_lose_a_file(self, rows, folder, partition_by):
+        write(self, rows, folder, partition_by)
+        max(Path(folder).glob("*.parquet")).unlink()
 
-    monkeypatch.setattr(PublishedTable, "_write", write_too_little)
+    monkeypatch.setattr(PublishedTable, "_write", write_and_lose_a_file)
     with pytest.raises(ReadBackError):
-        table.replace(spark.range(5), verify=True)
+        table.replace(spark.range(0, 5, 1, 2), verify=True)
     assert not table.exists()
 
 
@@ -80,35 +78,23 @@ def test_appending_skips_known_keys_and_keeps_earlier_files(spark, table):
     assert seen_by_plain_readers(table) == [0, 1, 2, 3, 4] and first < files_beside(table)
 
 
-def test_small_files_are_merged(spark, table, monkeypatch):
-    monkeypatch.setattr(published, "MAX_SMALL_FILES", 3)
-    for number in range(5):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-        table.merge_small_files()
-    assert seen_by_plain_readers(table) == [0, 1, 2, 3, 4] and len(files_beside(table)) == 2
-
-
-def test_deleting_rewrites_only_the_files_that_name_an_id(spark, table):
-    table.replace(spark.range(0, 9, 1, 3))
-    before = files_beside(table)
-    table.delete_rows_naming(spark.range(4, 5), ["id"])
-    assert seen_by_plain_readers(table) == [0, 1, 2, 3, 5, 6, 7, 8] and len(before ^ files_beside(table)) == 2
-
-
-@pytest.mark.parametrize("whole", [True, False])
-@pytest.mark.parametrize("renames", range(4))
-def test_a_commit_stopped_between_any_two_renames_is_all_or_nothing(spark, table, monkeypatch, renames, whole):
+@pytest.mark.parametrize("whole, renames", [(True, 0), (True, 1), *((False, renames) for renames in range(4))])
+def test_a_stop_between_any_two_renames_leaves_each_folder_old_or_new(spark, table, renames, whole):
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")
     table.replace(rows, ["part"])
-    rename, allowed = StoragePath.rename_to, iter(range(renames))
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(StoragePath, "rename_to", lambda *paths: (next(allowed), rename(*paths)))
+    with stop_after_renames(renames):
         changed = rows.selectExpr("id + 10 AS id", "part")
         table.replace(changed, ["part"]) if whole else table.replace_partitions(changed, "part", [0, 1])
-    # The first rename makes the plan, and the second takes the old table away.
-    old, new = [0, 1, 2, 3], [10, 11, 12, 13]
-    assert not whole or ids_in(table.read()) == (new if renames > 1 else old)
-    assert seen_by_plain_readers(table.recover()) == (new if renames else old)
+    # A folder is new from the rename that takes the old one away.
+    expected = sorted(number + 10 * (renames > (0 if whole else 2 * (number % 2))) for number in range(4))
+    assert ids_in(table.read()) == seen_by_plain_readers(table) == expected
+
+
+def test_a_file_that_someone_put_into_a_table_is_not_deleted(spark, table):
+    table.replace(spark.range(1))
+    Path(table.path, "_notes.txt").write_text("not the table's")
+    table.replace(spark.range(2))
+    assert Path(*table.superseded_folders(), "old/_notes.txt").exists()
 
 
 def test_replacing_some_partitions(spark, table):
@@ -142,14 +128,12 @@ def test_a_folder_with_other_files_is_left_alone(spark, table):
     assert seen_by_plain_readers(table) == [0, 1]
 
 
-@pytest.mark.parametrize("buckets", [None, 2])
-def test_lookup_by_awkward_keys(spark, tmp_path, buckets):
-    keys = ["a/b", "50%: x", "", None, "007", "long" * 500]
-    rows = frame(spark, list(enumerate(keys)), "id int, key string")
-    LookupTable(spark, f"{tmp_path}/table", "key").replace(rows, buckets)
-    table = LookupTable(spark, f"{tmp_path}/table", "key")
-    assert [rows_of(table.lookup(key)) for key in keys] == [[row] for row in enumerate(keys)]
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(table.lookup("a/b"))
+def test_a_renewed_scratch_table_holds_only_its_latest_part(spark):
+    state = scratch.ScratchTable(spark)
+    first, _ = state.renew(spark.range(2))
+    folder = folder_of(first)
+    state.renew(first.selectExpr("id + 1 AS id"))
+    assert ids_in(state.read()) == [1, 2] and not folder.exists()
 
 
 def test_scratch_tables_are_in_the_shared_folder_until_their_scope_ends(spark):

@@ -11,7 +11,7 @@ from kithgraph.operators.brokerage import path_shares
 from kithgraph.operators.dominators import dominators
 from kithgraph.operators.frontier import each_alone
 from kithgraph.operators.reach import sources_by_distance
-from kithgraph.operators.routes import cheapest_between
+from kithgraph.operators.restricted import undominated_paths
 from kithgraph.plans import introductions, introductions_sql
 from tests import brute_force
 from tests.made_up import random_edges
@@ -181,18 +181,19 @@ def test_path_shares(graph, origins, targets, max_hops):
     assert_same_rows(rows_of(path_shares(graph, origins, targets, max_hops)), expected)
 
 
-@pytest.mark.parametrize("max_hops, landmarks", [(5, 2), (1, 1)])
-def test_cheapest_paths_between_all_pairs(spark, graph, max_hops, landmarks):
-    pairs = frame(spark, [(src, dst) for src in ARCS for dst in [*ARCS, "alone", None]], "src string, dst string")
-    found = cheapest_between(graph, pairs, "cost", max_hops, landmarks).collect()
-    expected = [
-        (src, dst, *options[0][:2])
-        for src in list(ARCS)
-        for dst, options in brute_force.simple_paths(ARCS, src, max_hops).items()
-    ]
-    assert_same_rows([row[:4] for row in found], expected)
-    for src, dst, total, hops, path in found:
-        assert (path[0], path[hops:], sum(ARCS[a][b] for a, b in zip(path, path[1:]))) == (src, [dst], total)
+def test_one_search_answers_every_set_of_permissions_with_no_path_to_spare(spark, origins, targets):
+    edges = [(*edge, 1 << number % 3) for number, edge in enumerate(EDGES + [(*edge[:2], 2) for edge in EDGES[:20]])]
+    graph = graph_of(spark, EDGES).with_edges(frame(spark, edges, "src string, dst string, cost int, needs bigint"))
+    found = undominated_paths(graph.undirected(), each_alone(origins), "cost", ["needs"], targets, 5).collect()
+    used = set()
+    for held in range(8):
+        arcs = brute_force.arcs_of(edge[:3] for edge in edges if edge[3] & held)
+        paths = {target: brute_force.simple_paths(arcs, target, 5) for target in TARGETS}
+        allowed = sorted((row.total, row.hops, row.path, row.needs) for row in found if not row.needs & ~held)
+        best = {(row[2][0], row[2][-1]): row[:3] for row in reversed(allowed)}
+        assert best == {(t, o): paths[t][o][0] for t in TARGETS for o in ORIGINS if o in paths[t]}
+        used |= {(*row[2], held) for row in allowed if row[3] == held and row[:3] in best.values()}
+    assert len(used) == len(found)
 
 
 def test_tried_chains_with_every_fault(spark, odd_dir):

@@ -7,6 +7,7 @@ import pytest
 from kithgraph import PublishedTable
 from kithgraph.plans import access, activity, privacy, structure, upkeep, upkeep_sql
 from kithgraph.plans.network import read_network
+from kithgraph.plans.organisations import OrganisationStore
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import ReadBackError
 from tests.made_up import odd_tables
@@ -61,8 +62,8 @@ def test_a_large_meeting_becomes_an_event(spark, tmp_path, out_dir, stored):
 @pytest.mark.parametrize("organisation", ["50%: b", None])
 def test_one_organisation_is_read_alone(spark, odd_dir, out_dir, organisation):
     report = {row.organisation: row for row in structure.organisation_partitions(spark, odd_dir, out_dir).collect()}
-    vertices = structure.organisation_table(spark, out_dir, "vertices").lookup(organisation)
-    ties = structure.organisation_table(spark, out_dir, "internal_ties").lookup(organisation)
+    store = OrganisationStore(spark, out_dir)
+    vertices, ties = store.vertices.lookup(organisation), store.internal_ties.lookup(organisation)
     assert_same_rows(rows_of(vertices), [row for row in TABLES["net_vertices"] if row[4] == organisation])
     assert ties.count() == report[organisation].internal_ties
 
