@@ -1,37 +1,22 @@
 """The phrases of each language whose words belong together, such as names and idioms.
 
-Only the longest windows are listed: one at every word, padded with nulls where its piece of text ends. A shorter
+Only the longest windows are counted: one at every word, padded with nulls where its piece of text ends. A shorter
 phrase occurs as often as the windows that begin with it, so one ``ROLLUP`` gives the counts of all lengths.
-
-Most windows of a corpus occur once, and shuffling those would cost several times its size. But no frequent phrase
-spans a rare pair of words. So pieces are first cut at such pairs, which changes the count of no frequent phrase.
 """
 
 from __future__ import annotations
 
 import math
-import string
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from kithgraph.joins import hot_key_join
-from kithgraph.llm.arrays import HASH_FACTOR, binary_column, list_column, scramble
-from kithgraph.llm.blocks import BLOCK_BYTES, Block, TextBlocks
 from kithgraph.llm.language import UNDETERMINED
+from kithgraph.llm.windows import BUCKET_BYTES, lead_names, window_counts
 from kithgraph.operators.tables import top_per_key
 from kithgraph.scratch import materialize_counted
 
-# No phrase runs across one of these characters.
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
-_NORMAL_FORM = bytes.maketrans(
-    f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(PIECE_ENDS)
-)
 # Counts are multiplied as decimals, which don't overflow at 64 bits.
 _EXACT = "CAST({} AS decimal(20))"
 
@@ -54,22 +39,17 @@ def top_collocations(
 
 
 def phrase_counts(
-    docs: DataFrame, max_words: int = 4, min_count: int = 30, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, max_words: int = 4, min_count: int = 30, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Per ``lang`` the exact ``occurrences`` of each ``phrase`` of up to ``max_words`` that has ``min_count`` or more.
 
-    The empty phrase counts all words. Words end at spaces, tabs and ``PIECE_ENDS``, A to Z count as a to z, and
-    occurrences may overlap. A null ``text`` is empty and a null ``lang`` is ``und``. Every row counts, also with a
+    The empty phrase counts all words. Words end at spaces, tabs and ``windows.PIECE_ENDS``, A to Z count as a to z,
+    and phrases may overlap. A null ``text`` is empty and a null ``lang`` is ``und``. Every row counts, also with a
     null or repeated ``doc_id``; other columns are ignored, and an empty table gives no rows. A text of any length is
-    counted whole, at some twenty times its size in one task's memory.
+    counted whole, at some forty times its size in one task's memory.
     """
-    runs = _unbroken_runs(docs, min_count, block_bytes).withColumn("words", F.split("run", " "))
-    leads = [f"word_{step}" for step in range(max_words)]
-    # Shifting a run's words gives the columns that lead() would, without sorting and shuffling a row per word.
-    shifted = (F.slice("words", step + 1, F.size("words")).alias(name) for step, name in enumerate(leads))
-    windows = runs.select("lang", "copies", F.inline(F.arrays_zip(*shifted)))
-
-    prefix = ["lang", *leads]
+    texts, leads = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text"), lead_names(max_words)
+    windows, prefix = window_counts(texts, max_words, min_count, bucket_bytes), ["lang", *leads]
     sums = windows.rollup(prefix).agg(F.sum("copies").alias("occurrences"), F.grouping_id().alias("summed_over"))
     # A prefix that ends in padding is no phrase. Spark applies this test before it aggregates.
     unpadded = (f"summed_over = {2**count - 1} AND {last} IS NOT NULL" for count, last in enumerate(reversed(prefix)))
@@ -107,49 +87,3 @@ def _most_frequent_around(phrases: DataFrame) -> DataFrame:
     spans = firsts.selectExpr("*", "explode(sequence(2, size(words) - first + 1)) AS span").where("span < size(words)")
     inner = F.expr("array_join(slice(words, first, span), ' ') AS phrase")
     return spans.groupBy("lang", inner).agg(F.max("a").alias("around"))
-
-
-def _unbroken_runs(docs: DataFrame, min_count: int, block_bytes: int) -> DataFrame:
-    """All words of all texts, in each ``run`` that neither punctuation nor a rare pair breaks, with its ``copies``.
-
-    Pairs are counted by their hashes and over all languages. That can only raise a count, and so only spare a cut.
-    """
-
-    def runs_of(block: Block, count_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-        words = _Words(block)
-        return words.runs(joined=words.pairs[count_of(words.pair_hashes()) >= min_count])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"))
-    return TextBlocks(rows, block_bytes).visit_with_counts(
-        lambda block: _Words(block).pair_hashes(), runs_of, "lang string, run string, copies long"
-    )
-
-
-class _Words:
-    """The words of a block in order. ``pairs`` lists those that have a next word in the same piece."""
-
-    def __init__(self, block: Block) -> None:
-        texts = binary_column(np.frombuffer(block.data.tobytes().translate(_NORMAL_FORM), np.uint8), block.offsets)
-        pieces = pc.split_pattern(texts, b"\n")
-        fields = pc.split_pattern(pieces.flatten(), b" ")
-        is_word = pc.not_equal(pc.binary_length(fields.flatten()), 0)
-        self._words = fields.flatten().filter(is_word)
-        self._pieces = pc.list_parent_indices(fields).filter(is_word).to_numpy()
-        self._piece_languages = block.rows["lang"].take(pc.list_parent_indices(pieces))
-        self.pairs = np.flatnonzero(self._pieces[:-1] == self._pieces[1:])
-
-    def pair_hashes(self) -> np.ndarray:
-        coded = self._words.dictionary_encode()
-        vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-        hashes = vocabulary.take(coded.indices.to_numpy())
-        return scramble(hashes.take(self.pairs) * HASH_FACTOR + hashes.take(self.pairs + 1))
-
-    def runs(self, joined: np.ndarray) -> pa.Table:
-        """The distinct runs when only the ``joined`` pairs stay together."""
-        begins = np.ones(len(self._words) + 1, bool)
-        begins[joined + 1] = False
-        bounds = np.flatnonzero(begins)
-        runs = pc.binary_join(list_column(self._words, np.diff(bounds)), pa.scalar(b" ")).cast(pa.string())
-        listed = pa.table({"lang": self._piece_languages.take(self._pieces.take(bounds[:-1])), "run": runs})
-        counted = listed.group_by(["lang", "run"], use_threads=False).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": "copies"})

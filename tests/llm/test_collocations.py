@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from kithgraph.llm import reports
+from kithgraph.llm import reports, windows
 from kithgraph.llm.collocations import phrase_counts, score_phrases, top_collocations
 from tests.llm.corpus import AWKWARD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of
@@ -57,13 +57,14 @@ def made_up_rows():
     return [*rows, *rows[:9], (None, "no id " * 9, "yb"), (7, None, "only nulls")]
 
 
-@pytest.mark.parametrize("max_words, min_count, block_bytes", [(4, 5, 2_000), (2, 1, 1 << 20), (6, 3, 20_000)])
-def test_counts_are_exact_whatever_the_blocks(spark, max_words, min_count, block_bytes):
+@pytest.mark.parametrize("max_words, min_count, size", [(4, 5, 600), (2, 1, 1 << 20), (6, 3, 20_000)])
+def test_counts_are_exact_whatever_the_buckets_and_crowded_prefixes(spark, monkeypatch, max_words, min_count, size):
+    monkeypatch.setattr(windows, "TEXTS_PER_SAMPLE", 2)
     rows = made_up_rows()
-    found = phrase_counts(frame(spark, rows, SCHEMA), max_words, min_count, block_bytes)
+    found = phrase_counts(frame(spark, rows, SCHEMA), max_words, min_count, size)
     counted = all_counts(rows, max_words).items()
     expected = [(lang, " ".join(words), n) for lang, count in counted for words, n in count.items() if n >= min_count]
-    assert plan_of(found).count("Expand") == plan_of(found).count("Generate") == 1
+    assert plan_of(found).count("Expand") == 1 and "Generate" not in plan_of(found)
     assert_same_rows(rows_of(found), expected)
 
 
