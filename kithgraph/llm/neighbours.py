@@ -31,13 +31,14 @@ from kithgraph.llm.neighbour_lists import (
     number_block,
     random_links,
 )
-from kithgraph.llm.tasks import prepare_workers, shuffles_freed_at_once
+from kithgraph.llm.tasks import group_count, prepare_workers, shuffles_freed_at_once
 from kithgraph.operators.tables import top_per_key
 from kithgraph.scratch import ScratchTable, materialize, materialize_measured
 
 # A block has up to this many nodes, and fewer if the vectors of all their circles could hold more numbers than this.
 BLOCK_NODES = 8192
 BLOCK_NUMBERS = 1 << 25
+MIN_BLOCK_NODES = 256
 QUERIES_PER_BLOCK = 128
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
@@ -67,14 +68,15 @@ def build_neighbour_graph(
 
     Rounds go on until one leaves ``settled_share`` of the links as they were. Rows take no part if their id is null,
     or their vector is null, empty, zero or holds a null or non-finite number. Shorter vectors are padded with zeros.
-    Other columns are ignored, and an empty table gives an empty graph. Equal arguments give the same graph.
+    Other columns are ignored, and an empty table gives an empty graph. A rerun on as many cores gives the same graph.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
     usable = vectors.select("vec_id", "embedding").where(_IS_USABLE)
     dimensions = usable.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
     rows = _padded(usable, dimensions)
-    nodes, blocks = _numbered(rows, min(BLOCK_NODES, max(256, BLOCK_NUMBERS // (2 * degree * dimensions))))
+    most = min(BLOCK_NODES, BLOCK_NUMBERS // (2 * degree * dimensions))
+    nodes, blocks = _numbered(rows, MIN_BLOCK_NODES, max(MIN_BLOCK_NODES, most))
     members = materialize(hot_key_join(rows, nodes, "vector").select("node", "vec_id"))
 
     state, circles = ScratchTable(spark), _random_circles(nodes, blocks, degree, seed)
@@ -99,12 +101,12 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 10, b
     prepare_workers(queries.sparkSession)
     usable = queries.select("vec_id", "embedding").where(f"{_IS_USABLE} AND size(embedding) <= {graph.dimensions}")
     rows = _padded(usable, graph.dimensions).withColumnRenamed("vec_id", "query_id")
-    searches, _ = _numbered(rows, QUERIES_PER_BLOCK)
+    searches, _ = _numbered(rows, 1, QUERIES_PER_BLOCK)
     beams = _greedy_search(graph, searches, beam)
 
     # Beams are ordered in single precision, so all that tie there with the last place are measured exactly.
-    last_place = f"distances[least({k + 1}, size(distances)) - 1]"
-    finalists = beams.selectExpr("node", f"explode(filter(others, (other, i) -> distances[i] <= {last_place})) AS other")
+    last = f"distances[least({k + 1}, size(distances)) - 1]"
+    finalists = beams.selectExpr("node", f"explode(filter(others, (other, i) -> distances[i] <= {last})) AS other")
     finalists = hot_key_join(finalists, graph.nodes.toDF("other", "found"), "other").join(searches, "node")
     gaps = "zip_with(vector, found, (x, y) -> double(x) - double(y))"
     measured = finalists.selectExpr("node", "other", f"sqrt(aggregate({gaps}, 0d, (sum, x) -> sum + x * x)) AS score")
@@ -172,10 +174,10 @@ def _padded(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), F.concat("embedding", zeros).alias("vector"))
 
 
-def _numbered(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
-    """The distinct vectors as nodes, and the number of their blocks."""
+def _numbered(rows: DataFrame, fewest: int, most: int) -> tuple[DataFrame, int]:
+    """The distinct vectors as nodes, in blocks of about ``fewest`` to ``most``, and the number of those."""
     distinct, found = materialize_measured(rows.select("vector").distinct(), vectors="count(*)")
-    blocks = max(1, math.ceil(found["vectors"] / per_block))
+    blocks = max(1, min(found["vectors"] // fewest, group_count(rows.sparkSession, found["vectors"], most)))
     dealt = distinct.withColumn("block", F.expr(f"pmod(xxhash64(vector, 1), {blocks})")).groupBy("block")
     return materialize(dealt.applyInArrow(number_block, f"node long, vector {distinct.dtypes[0][1]}")), blocks
 

@@ -47,7 +47,7 @@ def test_recall_across_blocks_with_copies_and_a_tight_cluster(spark, monkeypatch
     strangers = list(enumerate(random.normal(size=(60, 16)).astype(np.float32).tolist(), start=-60))
     graph = build_neighbour_graph(embeddings(spark, rows))
     found = rows_of(nearest_neighbours(graph, embeddings(spark, rows[::50] + strangers), beam=32))
-    assert graph.blocks == 6 and graph.members.count() == len(rows)
+    assert graph.blocks >= 6 and graph.members.count() == len(rows)
     assert recall([row for row in found if row[0] >= 0], exact_neighbours(rows, rows[::50])) > 0.98
     assert recall([row for row in found if row[0] < 0], exact_neighbours(rows, strangers)) > 0.95
 
