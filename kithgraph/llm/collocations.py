@@ -24,7 +24,7 @@ _EXACT = "CAST({} AS decimal(20))"
 def top_collocations(
     docs: DataFrame, per_language: int = 2000, max_words: int = 4, min_count: int = 30, nested_percent: int = 80
 ) -> DataFrame:
-    """The best of each ``lang``'s ``score_phrases``, with a ``rank`` from 1.
+    """The best of each ``lang``'s ``score_phrases``, with a ``rank`` from 1 and the language's ``n`` words.
 
     Equal scores go to the more frequent phrase, and then to the first in UTF-8 byte order. Odd rows are treated as
     in ``phrase_counts``, and a language without a frequent phrase has no row.
@@ -35,6 +35,7 @@ def top_collocations(
     share = F.pmod(F.xxhash64("phrase"), F.lit(math.isqrt(phrase_count // per_language) + 1))
     dealt = score_phrases(counts, nested_percent).withColumn("share", share)
     best = top_per_key(top_per_key(dealt, ["lang", "share"], order, per_language), ["lang"], order, per_language)
+    best = hot_key_join(best, counts.where("phrase = ''").selectExpr("lang", "occurrences AS n"), "lang")
     return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
 
 
@@ -60,9 +61,9 @@ def phrase_counts(
 def score_phrases(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
     """The phrases of two or more words in ``phrase_counts``, each scored where it holds together least.
 
-    A phrase occurs ``a`` times among the ``n`` words of its language. Cut in two, its parts occur ``l`` and ``r``
-    times, and the ``score`` is Dice's ``2a / (l + r)`` in millionths, rounded down. The lowest cut counts, and of
-    equal ones the first. A phrase is left out if a longer one around it has ``nested_percent`` of its occurrences.
+    A phrase occurs ``a`` times. Cut in two, its parts occur ``l`` and ``r`` times, and the ``score`` is Dice's
+    ``2a / (l + r)`` in millionths, rounded down. The lowest cut counts, and of equal ones the first. A phrase is left
+    out if a longer one around it has ``nested_percent`` of its occurrences.
     """
     phrases = counts.selectExpr("lang", "phrase", "occurrences AS a", "split(phrase, ' ') AS words")
     phrases = phrases.where("size(words) > 1")
@@ -76,9 +77,8 @@ def score_phrases(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
 
     scored = weakest.join(_most_frequent_around(phrases), ["lang", "phrase"], "left")
     is_nested = f"100 * {_EXACT.format('around')} >= {nested_percent} * {_EXACT.format('a')}"
-    totals = counts.where("phrase = ''").selectExpr("lang", "occurrences AS n")
-    free = hot_key_join(scored.where(f"({is_nested}) IS NOT TRUE"), totals, "lang")
-    return free.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+    free = scored.where(f"({is_nested}) IS NOT TRUE")
+    return free.select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
 
 
 def _most_frequent_around(phrases: DataFrame) -> DataFrame:

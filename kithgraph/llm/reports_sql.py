@@ -49,3 +49,35 @@ WITH RECURSIVE lowered AS (
 )
 SELECT doc_id, n_shingles, min(root) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT lang, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+), windows AS (
+    SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 3])) AS words FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, words[:span] AS words, count(*) AS f FROM windows JOIN range(5) AS spans(span) ON span <= len(words)
+    GROUP BY ALL HAVING f >= 30
+), scored AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r, 2000000 * a::HUGEINT // (l + r) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+), around AS (
+    SELECT lang, words[head:tail] AS words, max(f) AS most
+    FROM counts, range(1, 4) AS heads(head), range(2, 5) AS tails(tail)
+    WHERE head < tail AND tail <= len(counts.words) AND tail - head + 1 < len(counts.words) GROUP BY ALL
+), free AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, a, l, r, n, score::BIGINT AS score
+    FROM scored LEFT JOIN around USING (lang, words)
+    JOIN (SELECT lang, f AS n FROM counts WHERE words = []) USING (lang)
+    WHERE 100 * coalesce(most, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM free QUALIFY rank <= 2000
+"""

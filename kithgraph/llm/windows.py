@@ -31,6 +31,7 @@ BUCKET_BYTES = 3 << 20
 # Crowded prefixes are looked for in one text of this many, and at most so many are kept. That only steers the load.
 TEXTS_PER_SAMPLE, MAX_CROWDED = 32, 1 << 18
 
+_PACKETS_SCHEMA = "bucket long, lang string, words binary, copies binary"
 _NORMAL_FORM = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(PIECE_ENDS)
 )
@@ -54,9 +55,7 @@ def window_counts(texts: DataFrame, width: int, min_count: int, bucket_bytes: in
     common = common.where(F.col("copies") * TEXTS_PER_SAMPLE > bucket_bytes / 64).orderBy(F.desc("copies"))
     crowded = np.array([row.prefix for row in common.limit(MAX_CROWDED).collect()], np.int64)
 
-    packets = texts.mapInArrow(
-        partial(_packets, width, bucket_bytes, crowded, buckets), "bucket long, lang string, words binary, copies binary"
-    )
+    packets = texts.mapInArrow(partial(_packets, width, bucket_bytes, crowded, buckets), _PACKETS_SCHEMA)
     schema = ", ".join([*(f"{name} string" for name in ["lang", *lead_names(width)]), "copies long"])
     return packets.groupBy("bucket").applyInArrow(lambda own: _trimmed(own, width, crowded, min_count), schema)
 

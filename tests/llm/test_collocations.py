@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from kithgraph.llm import reports, windows
+from kithgraph.llm import reports, reports_sql, windows
 from kithgraph.llm.collocations import phrase_counts, score_phrases, top_collocations
-from tests.llm.corpus import AWKWARD_TEXTS, with_clashing_columns
+from tests.llm.corpus import AWKWARD_TEXTS, assert_matches_corpus_sql, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of, read_rows, rows_of
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -86,7 +86,9 @@ def test_counts_whose_products_pass_64_bits(spark):
 def test_the_given_documents(spark, medium_dir):
     expected = expected_ranking(read_rows(medium_dir, "documents"))
     assert len(expected) > 100
-    assert_same_rows(rows_of(reports.phrase_collocations(spark, medium_dir)), expected)
+    found = reports.phrase_collocations(spark, medium_dir)
+    assert_same_rows(rows_of(found), expected)
+    assert_matches_corpus_sql(found, medium_dir, reports_sql.PHRASE_COLLOCATIONS)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "...", "xa")]])
