@@ -4,6 +4,9 @@ A filter is a direction, and a unit vector passes it if their inner product reac
 more filters than vectors, so that unrelated vectors seldom share one. They are never listed: a code cuts the space
 into a few blocks, and a direction is any choice of one random word for each block. All directions that a vector
 passes are then found from its products with the words alone.
+
+Real embeddings share a direction, and would crowd the filters near it. They are therefore seen from a point towards
+their centre, from which they lie all around. That widens the angle of a similar pair too, which more codes make up for.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from kithgraph.llm.arrays import offsets_of, ranges, scramble
 
@@ -25,6 +29,9 @@ STRANGERS_PER_FILTER = 0.02
 MAX_WORDS_PER_BLOCK = 1024
 # Shorter vectors are embedded in this many dimensions, where a small cap is still wide enough for a similar pair.
 MIN_SPACE = 64
+# Vectors are centred until a typical pair has this cosine, or a pair at the threshold would fall below the second.
+TYPICAL_COSINE, LOWEST_THRESHOLD = 0.15, 0.7
+MIN_SAMPLE = 100
 _TRIAL_PAIRS, _TRIAL_CODES = 2000, 8
 
 
@@ -38,14 +45,19 @@ class CapFilters:
     height: float
     codes: int
     seed: int
+    centre: tuple[float, ...] = ()
 
     @classmethod
-    def design(cls, dimension: int, vector_count: int, threshold: float, recall: float, seed: int) -> CapFilters:
+    def design(
+        cls, dimension: int, vector_count: int, threshold: float, recall: float, seed: int, sample: ArrayLike = ()
+    ) -> CapFilters:
         """Filters in which a pair with a cosine of exactly ``threshold`` meets with probability ``recall``.
 
         The codes are rotated at random, so that probability depends on the angle alone, not on the data. It is
-        measured for one code on random pairs, and the number of codes follows from it.
+        measured for one code on random pairs, and the number of codes follows from it. A ``sample`` of the vectors says
+        where their centre is; the hundredth of them that lie nearest to it may then have a somewhat lower recall.
         """
+        centre, threshold = _viewpoint(np.asarray(sample), threshold)
         wanted = max(MAX_WORDS_PER_BLOCK, FILTERS_PER_CODE * vector_count / STRANGERS_PER_FILTER)
         blocks = max(2, math.ceil(math.log(wanted, MAX_WORDS_PER_BLOCK)))
         words = math.ceil(wanted ** (1 / blocks))
@@ -54,7 +66,7 @@ class CapFilters:
         chance = trial._chance_per_code(threshold)
         if not chance:
             raise ValueError(f"a cosine of {threshold} is too low to be found with filters")
-        return replace(trial, dimension=dimension, codes=math.ceil(math.log(1 - recall, 1 - chance)))
+        return replace(trial, dimension=dimension, codes=math.ceil(math.log(1 - recall, 1 - chance)), centre=centre)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the 64-bit name of every filter that each of these unit vectors passes, in order of rows."""
@@ -70,6 +82,7 @@ class CapFilters:
     def block_scores(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For each code, by block, vector and word: what the word adds to the vector's product with a direction."""
         isometry, codes = _draw_codes(self)
+        vectors = unit_rows(vectors - self.centre) if self.centre else vectors
         rotated = vectors.astype(np.float32) @ isometry
         for coordinates, words in codes:
             yield np.ascontiguousarray(rotated[:, coordinates].transpose(1, 0, 2)) @ words
@@ -91,6 +104,25 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=-1, keepdims=True))
 
 
+def _viewpoint(sample: np.ndarray, threshold: float) -> tuple[tuple[float, ...], float]:
+    """The point to see the vectors from, if any, and the cosine that a pair at the threshold has from there."""
+    chosen = (), threshold
+    if len(sample) < MIN_SAMPLE:
+        return chosen
+    # Medians, so that one large cluster of near copies doesn't pass for a direction that all share.
+    seen = units = unit_rows(sample)
+    middle = np.median(units, axis=0)
+    for share in np.arange(1, 10) / 10:
+        if np.median(seen @ seen.T) <= TYPICAL_COSINE:
+            break
+        centre = share * middle / max(1, np.linalg.norm(middle))
+        widened = 1 - (1 - threshold) / np.quantile(np.square(units - centre).sum(axis=1), 0.01)
+        if widened < LOWEST_THRESHOLD:
+            break
+        seen, chosen = unit_rows(units - centre), (tuple(centre.tolist()), min(threshold, float(widened)))
+    return chosen
+
+
 def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
     """Extend choices block by block, dropping those that the best words of the later blocks can't lift high enough."""
     _, vector_count, word_count = scores.shape

@@ -25,6 +25,8 @@ from kithgraph.operators.components import component_labels
 from kithgraph.scratch import materialize
 
 VECTORS_AT_ONCE = 1024
+# The filters are centred on a sample of this many vectors.
+SAMPLE_VECTORS = 1024
 # Keeps the members of a pivot's cluster strictly inside the linking angle, whatever the rounding.
 _MARGIN = 1e-9
 _USABLE = (
@@ -80,7 +82,11 @@ def embedding_duplicates(
 def _filters_passed(distinct: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """A row of ``id`` and ``tile`` for every filter that a vector passes."""
     lengths = distinct.groupBy(F.size("embedding")).count().where("count > 1").collect()
-    designs = {length: CapFilters.design(length, count, threshold, recall, seed) for length, count in lengths}
+    sample = [row.embedding for row in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).collect()]
+    designs = {
+        length: CapFilters.design(length, count, threshold, recall, seed, [one for one in sample if len(one) == length])
+        for length, count in lengths
+    }
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, part in _by_length(batches):

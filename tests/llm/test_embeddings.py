@@ -1,6 +1,8 @@
 """Cap filters against listing every direction, and embedding links against comparing all pairs."""
 
 import math
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -43,6 +45,21 @@ def test_recall_at_the_very_threshold_holds_at_any_size(dimension, vector_count)
     assert len({row for row, _ in ours & theirs}) >= 0.97 * 600
 
 
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_vectors_that_share_a_direction_seldom_meet_and_similar_ones_still_do(mean_cosine):
+    random, count = np.random.default_rng(1), 3_000
+    shared = unit_rows(random.standard_normal(64)) * math.sqrt(mean_cosine / (1 - mean_cosine))
+    vectors = unit_rows(shared + random.standard_normal((count, 64)) / 8)
+    filters = CapFilters.design(64, count, threshold=0.95, recall=0.999, seed=0, sample=vectors[:1024])
+    rows, names = filters.decode(vectors)
+    members = defaultdict(list)
+    for row, name in zip(rows.tolist(), names.tolist()):
+        members[name].append(row)
+    assert len({pair for tile in members.values() for pair in combinations(tile, 2)}) < 0.01 * math.comb(count, 2)
+    similar = zip(*filters.decode(at_cosine(vectors[:600], 0.95, random)))
+    assert len({row for row, name in similar if row in members[name]}) >= 0.99 * 600
+
+
 @pytest.mark.parametrize("cell_side", [8, 512])
 def test_dense_and_loose_clusters_copies_and_chains(spark, cell_side):
     random = np.random.default_rng(7)
