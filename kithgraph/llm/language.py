@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.tasks import free_worker_memory, prepare_workers
 from kithgraph.operators.tables import top_per_key
-from kithgraph.scratch import materialize_measured
+from kithgraph.scratch import materialize_lookup, materialize_measured
 
 UNDETERMINED = "und"
 MAX_GRAM = 4
@@ -177,7 +177,7 @@ def _sample(examples: DataFrame, per_language: int, seed: int) -> DataFrame:
     draws = drawn.select("lang", "draw", F.pmod("draw", F.lit(strata)).alias("stratum")).distinct()
     lowest = top_per_key(draws, ["lang", "stratum"], ["draw"], per_language // strata)
     ranked = top_per_key(lowest, ["lang"], ["rank", "stratum"], per_language).drop("stratum")
-    return drawn.join(F.broadcast(ranked), ["lang", "draw"]).dropDuplicates(["lang", "rank"]).drop("draw")
+    return drawn.join(materialize_lookup(ranked), ["lang", "draw"]).dropDuplicates(["lang", "rank"]).drop("draw")
 
 
 def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
