@@ -162,6 +162,15 @@ def label_paths(rows: DataFrame, keys: list[str], vertices: DataFrame, label: Co
     return rows.join(labelled.groupBy(keys).agg(in_order.alias(into)), keys, "left").select(*rows.columns, into)
 
 
+def path_steps(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """In place of each ``path``, a row per ``step`` from 1 with its ``src``, ``dst`` and that edge's attributes.
+
+    Parallel edges give a row each, and a step that is no edge has null attributes.
+    """
+    steps = "transform(slice(path, 2, size(path)), (next, n) -> struct(n + 1 AS step, path[n] AS src, next AS dst))"
+    return hot_key_join(rows.selectExpr("*", f"inline({steps})").drop("path"), edges, ["src", "dst"], "left")
+
+
 def _spread_paths(
     graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int
 ) -> DataFrame:

@@ -221,8 +221,8 @@ def org_chart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = account_graph(**tables).edges.where(
         F.col("src").startswith(ID_PREFIXES["Staff"]) & F.col("dst").startswith(ID_PREFIXES["Customer"])
     )
-    known = contacts.select(id_number("src").alias("id"), id_number("dst").alias("item"), F.lit(False).alias("is_staff"))
-    held = hot_key_join(known.union(staff.selectExpr("id", "id", "true")), groups, "id")
+    known = contacts.select(id_number("src"), id_number("dst"), F.lit(False))
+    held = hot_key_join(staff.selectExpr("id", "id AS item", "true AS is_staff").union(known), groups, "id")
     sets = gathered_sets(chart, materialize(held.selectExpr("component AS id", "item", "is_staff")))
     teams = sets.groupBy("id").agg(
         F.expr("sum(IF(is_staff, bit_count(members), 0)) AS team_size"),

@@ -4,7 +4,8 @@ from kithgraph.plans.upkeep_sql import EDGE_VERSIONS
 
 EDGE_HISTORY = f"""WITH {EDGE_VERSIONS},
 moments AS (
-    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY src, dst, rel, event_time ORDER BY event_id DESC) = 1),
+    SELECT * FROM versions
+    QUALIFY row_number() OVER (PARTITION BY src, dst, rel, event_time ORDER BY event_id DESC) = 1),
 changes AS (
     SELECT * FROM moments
     QUALIFY strength IS DISTINCT FROM lag(strength) OVER (PARTITION BY src, dst, rel ORDER BY event_time NULLS FIRST)),

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.chains import chain_text, hop_tag, id_and_name
@@ -23,6 +23,7 @@ from kithgraph.operators.paths import (
     cheapest_paths,
     counted_shortest_paths,
     label_paths,
+    path_steps,
     shortest_paths_and_least_costs,
 )
 from kithgraph.operators.tables import grid
@@ -102,7 +103,7 @@ def warm_chain_steps(spark: SparkSession, data_dir: str, max_hops: int = MAX_HOP
     tied = tie_rows(read_network(spark, data_dir)).simple(strongest).select_edges("tie.*")
     graph = tied.with_edges(materialize(tied.edges)).undirected()
     chains = warmest_chains(graph.select_edges("strength"), "strength", max_hops)
-    steps = hot_key_join(chains.select(*PAIR, "hops", "total", _steps("path")), graph.edges, ["src", "dst"])
+    steps = path_steps(chains, graph.edges)
     return PropertyGraph(graph.vertices, steps).triplets().selectExpr(
         "edge.staff_id",
         "edge.customer_id",
@@ -124,12 +125,13 @@ def tried_chain_review(spark: SparkSession, data_dir: str, max_hops: int = MAX_H
     graph = tied.with_edges(materialize(tied.edges)).undirected()
     requests = read_table(spark, data_dir, "intro_requests").where("size(tried_chain) >= 2")
     tried = materialize(requests.select("request_id", "tried_chain").distinct())
-    steps = hot_key_join(tried.select("request_id", _steps("tried_chain")), graph.edges, ["src", "dst"], "left")
+    steps = path_steps(tried.toDF("request_id", "path"), graph.edges)
     strengths = steps.groupBy("request_id").agg(
         F.expr("IF(count(strength) = count(*), double(sum(strength)), NULL) AS tried_strength")
     )
     ends = tried.selectExpr("request_id", "tried_chain[0] AS src", "element_at(tried_chain, -1) AS dst")
-    best = build_label_index(graph, "strength", max_hops).paths(ends.where("src <> dst"))
+    index = build_label_index(graph, "strength", max_hops, only_for=ends.selectExpr("explode(array(src, dst)) AS id"))
+    best = index.paths(ends.where("src <> dst"))
     verdict = """CASE
         WHEN tried_strength IS NULL THEN 'broken'
         WHEN total < tried_strength THEN 'warmer_exists'
@@ -305,12 +307,6 @@ def introducer_options(
     return from_staff(found).selectExpr(*PAIR, "rank AS option_rank", "via AS introducer_id", "total AS total_strength")
 
 
-def _steps(chain: str) -> Column:
-    """A row of ``step`` (from 1), ``src`` and ``dst`` for each tie of a chain."""
-    step = f"struct(i + 1 AS step, {chain}[i] AS src, id AS dst)"
-    return F.expr(f"inline(transform(slice({chain}, 2, size({chain})), (id, i) -> {step}))")
-
-
 def _staff_names(graph: PropertyGraph) -> DataFrame:
     return graph.vertices.where(IS_STAFF).selectExpr("id AS staff_id", "name AS staff_name")
 

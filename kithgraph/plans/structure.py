@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.weights import WEAKEST
-from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
 from kithgraph.operators.brokerage import SAMPLES, estimated_brokerage, path_shares
 from kithgraph.operators.components import connected_components

@@ -59,7 +59,7 @@ def test_clean_texts_stay_and_foreign_ones_go_whatever_their_length(spark, odd_c
 
 
 def test_a_corpus_without_labels_loses_no_text_and_says_so(spark, odd_corpus_dir, caplog):
-    docs = frame(spark, [(1, "word", None), (2, "12", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    docs = frame(spark, [(1, "a", None), (2, "12", None), (3, None, None)], "doc_id bigint, text string, lang string")
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, odd_corpus_dir).collect()] == [1]
     assert "no document has a language" in caplog.text
 

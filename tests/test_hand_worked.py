@@ -4,6 +4,8 @@ import datetime
 
 import pytest
 
+from kithgraph import PropertyGraph
+from kithgraph.operators.paths import all_shortest_paths, path_steps
 from kithgraph.plans import access, accounts, activity, introductions, privacy, social, structure, validation, weighting
 from tests.support import assert_same_rows, in_background, rows_of, write_tables
 
@@ -213,6 +215,13 @@ def test_a_self_loop_delivers_two_messages_and_a_null_age_has_no_weight(spark, t
     assert_same_rows(rows_of(found), [(0, 4, 20, 40, 30.0), (1, 1, 20, 20, 20.0), (2, 1, 20, 20, 20.0)])
 
 
+def test_the_steps_of_a_search_have_their_edges_attributes(spark, data_dir):
+    graph = PropertyGraph(accounts.unify_vertices(spark, data_dir), accounts.mirror_connections(spark, data_dir))
+    paths = all_shortest_paths(graph, graph.ids("id = 'S:2'"), graph.ids("id = 'C:1'"))
+    steps = rows_of(path_steps(paths, graph.edges), "step", "dst", "rel_type", "strength")
+    assert sorted(steps) == [(1, "S:1", "REPORTS_TO", 0.5), (2, "C:1", "MET", 0.5)]
+
+
 def test_the_faults_of_the_input(spark, data_dir):
     faults = rows_of(validation.input_validation_report(spark, data_dir))
     assert len(faults) == 17 and {row for row in faults if row[2]} == {

@@ -24,7 +24,7 @@ PATTERNS = {
     ),
     "square without a diagonal": Pattern(
         {"a": RED, **dict.fromkeys("bcd", ANY)},
-        [*(Link(*ends, directed=False) for ends in ("ab", "bc", "cd", "da")), Link("a", "c", THICK, False, absent=True)],
+        [*(Link(*ends, ANY, False) for ends in ("ab", "bc", "cd", "da")), Link("a", "c", THICK, False, absent=True)],
     ),
     "house": Pattern(dict.fromkeys("abcde", ANY), [Link(*ends) for ends in ("ab", "bc", "dc", "ad", "ae", "eb")]),
     "walk": Pattern(
@@ -78,9 +78,11 @@ def test_every_match_is_found_once(matches, name):
 def test_the_wedges_at_hubs_are_never_listed(spark, monkeypatch):
     """An event and a person are each tied to 2,000 staff and 2,000 customers: all the same staff, but one customer."""
     staff, customers = [f"s{n}" for n in range(2_000)], [f"c{n}" for n in range(3_999)]
-    vertices = [("event", "EVENT"), ("star", "PERSON"), *((n, "STAFF") for n in staff), *((n, "CUSTOMER") for n in customers)]
-    ties = [("event", other) for other in staff + customers[:2_000]] + [(other, "star") for other in staff + customers[1_999:]]
-    graph = PropertyGraph(frame(spark, vertices, "id string, type string"), frame(spark, ties, "src string, dst string"))
+    types = {"event": "EVENT", "star": "PERSON"} | dict.fromkeys(staff, "STAFF") | dict.fromkeys(customers, "CUSTOMER")
+    ties = [("event", other) for other in staff + customers[:2_000]]
+    ties += [(other, "star") for other in staff + customers[1_999:]]
+    vertices = frame(spark, list(types.items()), "id string, type string")
+    graph = PropertyGraph(vertices, frame(spark, ties, "src string, dst string"))
     join, joined = patterns.hot_key_join, []
     monkeypatch.setattr(patterns, "hot_key_join", lambda *given: joined.append(rows := join(*given)) or rows)
     found = match(graph, OPENINGS["shared_context"])
@@ -88,7 +90,7 @@ def test_the_wedges_at_hubs_are_never_listed(spark, monkeypatch):
     assert max(rows.count() for rows in joined) <= len(ties)
 
 
-@pytest.mark.parametrize("links", [[], [Link("a", "b")], [Link("a", "b"), Link("b", "c", absent=True)], [Link("a", "x")]])
+@pytest.mark.parametrize("links", [[], [Link(*"ab")], [Link(*"ab"), Link(*"bc", absent=True)], [Link(*"ax")]])
 def test_a_pattern_must_be_connected_and_name_its_vertices(links):
     with pytest.raises(ValueError):
         Pattern(dict.fromkeys("abc", ANY), links)
