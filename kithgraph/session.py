@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every stage, even if nothing displays it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

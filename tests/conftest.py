@@ -25,6 +25,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

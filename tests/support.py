@@ -114,7 +114,7 @@ def in_background(request, fixture, check):
     On tables this small a query mostly waits for its jobs to be planned, so several at once finish much sooner.
     """
     cases = [item.callspec.params for item in request.session.items if fixture in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=8)
     running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
     yield lambda **case: running[frozenset(case.items())].result()
     pool.shutdown(cancel_futures=True)
