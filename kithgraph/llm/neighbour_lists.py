@@ -12,7 +12,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.arrays import flat, list_column, list_lengths, offsets_of, ranges, runs, stable_order
+from kithgraph.llm.arrays import (
+    binary_column,
+    bytes_of,
+    flat,
+    list_column,
+    list_lengths,
+    offsets_of,
+    ranges,
+    runs,
+    stable_order,
+)
 
 POSITION_BITS = 20
 LISTS_SCHEMA = "node long, others array<long>, distances array<float>, fresh array<boolean>"
@@ -22,6 +32,7 @@ OFFERS_PER_CIRCLE = 2
 
 _POSITION = (1 << POSITION_BITS) - 1
 _CIRCLES_AT_ONCE = 64
+_CODE_STEPS = np.iinfo(np.int16).max
 _FARTHEST = np.finfo(np.float32).max
 
 
@@ -72,10 +83,17 @@ class Links(NamedTuple):
 
 
 def number_block(rows: pa.Table) -> pa.Table:
-    """Number a block's distinct vectors, in an order that doesn't depend on how they arrived."""
-    order = np.lexsort(_matrix(rows).T)
+    """Number a block's distinct vectors, in an order that doesn't depend on how they arrived.
+
+    Each also gets a ``code``, its largest magnitude and its numbers as 16-bit fractions of that, to build the graph by.
+    """
+    rows = rows.take(np.lexsort(_matrix(rows).T))
+    vectors = _matrix(rows).astype(np.float64)
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    codes = np.hstack([largest.view(np.int16), np.rint(vectors / largest * _CODE_STEPS).astype(np.int16)])
+    code = binary_column(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
     first = rows["block"][0].as_py() << POSITION_BITS
-    return pa.table({"node": first + np.arange(len(rows)), "vector": rows["vector"].take(order)})
+    return pa.table({"node": first + np.arange(len(rows)), "vector": rows["vector"], "code": code})
 
 
 def random_links(nodes: pa.Table, count: int, seed: int) -> Links:
@@ -91,17 +109,13 @@ def random_links(nodes: pa.Table, count: int, seed: int) -> Links:
 def local_join(circles: pa.Table, members: pa.Table) -> Links:
     """Introduce the neighbours of each node to each other, unless both were its neighbours in the last round.
 
-    ``members`` has their ``vector`` and ``radius``: the distance that a new link must beat to be of use to them.
+    ``members`` has their ``code`` and ``radius``: the distance that a new link must beat to be of use to them.
     """
     if not len(members):
         return Links()
     members = members.sort_by("node")
-    numbers, vectors = members["node"].to_numpy(), _matrix(members)
-    limits = np.square(members["radius"].to_numpy().astype(np.float64))
-    # Products are taken in single precision, where only vectors of a moderate length are safe from overflow.
-    scale = float(np.median(np.abs(vectors).max(axis=1)))
-    with np.errstate(over="ignore"):
-        vectors, unit = (vectors / scale).clip(-1e15, 1e15).astype(np.float32), np.square(scale)
+    numbers, limits = members["node"].to_numpy(), np.square(members["radius"].to_numpy().astype(np.float64))
+    vectors, unit = _decoded(members["code"])
 
     lengths = list_lengths(circles["others"])
     is_seat = np.arange(lengths.max()) < lengths[:, None]
@@ -159,6 +173,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return flat(rows["vector"]).reshape(len(rows), -1)
 
 
+def _decoded(column: pa.ChunkedArray) -> tuple[np.ndarray, float]:
+    """The vectors of these codes, scaled so that their products fit single precision, and the square of that scale."""
+    codes = bytes_of(column)[0].view(np.int16).reshape(len(column), -1)
+    largest = codes[:, :4].copy().view(np.float64)
+    with np.errstate(over="ignore"):
+        scale = np.median(largest)
+        return codes[:, 4:] * ((largest / scale).clip(max=1e15) / _CODE_STEPS).astype(np.float32), np.square(scale)
+
+
 def _squares(gaps: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", gaps, gaps)
 

@@ -33,7 +33,7 @@ from kithgraph.llm.neighbour_lists import (
 )
 from kithgraph.llm.tasks import group_count, prepare_workers, shuffles_freed_at_once
 from kithgraph.operators.tables import top_per_key
-from kithgraph.scratch import ScratchTable, materialize, materialize_measured
+from kithgraph.scratch import ScratchTable, materialize
 
 # A block has up to this many nodes, and fewer if the vectors of all their circles could hold more numbers than this.
 BLOCK_NODES = 8192
@@ -76,7 +76,8 @@ def build_neighbour_graph(
     dimensions = usable.selectExpr("coalesce(max(size(embedding)), 1)").first()[0]
     rows = _padded(usable, dimensions)
     most = min(BLOCK_NODES, BLOCK_NUMBERS // (2 * degree * dimensions))
-    nodes, blocks = _numbered(rows, MIN_BLOCK_NODES, max(MIN_BLOCK_NODES, most))
+    coded, blocks = _numbered(rows, MIN_BLOCK_NODES, max(MIN_BLOCK_NODES, most))
+    nodes = coded.drop("code")
     members = materialize(hot_key_join(rows, nodes, "vector").select("node", "vec_id"))
 
     state, circles = ScratchTable(spark), _random_circles(nodes, blocks, degree, seed)
@@ -85,7 +86,7 @@ def build_neighbour_graph(
             circles, links = state.renew(circles, all="sum(size(fresh))", old="sum(size(array_remove(fresh, true)))")
             if not links["all"] or links["old"] >= settled_share * links["all"]:
                 return NeighbourGraph(nodes, members, circles.drop("fresh"), dimensions, blocks)
-            circles = _descend(nodes, circles, degree)
+            circles = _descend(coded.drop("vector"), circles, degree)
 
 
 def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
@@ -101,7 +102,7 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 10, b
     prepare_workers(queries.sparkSession)
     usable = queries.select("vec_id", "embedding").where(f"{_IS_USABLE} AND size(embedding) <= {graph.dimensions}")
     rows = _padded(usable, graph.dimensions).withColumnRenamed("vec_id", "query_id")
-    searches, _ = _numbered(rows, 1, QUERIES_PER_BLOCK)
+    searches = _numbered(rows, 1, QUERIES_PER_BLOCK)[0].drop("code")
     beams = _greedy_search(graph, searches, beam)
 
     # Beams are ordered in single precision, so all that tie there with the last place are measured exactly.
@@ -129,11 +130,11 @@ def _random_circles(nodes: DataFrame, blocks: int, degree: int, seed: int) -> Da
     return _merged(groups.applyInArrow(draw, LISTS_SCHEMA), lambda links: links.nearest(2 * degree))
 
 
-def _descend(nodes: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
+def _descend(codes: DataFrame, circles: DataFrame, degree: int) -> DataFrame:
     """The circles after one round. A node's own links are the first ``degree`` of its circle."""
     wanted = circles.select(_block_of("node"), F.explode("others").alias("node")).distinct()
     # The sizes of their files would mislead Spark into broadcasting these tables, which grow with the input.
-    described = nodes.join(circles.select("node", _radius(degree)).hint("shuffle_hash"), "node")
+    described = codes.join(circles.select("node", _radius(degree)).hint("shuffle_hash"), "node")
     members = wanted.join(described.hint("shuffle_hash"), "node")
     offers = _by_block(circles.drop("distances")).cogroup(members.groupBy("block"))
     offers = offers.applyInArrow(lambda own, met: local_join(own, met).nearest(degree).as_lists(), LISTS_SCHEMA)
@@ -176,10 +177,12 @@ def _padded(rows: DataFrame, dimensions: int) -> DataFrame:
 
 def _numbered(rows: DataFrame, fewest: int, most: int) -> tuple[DataFrame, int]:
     """The distinct vectors as nodes, in blocks of about ``fewest`` to ``most``, and the number of those."""
-    distinct, found = materialize_measured(rows.select("vector").distinct(), vectors="count(*)")
+    table = ScratchTable(rows.sparkSession)
+    distinct, found = table.add(rows.select("vector").distinct(), vectors="count(*)")
     blocks = max(1, min(found["vectors"] // fewest, group_count(rows.sparkSession, found["vectors"], most)))
     dealt = distinct.withColumn("block", F.expr(f"pmod(xxhash64(vector, 1), {blocks})")).groupBy("block")
-    return materialize(dealt.applyInArrow(number_block, f"node long, vector {distinct.dtypes[0][1]}")), blocks
+    schema = f"node long, vector {distinct.dtypes[0][1]}, code binary"
+    return table.renew(dealt.applyInArrow(number_block, schema))[0], blocks
 
 
 def _merged(lists: DataFrame, choose: Callable[[Links], Links]) -> DataFrame:
