@@ -90,7 +90,7 @@ def test_one_customers_vector_is_read_alone(spark, sample_dir, tmp_path):
     introductions.key_customer_distance_vectors(spark, sample_dir, str(tmp_path))
     vector = introductions.distance_vector_table(spark, str(tmp_path)).lookup("c2")
     assert sorted(rows_of(vector.where("id LIKE 's%'"), "id", "dist")) == [("s1", 5), ("s2", 3), ("s3", 7)]
-    assert len(list(tmp_path.glob("distance_vectors/bucket=*"))) == 3
+    assert len(list(tmp_path.glob("distance_vectors/bucket_of_*"))) == 3
 
 
 def test_nightly_snapshots_replace_their_own_date_only(spark, sample_dir, tmp_path):
