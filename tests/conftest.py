@@ -1,6 +1,7 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+import sys
 
 import pytest
 
@@ -9,6 +10,12 @@ from kithgraph.operators import adjacency
 from tests.made_up import odd_tables
 from tests.support import settings, write_tables
 
+# Tests are many short jobs, which never run long enough to repay the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    JAVA_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def given_data(name):
     if "TEST_DATA_DIR" not in os.environ:
@@ -21,8 +28,7 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # Tests are many short jobs, which never run long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
