@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from kithgraph.llm.arrays import binary_column, offsets_of, ranges
 from kithgraph.llm.tasks import prepare_workers
 from kithgraph.llm.tokenizing import encode_documents
-from kithgraph.scratch import ScratchTable, materialize_measured
+from kithgraph.scratch import ScratchTable, materialize_measured, scratch_folder
 
 ITEMS_PER_NODE = 16_384
 FAN_IN = 16
 # A bin with at most this share of its room left is not worth another round.
 NEARLY_FULL_SLACK = 0.005
 
+# A reader holds up to a row group of ids at once.
+_TOKEN_FILES = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.enable.dictionary": "false"}
+
 
 def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
     """Encode every ``text``, append ``end_id``, and cut only what exceeds ``capacity`` tokens.
@@ -92,11 +95,14 @@ def pack(items: DataFrame, capacity: int, items_per_node: int = ITEMS_PER_NODE)
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Like ``pack``, for the rows of ``split_into_pieces`` with their ``ids``. A sequence's rows lie together in order.
 
-    Only narrow rows are packed, and the ids are joined on by a digest. ``pieces`` is computed twice, so it must be
-    repeatable; that spares the disk a copy of all tokens.
+    ``pieces`` is computed once, into a compressed scratch table. Only its narrow columns are packed, and the ids are
+    joined on by a digest.
     """
+    spark = pieces.sparkSession
     digest = "unhex(sha2(concat(binary(concat_ws(':', doc_id, piece, '')), ids), 256))"
-    keyed = pieces.withColumn("piece_digest", F.expr(digest))
+    folder = f"{scratch_folder(spark)}/pieces"
+    pieces.withColumn("piece_digest", F.expr(digest)).write.options(**_TOKEN_FILES).parquet(folder)
+    keyed = spark.read.parquet(folder)
     tokens = keyed.select("piece_digest", "ids").dropDuplicates(["piece_digest"])
     placed = pack(keyed.drop("ids"), capacity).join(tokens.hint("merge"), "piece_digest").drop("piece_digest")
     # A full piece is a sequence already, and need not move again.

@@ -8,10 +8,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kithgraph.llm import reports
-from kithgraph.llm.packing import assemble_sequences, best_fit_decreasing, pack, split_into_pieces
+from kithgraph.llm.packing import assemble_sequences, best_fit_decreasing, pack, pack_pieces, split_into_pieces
 from kithgraph.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_same_rows, frame, read_rows
@@ -83,5 +84,15 @@ def test_sequences_hold_their_pieces_at_their_offsets(spark):
         assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)
 
 
+def test_pieces_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+    encode = F.udf(lambda doc_id: calls.add(1) or bytes([doc_id] * 8), "binary")
+    pieces = spark.range(6).selectExpr("id % 5 AS doc_id", "0 AS piece", "2 AS length")
+    packed = pack_pieces(pieces.withColumn("ids", encode("doc_id")), capacity=4).collect()
+    assert sorted((row.doc_id, bytes(row.ids)) for row in packed) == [(n, bytes([n] * 8)) for n in (0, 0, 1, 2, 3, 4)]
+    assert sequence_count(packed, 4) == 3 and calls.value == 6
+
+
 def test_no_documents(spark):
     assert reports.packing_layout(documents(spark, [])).isEmpty()
+    assert reports.training_sequences(documents(spark, [])).isEmpty()
