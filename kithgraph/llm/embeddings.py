@@ -1,8 +1,8 @@
 """Near-duplicate detection among embeddings, by joining on spherical-cap filters and verifying the cosine.
 
-Equal vectors are searched once. Each vector is then measured against one random member of its fullest filter: those
-within half the linking angle of that *pivot* are all linked with each other, so a dense cluster is counted and not
-compared. Every other pair that shares a filter is verified once, in the first filter that it shares.
+Equal vectors are searched once. A vector whose fullest filter is crowded is then measured against one random member of
+it: those within half the linking angle of that *pivot* are all linked with each other, so a dense cluster is counted
+and not compared. Every other pair that shares a filter is verified once, in the first filter that it shares.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from kithgraph.llm.cap_filters import CapFilters, unit_rows
 from kithgraph.llm.tasks import prepare_workers
 from kithgraph.llm.tiles import CELL_SIDE, choose_probes, compare_in_cells, distinct_tiles
 from kithgraph.operators.components import component_labels
-from kithgraph.scratch import materialize
+from kithgraph.scratch import materialize, materialize_lookup
 
 VECTORS_AT_ONCE = 1024
 # The filters are centred on a sample of this many vectors.
 SAMPLE_VECTORS = 1024
+# A filter with more members than this is crowded. They meet its pivot in shards of about this size.
+CROWD_SIZE = 32
 # Keeps the members of a pivot's cluster strictly inside the linking angle, whatever the rounding.
 _MARGIN = 1e-9
 _USABLE = (
@@ -56,18 +58,18 @@ def embedding_duplicates(
     distinct = materialize(copies.join(rows.drop("vec_id").dropDuplicates(["fingerprint"]), "fingerprint"))
 
     members = materialize(distinct_tiles(_filters_passed(distinct, threshold, recall, seed)))
-    clustered = materialize(_with_party(distinct, members, threshold))
-    probed = materialize(choose_probes(members.select("tile", "id").join(clustered.select("id", "party"), "id")))
+    clustered = materialize(_parties(distinct, members, threshold))
+    placed = members.join(clustered, "id", "left").selectExpr("tile", "id", "coalesce(party, id) AS party")
+    probed = materialize(choose_probes(placed))
     details = probed.groupBy("id").agg(F.collect_list("tile").alias("tiles")).join(distinct.drop("fingerprint"), "id")
     verify = partial(_verify_cells, threshold=threshold)
     found = compare_in_cells(probed.join(details, "id"), verify, "id long, links long, dst long", cell_side)
     found = materialize(found)
 
     edges = found.selectExpr("id AS src", "dst").union(clustered.select("id", "party"))
-    party_sizes = clustered.groupBy("party").agg(F.sum("copies").alias("party_size"))
     results = (
         distinct.select("fingerprint", "id", "copies")
-        .join(hot_key_join(clustered, party_sizes, "party").select("id", "party_size"), "id", "left")
+        .join(clustered.select("id", "party_size"), "id", "left")
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(component_labels(edges), "id", "left")
     )
@@ -99,8 +101,8 @@ def _filters_passed(distinct: DataFrame, threshold: float, recall: float, seed:
     return passed.select("id", F.explode("tiles").alias("tile"))
 
 
-def _with_party(distinct: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """``id``, ``copies`` and ``party`` of the vectors that share a filter.
+def _parties(distinct: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``party`` and ``party_size``, copies included, of the vectors that are close to their pivot.
 
     The vectors close to the same pivot are a party, named by its smallest id; any other vector is a party alone.
     """
@@ -109,17 +111,20 @@ def _with_party(distinct: DataFrame, members: DataFrame, threshold: float) -> Da
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in _by_length(batches):
             cosines = (_unit_vectors(part["embedding"]) * _unit_vectors(part["pivot_embedding"])).sum(axis=1)
-            is_close = pa.array(cosines >= half_angle_cosine)
-            yield part.select(["id", "copies", "pivot"]).append_column("is_close", is_close)
-
-    pivots = members.groupBy("tile").agg(F.expr("min_by(id, xxhash64(id)) AS pivot"))
-    fullest = F.expr("max_by(pivot, struct(tile_size, tile)) AS pivot")
-    chosen = hot_key_join(members, pivots, "tile").groupBy("id").agg(fullest).join(distinct.drop("fingerprint"), "id")
-    both = hot_key_join(chosen, distinct.selectExpr("id", "embedding AS pivot_embedding"), {"pivot": "id"})
-    measured = materialize(both.mapInArrow(measure, "id long, copies long, pivot long, is_close boolean"))
-    names = measured.where("is_close").groupBy("pivot", "is_close").agg(F.min("id").alias("party"))
-    named = hot_key_join(measured, names, ["pivot", "is_close"], "left")
-    return named.selectExpr("id", "copies", "coalesce(party, id) AS party")
+            yield part.select(["id", "copies", "pivot"]).filter(cosines >= half_angle_cosine)
+
+    crowds = members.where(F.col("tile_size") > CROWD_SIZE)
+    pivots = materialize_lookup(crowds.groupBy("tile").agg(F.expr("min_by(id, xxhash64(id)) AS pivot")))
+    fullest = F.expr("max(struct(tile_size, tile, pivot)) AS fullest")
+    chosen = hot_key_join(crowds, pivots, "tile").groupBy("id").agg(fullest)
+    shard = f"pmod(xxhash64(id, 1), fullest.tile_size DIV {CROWD_SIZE}) AS shard"
+    chosen = materialize(chosen.selectExpr("id", "fullest.pivot", shard))
+    shards = chosen.select("pivot", "shard").distinct()
+    shards = hot_key_join(shards, distinct.selectExpr("id", "embedding AS pivot_embedding"), {"pivot": "id"})
+    both = chosen.join(distinct.drop("fingerprint"), "id").join(shards, ["pivot", "shard"])
+    close = materialize(both.mapInArrow(measure, "id long, copies long, pivot long"))
+    parties = close.groupBy("pivot").agg(F.min("id").alias("party"), F.sum("copies").alias("party_size"))
+    return hot_key_join(close, materialize_lookup(parties), "pivot").select("id", "party", "party_size")
 
 
 def _verify_cells(cells: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
