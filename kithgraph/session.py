@@ -18,7 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     # Every sort and aggregation in every task begins by clearing a page of memory, by default of up to 64 MB.
-    "spark.buffer.pageSize": "2m",
+    # A task can hold 8,192 pages, so raise this on executors with over 64 GB of execution memory.
+    "spark.buffer.pageSize": "8m",
     # The streams remember every edge or id that they have seen, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
