@@ -4,19 +4,25 @@ Most windows occur once, and as Spark rows they would take over ten times the co
 and send them in compressed packets, each window to the bucket of its shortest prefix that isn't *crowded*. All windows
 with that prefix meet there, so the bucket can tell which tails belong to no frequent phrase. It turns those into
 padding, which merges most windows and changes the count of no frequent prefix.
+
+If every task wrote to every bucket, the packets would shrink as the corpus grows. So beyond ``MAX_FAN_OUT`` buckets
+they go by relays, each of which merges what it gets and settles one more digit of the bucket's number.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,6 +36,8 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 BUCKET_BYTES = 3 << 20
 # Crowded prefixes are looked for in one text of this many, and at most so many are kept. That only steers the load.
 TEXTS_PER_SAMPLE, MAX_CROWDED = 32, 1 << 18
+# A task divides its windows among at most this many receivers.
+MAX_FAN_OUT = 256
 
 _PACKETS_SCHEMA = "bucket long, lang string, words binary, copies binary"
 _NORMAL_FORM = bytes.maketrans(
@@ -55,11 +63,35 @@ def window_counts(texts: DataFrame, width: int, min_count: int, bucket_bytes: in
     common = common.where(F.col("copies") * TEXTS_PER_SAMPLE > bucket_bytes / 64).orderBy(F.desc("copies"))
     crowded = np.array([row.prefix for row in common.limit(MAX_CROWDED).collect()], np.int64)
 
-    packets = texts.mapInArrow(partial(_packets, width, bucket_bytes, crowded, buckets), _PACKETS_SCHEMA)
+    first, *later = _legs(crowded, buckets)
+    packets = texts.mapInArrow(partial(_sent, width, bucket_bytes, first), _PACKETS_SCHEMA)
+    for leg in later:
+        packets = _relayed(packets, width, leg)
     schema = ", ".join([*(f"{name} string" for name in ["lang", *lead_names(width)]), "copies long"])
     return packets.groupBy("bucket").applyInArrow(lambda own: _trimmed(own, width, crowded, min_count), schema)
 
 
+class _Leg(NamedTuple):
+    """One shuffle on the way to the ``buckets``, after which a window is in the right run of ``span`` of them."""
+
+    crowded: np.ndarray
+    buckets: int
+    span: int
+
+    def receivers(self, windows: _Windows, sender: int) -> np.ndarray:
+        *shorter, route = windows.prefix_hashes()
+        for hashes in reversed(shorter):
+            route = np.where(_is_among(hashes, self.crowded), route, hashes)
+        return route % self.buckets // self.span * self.span + sender % self.span
+
+
+def _legs(crowded: np.ndarray, buckets: int) -> list[_Leg]:
+    """As few legs as reach at least this many buckets, all with the same fan-out."""
+    depth = next(depth for depth in count(1) if MAX_FAN_OUT**depth >= buckets)
+    fan_out = min(MAX_FAN_OUT, math.ceil(buckets ** (1 / depth)))
+    return [_Leg(crowded, fan_out**depth, fan_out**left) for left in reversed(range(depth))]
+
+
 class _Windows(NamedTuple):
     """Windows as columns of codes: one into ``langs``, then one for each lead into ``words``, whose first is empty."""
 
@@ -83,6 +115,17 @@ class _Windows(NamedTuple):
             columns.append(lead * (lead_piece == piece))
         return cls(langs.dictionary, words, columns, np.ones(len(codes), np.int64))
 
+    @classmethod
+    def of_packets(cls, packets: pa.Table, width: int) -> _Windows:
+        free_worker_memory()
+        decompress = zstandard.ZstdDecompressor().decompress
+        spelt = b"".join(decompress(packet.as_buffer()) for packet in packets["words"])
+        words, codes = _coded(pc.split_pattern(pa.array([spelt]), b" ").flatten()[:-1])
+        copies = [np.frombuffer(decompress(packet.as_buffer()), np.int64) for packet in packets["copies"]]
+        langs = packets["lang"].combine_chunks().dictionary_encode()
+        lang_codes = np.repeat(langs.indices.to_numpy(), list(map(len, copies)))
+        return cls(langs.dictionary, words, [lang_codes, *codes.reshape(-1, width).T], np.concatenate(copies))
+
     def distinct(self) -> _Windows:
         names = list(map(str, range(len(self.codes))))
         table = pa.table([*self.codes, self.copies], [*names, "copies"])
@@ -111,44 +154,44 @@ def _repeated_prefixes(width: int, slice_bytes: int, batches: Iterator[pa.Record
             yield pa.record_batch({"prefix": prefixes, "copies": copies}).filter(copies > 1)
 
 
-def _packets(
-    width: int, slice_bytes: int, crowded: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row per bucket and language, whose windows have a space after each word, padding included."""
+def _sent(width: int, slice_bytes: int, leg: _Leg, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sender is the partition and not the slice, so a repeated task sends every window the same way again."""
+    for windows in _windows_of(width, slice_bytes, batches):
+        yield _packets(windows.distinct(), leg, TaskContext.get().partitionId())
+
+
+def _relayed(packets: DataFrame, width: int, leg: _Leg) -> DataFrame:
+    def relay(own: pa.Table) -> pa.Table:
+        return pa.table(_packets(_Windows.of_packets(own, width).distinct(), leg, own["bucket"][0].as_py()))
+
+    return packets.groupBy("bucket").applyInArrow(relay, _PACKETS_SCHEMA)
+
+
+def _packets(windows: _Windows, leg: _Leg, sender: int) -> pa.RecordBatch:
+    """A row per receiver and language, whose windows have a space after each word, padding included."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for windows in map(_Windows.distinct, _windows_of(width, slice_bytes, batches)):
-        *shorter, route = windows.prefix_hashes()
-        for hashes in reversed(shorter):
-            route = np.where(_is_among(hashes, crowded), route, hashes)
-        address = route % buckets * len(windows.langs) + windows.codes[0]
-        # Windows that begin alike compress better side by side.
-        order = stable_order(address * len(windows.words) + windows.codes[1])
-        leads = [windows.words.take(codes.take(order)) for codes in windows.codes[1:]]
-        data, offsets = bytes_of(pc.binary_join_element_wise(*leads, b"", b" "))
-        address, copies = address.take(order), windows.copies.take(order).astype(np.uint32)
-        starts, lengths = runs(address)
-        spans = list(zip(starts.tolist(), (starts + lengths).tolist()))
-        yield pa.record_batch(
-            {
-                "bucket": address.take(starts) // len(windows.langs),
-                "lang": windows.langs.take(address.take(starts) % len(windows.langs)),
-                "words": pa.array([compress(data[offsets[at] : offsets[end]]) for at, end in spans], pa.binary()),
-                "copies": pa.array([compress(copies[at:end]) for at, end in spans], pa.binary()),
-            }
-        )
+    address = leg.receivers(windows, sender) * len(windows.langs) + windows.codes[0]
+    # Windows that begin alike compress better side by side.
+    order = stable_order(address * len(windows.words) + windows.codes[1])
+    leads = [windows.words.take(codes.take(order)) for codes in windows.codes[1:]]
+    data, offsets = bytes_of(pc.binary_join_element_wise(*leads, b"", b" "))
+    address, copies = address.take(order), windows.copies.take(order)
+    starts, lengths = runs(address)
+    spans = list(zip(starts.tolist(), (starts + lengths).tolist()))
+    return pa.record_batch(
+        {
+            "bucket": address.take(starts) // len(windows.langs),
+            "lang": windows.langs.take(address.take(starts) % len(windows.langs)),
+            "words": pa.array([compress(data[offsets[at] : offsets[end]]) for at, end in spans], pa.binary()),
+            "copies": pa.array([compress(copies[at:end]) for at, end in spans], pa.binary()),
+        }
+    )
 
 
 def _trimmed(packets: pa.Table, width: int, crowded: np.ndarray, min_count: int) -> pa.Table:
     """A bucket's windows up to their last frequent prefix. Prefixes with equal hashes can only spare each other."""
-    free_worker_memory()
-    decompress = zstandard.ZstdDecompressor().decompress
-    spelt = b"".join(decompress(packet.as_buffer()) for packet in packets["words"])
-    words, codes = _coded(pc.split_pattern(pa.array([spelt]), b" ").flatten()[:-1])
-    copies = [np.frombuffer(decompress(packet.as_buffer()), np.uint32) for packet in packets["copies"]]
-    langs = packets["lang"].combine_chunks().dictionary_encode()
-    lang_codes, leads = np.repeat(langs.indices.to_numpy(), list(map(len, copies))), codes.reshape(-1, width).T
-    windows = _Windows(langs.dictionary, words, [lang_codes, *leads], np.concatenate(copies, dtype=np.int64))
-
+    windows = _Windows.of_packets(packets, width)
+    words, lang_codes, leads = windows.words, windows.codes[0], np.stack(windows.codes[1:])
     lengths = np.zeros(len(lang_codes), np.int32)
     for length, hashes in enumerate(windows.prefix_hashes(), start=1):
         prefixes = pa.array(hashes).dictionary_encode().indices.to_numpy()

@@ -5,6 +5,8 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kithgraph.llm import reports, reports_sql, windows
@@ -57,9 +59,12 @@ def made_up_rows():
     return [*rows, *rows[:9], (None, "no id " * 9, "yb"), (7, None, "only nulls")]
 
 
-@pytest.mark.parametrize("max_words, min_count, size", [(4, 5, 600), (2, 1, 1 << 20), (6, 3, 20_000)])
-def test_counts_are_exact_whatever_the_buckets_and_crowded_prefixes(spark, monkeypatch, max_words, min_count, size):
+@pytest.mark.parametrize(
+    "max_words, min_count, size, fan_out", [(4, 5, 600, 256), (4, 5, 600, 5), (2, 1, 1 << 20, 256), (6, 3, 20_000, 3)]
+)
+def test_counts_are_exact_whatever_the_buckets_and_relays(spark, monkeypatch, max_words, min_count, size, fan_out):
     monkeypatch.setattr(windows, "TEXTS_PER_SAMPLE", 2)
+    monkeypatch.setattr(windows, "MAX_FAN_OUT", fan_out)
     rows = made_up_rows()
     found = phrase_counts(frame(spark, rows, SCHEMA), max_words, min_count, size)
     counted = all_counts(rows, max_words).items()
@@ -68,6 +73,19 @@ def test_counts_are_exact_whatever_the_buckets_and_crowded_prefixes(spark, monke
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("buckets, depth", [(1, 1), (256, 1), (257, 2), (10_000, 2), (33_000_000, 4)])
+def test_no_task_has_more_receivers_in_a_larger_corpus(buckets, depth):
+    text = " ".join(f"w{n}" for n in range(50_000))
+    held = windows._Windows.of_texts(pa.record_batch({"lang": ["xa"], "text": [text]}), 4)
+    legs = windows._legs(np.empty(0, np.int64), buckets)
+    assert len(legs) == depth and buckets <= legs[0].buckets < 1.2 * buckets
+    sender = 12_345
+    for leg in legs:
+        packets = windows._packets(held, leg, sender)
+        assert len(packets) <= windows.MAX_FAN_OUT
+        sender, held = packets["bucket"][0].as_py(), windows._Windows.of_packets(pa.table(packets[:1]), 4)
+
+
 @pytest.mark.parametrize("per_language", [7, 2000])
 def test_ranking_with_ties_nested_phrases_and_clashing_columns(spark, per_language):
     rows = made_up_rows()
