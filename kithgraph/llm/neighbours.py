@@ -5,6 +5,9 @@ Construction for Generic Similarity Measures", WWW 2011). Every node starts with
 *circle*, the nodes that it links to and the nearest that link to it, is joined with their vectors, they are compared
 with each other, and each keeps its best links. A query then walks the graph greedily with a beam of its best finds.
 
+A tight cluster ends up with no link to the outside, and a walk could neither leave nor enter it. So every node also
+keeps one link from each round as a *shortcut*. Those of early rounds lead far, and those of later ones ever nearer.
+
 There is one graph over all vectors. Its nodes are hashed into blocks of a bounded size, and a block is sent each
 vector once, however many of its circles hold it. Equal vectors are one node, so copies crowd no task and no circle.
 """
@@ -51,7 +54,8 @@ class NeighbourGraph:
 
     - ``nodes``: every distinct ``vector`` with its ``node`` number
     - ``members``: the ``node`` of every ``vec_id``
-    - ``circles``: per ``node`` the ``others`` that it is linked with and their ``distances``, nearest first
+    - ``circles``: per ``node`` the ``others`` that it is linked with and their ``distances``, nearest first, and
+      its ``shortcuts``
     """
 
     nodes: DataFrame
@@ -80,13 +84,17 @@ def build_neighbour_graph(
     nodes = coded.drop("code")
     members = materialize(hot_key_join(rows, nodes, "vector").select("node", "vec_id"))
 
-    state, circles = ScratchTable(spark), _random_circles(nodes, blocks, degree, seed)
+    state, shortcuts, circles = ScratchTable(spark), ScratchTable(spark), _random_circles(nodes, blocks, degree, seed)
     with shuffles_freed_at_once(spark):
         while True:
             circles, links = state.renew(circles, all="sum(size(fresh))", old="sum(size(array_remove(fresh, true)))")
+            shortcuts.add(circles.selectExpr("node", f"get(others, least({degree}, size(others)) - 1) AS farthest"))
             if not links["all"] or links["old"] >= settled_share * links["all"]:
-                return NeighbourGraph(nodes, members, circles.drop("fresh"), dimensions, blocks)
+                break
             circles = _descend(coded.drop("vector"), circles, degree)
+    per_node = shortcuts.read().groupBy("node").agg(F.expr("sort_array(collect_set(farthest)) AS shortcuts"))
+    circles, _ = state.renew(circles.drop("fresh").join(per_node.hint("shuffle_hash"), "node"))
+    return NeighbourGraph(nodes, members, circles, dimensions, blocks)
 
 
 def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
@@ -155,6 +163,7 @@ def _greedy_search(graph: NeighbourGraph, searches: DataFrame, beam: int) -> Dat
     )
     twins = searches.join(graph.nodes.withColumnRenamed("node", "twin"), "vector")
     visits = entries.union(twins.select(_block_of("twin"), "node", F.array("twin")))
+    ways_on = _by_block(graph.circles.selectExpr("node", "concat(others, shortcuts) AS others"))
     state, beams = ScratchTable(spark), spark.createDataFrame([], LISTS_SCHEMA).limit(0)
     with shuffles_freed_at_once(spark):
         while True:
@@ -166,8 +175,7 @@ def _greedy_search(graph: NeighbourGraph, searches: DataFrame, beam: int) -> Dat
             if not found["open"]:
                 return beams
             frontier = beams.selectExpr("node", "explode(filter(others, (other, i) -> fresh[i])) AS other")
-            reached = _by_block(graph.circles.drop("distances")).cogroup(_by_block(frontier, "other"))
-            visits = reached.applyInArrow(next_visits, VISITS_SCHEMA)
+            visits = ways_on.cogroup(_by_block(frontier, "other")).applyInArrow(next_visits, VISITS_SCHEMA)
 
 
 def _padded(rows: DataFrame, dimensions: int) -> DataFrame:

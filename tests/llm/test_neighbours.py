@@ -58,6 +58,18 @@ def test_recall_across_blocks_with_copies_and_a_tight_cluster(spark, monkeypatch
     assert np.mean([len(others & set(circles[node])) / 5 for node, others in nearest.items()]) > 0.95
 
 
+def test_a_stranger_finds_its_way_to_one_of_many_closed_clusters(spark):
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(400, 16))
+
+    def around(points, first_id):
+        return list(enumerate((points + 0.02 * random.normal(size=points.shape)).astype(np.float32).tolist(), first_id))
+
+    rows, strangers = around(np.repeat(centres, 30, axis=0), 0), around(centres[:100], -100)
+    found = nearest_neighbours(build_neighbour_graph(embeddings(spark, rows)), embeddings(spark, strangers))
+    assert recall(rows_of(found), exact_neighbours(rows, strangers)) > 0.95
+
+
 def test_ties_odd_rows_and_clashing_columns(spark):
     usable = [(n, [float(n % 4), float(n // 4 % 3), 1.0]) for n in range(40)]
     usable += [(5, [9.0, 9.0, 9.0]), usable[7], (-1, [3.0, 0.0, 0.0]), (2**62, [2.0**126, -0.0, 0.0])]
