@@ -5,17 +5,17 @@ and send them in compressed packets, each window to the bucket of its shortest p
 with that prefix meet there, so the bucket can tell which tails belong to no frequent phrase. It turns those into
 padding, which merges most windows and changes the count of no frequent prefix.
 
-If every task wrote to every bucket, the packets would shrink as the corpus grows. So beyond ``MAX_FAN_OUT`` buckets
-they go by relays, each of which merges what it gets and settles one more digit of the bucket's number.
+If every task wrote to every bucket, the packets would shrink as the corpus grows. So they go by relays, and each leg
+settles one more digit of the bucket's number: after it, a window is in the right run of ``span`` buckets.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +39,7 @@ TEXTS_PER_SAMPLE, MAX_CROWDED = 32, 1 << 18
 # A task divides its windows among at most this many receivers.
 MAX_FAN_OUT = 256
 
-_PACKETS_SCHEMA = "bucket long, lang string, words binary, copies binary"
+_PACKETS_SCHEMA = "bucket long, lang string, words binary, copies binary, places binary"
 _NORMAL_FORM = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(), f"{string.ascii_lowercase} ".encode() + b"\n" * len(PIECE_ENDS)
 )
@@ -63,33 +63,19 @@ def window_counts(texts: DataFrame, width: int, min_count: int, bucket_bytes: in
     common = common.where(F.col("copies") * TEXTS_PER_SAMPLE > bucket_bytes / 64).orderBy(F.desc("copies"))
     crowded = np.array([row.prefix for row in common.limit(MAX_CROWDED).collect()], np.int64)
 
-    first, *later = _legs(crowded, buckets)
-    packets = texts.mapInArrow(partial(_sent, width, bucket_bytes, first), _PACKETS_SCHEMA)
-    for leg in later:
-        packets = _relayed(packets, width, leg)
+    buckets, *spans = _spans(buckets)
+    packets = texts.mapInArrow(partial(_sent, width, bucket_bytes, crowded, buckets, spans[0]), _PACKETS_SCHEMA)
+    for span, next_span in pairwise(spans):
+        packets = packets.groupBy("bucket").applyInArrow(_relay(width, span, next_span), _PACKETS_SCHEMA)
     schema = ", ".join([*(f"{name} string" for name in ["lang", *lead_names(width)]), "copies long"])
     return packets.groupBy("bucket").applyInArrow(lambda own: _trimmed(own, width, crowded, min_count), schema)
 
 
-class _Leg(NamedTuple):
-    """One shuffle on the way to the ``buckets``, after which a window is in the right run of ``span`` of them."""
-
-    crowded: np.ndarray
-    buckets: int
-    span: int
-
-    def receivers(self, windows: _Windows, sender: int) -> np.ndarray:
-        *shorter, route = windows.prefix_hashes()
-        for hashes in reversed(shorter):
-            route = np.where(_is_among(hashes, self.crowded), route, hashes)
-        return route % self.buckets // self.span * self.span + sender % self.span
-
-
-def _legs(crowded: np.ndarray, buckets: int) -> list[_Leg]:
-    """As few legs as reach at least this many buckets, all with the same fan-out."""
-    depth = next(depth for depth in count(1) if MAX_FAN_OUT**depth >= buckets)
-    fan_out = min(MAX_FAN_OUT, math.ceil(buckets ** (1 / depth)))
-    return [_Leg(crowded, fan_out**depth, fan_out**left) for left in reversed(range(depth))]
+def _spans(buckets: int) -> list[int]:
+    """At least this many buckets, and the span after each leg. There are two legs, or as many as the fan-out needs."""
+    legs = next(legs for legs in count(2) if MAX_FAN_OUT**legs >= buckets)
+    fan_out = min(MAX_FAN_OUT, math.ceil(buckets ** (1 / legs)))
+    return [fan_out**left for left in range(legs, -1, -1)]
 
 
 class _Windows(NamedTuple):
@@ -117,14 +103,9 @@ class _Windows(NamedTuple):
 
     @classmethod
     def of_packets(cls, packets: pa.Table, width: int) -> _Windows:
-        free_worker_memory()
-        decompress = zstandard.ZstdDecompressor().decompress
-        spelt = b"".join(decompress(packet.as_buffer()) for packet in packets["words"])
-        words, codes = _coded(pc.split_pattern(pa.array([spelt]), b" ").flatten()[:-1])
-        copies = [np.frombuffer(decompress(packet.as_buffer()), np.int64) for packet in packets["copies"]]
-        langs = packets["lang"].combine_chunks().dictionary_encode()
-        lang_codes = np.repeat(langs.indices.to_numpy(), list(map(len, copies)))
-        return cls(langs.dictionary, words, [lang_codes, *codes.reshape(-1, width).T], np.concatenate(copies))
+        langs, lang_codes, copies = _unpacked_counts(packets)
+        words, codes = _coded(pc.split_pattern(pa.array([b"".join(_unpacked(packets["words"]))]), b" ").flatten()[:-1])
+        return cls(langs, words, [lang_codes, *codes.reshape(-1, width).T], copies.astype(np.int64))
 
     def distinct(self) -> _Windows:
         names = list(map(str, range(len(self.codes))))
@@ -154,42 +135,82 @@ def _repeated_prefixes(width: int, slice_bytes: int, batches: Iterator[pa.Record
             yield pa.record_batch({"prefix": prefixes, "copies": copies}).filter(copies > 1)
 
 
-def _sent(width: int, slice_bytes: int, leg: _Leg, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sender is the partition and not the slice, so a repeated task sends every window the same way again."""
-    for windows in _windows_of(width, slice_bytes, batches):
-        yield _packets(windows.distinct(), leg, TaskContext.get().partitionId())
-
-
-def _relayed(packets: DataFrame, width: int, leg: _Leg) -> DataFrame:
-    def relay(own: pa.Table) -> pa.Table:
-        return pa.table(_packets(_Windows.of_packets(own, width).distinct(), leg, own["bucket"][0].as_py()))
-
-    return packets.groupBy("bucket").applyInArrow(relay, _PACKETS_SCHEMA)
+def _sent(
+    width: int, slice_bytes: int, crowded: np.ndarray, buckets: int, span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The first leg. The partition and not the slice picks the relays, so a repeated task sends all the same way."""
+    sender = TaskContext.get().partitionId()
+    for windows in map(_Windows.distinct, _windows_of(width, slice_bytes, batches)):
+        *shorter, route = windows.prefix_hashes()
+        for hashes in reversed(shorter):
+            route = np.where(_is_among(hashes, crowded), route, hashes)
+        run, places = np.divmod(route % buckets, span)
+        address = (run * span + sender % span) * len(windows.langs) + windows.codes[0]
+        # Windows that begin alike compress better side by side.
+        order = stable_order((address * span + places) * len(windows.words) + windows.codes[1])
+        leads = [windows.words.take(codes.take(order)) for codes in windows.codes[1:]]
+        numbers = (column.take(order) for column in (address, windows.copies, places))
+        yield _packets(windows.langs, pc.binary_join_element_wise(*leads, b"", b" "), *numbers, span)
+
+
+def _relay(width: int, span: int, next_span: int) -> Callable[[pa.Table], pa.Table]:
+    """A later leg, which regroups the windows by their ``places`` and never looks at their words."""
+
+    def regroup(packets: pa.Table) -> pa.Table:
+        own = packets["bucket"][0].as_py()
+        langs, lang_codes, copies = _unpacked_counts(packets)
+        data = np.frombuffer(b"".join(_unpacked(packets["words"])), np.uint8)
+        spelt = binary_column(data, np.append(0, np.flatnonzero(data == ord(" "))[width - 1 :: width] + 1))
+        places = np.frombuffer(b"".join(_unpacked(packets["places"])), np.min_scalar_type(span - 1))
+        run, places = np.divmod(places.astype(np.int64), next_span)
+        address = (own - own % span + run * next_span + own % next_span) * len(langs) + lang_codes
+        order = stable_order(address)
+        return pa.table(_packets(langs, *(each.take(order) for each in (spelt, address, copies, places)), next_span))
+
+    return regroup
+
+
+def _packets(
+    langs: pa.Array, spelt: pa.Array, address: np.ndarray, copies: np.ndarray, places: np.ndarray, span: int
+) -> pa.RecordBatch:
+    """A row per ``address``, which is a receiver and a language, for windows that are sorted by it.
+
+    A window is ``spelt`` with a space after each word, padding included. ``places`` are their buckets within the run.
+    """
+    compress = zstandard.ZstdCompressor(level=1).compress
+    data, offsets = bytes_of(spelt)
+    starts = runs(address)[0]
+    bounds = np.append(starts, len(address))
 
+    def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        return pa.array([compress(values[at:end]) for at, end in pairwise(cuts.tolist())], pa.binary())
 
-def _packets(windows: _Windows, leg: _Leg, sender: int) -> pa.RecordBatch:
-    """A row per receiver and language, whose windows have a space after each word, padding included."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    address = leg.receivers(windows, sender) * len(windows.langs) + windows.codes[0]
-    # Windows that begin alike compress better side by side.
-    order = stable_order(address * len(windows.words) + windows.codes[1])
-    leads = [windows.words.take(codes.take(order)) for codes in windows.codes[1:]]
-    data, offsets = bytes_of(pc.binary_join_element_wise(*leads, b"", b" "))
-    address, copies = address.take(order), windows.copies.take(order)
-    starts, lengths = runs(address)
-    spans = list(zip(starts.tolist(), (starts + lengths).tolist()))
     return pa.record_batch(
         {
-            "bucket": address.take(starts) // len(windows.langs),
-            "lang": windows.langs.take(address.take(starts) % len(windows.langs)),
-            "words": pa.array([compress(data[offsets[at] : offsets[end]]) for at, end in spans], pa.binary()),
-            "copies": pa.array([compress(copies[at:end]) for at, end in spans], pa.binary()),
+            "bucket": address.take(starts) // len(langs),
+            "lang": langs.take(address.take(starts) % len(langs)),
+            "words": packed(data, offsets.take(bounds)),
+            "copies": packed(copies.astype(np.uint32), bounds),
+            "places": packed(places.astype(np.min_scalar_type(span - 1)), bounds),
         }
     )
 
 
+def _unpacked(column: pa.ChunkedArray) -> Iterator[bytes]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (decompress(packet.as_buffer()) for packet in column)
+
+
+def _unpacked_counts(packets: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The languages of these packets, and for each window its code into them and its copies."""
+    copies = [np.frombuffer(packet, np.uint32) for packet in _unpacked(packets["copies"])]
+    langs = packets["lang"].combine_chunks().dictionary_encode()
+    return langs.dictionary, np.repeat(langs.indices.to_numpy(), list(map(len, copies))), np.concatenate(copies)
+
+
 def _trimmed(packets: pa.Table, width: int, crowded: np.ndarray, min_count: int) -> pa.Table:
     """A bucket's windows up to their last frequent prefix. Prefixes with equal hashes can only spare each other."""
+    free_worker_memory()
     windows = _Windows.of_packets(packets, width)
     words, lang_codes, leads = windows.words, windows.codes[0], np.stack(windows.codes[1:])
     lengths = np.zeros(len(lang_codes), np.int32)

@@ -4,6 +4,8 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -73,17 +75,16 @@ def test_counts_are_exact_whatever_the_buckets_and_relays(spark, monkeypatch, ma
     assert_same_rows(rows_of(found), expected)
 
 
-@pytest.mark.parametrize("buckets, depth", [(1, 1), (256, 1), (257, 2), (10_000, 2), (33_000_000, 4)])
-def test_no_task_has_more_receivers_in_a_larger_corpus(buckets, depth):
-    text = " ".join(f"w{n}" for n in range(50_000))
-    held = windows._Windows.of_texts(pa.record_batch({"lang": ["xa"], "text": [text]}), 4)
-    legs = windows._legs(np.empty(0, np.int64), buckets)
-    assert len(legs) == depth and buckets <= legs[0].buckets < 1.2 * buckets
-    sender = 12_345
-    for leg in legs:
-        packets = windows._packets(held, leg, sender)
-        assert len(packets) <= windows.MAX_FAN_OUT
-        sender, held = packets["bucket"][0].as_py(), windows._Windows.of_packets(pa.table(packets[:1]), 4)
+@pytest.mark.parametrize("wanted, legs", [(1, 2), (256, 2), (257, 2), (10_000, 2), (33_000_000, 4)])
+def test_no_task_has_more_receivers_in_a_larger_corpus(monkeypatch, wanted, legs):
+    monkeypatch.setattr(windows.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 12_345))
+    texts = pa.record_batch({"lang": ["xa"], "text": [" ".join(f"w{n}" for n in range(50_000))]})
+    buckets, *spans = windows._spans(wanted)
+    assert len(spans) == legs and wanted <= buckets < 1.2 * wanted
+    sent = list(windows._sent(4, 1 << 20, np.empty(0, np.int64), buckets, spans[0], [texts]))
+    for span, next_span in pairwise(spans):
+        sent.append(windows._relay(4, span, next_span)(pa.table(sent[-1][:1])))
+    assert all(0 < len(packets) <= windows.MAX_FAN_OUT for packets in sent)
 
 
 @pytest.mark.parametrize("per_language", [7, 2000])
