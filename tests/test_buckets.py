@@ -48,3 +48,9 @@ def test_a_wide_frontier_over_hubs_gives_the_rows_of_a_small_graph(request, spar
     monkeypatch.setattr(buckets, "MIN_ROWS_PER_FILE", 0)
     assert len(expected) == 8
     assert_same_rows(rows_of(paths.cheapest_paths(graph, searches, "cost", targets, 4)), expected)
+
+
+def test_paths_under_permissions(ring, start, without_shuffled_states):
+    graph = ring.with_edges(ring.edges.selectExpr("*", "4L AS needs"))
+    found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
+    assert rows_of(found.where("id = 'v2'")) == [("v2", 2, 2, ["v2", "v1", "v0"], 4)]
