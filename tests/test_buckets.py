@@ -54,3 +54,8 @@ def test_paths_under_permissions(ring, start, without_shuffled_states):
     graph = ring.with_edges(ring.edges.selectExpr("*", "4L AS needs"))
     found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
     assert rows_of(found.where("id = 'v2'")) == [("v2", 2, 2, ["v2", "v1", "v0"], 4)]
+
+
+def test_best_few_paths(ring, start, without_shuffled_states):
+    found = alternatives.top_k_paths(ring, start, "cost", 3, max_hops=2)
+    assert rows_of(found.where("id = 'v2'")) == [("v0", "v2", 1, 2, 2, ["v0", "v1", "v2"])]
