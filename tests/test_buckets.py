@@ -59,3 +59,7 @@ def test_paths_under_permissions(ring, start, without_shuffled_states):
 def test_best_few_paths(ring, start, without_shuffled_states):
     found = alternatives.top_k_paths(ring, start, "cost", 3, max_hops=2)
     assert rows_of(found.where("id = 'v2'")) == [("v0", "v2", 1, 2, 2, ["v0", "v1", "v2"])]
+
+
+def test_routes(spark, ring, start, without_shuffled_states):
+    assert rows_of(routes.Routes(ring, start, "cost", id_frame(spark, ["v2"]), 2).cheapest()) == [("v0", "v2", 2, 2)]
