@@ -56,7 +56,9 @@ def indirect_chains(graph: PropertyGraph, max_hops: int = MAX_HOPS) -> DataFrame
     chains = label_paths(indirect, ["origin", "id"], graph.vertices, type_and_name(), into="path_nodes")
     staff = graph.vertices.where(IS_STAFF).selectExpr("id AS origin", "staff_id", "name AS staff_name", "department")
     customers = graph.vertices.where(IS_CUSTOMER).selectExpr("id", "customer_id", "name AS customer_name", "segment")
-    return hot_key_join(hot_key_join(chains, staff, "origin"), customers, "id").select(
+    # The ends are looked up apart from the chains, whose names are most of a row and so are not shuffled again.
+    ends = hot_key_join(hot_key_join(indirect.select("origin", "id"), staff, "origin"), customers, "id")
+    return chains.join(ends, ["origin", "id"]).select(
         "staff_id", "staff_name", "department", "customer_id", "customer_name", "segment", "hops", "path_nodes"
     )
 
