@@ -68,3 +68,8 @@ def test_routes(spark, ring, start, without_shuffled_states):
 def test_best_few_first_steps(ring, start, without_shuffled_states):
     found = alternatives.top_k_first_steps(ring, start, "cost", 3, max_hops=2)
     assert rows_of(found.where("id = 'v2'"), "rank", "via", "total") == [(1, "v1", 2)]
+
+
+def test_shortest_paths_with_least_costs(ring, start, without_shuffled_states):
+    found = paths.shortest_paths_and_least_costs(ring, start, "cost", max_hops=2)
+    assert rows_of(found.where("id = 'v2'"), "path", "total") == [(["v0", "v1", "v2"], 2)]
