@@ -50,6 +50,11 @@ def test_a_wide_frontier_over_hubs_gives_the_rows_of_a_small_graph(request, spar
     assert_same_rows(rows_of(paths.cheapest_paths(graph, searches, "cost", targets, 4)), expected)
 
 
+def test_shortcuts(spark, without_shuffled_states):
+    found = overlay.find_shortcuts(graph_of(spark, RING).edges, id_frame(spark, ["v0", "v2"]), 2)
+    assert rows_of(found) == [("v0", "v2", 2, 2)]
+
+
 def test_paths_under_permissions(ring, start, without_shuffled_states):
     graph = ring.with_edges(ring.edges.selectExpr("*", "4L AS needs"))
     found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
