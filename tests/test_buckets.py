@@ -55,6 +55,11 @@ def test_shortcuts(spark, without_shuffled_states):
     assert rows_of(found) == [("v0", "v2", 2, 2)]
 
 
+def test_distance_profiles(ring, start, without_shuffled_states):
+    found = profiles.distance_profiles(ring, profiles.at_origins(start, 2), 2)
+    assert rows_of(found.where("id = 'v1'")) == [("v0", "v1", [None, 1, 1])]
+
+
 def test_paths_under_permissions(ring, start, without_shuffled_states):
     graph = ring.with_edges(ring.edges.selectExpr("*", "4L AS needs"))
     found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
