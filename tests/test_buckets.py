@@ -71,6 +71,11 @@ def test_best_few_paths(ring, start, without_shuffled_states):
     assert rows_of(found.where("id = 'v2'")) == [("v0", "v2", 1, 2, 2, ["v0", "v1", "v2"])]
 
 
+def test_cheapest_paths_to_targets(spark, ring, start, without_shuffled_states):
+    found = paths.cheapest_paths(ring, start, "cost", id_frame(spark, ["v2", "v3"]), 2)
+    assert rows_of(found) == [("v2", 2, 2, ["v0", "v1", "v2"])]
+
+
 def test_routes(spark, ring, start, without_shuffled_states):
     assert rows_of(routes.Routes(ring, start, "cost", id_frame(spark, ["v2"]), 2).cheapest()) == [("v0", "v2", 2, 2)]
 
