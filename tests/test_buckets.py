@@ -80,6 +80,10 @@ def test_routes(spark, ring, start, without_shuffled_states):
     assert rows_of(routes.Routes(ring, start, "cost", id_frame(spark, ["v2"]), 2).cheapest()) == [("v0", "v2", 2, 2)]
 
 
+def test_shortest_paths_from_every_vertex(ring, without_shuffled_states):
+    assert paths.shortest_paths(ring, each_alone(ring.vertices), max_hops=2).count() == 5 * len(RING)
+
+
 def test_best_few_first_steps(ring, start, without_shuffled_states):
     found = alternatives.top_k_first_steps(ring, start, "cost", 3, max_hops=2)
     assert rows_of(found.where("id = 'v2'"), "rank", "via", "total") == [(1, "v1", 2)]
