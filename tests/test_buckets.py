@@ -89,6 +89,11 @@ def test_best_few_first_steps(ring, start, without_shuffled_states):
     assert rows_of(found.where("id = 'v2'"), "rank", "via", "total") == [(1, "v1", 2)]
 
 
+def test_fractional_costs(ring, start, without_shuffled_states):
+    found = paths.cheapest_paths(ring, start, "cost / 4", max_hops=2)
+    assert rows_of(found.where("id = 'v2'")) == [("v2", 0.5, 2, ["v0", "v1", "v2"])]
+
+
 def test_shortest_paths_with_least_costs(ring, start, without_shuffled_states):
     found = paths.shortest_paths_and_least_costs(ring, start, "cost", max_hops=2)
     assert rows_of(found.where("id = 'v2'"), "path", "total") == [(["v0", "v1", "v2"], 2)]
