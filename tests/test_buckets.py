@@ -94,6 +94,11 @@ def test_fractional_costs(ring, start, without_shuffled_states):
     assert rows_of(found.where("id = 'v2'")) == [("v2", 0.5, 2, ["v0", "v1", "v2"])]
 
 
+def test_distances_in_lanes(spark, ring, without_shuffled_states):
+    found = vectors.distances(ring, id_frame(spark, ["v0", "v1"]), {"plain": "cost"}, max_hops=2)
+    assert sorted(rows_of(found.where("id = 'v2'"))) == [("v0", "v2", 2), ("v1", "v2", 1)]
+
+
 def test_shortest_paths_with_least_costs(ring, start, without_shuffled_states):
     found = paths.shortest_paths_and_least_costs(ring, start, "cost", max_hops=2)
     assert rows_of(found.where("id = 'v2'"), "path", "total") == [(["v0", "v1", "v2"], 2)]
