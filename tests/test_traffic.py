@@ -2,8 +2,11 @@
 
 import pytest
 
-from kithgraph.operators import adjacency, neighbourhoods
-from tests.support import graph_of, rows_of
+from kithgraph.operators import adjacency, neighbourhoods, overlay, profiles
+from kithgraph.scratch import BucketedScratchTable
+from tests.support import graph_of, id_frame, rows_of
+
+RING = [(f"v{number}", f"v{(number + 1) % 120}", 1) for number in range(120)]
 
 
 @pytest.fixture
@@ -26,3 +29,39 @@ def test_sketches_that_have_stopped_growing_stay_where_they_are(spark, crossings
     assert crossings == [810, 810, 405]
     at_leaf = rows_of(found.where("id = 'small0'"), "hop_limit", "reach")
     assert sorted(at_leaf) == [(1, 2), (2, 6), (3, 6), (4, 6), (5, 6)]
+
+
+@pytest.fixture
+def ring(spark):
+    return graph_of(spark, RING).undirected()
+
+
+@pytest.fixture
+def start(spark):
+    return id_frame(spark, ["v0"])
+
+
+@pytest.fixture
+def arrivals(as_on_a_cluster, monkeypatch):
+    """The rows that searches store on their way across an edge."""
+    extend, stored = BucketedScratchTable.extend, []
+
+    def recording(table, rows, **metrics):
+        stored.extend(rows.collect() if "crowded" in rows.columns else ())
+        return extend(table, rows, **metrics)
+
+    monkeypatch.setattr(BucketedScratchTable, "extend", recording)
+    return stored
+
+
+def test_a_profile_crosses_no_edge_that_is_too_long_for_it(ring, start, arrivals):
+    graph = ring.with_edges(ring.edges.selectExpr("*", "2 AS length"))
+    found = profiles.distance_profiles(graph, profiles.at_origins(start, 3), 3)
+    assert dict(rows_of(found, "id", "totals")) == {"v0": [0] * 4, "v1": [None, None, 1, 1], "v119": [None, None, 1, 1]}
+    assert len(arrivals) == 2
+
+
+def test_a_shortcut_is_completed_from_its_lower_end_only(spark, arrivals):
+    found = overlay.find_shortcuts(graph_of(spark, RING).edges, id_frame(spark, ["v0", "v2"]), 2)
+    assert rows_of(found) == [("v0", "v2", 2, 2)]
+    assert sorted((row.origin, row.id) for row in arrivals) == [("v0", "v2")]
