@@ -1,10 +1,14 @@
 """Jobs shuffle and store only the rows and columns that their results need."""
 
+import datetime
+
 import pytest
 
 from kithgraph.operators import adjacency, neighbourhoods, overlay, profiles
 from kithgraph.scratch import BucketedScratchTable
-from tests.support import graph_of, id_frame, rows_of
+from kithgraph.streaming.edges import stream_path_refresh
+from kithgraph.streaming.feeds import Feed
+from tests.support import deliver, graph_of, id_frame, plan_of, rows_of, write_tables
 
 RING = [(f"v{number}", f"v{(number + 1) % 120}", 1) for number in range(120)]
 
@@ -65,3 +69,20 @@ def test_a_shortcut_is_completed_from_its_lower_end_only(spark, arrivals):
     found = overlay.find_shortcuts(graph_of(spark, RING).edges, id_frame(spark, ["v0", "v2"]), 2)
     assert rows_of(found) == [("v0", "v2", 2, 2)]
     assert sorted((row.origin, row.id) for row in arrivals) == [("v0", "v2")]
+
+
+def test_a_bulk_load_compares_profiles_in_their_buckets(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(*given):
+        plans.append(plan_of(changed := profiles.changed_profiles(*given)))
+        return changed
+
+    monkeypatch.setattr("kithgraph.streaming.edges.changed_profiles", recording)
+    monkeypatch.setattr("kithgraph.streaming.edges.MIN_BULK_PAIRS", 1)
+    vertices = [(kind[0], "", kind, "KEY", None) for kind in ("STAFF", "CUSTOMER")]
+    data_dir, feed = write_tables(tmp_path / "in", net_vertices=vertices), Feed(f"{tmp_path}/feed")
+    noon = datetime.datetime(2026, 1, 1, 12)
+    deliver(feed.folder, "edge_events", [(1, noon, noon, "HR", "UPSERT", "S", "C", "BOARD", 2)])
+    assert rows_of(stream_path_refresh(spark, data_dir, feed, f"{tmp_path}/out", max_hops=1)) == [("S", "C", 2, 1)]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
