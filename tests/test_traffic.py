@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from kithgraph.operators import adjacency, neighbourhoods, overlay, profiles
+from kithgraph.operators import adjacency, neighbourhoods, overlay, profiles, restricted
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
@@ -86,3 +86,10 @@ def test_a_bulk_load_compares_profiles_in_their_buckets(spark, tmp_path, monkeyp
     deliver(feed.folder, "edge_events", [(1, noon, noon, "HR", "UPSERT", "S", "C", "BOARD", 2)])
     assert rows_of(stream_path_refresh(spark, data_dir, feed, f"{tmp_path}/out", max_hops=1)) == [("S", "C", 2, 1)]
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_a_path_under_permissions_moves_forwards_and_without_its_edge(ring, start, arrivals):
+    graph = ring.with_edges(ring.edges.selectExpr("*", "IF(src = 'v0', 1L, 4L) AS needs"))
+    found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
+    assert rows_of(found.where("id = 'v2'")) == [("v2", 2, 2, ["v2", "v1", "v0"], 5)]
+    assert len(arrivals) == 4 and not {"src", "cost", "edge_needs"} & set(arrivals[0].asDict())
