@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from kithgraph.operators import adjacency, neighbourhoods, overlay, profiles, restricted
+from kithgraph.operators import adjacency, alternatives, neighbourhoods, overlay, profiles, restricted
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
@@ -93,3 +93,11 @@ def test_a_path_under_permissions_moves_forwards_and_without_its_edge(ring, star
     found = restricted.undominated_paths(graph, start, "cost", ["needs"], max_hops=2)
     assert rows_of(found.where("id = 'v2'")) == [("v2", 2, 2, ["v2", "v1", "v0"], 5)]
     assert len(arrivals) == 4 and not {"src", "cost", "edge_needs"} & set(arrivals[0].asDict())
+
+
+def test_of_the_best_few_paths_only_new_and_loop_free_ones_move(spark, start, arrivals):
+    graph = graph_of(spark, [*RING, ("v0", "v2", 5)]).undirected()
+    found = alternatives.top_k_paths(graph, start, "cost", 3, max_hops=3)
+    assert sorted(rows_of(found.where("id = 'v3'"), "rank", "total", "hops")) == [(1, 3, 3), (2, 6, 2)]
+    moved = [(*one.path, row.id) for row in arrivals for one in row.paths]
+    assert len(moved) == len(set(moved)) == found.where("hops > 0").count()
