@@ -4,11 +4,11 @@ import datetime
 
 import pytest
 
-from kithgraph.operators import adjacency, alternatives, neighbourhoods, overlay, profiles, restricted
+from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, profiles, restricted
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
-from tests.support import deliver, graph_of, id_frame, plan_of, rows_of, write_tables
+from tests.support import deliver, frame, graph_of, id_frame, plan_of, rows_of, write_tables
 
 RING = [(f"v{number}", f"v{(number + 1) % 120}", 1) for number in range(120)]
 
@@ -101,3 +101,12 @@ def test_of_the_best_few_paths_only_new_and_loop_free_ones_move(spark, start, ar
     assert sorted(rows_of(found.where("id = 'v3'"), "rank", "total", "hops")) == [(1, 3, 3), (2, 6, 2)]
     moved = [(*one.path, row.id) for row in arrivals for one in row.paths]
     assert len(moved) == len(set(moved)) == found.where("hops > 0").count()
+
+
+def test_tracing_a_path_shuffles_only_the_labels_on_it(spark, ring, as_on_a_cluster, monkeypatch):
+    index, join, shuffled = labels.build_label_index(ring, "cost", 2), labels.hot_key_join, []
+    monkeypatch.setattr(labels, "hot_key_join", lambda *given: shuffled.append(given[1]) or join(*given))
+    found = index.paths(frame(spark, [("v3", "v5")], "src string, dst string"))
+    assert rows_of(found, "path") == [(["v3", "v4", "v5"],)]
+    assert sum(rows.count() for rows in shuffled if "via" in rows.columns) == 2
+    assert "Exchange" not in plan_of(index.labels.groupBy("id").count())
