@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.weights import checked_cost
 from kithgraph.graph import PropertyGraph
 from kithgraph.joins import hot_key_join
-from kithgraph.operators.adjacency import Adjacency
+from kithgraph.operators.adjacency import Adjacency, Step, unchanged
 from kithgraph.operators.frontier import (
     MAX_HOPS,
     Merge,
@@ -109,15 +109,17 @@ def cheapest_paths(
     is null, the search can't take the edge.
     """
     keys = ["id", *search_columns(sources)]
-    step = F.when(F.col("stay"), 0).otherwise(checked_cost(cost))
-    best = F.expr("min(struct(total + step AS total, hops + int(NOT stay) AS hops, path, NOT stay AS fresh)) AS best")
+    total = F.col("total") + F.when(F.col("stay"), 0).otherwise(checked_cost(cost))
+    best = F.expr("min(struct(total, hops + int(NOT stay) AS hops, path, NOT stay AS fresh)) AS best")
     path = "IF(best.fresh, array_append(best.path, id), best.path) AS path"
 
-    def merge(arrivals: DataFrame) -> DataFrame:
-        offers = arrivals.withColumn("step", step).where("step IS NOT NULL")
+    def step(arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(*keys, total.alias("total"), "hops", "path", "stay").where("total IS NOT NULL")
+
+    def merge(offers: DataFrame) -> DataFrame:
         return offers.groupBy(keys).agg(best).selectExpr(*keys, "best.total", "best.hops", path, "best.fresh")
 
-    return _spread_paths(graph, sources.selectExpr("*", "0d AS total"), merge, targets, max_hops)
+    return _spread_paths(graph, sources.selectExpr("*", "0d AS total"), merge, targets, max_hops, step)
 
 
 def all_shortest_paths(
@@ -172,15 +174,20 @@ def path_steps(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _spread_paths(
-    graph: PropertyGraph, seeds: DataFrame, merge: Merge, targets: DataFrame | None, max_hops: int
+    graph: PropertyGraph,
+    seeds: DataFrame,
+    merge: Merge,
+    targets: DataFrame | None,
+    max_hops: int,
+    step: Step = unchanged,
 ) -> DataFrame:
-    """``spread`` for rows that carry their ``path``. One that turns back on itself can't win, so it isn't shuffled."""
+    """``spread`` for rows that carry their ``path``. One that turns back on itself can't win, so it doesn't move."""
 
-    def merge_loop_free(arrivals: DataFrame) -> DataFrame:
-        return merge(arrivals.where("stay OR NOT array_contains(path, id)"))
+    def loop_free(arrivals: DataFrame) -> DataFrame:
+        return step(arrivals.where("stay OR NOT array_contains(path, id)")).drop("src")
 
     search = search_columns(seeds)
-    return spread(graph, seeds.selectExpr("*", "array(id) AS path"), merge_loop_free, targets, max_hops, search)
+    return spread(graph, seeds.selectExpr("*", "array(id) AS path"), merge, targets, max_hops, search, step=loop_free)
 
 
 def _priced(graph: PropertyGraph, cost: Column | str) -> PropertyGraph:

@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, profiles, restricted
+from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, paths, profiles, restricted
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
@@ -110,3 +110,9 @@ def test_tracing_a_path_shuffles_only_the_labels_on_it(spark, ring, as_on_a_clus
     assert rows_of(found, "path") == [(["v3", "v4", "v5"],)]
     assert sum(rows.count() for rows in shuffled if "via" in rows.columns) == 2
     assert "Exchange" not in plan_of(index.labels.groupBy("id").count())
+
+
+def test_a_cheapest_path_moves_forwards_and_without_its_edge(ring, start, arrivals):
+    found = paths.cheapest_paths(ring, start, "cost / 4", max_hops=2)
+    assert rows_of(found.where("id = 'v2'")) == [("v2", 0.5, 2, ["v0", "v1", "v2"])]
+    assert len(arrivals) == 4 and not {"src", "cost"} & set(arrivals[0].asDict())
