@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, paths, profiles, restricted
+from kithgraph.plans import accounts
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
@@ -116,3 +117,15 @@ def test_a_cheapest_path_moves_forwards_and_without_its_edge(ring, start, arriva
     found = paths.cheapest_paths(ring, start, "cost / 4", max_hops=2)
     assert rows_of(found.where("id = 'v2'")) == [("v2", 0.5, 2, ["v0", "v1", "v2"])]
     assert len(arrivals) == 4 and not {"src", "cost"} & set(arrivals[0].asDict())
+
+
+def test_the_ends_of_an_indirect_chain_are_looked_up_once(spark, tmp_path, monkeypatch):
+    # The names are made up for this test.
+    staff, customers = [(1, None, None, None, None), (2, "Bo", None, None, None)], [(1, "Cy", None, None, None)]
+    links = [(1, "Staff", 2, "Staff", None, None), (2, "Staff", 1, "Customer", None, None)]
+    data_dir = write_tables(tmp_path, staff=staff, customers=customers, connections=links)
+    label, labelled = paths.label_paths, []
+    monkeypatch.setattr(accounts, "label_paths", lambda *given, into: labelled.append(given[0]) or label(*given, into))
+    found = accounts.indirect_chains(accounts.read_account_graph(spark, data_dir), 2)
+    assert rows_of(found, "path_nodes") == [(["Staff:?", "Staff:Bo", "Customer:Cy"],)]
+    assert rows_of(labelled[0], "path") == [(["S:2"],)]
