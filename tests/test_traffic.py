@@ -129,3 +129,9 @@ def test_the_ends_of_an_indirect_chain_are_looked_up_once(spark, tmp_path, monke
     found = accounts.indirect_chains(accounts.read_account_graph(spark, data_dir), 2)
     assert rows_of(found, "path_nodes") == [(["Staff:?", "Staff:Bo", "Customer:Cy"],)]
     assert rows_of(labelled[0], "path") == [(["S:2"],)]
+
+
+def test_a_first_step_moves_back_neither_to_its_origin_nor_to_itself(ring, start, arrivals):
+    found = alternatives.top_k_first_steps(ring, start, "cost", 3, max_hops=3)
+    assert rows_of(found.where("id = 'v3'"), "rank", "via", "total") == [(1, "v1", 3)]
+    assert len(arrivals) == 6 and "src" not in arrivals[0].asDict()
