@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.functions.sketches import repeatable_estimate
 from kithgraph.functions.weights import STRONGEST, WEAKEST
+from kithgraph.operators.buckets import bucket_count
 from kithgraph.plans.network import IS_PERSON, SNAPSHOT_DATE, read_network, ties
-from kithgraph.scratch import materialize, new_folder
+from kithgraph.scratch import BucketedScratchTable, materialize, new_folder
 from kithgraph.sources.inputs import read_table
 from kithgraph.sources.published import publish
 
@@ -21,15 +22,20 @@ BAND_PERCENTS = (20, 40, 60, 80)
 SKETCH_PRECISION = 14
 
 
-def contacts(interactions: DataFrame, before: datetime.date | None = None) -> DataFrame:
+def contacts(interactions: DataFrame, before: datetime.date | None = None, stored: bool = False) -> DataFrame:
     """One row for each interaction and pair that it joins: its organizer with each other attendee.
 
     Returns ``interaction_id``, ``src`` below ``dst``, ``started_at`` and ``meeting_minutes``, which is null unless
     it was a meeting. Redeliveries and repeated attendees count once. Attendees aren't joined with each other.
+
+    Rows that will be read more than once can be ``stored``, in buckets in which redeliveries meet without a shuffle.
     """
     if before is not None:
         interactions = interactions.where(F.col("started_at") < F.lit(before).cast("timestamp_ntz"))
-    return contacts_of_each(interactions).distinct()
+    rows, spark = contacts_of_each(interactions), interactions.sparkSession
+    if stored:
+        rows, _ = BucketedScratchTable(spark, ["interaction_id"], bucket_count(spark, interactions.count())).add(rows)
+    return rows.distinct()
 
 
 def contacts_of_each(interactions: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Outcomes:
             spark,
             lambda: materialize(graph.edges),
             lambda: materialize(chain_steps(read_table(spark, data_dir, "intro_requests"))),
-            lambda: materialize(_contact_history(read_table(spark, data_dir, "interactions"))),
+            lambda: _contact_history(read_table(spark, data_dir, "interactions"), stored=True),
         )
         self.graph = graph.with_edges(tied)
         answers = self.tried.where(~self.is_held_out).dropna(subset=["src", "agreed"])
@@ -184,8 +184,8 @@ def learned_warmest_paths(
     return chains.selectExpr("staff_id", "customer_id", "exp(-total) AS p_success", "hops", "path")
 
 
-def _contact_history(interactions: DataFrame) -> DataFrame:
-    return contacts(interactions).selectExpr(
+def _contact_history(interactions: DataFrame, stored: bool = False) -> DataFrame:
+    return contacts(interactions, stored=stored).selectExpr(
         *PAIR, "started_at AS at", "1 AS contacts", "date(started_at) AS last_contact", "meeting_minutes AS minutes"
     )
 

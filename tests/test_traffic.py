@@ -6,10 +6,12 @@ import pytest
 
 from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, paths, profiles, restricted
 from kithgraph.plans import accounts
+from kithgraph.plans.activity import contacts
 from kithgraph.scratch import BucketedScratchTable
+from kithgraph.sources.schemas import SCHEMAS
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
-from tests.support import deliver, frame, graph_of, id_frame, plan_of, rows_of, write_tables
+from tests.support import assert_same_rows, deliver, frame, graph_of, id_frame, plan_of, rows_of, write_tables
 
 RING = [(f"v{number}", f"v{(number + 1) % 120}", 1) for number in range(120)]
 
@@ -135,3 +137,11 @@ def test_a_first_step_moves_back_neither_to_its_origin_nor_to_itself(ring, start
     found = alternatives.top_k_first_steps(ring, start, "cost", 3, max_hops=3)
     assert rows_of(found.where("id = 'v3'"), "rank", "via", "total") == [(1, "v1", 3)]
     assert len(arrivals) == 6 and "src" not in arrivals[0].asDict()
+
+
+def test_stored_contacts_lose_their_repeats_without_a_shuffle(spark):
+    calls = [(number % 5, datetime.datetime(2025, 1, 1), "CALL", "a", ["b", "c", "b"], 5, None) for number in range(15)]
+    interactions = frame(spark, calls, SCHEMAS["interactions"]).repartition(3)
+    found = contacts(interactions, stored=True)
+    assert "Exchange" not in plan_of(found) and found.count() == 10
+    assert_same_rows(rows_of(found), rows_of(contacts(interactions)))
