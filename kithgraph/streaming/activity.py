@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators.tables import upsert
 from kithgraph.plans.activity import contact_totals, contacts_of_each
 from kithgraph.sources.published import PublishedTable
 from kithgraph.streaming.feeds import Feed, each_batch
-from kithgraph.streaming.logs import in_months, months_in, with_month
+from kithgraph.streaming.logs import MonthlyLog, months_in, with_month
 
 ACTIVITY_SCHEMA = (
     "src string, dst string, month_start date, frequency bigint, last_at timestamp_ntz, meeting_minutes bigint"
@@ -18,17 +17,19 @@ ACTIVITY_SCHEMA = (
 def stream_tie_activity(spark: SparkSession, feed: Feed, out_dir: str) -> DataFrame:
     """Maintain ``tie_activity`` from a feed of interactions: frequency, recency and meeting time per pair and month.
 
-    The ids seen so far and the running totals are in Spark's state store. The table is split by month, and a batch
-    opens only the months whose totals it changes. A late row counts in its month, however late it is.
+    The interactions seen so far are logged beside the checkpoint, so executors hold nothing between batches. Log and
+    table are split by month. A batch opens only its own months and counts them anew, which is harmless to repeat. A
+    late row counts in its month, however late it is.
     """
     activity = PublishedTable(spark, f"{out_dir}/tie_activity", ACTIVITY_SCHEMA)
-    unseen = feed.rows(spark, "interactions").drop("subject").dropDuplicates(["interaction_id"])
-    totals = contact_totals(with_month(contacts_of_each(unseen), "started_at"), "month_start").drop("meeting_count")
+    seen = MonthlyLog(spark, f"{out_dir}/_progress/seen_interactions", "interaction_id")
+    interactions = with_month(feed.rows(spark, "interactions").drop("subject"), "started_at")
 
-    def store(changed: DataFrame) -> None:
-        months = months_in(changed)
-        merged = upsert(activity.read().where(in_months(months)), changed, ["src", "dst", "month_start"])
-        activity.replace_partitions(merged, "month_start", months)
+    def store(batch: DataFrame) -> None:
+        months = months_in(batch)
+        seen.enter(batch.dropDuplicates(["interaction_id"]), months)
+        totals = contact_totals(with_month(contacts_of_each(seen.read(months)), "started_at"), "month_start")
+        activity.replace_partitions(totals.drop("meeting_count"), "month_start", months)
 
-    feed.run({f"{out_dir}/_progress/tie_activity": each_batch(totals, store)})
+    feed.run({f"{out_dir}/_progress/tie_activity": each_batch(interactions, store)})
     return activity.read()

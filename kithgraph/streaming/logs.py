@@ -22,8 +22,10 @@ class MonthlyLog:
         """Append those of the rows, which are of these months, that aren't in the log yet."""
         self._table.append_new(rows, self._key, in_months(months), partition_by=["month_start"])
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("month_start")
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The rows of all months, or of some without opening the others."""
+        rows = self._table.read()
+        return (rows if months is None else rows.where(in_months(months))).drop("month_start")
 
 
 def with_month(rows: DataFrame, time: str) -> DataFrame:

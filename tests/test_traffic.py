@@ -9,6 +9,7 @@ from kithgraph.plans import accounts
 from kithgraph.plans.activity import contacts
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.sources.schemas import SCHEMAS
+from kithgraph.streaming.activity import stream_tie_activity
 from kithgraph.streaming.edges import stream_path_refresh
 from kithgraph.streaming.feeds import Feed
 from tests.support import assert_same_rows, deliver, frame, graph_of, id_frame, plan_of, rows_of, write_tables
@@ -145,3 +146,12 @@ def test_stored_contacts_lose_their_repeats_without_a_shuffle(spark):
     found = contacts(interactions, stored=True)
     assert "Exchange" not in plan_of(found) and found.count() == 10
     assert_same_rows(rows_of(found), rows_of(contacts(interactions)))
+
+
+def test_tie_activity_counts_a_repeat_once_without_state_in_the_executors(spark, tmp_path):
+    feed, at = Feed(f"{tmp_path}/feed", files_per_batch=1), datetime.datetime(2025, 3, 9)
+    for numbers in ([1, 1], [1, 2]):
+        deliver(feed.folder, "interactions", [(number, at, "MEETING", "a", ["b"], 5, None) for number in numbers])
+    found = stream_tie_activity(spark, feed, str(tmp_path))
+    assert rows_of(found) == [("a", "b", datetime.date(2025, 3, 1), 2, at, 10)]
+    assert list(tmp_path.glob("_progress/*/commits")) and not list(tmp_path.glob("_progress/*/state"))
