@@ -79,9 +79,48 @@ def match(graph: PropertyGraph, pattern: Pattern) -> DataFrame:
 
     Edges that the pattern doesn't mention, repeated edges and alternative walks make no difference.
     """
+    return match_all(graph, [pattern])[0]
+
+
+def match_all(graph: PropertyGraph, patterns: Sequence[Pattern]) -> list[DataFrame]:
+    """``match`` for each pattern. The edges are joined to the vertices once, however many links there are."""
+    edges = _MarkedEdges(graph, patterns)
+    return side_by_side(graph.edges.sparkSession, *(partial(_match, graph, edges, pattern) for pattern in patterns))
+
+
+class _MarkedEdges:
+    """The edges, each with the patterns' conditions that it and its two ends meet."""
+
+    def __init__(self, graph: PropertyGraph, patterns: Sequence[Pattern]) -> None:
+        self._edge_tests = sorted({link.where for pattern in patterns for link in pattern.links})
+        self._vertex_tests = sorted({test for pattern in patterns for test in pattern.vertices.values()})
+        edges = self._meeting_any(graph.edges, ["src", "dst"], self._edge_tests)
+        vertices = self._meeting_any(graph.vertices, ["id"], self._vertex_tests)
+        for end in ("src", "dst"):
+            edges = hot_key_join(edges, vertices.withColumnRenamed("meets", f"{end}_meets"), {end: "id"})
+        self._edges = materialize(edges)
+
+    def arcs(self, link: Link, tests: Mapping[str, str]) -> DataFrame:
+        """The pairs, with repeats, that a link of one hop joins if each of its ends must meet its own of ``tests``."""
+        edges = self._edges.where(f"meets[{self._edge_tests.index(link.where)}]")
+        first, second = (self._vertex_tests.index(tests[end]) for end in (link.src, link.dst))
+
+        def pointing(one: str, other: str) -> DataFrame:
+            fitting = edges.where(f"{one}_meets[{first}] AND {other}_meets[{second}]")
+            return fitting.select(one, other).toDF(link.src, link.dst)
+
+        return pointing("src", "dst") if link.directed else pointing("src", "dst").union(pointing("dst", "src"))
+
+    @staticmethod
+    def _meeting_any(rows: DataFrame, keys: list[str], tests: list[str]) -> DataFrame:
+        meets = F.array(*(F.expr(test).eqNullSafe(True) for test in tests))
+        return rows.select(*keys, meets.alias("meets")).where("array_contains(meets, true)")
+
+
+def _match(graph: PropertyGraph, edges: _MarkedEdges, pattern: Pattern) -> DataFrame:
     columns = {name: f"vertex_{number}" for number, name in enumerate(pattern.vertices)}
     links = dict.fromkeys(replace(link, src=columns[link.src], dst=columns[link.dst]) for link in pattern.links)
-    counted = _pairs(graph, list(links), {columns[name]: graph.ids(test) for name, test in pattern.vertices.items()})
+    counted = _pairs(graph, edges, list(links), {columns[name]: test for name, test in pattern.vertices.items()})
     pairs = {link: rows for link, (rows, _) in counted.items()}
     present = {link: rows for link, rows in pairs.items() if not link.absent}
     ascending = [(columns[lower], columns[higher]) for lower, higher in pattern.ascending]
@@ -140,15 +179,13 @@ def _extensions(rows: DataFrame, pairs: Mapping[Link, DataFrame]) -> Iterator[tu
 
 
 def _pairs(
-    graph: PropertyGraph, links: list[Link], candidates: dict[str, DataFrame]
+    graph: PropertyGraph, edges: _MarkedEdges, links: list[Link], tests: Mapping[str, str]
 ) -> dict[Link, tuple[DataFrame, int]]:
-    """For each link, the distinct pairs of ``candidates`` that it joins, and their number."""
+    """For each link, the distinct pairs that it joins among the vertices that meet ``tests``, and their number."""
+    candidates = {name: graph.ids(test) for name, test in tests.items()}
 
     def neighbours(link: Link) -> tuple[DataFrame, int]:
-        rows = _arcs(graph, link).toDF(link.src, link.dst)
-        for end in (link.src, link.dst):
-            rows = hot_key_join(rows, candidates[end], {end: "id"}, "left_semi")
-        return materialize_counted(rows.distinct())
+        return materialize_counted(edges.arcs(link, tests).distinct())
 
     single, pairs = [link for link in links if link.max_hops == 1], {}
     if single:

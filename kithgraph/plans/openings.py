@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.graph import PropertyGraph
-from kithgraph.operators.patterns import Link, Pattern, match
+from kithgraph.operators.patterns import Link, Pattern, match_all
 from kithgraph.operators.tables import union_all
 from kithgraph.plans.network import IS_CONTEXT, IS_CUSTOMER, IS_STAFF, read_network, tie_rows
 from kithgraph.scratch import materialize
-from kithgraph.session import side_by_side
 
 _tie = partial(Link, directed=False)
 _IS_OUTSIDER = "type = 'PERSON'"
@@ -44,7 +43,7 @@ OPENINGS = {
 
 def pattern_matches(graph: PropertyGraph, patterns: Mapping[str, Pattern]) -> DataFrame:
     """The matches of any named patterns in one table; a vertex that a ``pattern`` doesn't have is null."""
-    found = side_by_side(graph.edges.sparkSession, *(partial(match, graph, pattern) for pattern in patterns.values()))
+    found = match_all(graph, list(patterns.values()))
     return union_all(rows.select(F.lit(name).alias("pattern"), "*") for name, rows in zip(patterns, found))
 
 

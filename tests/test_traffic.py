@@ -4,8 +4,19 @@ import datetime
 
 import pytest
 
-from kithgraph.operators import adjacency, alternatives, labels, neighbourhoods, overlay, paths, profiles, restricted
-from kithgraph.plans import accounts
+from kithgraph import PropertyGraph
+from kithgraph.operators import (
+    adjacency,
+    alternatives,
+    labels,
+    neighbourhoods,
+    overlay,
+    paths,
+    patterns,
+    profiles,
+    restricted,
+)
+from kithgraph.plans import accounts, openings
 from kithgraph.plans.activity import contacts
 from kithgraph.scratch import BucketedScratchTable
 from kithgraph.sources.schemas import SCHEMAS
@@ -155,3 +166,17 @@ def test_tie_activity_counts_a_repeat_once_without_state_in_the_executors(spark,
     found = stream_tie_activity(spark, feed, str(tmp_path))
     assert rows_of(found) == [("a", "b", datetime.date(2025, 3, 1), 2, at, 10)]
     assert list(tmp_path.glob("_progress/*/commits")) and not list(tmp_path.glob("_progress/*/state"))
+
+
+def test_the_edges_are_shuffled_twice_however_many_links_the_patterns_have(spark, monkeypatch):
+    vertices = frame(spark, [("a", 1), ("b", 2), ("c", None)], "id string, size int")
+    graph = PropertyGraph(vertices, frame(spark, ["ab", "ba", "bc"], "src string, dst string"))
+    there, back = patterns.Link("x", "y"), patterns.Link("y", "x")
+    wanted = {
+        "mutual": patterns.Pattern({"x": "size = 1", "y": "true"}, [there, back]),
+        "one way": patterns.Pattern({"x": "size > 0", "y": "true"}, [there, patterns.Link("y", "x", absent=True)]),
+    }
+    join, lookups = patterns.hot_key_join, []
+    monkeypatch.setattr(patterns, "hot_key_join", lambda *given: lookups.append(given[1]) or join(*given))
+    assert sorted(rows_of(openings.pattern_matches(graph, wanted))) == [("mutual", "a", "b"), ("one way", "b", "c")]
+    assert sum("id" in rows.columns for rows in lookups) == 2
