@@ -11,6 +11,7 @@ from kithgraph.operators import (
     labels,
     neighbourhoods,
     overlay,
+    pagerank,
     paths,
     patterns,
     profiles,
@@ -180,3 +181,13 @@ def test_the_edges_are_shuffled_twice_however_many_links_the_patterns_have(spark
     monkeypatch.setattr(patterns, "hot_key_join", lambda *given: lookups.append(given[1]) or join(*given))
     assert sorted(rows_of(openings.pattern_matches(graph, wanted))) == [("mutual", "a", "b"), ("one way", "b", "c")]
     assert sum("id" in rows.columns for rows in lookups) == 2
+
+
+def test_ranks_that_have_settled_cross_no_edge(spark, crossings):
+    """A long cycle is settled from the start, while rank swings between two mutual friends with one follower."""
+    cycle = spark.range(3_000).selectExpr("id AS src", "(id + 1) % 3000 AS dst")
+    edges = cycle.union(frame(spark, [(-1, -2), (-2, -3), (-3, -2)], "src bigint, dst bigint"))
+    found = pagerank.converged_pagerank(PropertyGraph(spark.range(-3, 3_000), edges), reset=0.6)
+    expected = dict.fromkeys(range(3_000), 1) | {-1: 0.6, -2: 9 / 7, -3: 39 / 35}
+    assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-3)
+    assert max(crossings) == 6
