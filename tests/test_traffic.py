@@ -16,6 +16,7 @@ from kithgraph.operators import (
     patterns,
     profiles,
     restricted,
+    vectors,
 )
 from kithgraph.plans import accounts, openings
 from kithgraph.plans.activity import contacts
@@ -191,3 +192,9 @@ def test_ranks_that_have_settled_cross_no_edge(spark, crossings):
     expected = dict.fromkeys(range(3_000), 1) | {-1: 0.6, -2: 9 / 7, -3: 39 / 35}
     assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-3)
     assert max(crossings) == 6
+
+
+def test_distances_move_without_their_hash(spark, ring, arrivals):
+    found = vectors.distances(ring, id_frame(spark, ["v0", "v1"]), {"plain": "cost"}, max_hops=2)
+    assert sorted(rows_of(found.where("id = 'v2'"))) == [("v0", "v2", 2), ("v1", "v2", 1)]
+    assert {row.digest for row in arrivals} == {None} and "src" not in arrivals[0].asDict()
