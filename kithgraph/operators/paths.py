@@ -161,7 +161,9 @@ def label_paths(rows: DataFrame, keys: list[str], vertices: DataFrame, label: Co
     stops = rows.selectExpr(*keys, "posexplode(path) AS (position, stop)")
     labelled = hot_key_join(stops, vertices.select("id", label.alias("label")), {"stop": "id"}, "left")
     in_order = F.expr("sort_array(collect_list(struct(position, label))).label")
-    return rows.join(labelled.groupBy(keys).agg(in_order.alias(into)), keys, "left").select(*rows.columns, into)
+    # A path's labels are found in different tasks, so lists begun before the shuffle would only wrap each of them.
+    gathered = labelled.repartition(*keys).groupBy(keys).agg(in_order.alias(into))
+    return rows.join(gathered, keys, "left").select(*rows.columns, into)
 
 
 def path_steps(rows: DataFrame, edges: DataFrame) -> DataFrame:

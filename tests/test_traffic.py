@@ -1,6 +1,7 @@
 """Jobs shuffle and store only the rows and columns that their results need."""
 
 import datetime
+import re
 
 import pytest
 
@@ -198,3 +199,11 @@ def test_distances_move_without_their_hash(spark, ring, arrivals):
     found = vectors.distances(ring, id_frame(spark, ["v0", "v1"]), {"plain": "cost"}, max_hops=2)
     assert sorted(rows_of(found.where("id = 'v2'"))) == [("v0", "v2", 2), ("v1", "v2", 1)]
     assert {row.digest for row in arrivals} == {None} and "src" not in arrivals[0].asDict()
+
+
+def test_labels_are_put_into_lists_only_after_their_shuffle(spark):
+    names = frame(spark, [("a", "first"), ("b", "second")], "id string, name string")
+    chains = frame(spark, [(1, ["b", "a", "x"]), (2, None)], "key int, path array<string>")
+    found = paths.label_paths(chains, ["key"], names, names["name"], into="names")
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_collect_list", plan_of(found))
+    assert dict(rows_of(found, "key", "names")) == {1: ["second", "first", None], 2: None}
