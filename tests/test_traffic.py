@@ -207,3 +207,9 @@ def test_labels_are_put_into_lists_only_after_their_shuffle(spark):
     found = paths.label_paths(chains, ["key"], names, names["name"], into="names")
     assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_collect_list", plan_of(found))
     assert dict(rows_of(found, "key", "names")) == {1: ["second", "first", None], 2: None}
+
+
+def test_the_working_copy_of_the_edges_is_packed_tightly(ring):
+    with adjacency.Adjacency(ring.edges) as stored:
+        assert stored.edges.count() == 2 * len(RING)
+        assert all(name.endswith(".zstd.parquet") for name in stored.edges.inputFiles())
