@@ -58,11 +58,17 @@ def shortest_paths_and_least_costs(
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """``shortest_paths`` with the least ``total`` cost within the limit, which may be that of a longer path."""
-    columns = on_first_arrival(path=_FIRST_PATH) | least_total()
+    columns = on_first_arrival(path=_FIRST_PATH) | least_total() | {"is_new": "NOT any(stay)"}
+
+    def step(arrivals: DataFrame) -> DataFrame:
+        """A row that moves again for its lower total has offered its path before."""
+        return arrivals.withColumn("path", F.expr("IF(stay OR is_new, path, NULL)")).drop("src", "is_new")
+
     # Not _spread_paths: the total's own path may well go on to a vertex that lies on the row's shortest one.
-    seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total")
+    seeds = sources.selectExpr("*", "array(id) AS path", "0d AS total", "true AS is_new")
     search = search_columns(sources)
-    return spread(_priced(graph, cost), seeds, merging(search, **columns), targets, max_hops, search)
+    found = spread(_priced(graph, cost), seeds, merging(search, **columns), targets, max_hops, search, step=step)
+    return found.drop("is_new")
 
 
 def nearest_sources(

@@ -213,3 +213,10 @@ def test_the_working_copy_of_the_edges_is_packed_tightly(ring):
     with adjacency.Adjacency(ring.edges) as stored:
         assert stored.edges.count() == 2 * len(RING)
         assert all(name.endswith(".zstd.parquet") for name in stored.edges.inputFiles())
+
+
+def test_a_shortest_path_moves_once_although_its_cost_falls_later(spark, start, arrivals):
+    graph = graph_of(spark, [*RING, ("v0", "v2", 5)]).undirected()
+    found = paths.shortest_paths_and_least_costs(graph, start, "cost", max_hops=3)
+    assert rows_of(found.where("id = 'v3'")) == [("v3", 2, ["v0", "v2", "v3"], 3)]
+    assert [row.path for row in arrivals if row.id == "v3"] == [["v0", "v2"], None]
