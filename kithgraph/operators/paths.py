@@ -172,13 +172,18 @@ def label_paths(rows: DataFrame, keys: list[str], vertices: DataFrame, label: Co
     return rows.join(gathered, keys, "left").select(*rows.columns, into)
 
 
-def path_steps(rows: DataFrame, edges: DataFrame) -> DataFrame:
+def path_steps(rows: DataFrame, edges: DataFrame, undirected: bool = False) -> DataFrame:
     """In place of each ``path``, a row per ``step`` from 1 with its ``src``, ``dst`` and that edge's attributes.
 
-    Parallel edges give a row each, and a step that is no edge has null attributes.
+    Parallel edges give a row each, and a step that is no edge has null attributes. ``undirected`` edges are given
+    once, ``src`` below ``dst``, and serve the steps in both directions.
     """
     steps = "transform(slice(path, 2, size(path)), (next, n) -> struct(n + 1 AS step, path[n] AS src, next AS dst))"
-    return hot_key_join(rows.selectExpr("*", f"inline({steps})").drop("path"), edges, ["src", "dst"], "left")
+    taken = rows.selectExpr("*", f"inline({steps})").drop("path")
+    if not undirected:
+        return hot_key_join(taken, edges, ["src", "dst"], "left")
+    ordered = taken.selectExpr("*", "IF(src < dst, src, dst) AS lower_end", "IF(src < dst, dst, src) AS upper_end")
+    return hot_key_join(ordered, edges, {"lower_end": "src", "upper_end": "dst"}, "left").drop("lower_end", "upper_end")
 
 
 def _spread_paths(

@@ -220,3 +220,9 @@ def test_a_shortest_path_moves_once_although_its_cost_falls_later(spark, start,
     found = paths.shortest_paths_and_least_costs(graph, start, "cost", max_hops=3)
     assert rows_of(found.where("id = 'v3'")) == [("v3", 2, ["v0", "v2", "v3"], 3)]
     assert [row.path for row in arrivals if row.id == "v3"] == [["v0", "v2"], None]
+
+
+def test_steps_in_both_directions_are_served_by_one_copy_of_an_edge(spark):
+    edges = graph_of(spark, [("a", "b", 3), ("a", "a", 1)]).edges
+    found = paths.path_steps(frame(spark, [(["a", "b", "a", None],)], "path array<string>"), edges, undirected=True)
+    assert sorted(rows_of(found)) == [(1, "a", "b", 3), (2, "b", "a", 3), (3, "a", None, None)]
