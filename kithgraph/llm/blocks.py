@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.llm.arrays import bytes_of, flat, list_column, list_lengths, runs, stable_order
-from kithgraph.llm.tasks import free_worker_memory, group_count, prepare_workers
+from kithgraph.llm.tasks import free_worker_memory, group_count, in_small_batches, prepare_workers
 
 BLOCK_BYTES = 6 << 20
 # What a row costs a task apart from its text, so that a block of tiny texts is bounded too.
@@ -53,14 +53,14 @@ class TextBlocks:
 
     def visit(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        return self._rows.groupBy("block").applyInArrow(lambda rows: work(Block(rows)), schema)
+        return self._rows.groupBy("block").applyInArrow(lambda rows: in_small_batches(work(Block(rows))), schema)
 
     def deliver(
         self, messages: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """The rows that ``work`` makes of each block together with the messages whose ``block`` is its number."""
         both = self._rows.groupBy("block").cogroup(messages.groupBy("block"))
-        return both.applyInArrow(lambda rows, received: work(Block(rows), received), schema)
+        return both.applyInArrow(lambda rows, received: in_small_batches(work(Block(rows), received)), schema)
 
     def visit_with_counts(
         self,
@@ -107,7 +107,7 @@ def _add_up(messages: pa.Table) -> pa.Table:
     totals[order] = np.repeat(np.minimum(sums, _MAX_COUNT), senders)
     blocks = np.repeat(messages["block"].to_numpy(), list_lengths(messages["tags"]))
     repeated = np.flatnonzero(totals > 1)
-    return _count_messages(_codes_in(messages)[repeated], blocks[repeated], totals[repeated])
+    return in_small_batches(_count_messages(_codes_in(messages)[repeated], blocks[repeated], totals[repeated]))
 
 
 def _codes(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -98,7 +98,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, known_only: bool =
     def is_known(text: str, outputs: np.ndarray) -> bool:
         return not scripts.isdisjoint(scripts_of(text)) and is_claimed(text, outputs, weights)
 
-    @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         outputs = np.zeros((len(texts), len(languages)))
         for start, vectors in _vector_batches(texts):
@@ -111,7 +110,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, known_only: bool =
         fields = [pa.array(languages).take(best), pa.array(outputs.max(axis=1).clip(0, 1))]
         return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
-    prediction = predict(F.when(F.col("text").rlike(_LETTER), F.col("text")))
+    @F.arrow_udf("lang string, score double")
+    def predict_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_worker_memory()
+        yield from map(predict, _in_whole_products(batches))
+
+    prediction = predict_all(F.when(F.col("text").rlike(_LETTER), F.col("text")))
     return docs.withColumns({"lang_pred": F.coalesce(prediction.lang, F.lit(UNDETERMINED)), "score": prediction.score})
 
 
@@ -210,6 +214,17 @@ def _summarise(
     return total, frozenset(script for row in shares for script in row.scripts.split())
 
 
+def _in_whole_products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The texts cut anew so that only the last product is short. A product's shape decides how its sums are rounded."""
+    held: list[pa.Array] = []
+    for batch in batches:
+        texts = pa.concat_arrays([*held, batch])
+        if whole := len(texts) - len(texts) % TEXTS_PER_PRODUCT:
+            yield texts[:whole]
+        held = [texts[whole:]]
+    yield from filter(len, held)
+
+
 def _vector_batches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     for start in range(0, len(texts), TEXTS_PER_PRODUCT):
         yield start, _unit_rows(presence(texts[start : start + TEXTS_PER_PRODUCT].to_pylist()))

@@ -33,7 +33,8 @@ from kithgraph.llm.arrays import (
 from kithgraph.llm.tasks import kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 1 << 20
+# The working arrays take some 30 times the bytes of the text.
+TEXT_BYTES_AT_ONCE = 1 << 18
 # A worker remembers fragments in a table with this many bits of slots, of 32 bytes each for 16-bit ids.
 SLOT_BITS = 21
 SLOT_TEXT_BYTES = 15
@@ -60,7 +61,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_documents(
     batches: Iterable[pa.RecordBatch], tokenizer_path: str, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For a megabyte of text at a time: the ``doc_id``s, all their token ids, and how many each document has.
+    """For a few texts at a time: the ``doc_id``s, all their token ids, and how many each document has.
 
     Every document ends with ``end_id``; a null text counts as empty.
     """

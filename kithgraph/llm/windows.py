@@ -122,10 +122,15 @@ class _Windows(NamedTuple):
 
 
 def _windows_of(width: int, slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Windows]:
+    """The windows of ``slice_bytes`` of text at a time, however small the batches are that it arrives in."""
     free_worker_memory()
-    for batch in batches:
-        for part in bounded_slices(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), slice_bytes):
-            yield _Windows.of_texts(batch[part], width)
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        *full, rest = bounded_slices(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(), slice_bytes)
+        yield from (_Windows.of_texts(rows[part], width) for part in full)
+        held = [rows[rest]]
+    yield from (_Windows.of_texts(rows, width) for rows in held)
 
 
 def _repeated_prefixes(width: int, slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
